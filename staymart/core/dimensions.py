@@ -105,3 +105,13 @@ def destinations(events: DataFrame, features: DataFrame) -> DataFrame:
         .agg(F.max("destination_type_id").alias("destination_type_id"))
     )
     return searched.join(features, "destination_id", "full")
+
+
+def plain_dimensions(events: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions that need no numbering, by table name."""
+    return {
+        "dim_date": calendar(events),
+        "dim_hour": hours(events.sparkSession),
+        "dim_destination": destinations(events, features),
+        **{name: code_list(events, code) for name, code in CODE_LISTS.items()},
+    }

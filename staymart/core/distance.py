@@ -31,6 +31,7 @@ LEVELS = (
     Level("country_hotel_country", "user_country", "hotel_country"),
 )
 APPLIED_LEVELS = LEVELS[:4]
+APPLIED_CODES = tuple(dict.fromkeys(code for level in APPLIED_LEVELS for code in (level.origin, level.target)))
 
 # A median is applied if it rests on MIN_SUPPORT events; validation tries each of SUPPORT_THRESHOLDS.
 MIN_SUPPORT = 5
@@ -58,6 +59,7 @@ _PUBLISHED_CODES = {
     "hotel_market": "hotel_market",
     "hotel_country": "hotel_country",
 }
+PUBLISHED_KEY = ("imputation_level", *_PUBLISHED_CODES.values())
 
 
 def level_name() -> Column:

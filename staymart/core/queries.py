@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staymart.core import checks, dimensions, distance, facts, staging
 from staymart.core.events import as_events, distinct_events, log_codes, numbered_events, only_eligible, with_labels
+from staymart.core.hierarchy import compare_hierarchies
 from staymart.operators.frames import labelled_union
 from staymart.runtime import concurrently
 from staymart.sources.raw import RawTables
@@ -123,11 +124,15 @@ def impute_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much distance was missing, how much each level filled, and what stays unknown."""
-    codes = {code for level in distance.APPLIED_LEVELS for code in (level.origin, level.target)}
-    events = materialize(distinct_events(*_logs(spark, data_dir)).select("distance_raw", *sorted(codes)))
+    events = materialize(distinct_events(*_logs(spark, data_dir)).select("distance_raw", *distance.APPLIED_CODES))
     return checks.distance_coverage(distance.fill_distance(events, distance.group_medians(events)))
 
 
+def select_imputation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fallback levels and minimum support that fill distances best, beside the candidates they beat."""
+    return compare_hierarchies(_events(spark, data_dir))
+
+
 def fct_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event fact: dimension keys, trip features, filled distance and quality marks per event."""
     fact, _ = _event_fact(_events(spark, data_dir))
@@ -150,13 +155,8 @@ def core_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events(spark, data_dir)
     fact, tables = _event_fact(events)
     features = staging.stage_destinations(RawTables(spark, data_dir).destinations)
-    tables |= {name: dimensions.code_list(events, code) for name, code in dimensions.CODE_LISTS.items()}
-    tables |= {
-        "fct_event": materialize(fact.select(*checks.FOREIGN_KEYS)),
-        "dim_date": dimensions.calendar(events),
-        "dim_hour": dimensions.hours(spark),
-        "dim_destination": dimensions.destinations(events, features),
-    }
+    tables |= dimensions.plain_dimensions(events, features)
+    tables["fct_event"] = materialize(fact.select(*checks.FOREIGN_KEYS))
     return checks.fact_integrity(tables, events)
 
 

@@ -13,7 +13,7 @@ from staymart.runtime import concurrently
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
 
-_UNUSED_BY_MARTS = (
+UNUSED_BY_MARTS = (
     *QUALITY_RULES,
     "srch_ci",
     "srch_co",
@@ -33,7 +33,7 @@ class MartEvents:
         train, test = raw.train, raw.test
         self._events, self._members = concurrently(
             raw.spark,
-            lambda: materialize(distinct_events(train, test).drop(*_UNUSED_BY_MARTS)),
+            lambda: materialize(distinct_events(train, test).drop(*UNUSED_BY_MARTS)),
             lambda: build_combinations(log_codes(train, test), dimensions),
         )
         self.eligible = with_labels(only_eligible(self._events))

@@ -3,6 +3,7 @@ WITH used AS (
     SELECT check_name, count(id) AS checked_rows, count(DISTINCT id) AS ids
     FROM (SELECT * EXCLUDE (event_id, source_row_id), event_id AS fanout FROM fct_event)
     UNPIVOT INCLUDE NULLS (id FOR check_name IN (COLUMNS('_id$|_key$|fanout')))
+    GROUP BY check_name
 )
 SELECT
     check_name,

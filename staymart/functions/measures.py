@@ -30,6 +30,7 @@ TOTALS = {
     "invalid_stay_rows": "count_if(NOT valid_for_stay_length)",
     "zero_party_rows": "count_if(party_size = 0)",
     "quality_issue_rows": "count_if(quality_issue_count > 0)",
+    "late_rows": "count_if(is_late)",
 }
 
 # An audience counts the users for whom the named total is positive.

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def key_faults(table: DataFrame, key: Sequence[str], required: Sequence[str] | None = None) -> DataFrame:
+def key_faults(table: DataFrame, key: Sequence[str], required: Sequence[str] = (), **tallies: str) -> DataFrame:
     """One row: `row_count`, `null_key_rows`, `duplicate_key_groups` and `duplicate_key_rows`.
 
     Nulls match each other. A key counts as null if one of the `required` columns is; by default, any.
+    Each of `tallies` is an integer SQL expression that is summed over all rows in the same pass.
     """
     has_null = " OR ".join(f"{name} IS NULL" for name in required or key)
     return (
         table.groupBy(*key)
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.count("*").alias("_rows"), *(F.expr(f"sum({sql}) AS {name}") for name, sql in tallies.items()))
         .selectExpr(
             "coalesce(sum(_rows), 0) AS row_count",
             f"coalesce(sum(if({has_null}, _rows, 0)), 0) AS null_key_rows",
             "count_if(_rows > 1) AS duplicate_key_groups",
             "coalesce(sum(if(_rows > 1, _rows, 0)), 0) AS duplicate_key_rows",
+            *(f"coalesce(sum({name}), 0) AS {name}" for name in tallies),
         )
     )

@@ -1,14 +1,15 @@
 """The warehouse: one folder per layer, one stored table per name."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.errors import MissingInputError
+from staymart.runtime import for_each
 from staymart.sources.scratch import ScratchFolder
 from staymart.sources.tables import Table
 
-RAW, STAGING, CORE, MARTS, SERVING, REPORTS = "raw", "staging", "core", "marts", "serving", "reports"
+RAW, STAGING, CORE, MART, SERVING, REPORTS = "raw", "staging", "core", "marts", "serving", "reports"
 
 
 class Warehouse:
@@ -40,6 +41,10 @@ class Warehouse:
         """Replace and register the table, and return it as written."""
         return self.register(layer, name, self.table(layer, name).replace(rows))
 
+    def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`write` several independent tables at once."""
+        return for_each(self.spark, tables, lambda name: self.write(layer, name, tables[name]))
+
     def register(self, layer: str, name: str, stored: DataFrame) -> DataFrame:
         stored.createOrReplaceTempView(f"{layer}_{name}")
         return stored
