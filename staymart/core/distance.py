@@ -1,13 +1,13 @@
 """Filling unknown user-to-hotel distances with the median of events that share an origin and a target."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import percent
+from staymart.operators.frames import join_null_safe
 from staymart.operators.quantiles import Quantile, approx_quantiles, exact_quantiles
 from staymart.sources.scratch import materialize
 
@@ -31,7 +31,6 @@ LEVELS = (
     Level("country_hotel_country", "user_country", "hotel_country"),
 )
 APPLIED_LEVELS = LEVELS[:4]
-APPLIED_CODES = tuple(dict.fromkeys(code for level in APPLIED_LEVELS for code in (level.origin, level.target)))
 
 # A median is applied if it rests on MIN_SUPPORT events; validation tries each of SUPPORT_THRESHOLDS.
 MIN_SUPPORT = 5
@@ -48,6 +47,7 @@ DISTANCE_COLUMNS = (
     "distance_imputation_support",
     "distance_imputation_mae",
 )
+_FILL = ("level", "median_distance", "observations")
 _ERROR_MEASURES = ("coverage_pct", "mae", "median_absolute_error", "p90_absolute_error")
 
 # The columns of the published statistics that hold each event column's codes.
@@ -62,17 +62,25 @@ _PUBLISHED_CODES = {
 PUBLISHED_KEY = ("imputation_level", *_PUBLISHED_CODES.values())
 
 
+def level_codes(levels: Sequence[Level] = APPLIED_LEVELS) -> list[str]:
+    """The event columns by which the levels group."""
+    return list(dict.fromkeys(code for level in levels for code in (level.origin, level.target)))
+
+
 def level_name() -> Column:
     """The name of `level`, which travels through shuffles as its index in LEVELS."""
-    return F.lit([level.name for level in LEVELS])[F.col("level")].alias("imputation_level")
+    return F.elt(F.col("level") + 1, *(F.lit(level.name) for level in LEVELS)).alias("imputation_level")
 
 
-def known_distances(events: DataFrame, levels: Sequence[Level], *carried: str) -> DataFrame:
-    """One row per event with a known distance and per level, with the group it falls in there."""
+def _groups(levels: Sequence[Level]) -> str:
+    """A generator of the group that a row falls in at each level."""
     groups = ", ".join(f"{LEVELS.index(level)}, {level.origin}, {level.target}" for level in levels)
-    return events.where("distance_raw IS NOT NULL").selectExpr(
-        f"stack({len(levels)}, {groups}) AS ({', '.join(GROUP)})", "distance_raw", *carried
-    )
+    return f"stack({len(levels)}, {groups}) AS ({', '.join(GROUP)})"
+
+
+def known_distances(events: DataFrame, levels: Sequence[Level], *carried: str) -> DataFrame:
+    """One row per event with a known distance and per level."""
+    return events.where("distance_raw IS NOT NULL").selectExpr(_groups(levels), "distance_raw", *carried)
 
 
 def group_medians(events: DataFrame, levels: Sequence[Level] = APPLIED_LEVELS) -> DataFrame:
@@ -189,46 +197,46 @@ def medians_from_published(published: DataFrame) -> DataFrame:
     )
 
 
-def fill_distance(
+def best_fills(
     events: DataFrame, medians: DataFrame, levels: Sequence[Level] = APPLIED_LEVELS, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
-    """Fill each unknown distance from the first level whose group has `min_support` observations.
+    """For each combination of codes that lacks a distance, the first of `levels` with `min_support` observations.
 
-    The source value is kept, and the added columns say where the filled one came from. Only events
-    without a distance are joined, and only to the usable medians, which are written first so that Spark
-    can tell by their size whether to broadcast them. `events` may be a stream.
+    The fallback is worked out per combination, not per event, so that the events need only one join.
     """
-    usable = materialize(
-        medians.where(F.col("level").isin([LEVELS.index(level) for level in levels]))
-        .where(F.col("observations") >= min_support)
-        .select(*GROUP, "median_distance", "observations")
+    codes = level_codes(levels)
+    priority = F.array_position(F.lit([LEVELS.index(level) for level in levels]), F.col("level"))
+    return (
+        events.where("distance_raw IS NULL")
+        .select(*codes)
+        .distinct()
+        .selectExpr(*codes, _groups(levels))
+        .join(medians.where(F.col("observations") >= min_support), list(GROUP))
+        .groupBy(*codes)
+        .agg(*(F.min_by(name, priority).alias(name) for name in _FILL))
     )
 
-    def look_up(rows: DataFrame, level: Level) -> DataFrame:
-        groups = usable.where(F.col("level") == LEVELS.index(level)).selectExpr(
-            f"origin_id AS {level.origin}",
-            f"target_id AS {level.target}",
-            f"struct('{level.name}' AS level, median_distance, observations) AS {level.name}",
-        )
-        return rows.join(groups, [level.origin, level.target], "left")
 
-    unknown = reduce(look_up, levels, events.where("distance_raw IS NULL")).selectExpr(
-        *events.columns, f"coalesce({', '.join(level.name for level in levels)}) AS _fill"
-    )
-    return (
-        events.where("distance_raw IS NOT NULL")
-        .unionByName(unknown, allowMissingColumns=True)
-        .selectExpr(
-            *events.columns,
-            "coalesce(distance_raw, _fill.median_distance) AS distance_filled",
-            "distance_raw IS NULL AS distance_was_missing",
-            "_fill IS NOT NULL AS distance_is_imputed",
-            "if(distance_raw IS NULL, _fill.level, 'observed') AS distance_imputation_level",
-            "_fill.observations AS distance_imputation_support",
-        )
+def apply_fills(events: DataFrame, fills: DataFrame) -> DataFrame:
+    """Fill unknown distances from `best_fills`. The source value stays; added columns say where a fill is from."""
+    key = ["distance_was_missing", *(name for name in fills.columns if name not in _FILL)]
+    marked = events.selectExpr("*", "distance_raw IS NULL AS distance_was_missing")
+    return join_null_safe(marked, fills.selectExpr("*", "true AS distance_was_missing"), key, "left").select(
+        *marked.columns,
+        F.coalesce("distance_raw", "median_distance").alias("distance_filled"),
+        F.col("level").isNotNull().alias("distance_is_imputed"),
+        F.when(F.col("distance_was_missing"), level_name()).otherwise("observed").alias("distance_imputation_level"),
+        F.col("observations").alias("distance_imputation_support"),
     )
 
 
+def fill_distance(
+    events: DataFrame, medians: DataFrame, levels: Sequence[Level] = APPLIED_LEVELS, min_support: int = MIN_SUPPORT
+) -> DataFrame:
+    """Find and apply the fills. They are written in between, so Spark can tell by size whether to broadcast them."""
+    return apply_fills(events, materialize(best_fills(events, medians, levels, min_support)))
+
+
 def with_expected_error(filled: DataFrame, validation: DataFrame) -> DataFrame:
     """Add to each imputed distance the mean hold-out error of its level."""
     errors = validation.where(F.col("min_support") == MIN_SUPPORT).selectExpr(

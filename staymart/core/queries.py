@@ -84,7 +84,7 @@ def core_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gapless calendar that event, check-in and check-out dates refer to."""
-    return dimensions.calendar(staging.with_dates(staging.conform(*_logs(spark, data_dir))))
+    return dimensions.calendar(staging.conform(*_logs(spark, data_dir)))
 
 
 def dim_destination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def impute_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much distance was missing, how much each level filled, and what stays unknown."""
-    events = materialize(distinct_events(*_logs(spark, data_dir)).select("distance_raw", *distance.APPLIED_CODES))
+    events = materialize(distinct_events(*_logs(spark, data_dir)).select("distance_raw", *distance.level_codes()))
     return checks.distance_coverage(distance.fill_distance(events, distance.group_medians(events)))
 
 

@@ -4,6 +4,8 @@ Staging drops nothing. Identical rows travel through every shuffle as one row wi
 expanded again only for the staging table itself.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,41 +35,50 @@ INTERACTION_COLUMNS = (
     "duplicate_group_size",
 )
 QUALITY_COLUMNS = (*QUALITY_RULES, "quality_issue_count")
+_EVENT_DATE = "date(event_ts)"
+
+
+def _conformed(log: DataFrame, dataset: str, event_ts: Column) -> DataFrame:
+    return log.withColumns(
+        {
+            "source_dataset": F.lit(dataset),
+            "event_ts": event_ts,
+            "checkin_date": parse_stay_date(F.col("srch_ci")),
+            "checkout_date": parse_stay_date(F.col("srch_co")),
+        }
+    ).withColumn("event_date", F.expr(_EVENT_DATE))
 
 
 def conform_train(train: DataFrame) -> DataFrame:
-    """Train rows with their `source_dataset` and event time."""
-    return train.withColumns({"source_dataset": F.lit("train"), "event_ts": parse_event_time(F.col("date_time"))})
+    """Train rows with their `source_dataset`, event time and day, check-in and check-out; null if unreadable."""
+    return _conformed(train, "train", parse_event_time(F.col("date_time")))
 
 
 def conform(train: DataFrame, test: DataFrame) -> DataFrame:
-    """All rows of both logs on one schema. What a log lacks is null."""
-    test = test.withColumnRenamed("date_time", "event_ts").withColumns(
-        {"source_dataset": F.lit("test"), "srch_co": F.col("srch_co").cast("string")}
-    )
-    return conform_train(train).unionByName(test, allowMissingColumns=True)
+    """All rows of both logs on the schema of `conform_train`. What a log lacks is null."""
+    test = _conformed(test.withColumn("srch_co", F.col("srch_co").cast("string")), "test", F.col("date_time"))
+    return conform_train(train).unionByName(test.drop("date_time"), allowMissingColumns=True)
 
 
-def with_dates(rows: DataFrame) -> DataFrame:
-    """Add the event day, check-in and check-out to conformed rows; null where unreadable."""
-    return rows.withColumns(
-        {
-            "event_date": F.col("event_ts").cast("date"),
-            "checkin_date": parse_stay_date(F.col("srch_ci")),
-            "checkout_date": parse_stay_date(F.col("srch_co")),
-        }
-    )
-
+def _collapse(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """One conformed row per `key`, with the number of rows that it stands for.
 
-def with_quality_flags(rows: DataFrame) -> DataFrame:
-    """Add dates, quality flags and their count to conformed rows that know their `duplicate_group_size`."""
-    flagged = with_dates(rows).withColumns({name: quality_flag(name) for name in QUALITY_RULES})
-    return flagged.withColumn("quality_issue_count", quality_issue_count())
+    The stay dates pass through as aggregates. As keys they would let Spark push later filters down to the
+    scan, where it would parse the texts again for every mention of a date.
+    """
+    dates = (F.any_value(name).alias(name) for name in ("checkin_date", "checkout_date"))
+    return rows.groupBy(*key).agg(*dates, F.count("*").alias(count), F.expr(_EVENT_DATE).alias("event_date"))
 
 
 def duplicate_groups(rows: DataFrame) -> DataFrame:
     """One row per group of duplicates among conformed rows, with its size."""
-    return rows.groupBy(*DUPLICATE_KEY).agg(F.count("*").alias("duplicate_group_size"))
+    return _collapse(rows, DUPLICATE_KEY, "duplicate_group_size")
+
+
+def with_quality_flags(rows: DataFrame) -> DataFrame:
+    """Add the quality flags and their count to conformed rows that know their `duplicate_group_size`."""
+    flagged = rows.withColumns({name: quality_flag(name) for name in QUALITY_RULES})
+    return flagged.withColumn("quality_issue_count", quality_issue_count())
 
 
 def number_log_rows(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -97,7 +108,7 @@ def number_log_rows(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id", "date_time", *DUPLICATE_KEY).agg(F.count("*").alias("copies"))
+    return _collapse(rows, ("id", "date_time", *DUPLICATE_KEY), "copies")
 
 
 def _rank_duplicates(runs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.incremental.counted_log import CountedLog
 from staymart.incremental.daily import DailyFigures
+from staymart.incremental.late_rows import keep_current
 from staymart.incremental.ledger import EventLedger
 from staymart.incremental.sessions import SessionStore
 from staymart.sources.raw import RawTables
@@ -11,10 +12,7 @@ from staymart.sources.scratch import ScratchFolder
 
 
 def _kept_current(derived: DailyFigures | SessionStore, raw: RawTables) -> DataFrame:
-    ledger = EventLedger(raw.spark, ScratchFolder(raw.spark).path)
-    for rows in (raw.train, raw.deliveries):
-        ledger.record(rows)
-        derived.catch_up(ledger)
+    keep_current(raw, EventLedger(raw.spark, ScratchFolder(raw.spark).path), derived)
     return derived.read()
 
 

@@ -9,6 +9,7 @@ from staymart.sessions.rule import FIRST_BOOKING, GAP_SECONDS, VOLUME
 from staymart.sources.scratch import materialized
 from staymart.sources.tables import KeyedTable
 
+SESSION_KEY = ("user_id", "session_start_ts")
 _MEASURES = VOLUME | FIRST_BOOKING
 # What a session has gained since the first load, and how many sessions of that load it contains.
 _HISTORY = {"late_rows": Mergeable("sum", "1L"), "earlier_sessions": Mergeable("sum", "0L")}
@@ -23,7 +24,7 @@ class SessionStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["user_id", "session_start_ts"])
+        self.table = KeyedTable(spark, path, SESSION_KEY)
 
     def read(self) -> DataFrame:
         """The sessions, each with its `change` since the first load."""

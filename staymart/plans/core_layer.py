@@ -64,13 +64,13 @@ def _require_sources(raw: RawTables) -> None:
 
 def _staging_tables(raw: RawTables, numbered: DataFrame) -> dict[str, DataFrame]:
     loaded_at = F.lit(utc_now()).cast("timestamp_ntz")
-    log_file = F.when(F.col("source_dataset") == "train", raw.path("train_log")).otherwise(raw.path("test_log"))
+    log_file = F.concat(F.lit(f"{raw.folder}/"), "source_dataset", F.lit("_log"))
     return {
         "stg_interaction": staging.stage_interactions(numbered).withColumns(
             {"source_file": log_file, "loaded_at": loaded_at}
         ),
         "stg_destinations": staging.stage_destinations(raw.destinations).withColumns(
-            {"source_file": F.lit(raw.path("destinations")), "loaded_at": loaded_at}
+            {"source_file": F.lit(f"{raw.folder}/destinations"), "loaded_at": loaded_at}
         ),
     }
 

@@ -43,6 +43,10 @@ class Manifest:
     def section(self, name: str) -> DataFrame:
         return self.table.select(F.inline(name))
 
+    def summary(self) -> DataFrame:
+        """The first section, which is the job's main report."""
+        return self.section(next(name for name, entry in self.content.items() if isinstance(entry, list)))
+
     @cached_property
     def content(self) -> dict[str, Any]:
         return self.table.first().asDict(recursive=True)

@@ -15,6 +15,7 @@ from staymart.operators.frames import labelled_union
 from staymart.plans.manifest import Manifest
 from staymart.runtime import concurrently, for_each
 from staymart.sessions import facts
+from staymart.sessions.buckets import SessionBuckets
 from staymart.sessions.checks import check_sessions
 from staymart.sessions.rule import RULE_VERSION, session_totals
 from staymart.sessions.sensitivity import compare_gaps
@@ -22,13 +23,13 @@ from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize, materialized
 from staymart.sources.warehouse import CORE, MART, Warehouse
 
-_EVENT_TABLES = ("fct_event", "dim_user_location", "dim_hotel_market", "dim_search_params")
+EVENT_TABLES = ("fct_event", "dim_user_location", "dim_hotel_market", "dim_search_params")
 _BOOKING_COLUMNS = ("bookings", "booking_row_count", "bookings_made_on_date")
 
 
 def stored_events(warehouse: Warehouse) -> DataFrame:
     """The eligible, labelled events of the written core layer."""
-    tables = {name: warehouse.read(CORE, name) for name in _EVENT_TABLES}
+    tables = {name: warehouse.read(CORE, name) for name in EVENT_TABLES}
     return eligible_from_fact(tables.pop("fct_event"), tables)
 
 
@@ -47,7 +48,7 @@ def write_marts(warehouse: Warehouse, names: Collection[str], **inputs: DataFram
 
 def build_main_marts(warehouse: Warehouse) -> Manifest:
     """From the written core layer, write the two session tables and the twelve main marts."""
-    warehouse.require(core=[*_EVENT_TABLES, "dim_date", "distance_validation"])
+    warehouse.require(core=[*EVENT_TABLES, "dim_date", "distance_validation"])
     events = stored_events(warehouse)
     sessions, _ = concurrently(
         warehouse.spark,
@@ -91,7 +92,7 @@ def _count_bookings(tables: Mapping[str, DataFrame], layer: str) -> DataFrame:
 
 def build_supplementary_marts(warehouse: Warehouse) -> Manifest:
     """Add the package profile and the exact booking frequency to a built warehouse."""
-    warehouse.require(core=_EVENT_TABLES, marts=["mart_user_360"])
+    warehouse.require(core=EVENT_TABLES, marts=["mart_user_360"])
     marts = write_marts(
         warehouse, EXTRA_MARTS, events=stored_events(warehouse), mart_user_360=warehouse.read(MART, "mart_user_360")
     )
@@ -108,6 +109,14 @@ def build_supplementary_marts(warehouse: Warehouse) -> Manifest:
     return Manifest.write(warehouse, "build_extra_marts", tables=labelled_union(counts, "table_name"))
 
 
+def ensure_session_buckets(warehouse: Warehouse) -> str:
+    """Keep the bucketed session events in step with the event fact, whose stored version is their build stamp."""
+    warehouse.require(core=["fct_event"])
+    build_stamp = warehouse.table(CORE, "fct_event").current_versions()[-1].path
+    buckets = SessionBuckets(warehouse.spark, warehouse.path(CORE, "session_buckets"))
+    return buckets.ensure(only_eligible(warehouse.read(CORE, "fct_event")), build_stamp)
+
+
 def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str] = MARTS) -> dict[str, DataFrame]:
     """Write marts straight from the raw logs, for when nobody needs the staging, core and session tables."""
     events = numbered_events(number_log_rows(raw.train, raw.test))

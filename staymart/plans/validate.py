@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.marts.catalog import MARTS
 from staymart.plans.manifest import Manifest
-from staymart.sources.files import Location
-from staymart.sources.tables import FORMAT_OPTIONS, Table
+from staymart.sources.tables import find_table
 from staymart.sources.warehouse import MART, Warehouse
 from staymart.validation.marts import check_marts
 from staymart.validation.reconcile import reconcile
@@ -14,16 +13,8 @@ from staymart.validation.registry import check_registry
 
 def find_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The marts that `folder` holds, each as a stored table, as `<name>.parquet` or as `<name>.csv`."""
-    marts = {}
-    for name in MARTS:
-        path = f"{folder}/{name}"
-        if Table(spark, path).exists():
-            marts[name] = Table(spark, path).read()
-        elif Location(spark, f"{path}.parquet").exists():
-            marts[name] = spark.read.parquet(f"{path}.parquet")
-        elif Location(spark, f"{path}.csv").exists():
-            marts[name] = spark.read.options(**FORMAT_OPTIONS["csv"]).csv(f"{path}.csv", inferSchema=True)
-    return marts
+    found = {name: find_table(spark, folder, name) for name in MARTS}
+    return {name: mart for name, mart in found.items() if mart is not None}
 
 
 def validate_folder(warehouse: Warehouse, registry: DataFrame, folder: str | None = None) -> Manifest:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.core.staging import conform_train
 from staymart.functions.measures import percent
 from staymart.functions.trips import band
 from staymart.operators.aggregates import summarize, top_per_group
 from staymart.operators.frames import join_null_safe
 from staymart.operators.quantiles import approx_quantiles
-from staymart.profiling.quality import dated_rows
 
 CONCENTRATION_COLUMNS = ("srch_destination_id", "hotel_market", "hotel_cluster", "channel")
 SEGMENT_COLUMNS = ("is_mobile", "is_package", "channel", "posa_continent", "hotel_continent")
@@ -77,7 +77,7 @@ def segment_rates(train: DataFrame, min_rows: int = 1000) -> DataFrame:
 
 def monthly_activity(train: DataFrame) -> DataFrame:
     """Activity, weighted booking rate and audience per month; rows without a time share a null month."""
-    rows = dated_rows(train).withColumn("month", F.trunc("event_date", "month"))
+    rows = conform_train(train).withColumn("month", F.trunc("event_date", "month"))
     return summarize(rows, ["month"], *_VOLUME, "active_users", "bookers").select(
         "month", "row_count", "events", "booking_events", _event_rate(), "active_users", "bookers"
     )
@@ -86,7 +86,7 @@ def monthly_activity(train: DataFrame) -> DataFrame:
 def lead_and_stay_quantiles(train: DataFrame) -> DataFrame:
     """One row: approximate quantiles of planning horizon and stay length, where the dates are in order."""
     return (
-        dated_rows(train)
+        conform_train(train)
         .selectExpr("datediff(checkin_date, event_date) AS lead", "datediff(checkout_date, checkin_date) AS stay")
         .selectExpr("if(lead >= 0 AND stay >= 0, lead, NULL) AS lead", "if(lead >= 0 AND stay >= 0, stay, NULL) AS stay")
         .agg(
@@ -100,7 +100,7 @@ def lead_and_stay_quantiles(train: DataFrame) -> DataFrame:
 def lead_bands(train: DataFrame) -> DataFrame:
     """The weighted booking rate by band of planning horizon; a check-in before the search is `invalid`."""
     rows = (
-        dated_rows(train)
+        conform_train(train)
         .withColumn("lead", F.datediff("checkin_date", "event_date"))
         .withColumn("lead_bucket", F.when(F.col("lead") < 0, "invalid").otherwise(band("lead", LEAD_BANDS)))
         .where("lead IS NOT NULL")
@@ -110,7 +110,7 @@ def lead_bands(train: DataFrame) -> DataFrame:
 
 def user_frequency(train: DataFrame) -> DataFrame:
     """One row: how often users return, book and revisit destinations."""
-    rows = dated_rows(train).where("user_id IS NOT NULL")
+    rows = conform_train(train).where("user_id IS NOT NULL")
     days = rows.groupBy("user_id").agg(F.count_distinct("event_date").alias("active_days"))
     users = (
         summarize(rows, ["user_id", "srch_destination_id"], *_VOLUME)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.core.staging import conform_train, with_dates
+from staymart.core.staging import conform_train
 from staymart.functions.dates import in_calendar
 from staymart.functions.measures import added_up, percent
 from staymart.functions.quality import QUALITY_RULES
@@ -16,11 +16,6 @@ _DATE_PROBLEMS = {
 }
 
 
-def dated_rows(train: DataFrame) -> DataFrame:
-    """Raw train rows with their event time, check-in and check-out."""
-    return with_dates(conform_train(train))
-
-
 def volume(train: DataFrame) -> DataFrame:
     """One row: rows against weighted events, clicks against bookings, repeats, and bookers without clicks."""
     totals = {
@@ -72,7 +67,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 def date_quality(train: DataFrame) -> DataFrame:
     """One row: missing, contradictory and far-off dates, and the range of each date."""
     stays = {"checkin": "checkin_date", "checkout": "checkout_date"}
-    return dated_rows(train).agg(
+    return conform_train(train).agg(
         F.count("*").alias("row_count"),
         *(F.expr(f"count_if({rule}) AS {name}") for name, rule in _DATE_PROBLEMS.items()),
         *(F.count_if(~in_calendar(column)).alias(f"outside_range_{name}") for name, column in stays.items()),
@@ -92,7 +87,7 @@ def value_distributions(train: DataFrame) -> DataFrame:
         "checkout_year": F.year("checkout_date").cast("bigint"),
     }
     bins = (
-        dated_rows(train)
+        conform_train(train)
         .withColumns(attributes)
         .unpivot([], list(attributes), "attribute", "value")
         .dropna()
@@ -152,7 +147,7 @@ def compare_runs(previous: DataFrame, added: DataFrame) -> DataFrame:
         .unionByName(added.selectExpr(*LOG_COLUMNS, "false AS was_there"))
         .groupBy(*LOG_COLUMNS)
         .agg(F.count_if("was_there").alias("previous"), F.count("*").alias("current"))
-        .transform(dated_rows)
+        .transform(conform_train)
         .selectExpr("*", "stack(2, 'previous', previous, 'current', current) AS (run, copies)")
         .where("copies > 0")
         .groupBy("run", "user_id")

@@ -14,6 +14,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
 }
+# For local runs over less than a few million rows. Their stages end before the JVM's optimizing compiler
+# pays off, so they do better with the quick compiler alone and with generated code kept for reuse.
+SHORT_RUN_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 MAX_CONCURRENT_JOBS = 8
 
 

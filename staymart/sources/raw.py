@@ -3,51 +3,58 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from staymart import schema
 from staymart.errors import MissingInputError
-from staymart.sources.files import Location
+from staymart.sources.tables import find_table
+
+RAW_SCHEMAS = {
+    "train_log": schema.TRAIN,
+    "test_log": schema.TEST,
+    "train_late": schema.DELIVERIES,
+    "destinations": schema.DESTINATIONS,
+    "csv_lines": schema.CSV_LINES,
+    "mart_registry": schema.REGISTRY,
+}
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """A folder that holds each raw table as `<name>.parquet`, a file or a folder of files."""
+    """A folder of `<name>.parquet` tables, or the raw layer of a warehouse."""
 
     spark: SparkSession
     folder: str
 
     @property
     def train(self) -> DataFrame:
-        return self._read("train_log", schema.TRAIN)
+        return self.read("train_log")
 
     @property
     def test(self) -> DataFrame:
-        return self._read("test_log", schema.TEST)
+        return self.read("test_log")
 
     @property
     def deliveries(self) -> DataFrame:
-        return self._read("train_late", schema.DELIVERIES)
+        return self.read("train_late")
 
     @property
     def destinations(self) -> DataFrame:
-        return self._read("destinations", schema.DESTINATIONS)
+        return self.read("destinations")
 
     @property
     def csv_lines(self) -> DataFrame:
-        return self._read("csv_lines", schema.CSV_LINES)
+        return self.read("csv_lines")
 
     @property
     def registry(self) -> DataFrame:
-        return self._read("mart_registry", schema.REGISTRY)
+        return self.read("mart_registry")
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def read(self, name: str) -> DataFrame:
+        return self.require(name)[name]
 
-    def require(self, *names: str) -> None:
-        missing = [name for name in names if not Location(self.spark, self.path(name)).exists()]
-        if missing:
+    def require(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables. Fails, naming every one of them that is missing."""
+        tables = {name: find_table(self.spark, self.folder, name, RAW_SCHEMAS[name]) for name in names}
+        if missing := [name for name, table in tables.items() if table is None]:
             raise MissingInputError(f"raw tables missing from {self.folder}", missing)
-
-    def _read(self, name: str, declared: StructType) -> DataFrame:
-        return self.spark.read.schema(declared).parquet(self.path(name))
+        return tables

@@ -160,3 +160,16 @@ class KeyedTable(Table):
         changed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _removed")
         untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changed.select(*base.columns))
+
+
+def find_table(spark: SparkSession, folder: str, name: str, declared: StructType | None = None) -> DataFrame | None:
+    """The table that `folder` holds as `<name>.parquet`, as a stored table or as `<name>.csv`, if any."""
+    path = f"{folder}/{name}"
+    reader = spark.read.schema(declared) if declared else spark.read
+    if Location(spark, f"{path}.parquet").exists():
+        return reader.parquet(f"{path}.parquet")
+    if Table(spark, path).exists():
+        return Table(spark, path).read()
+    if Location(spark, f"{path}.csv").exists():
+        return reader.options(**FORMAT_OPTIONS["csv"]).csv(f"{path}.csv", inferSchema=True, mode="FAILFAST")
+    return None

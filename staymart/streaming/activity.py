@@ -1,17 +1,16 @@
 """Streams that keep daily figures, user states and sessions current, whatever the order of arrival."""
 
-from abc import abstractmethod
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.core.events import eligible_rows
 from staymart.core.staging import DUPLICATE_KEY
 from staymart.functions.dates import date_key
 from staymart.functions.measures import measure, total
 from staymart.incremental.daily import DAILY_MEASURES
-from staymart.incremental.sessions import SessionStore
+from staymart.incremental.sessions import SESSION_KEY, SessionStore
 from staymart.sources.tables import KeyedTable
 from staymart.streaming.job import StreamJob
 
@@ -24,30 +23,24 @@ def _first_sightings(rows: DataFrame) -> DataFrame:
 class _UpsertJob(StreamJob):
     """A stateful stream whose changed rows are applied to a keyed table."""
 
-    @property
-    @abstractmethod
-    def table(self) -> KeyedTable:
-        """The table that the job keeps."""
+    key: ClassVar[tuple[str, ...]]
 
-    @abstractmethod
-    def _changes(self, source: DataFrame) -> DataFrame:
-        """The stream of rows to apply."""
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/rows", self.key)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _apply(self, changes: DataFrame, label: str) -> None:
-        self.table.upsert(changes, label)
-
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return self._changes(source).writeStream.outputMode("update").foreachBatch(self._take_batch)
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        self.table.upsert(batch, label)
 
-    def _take_batch(self, changes: DataFrame, batch_id: int) -> None:
-        if self.table.has(str(batch_id)):
+    def _take_batch(self, batch: DataFrame, label: str) -> None:
+        if self.table.has(label):
             # The table has this batch, but the stream's state only gets it by being computed.
-            changes.write.format("noop").mode("append").save()
+            batch.write.format("noop").mode("append").save()
         else:
-            self._apply(changes, str(batch_id))
+            self._apply(batch, label)
 
 
 class DailyFiguresJob(_UpsertJob):
@@ -57,9 +50,7 @@ class DailyFiguresJob(_UpsertJob):
     One deduplication lets each fact through once, after which every figure is a plain running sum.
     """
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/days", ["date_key"])
+    key = ("date_key",)
 
     def _changes(self, source: DataFrame) -> DataFrame:
         return (
@@ -89,9 +80,7 @@ class DailyFiguresJob(_UpsertJob):
 class UserStateJob(_UpsertJob):
     """Each user's running activity and cohort. A user's state holds at most the days of the calendar."""
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/users", ["user_id"])
+    key = ("user_id",)
 
     def _changes(self, source: DataFrame) -> DataFrame:
         booking_time = F.expr("if(is_booking = 1, event_ts, NULL)")
@@ -116,13 +105,7 @@ class SessionsJob(_UpsertJob):
     is ever closed, so each batch is merged into the stored sessions instead.
     """
 
-    @property
-    def _store(self) -> SessionStore:
-        return SessionStore(self.spark, f"{self.folder}/sessions")
-
-    @property
-    def table(self) -> KeyedTable:
-        return self._store.table
+    key = SESSION_KEY
 
     def read(self) -> DataFrame:
         return self.table.read().drop("late_rows", "earlier_sessions")
@@ -130,5 +113,5 @@ class SessionsJob(_UpsertJob):
     def _changes(self, source: DataFrame) -> DataFrame:
         return _first_sightings(source).select("user_id", "event_ts", "cnt", "is_booking")
 
-    def _apply(self, changes: DataFrame, label: str) -> None:
-        self._store.merge(changes, label)
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        SessionStore(self.spark, self.table.location.path).merge(batch, label)

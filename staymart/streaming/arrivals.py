@@ -1,14 +1,14 @@
 """Streams that append arriving rows: loading CSV files, and filling distances."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from staymart.core.distance import fill_distance
+from staymart.core.distance import apply_fills, best_fills
 from staymart.core.events import CORE_NAMES
 from staymart.ingest.csv_files import read_lines, sorted_out
 from staymart.operators.aggregates import summarize
 from staymart.runtime import concurrently
 from staymart.schema import TRAIN
+from staymart.sources.scratch import materialized
 from staymart.sources.tables import Table
 from staymart.streaming.job import DEFAULT_BATCH_BYTES, StreamJob, landing_reader
 
@@ -42,30 +42,29 @@ class CsvLoadJob(StreamJob):
         dropped = summarize(self.quarantine.read(), ["source_file"], "row_events AS quarantined_rows")
         return dropped.join(loaded, "source_file", "full").fillna(0)
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self._take_batch)
-
-    def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
+    def _take_batch(self, batch: DataFrame, label: str) -> None:
         def append(table: Table, rows: DataFrame) -> None:
-            if not table.has(str(batch_id)):
-                table.append(rows, str(batch_id))
+            if not table.has(label):
+                table.append(rows, label)
 
-        with sorted_out(lines, TRAIN) as (rows, dropped):
+        with sorted_out(batch, TRAIN) as (rows, dropped):
             concurrently(self.spark, lambda: append(self.rows, rows), lambda: append(self.quarantine, dropped))
 
 
 class DistanceFillJob(StreamJob):
-    """Fills the missing distances of arriving log rows from fixed medians, which the rows never change."""
+    """Fills the missing distances of arriving log rows from a stored table of medians, which they never change."""
 
     def __init__(self, spark: SparkSession, folder: str, medians: DataFrame):
         super().__init__(spark, folder)
         self.medians = medians
+        self.rows = Table(spark, f"{folder}/rows")
 
     def read(self) -> DataFrame:
         """The filled rows, under the core layer's column names."""
-        return self.spark.read.parquet(f"{self.folder}/rows")
+        return self.rows.read()
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        # Spark's file sink keeps its own log of finished batches.
-        filled = fill_distance(source.withColumnsRenamed(CORE_NAMES), self.medians)
-        return filled.writeStream.format("parquet").options(path=f"{self.folder}/rows", compression="zstd")
+    def _take_batch(self, batch: DataFrame, label: str) -> None:
+        if not self.rows.has(label):
+            rows = batch.withColumnsRenamed(CORE_NAMES)
+            with materialized(best_fills(rows, self.medians)) as fills:
+                self.rows.append(apply_fills(rows, fills), label)

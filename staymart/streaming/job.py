@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from staymart.runtime import default_settings
@@ -47,14 +47,24 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
+    def _changes(self, source: DataFrame) -> DataFrame:
+        """The stream of new and changed rows that the source gives rise to."""
+        return source
+
     @abstractmethod
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        """The job's transformation and sink."""
+    def _take_batch(self, batch: DataFrame, label: str) -> None:
+        """Store one batch of changes under its label, unless that is done."""
 
     def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start with a trigger such as `processingTime="1 minute"`."""
+        writer = (
+            self._changes(source)
+            .writeStream.outputMode("update")
+            .trigger(**trigger)
+            .foreachBatch(lambda batch, batch_id: self._take_batch(batch, str(batch_id)))
+        )
         with default_settings(self.spark, _STATE_SETTINGS):
-            return self._writer(source).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, source: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -13,15 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staymart import schema
-
-RAW_SCHEMAS = {
-    "train_log": schema.TRAIN,
-    "test_log": schema.TEST,
-    "train_late": schema.DELIVERIES,
-    "destinations": schema.DESTINATIONS,
-    "csv_lines": schema.CSV_LINES,
-    "mart_registry": schema.REGISTRY,
-}
+from staymart.sources.raw import RAW_SCHEMAS
 
 # A made-up, faultless click.
 _CLICK = {
