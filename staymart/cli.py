@@ -94,8 +94,10 @@ class _Commands:
     def stream(self) -> None:
         """Run a streaming job on the files that arrive in a folder."""
         name, landing, interval = self.options.job, self.options.landing, self.options.every
-        medians = [medians_from_published(self.warehouse.read(CORE, "ref_distance_stats"))] if name == "distance" else []
-        job = _STREAMS[name](self.spark, self.warehouse.path("streams", name), *medians)
+        arguments = [self.spark, self.warehouse.path("streams", name)]
+        if name == "distance":
+            arguments.append(medians_from_published(self.warehouse.read(CORE, "ref_distance_stats")))
+        job = _STREAMS[name](*arguments)
         source = line_stream(self.spark, landing) if name == "csv" else log_stream(self.spark, landing)
         if interval:
             job.start(source, processingTime=interval).awaitTermination()

@@ -140,7 +140,10 @@ def fact_integrity(tables: Mapping[str, DataFrame], events: DataFrame) -> DataFr
     orphans = (
         uses.join(members, ["check_name", "value"], "full")
         .selectExpr(
-            "check_name", "uses AS checked_rows", "members AS reference_rows", "if(members IS NULL, uses, 0) AS violations"
+            "check_name",
+            "uses AS checked_rows",
+            "members AS reference_rows",
+            "if(members IS NULL, uses, 0) AS violations",
         )
         .groupBy("check_name")
         .agg(*map(added_up, ("checked_rows", "reference_rows", "violations")))

@@ -86,7 +86,11 @@ def _fallback_chains(validation: Sequence[Row], error_limit: float) -> dict[int,
 def _try_chains(errors: DataFrame, chains: Mapping[int, Sequence[str]]) -> DataFrame:
     """Per threshold and level, the held-out events that the level gets to fill in the chain, and their errors."""
     per_event = errors.groupBy("event_id", "distance_raw").agg(
-        *(F.expr(f"max(if(level = {index}, {of}, NULL)) AS {of}_{index}") for index in _LEVEL_INDEX.values() for of in ("support", "error"))
+        *(
+            F.expr(f"max(if(level = {index}, {figure}, NULL)) AS {figure}_{index}")
+            for index in _LEVEL_INDEX.values()
+            for figure in ("support", "error")
+        )
     )
 
     def filling_level(least: int) -> str:
@@ -99,5 +103,9 @@ def _try_chains(errors: DataFrame, chains: Mapping[int, Sequence[str]]) -> DataF
         per_event.selectExpr("*", f"stack({len(chains)}, {fills}) AS (min_support, level)")
         .where("level IS NOT NULL")
         .groupBy("min_support", level_name())
-        .agg(F.count("*").alias("filled_rows"), F.sum(error).alias("error_total"), F.sum(F.abs("distance_raw")).alias("distance_total"))
+        .agg(
+            F.count("*").alias("filled_rows"),
+            F.sum(error).alias("error_total"),
+            F.sum(F.abs("distance_raw")).alias("distance_total"),
+        )
     )

@@ -1,6 +1,6 @@
 """Headline figures and their course over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staymart.functions.dates import date_of_key, year_month
@@ -119,7 +119,7 @@ def travel_seasonality(travel_calendar: DataFrame) -> DataFrame:
 def mix_drift(events: DataFrame) -> DataFrame:
     """Each segment's monthly share and conversion, and their change against twelve months earlier."""
 
-    def months_back(months: int, *keys: str) -> Window:
+    def months_back(months: int, *keys: str) -> WindowSpec:
         month_number = F.expr("12 * int(left(year_month, 4)) + int(right(year_month, 2))")
         return Window.partitionBy(*keys).orderBy(month_number).rangeBetween(-months, -months)
 

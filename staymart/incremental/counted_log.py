@@ -24,7 +24,8 @@ class CountedLog:
         """Store the starting rows, unless that is done."""
         if not self.table.exists():
             counted = train.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("copies"))
-            self.table.replace(counted.selectExpr("*", "copies AS delivered", "CAST(NULL AS timestamp_ntz) AS loaded_at"), _START)
+            rows = counted.selectExpr("*", "copies AS delivered", "CAST(NULL AS timestamp_ntz) AS loaded_at")
+            self.table.replace(rows, _START)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert, oldest first, each delivery (the rows of one `loaded_at`) that the table doesn't have yet."""
@@ -58,6 +59,7 @@ class CountedLog:
                 F.expr("count_if(copies = delivered) AS inserted_rows"),
                 F.expr("count_if(copies > delivered) AS updated_rows"),
             )
-            .withColumns({"table_rows": F.sum("inserted_rows").over(so_far), "table_copies": F.sum("delivered_rows").over(so_far)})
+            .withColumn("table_rows", F.sum("inserted_rows").over(so_far))
+            .withColumn("table_copies", F.sum("delivered_rows").over(so_far))
             .where("loaded_at IS NOT NULL")
         )

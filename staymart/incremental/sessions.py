@@ -43,8 +43,8 @@ class SessionStore:
     def merge(self, new_events: DataFrame, label: str) -> None:
         """Take in events that were never merged before. Only sessions that they touch are rewritten."""
         if not self.table.exists():
-            first = sessionize(new_events, GAP_SECONDS, _MEASURES).selectExpr("*", "0L AS late_rows", "1L AS earlier_sessions")
-            self.table.replace(first.select(*_COLUMNS), label)
+            first = sessionize(new_events, GAP_SECONDS, _MEASURES).drop("session_no")
+            self.table.replace(first.selectExpr("*", "0L AS late_rows", "1L AS earlier_sessions"), label)
             return
         with materialized(activity_slots(new_events, GAP_SECONDS, _MEASURES | _HISTORY).select(*_COLUMNS)) as arrived:
             stored = self.table.read().join(arrived, "user_id", "left_semi")

@@ -46,7 +46,8 @@ def parse_lines(lines: DataFrame, declared: StructType) -> DataFrame:
         lines.withColumn("_fields", split_fields(F.col("line")))
         .selectExpr(*lines.columns, *texts)
         .withColumns(values)
-        .selectExpr(*lines.columns, *declared.names, f"CASE WHEN line = '' THEN 'empty' {' '.join(misfits)} END AS problem")
+        .withColumn("problem", F.expr(f"CASE WHEN line = '' THEN 'empty' {' '.join(misfits)} END"))
+        .select(*lines.columns, *declared.names, "problem")
     )
 
 

@@ -1,6 +1,6 @@
 """Questions answered from a table of CSV lines (`file_name`, `line_no`, `dataset`, `line`) before any load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.csv_fields import field_count, split_fields, typed_value
@@ -25,7 +25,7 @@ def split_by_width(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repeat_booker_shares(lines: DataFrame) -> DataFrame:
     """One row: how many users of the train files booked more than once. Lines of the wrong width are skipped."""
 
-    def value(name: str):
+    def value(name: str) -> Column:
         text = F.when(F.col("is_whole"), F.col("fields")[TRAIN.names.index(name)])
         return typed_value(text, TRAIN[name].dataType).alias(name)
 

@@ -21,9 +21,8 @@ def _session_counts(sessions: DataFrame) -> DataFrame:
 def user_360(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """One profile per user. Recency is measured up to the last event day of all users."""
     averages = ("avg_valid_lead_days", "avg_valid_stay_nights", "avg_distance_filled")
-    totals, _ = ingredients(
-        ["weighted_events", "avg_booking_value_proxy_per_booking", "package_booking_share", "mobile_row_share", *averages]
-    )
+    shares = ("package_booking_share", "mobile_row_share")
+    totals, _ = ingredients(["weighted_events", "booking_value_proxy_total", *shares, *averages])
     activity = events.groupBy("user_id").agg(
         *map(total, totals),
         F.expr("min(event_date) AS first_seen_date"),

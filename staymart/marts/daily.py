@@ -118,6 +118,7 @@ def travel_calendar_daily(events: DataFrame, calendar: DataFrame) -> DataFrame:
         "avg_stay_nights_for_checkins": "avg(if(role = 'checkin', stay_nights, NULL))",
         "avg_lead_days_for_checkins": "avg(if(role = 'checkin', lead_days, NULL))",
     }
-    activity = appearances.groupBy("date_key").agg(*(F.expr(sql).alias(name) for name, sql in (counts | averages).items()))
+    figures = (F.expr(sql).alias(name) for name, sql in (counts | averages).items())
+    activity = appearances.groupBy("date_key").agg(*figures)
     days = calendar.select("date_key", "full_date", "year", "month", "year_month")
     return days.join(activity, "date_key", "left").fillna(0, list(counts))

@@ -105,9 +105,9 @@ def trip_profile(events: DataFrame) -> DataFrame:
     totals, _ = ingredients(
         ["booking_weighted_event_rate", "package_booking_share", "mobile_row_share", "booking_value_proxy_total"]
     )
-    in_sessions = attach_sessions(events, GAP_SECONDS, {"booking_sessions": Mergeable("max", "if(is_booking = 1, 1, 0)")})
     per_session = (
-        in_sessions.where("valid_trip")
+        attach_sessions(events, GAP_SECONDS, {"booking_sessions": Mergeable("max", "if(is_booking = 1, 1, 0)")})
+        .where("valid_trip")
         .groupBy(*TRIP_GRAIN, "user_id", "session_no", "booking_sessions")
         .agg(*map(total, totals), F.lit(1).alias("sessions"))
     )

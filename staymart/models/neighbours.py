@@ -66,7 +66,8 @@ def _cells(distinct: DataFrame, size: int) -> tuple[Broadcast, np.ndarray]:
     """The cells' centres and their numbers of residents. Random starting points give dense regions more cells."""
     wanted = min(_MAX_CELLS, math.ceil(math.sqrt(size) / 2))
     training = distinct.where(F.pmod(F.xxhash64("destination_id"), F.lit(size)) < wanted * _TRAINING_VECTORS_PER_CELL)
-    centres = distinct.sparkSession.sparkContext.broadcast(kmeans_centres(training, wanted, initMode="random", maxIter=4))
+    context = distinct.sparkSession.sparkContext
+    centres = context.broadcast(kmeans_centres(training, wanted, initMode="random", maxIter=4))
 
     @F.arrow_udf("bigint")
     def home(features: pa.Array) -> pa.Array:

@@ -50,16 +50,20 @@ class PropensityModel:
             return cls(math.log((bookings + 0.5) / (rows - bookings + 0.5)), {})
         indicators = F.expr(f"array({', '.join(f'double({_is_level(*level)})' for level in common)})")
         # A fixed layout keeps the floating-point sums, and with them the weights, the same in every run.
-        laid_out = cells.repartition(shuffle_partitions(cells.sparkSession), *FACTORS).sortWithinPartitions(*cells.columns)
-        regression = LogisticRegression(
-            labelCol="is_booking", weightCol="count", regParam=_PRIOR_PRECISION / rows, standardization=False, maxIter=30
+        training = (
+            cells.repartition(shuffle_partitions(cells.sparkSession), *FACTORS)
+            .sortWithinPartitions(*cells.columns)
+            .select(array_to_vector(indicators).alias("features"), F.col("is_booking").alias("label"), "count")
         )
-        model = regression.fit(laid_out.withColumn("features", array_to_vector(indicators)))
+        penalty = _PRIOR_PRECISION / rows
+        model = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30).fit(training)
         return cls(model.intercept, dict(zip(common, model.coefficients.toArray().tolist())))
 
     def probability(self) -> Column:
         """An event's booking probability, strictly between 0 and 1, as a plain column expression."""
-        terms = (f"if({_is_level(FACTORS[name], level)}, {weight!r}D, 0)" for (name, level), weight in self.weights.items())
+        terms = (
+            f"if({_is_level(FACTORS[name], level)}, {weight!r}D, 0)" for (name, level), weight in self.weights.items()
+        )
         log_odds = " + ".join([f"{self.intercept!r}D", *terms])
         return F.expr(f"1 / (1 + exp(-greatest(least({log_odds}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})))")
 

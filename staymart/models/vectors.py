@@ -27,7 +27,9 @@ def kmeans_centres(vectors: DataFrame, count: int, **settings) -> np.ndarray:
     """Up to `count` k-means centres. The rows are laid out by id first, so their order plays no part."""
     laid_out = vectors.repartition(shuffle_partitions(vectors.sparkSession), "destination_id")
     training = laid_out.sortWithinPartitions("destination_id").select(array_to_vector("features").alias("features"))
-    return np.array(KMeans(k=max(count, 2), seed=0, **settings).fit(training).clusterCenters())[:count]
+    # Spark wants at least two centres, and only its row solver copes with finding fewer than it was asked for.
+    model = KMeans(k=max(count, 2), seed=0, solver="row", **settings).fit(training)
+    return np.array(model.clusterCenters())[:count]
 
 
 def as_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:

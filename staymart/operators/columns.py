@@ -8,6 +8,8 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from staymart.operators.frames import literal_table, union_all
 
+_CELL = ("id", "absent", "whole", "real", "text")
+
 
 def profile_columns(
     tables: Mapping[str, DataFrame], has_exact_values: Callable[[StructField], bool] = lambda field: True
@@ -23,10 +25,10 @@ def profile_columns(
         for field in table.schema:
             entries.append(_cell(len(listing), field, has_exact_values(field)))
             listing.append((len(listing), name, field.name, field.dataType.simpleString(), has_exact_values(field)))
-        cells.append(table.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (id, absent, whole, real, text)"))
+        cells.append(table.selectExpr(f"stack({len(entries)}, {', '.join(entries)})").toDF(*_CELL))
     figures = (
         union_all(cells)
-        .groupBy("id", "absent", "whole", "real", "text")
+        .groupBy(*_CELL)
         .count()
         .groupBy("id")
         .agg(

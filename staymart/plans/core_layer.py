@@ -35,11 +35,11 @@ def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
     """Write the staging and core tables, and check them as written."""
     _require_sources(raw)
     numbered = staging.number_log_rows(raw.train, raw.test)
-    events = numbered_events(numbered)
+    events, features = numbered_events(numbered), staging.stage_destinations(raw.destinations)
     star, plain_dimensions, staged = concurrently(
         raw.spark,
         lambda: _write_facts(events, warehouse),
-        lambda: warehouse.write_all(CORE, dimensions.plain_dimensions(events, staging.stage_destinations(raw.destinations))),
+        lambda: warehouse.write_all(CORE, dimensions.plain_dimensions(events, features)),
         lambda: warehouse.write_all(STAGING, _staging_tables(raw, numbered)),
     )
     tables = staged | plain_dimensions | star

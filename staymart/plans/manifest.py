@@ -27,12 +27,16 @@ class Manifest:
     @classmethod
     def write(cls, warehouse: Warehouse, job: str, **entries: DataFrame | str | int | bool) -> "Manifest":
         """Compute the sections among `entries` side by side, and store them with the plain values."""
-        sections = {name: entry for name, entry in entries.items() if isinstance(entry, DataFrame)}
-        nested = for_each(
-            warehouse.spark, sections, lambda name: materialize(sections[name].selectExpr(f"collect_list(struct(*)) AS {name}"))
+        entries = {"job": job, **entries}
+        sections = [name for name, entry in entries.items() if isinstance(entry, DataFrame)]
+
+        def nest(name: str) -> DataFrame:
+            return materialize(entries[name].selectExpr(f"sort_array(collect_list(struct(*))) AS {name}"))
+
+        row = side_by_side(*for_each(warehouse.spark, sections, nest).values()).select(
+            F.lit(utc_now()).alias("finished_at"),
+            *(name if name in sections else F.lit(entry).alias(name) for name, entry in entries.items()),
         )
-        values = {"job": job, "finished_at": utc_now()} | {name: entries[name] for name in entries if name not in sections}
-        row = side_by_side(*nested.values()).select(*(F.lit(value).alias(name) for name, value in values.items()), "*")
         return cls(warehouse.report(f"{job}_manifest", "json").replace(row))
 
     @classmethod

@@ -32,7 +32,8 @@ def publish(warehouse: Warehouse, registry: DataFrame, dry_run: bool = False) ->
     A registered name is refused, and fails the job, unless it is one of the known marts and has been
     written; so no text from the registry ever becomes a path. A dry run only reports.
     """
-    registered = [row.mart_name for row in registry.where(F.col("mart_name").isin(*MARTS)).select("mart_name").collect()]
+    known_names = registry.select("mart_name").where(F.col("mart_name").isin(*MARTS)).distinct()
+    registered = [row.mart_name for row in known_names.collect()]
     accepted = sorted(set(registered) - set(warehouse.missing(MART, registered)))
 
     def load(name: str) -> tuple:

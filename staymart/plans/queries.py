@@ -54,7 +54,8 @@ def validate_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all fourteen marts and validate their grain, value ranges and logical limits."""
     raw, warehouse = _fresh(spark, data_dir)
     build_marts_only(raw, warehouse)
-    return validate_folder(warehouse, raw.registry).section("tables").select("mart_name", "row_count", *FAULTS, "passed")
+    report = validate_folder(warehouse, raw.registry).section("tables")
+    return report.select("mart_name", "row_count", *FAULTS, "passed")
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:

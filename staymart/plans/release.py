@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.errors import StageFailedError
+from staymart.functions.measures import added_up
 from staymart.operators.frames import labelled_union, literal_table
 from staymart.plans.core_layer import build_core_layer
 from staymart.plans.manifest import Manifest
@@ -79,13 +80,14 @@ def build_for_dashboard(raw: RawTables, warehouse: Warehouse) -> Manifest:
 def check_dashboard_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """A mart passes if it has rows and no faults, and its totals, if it has any, are the product mart's."""
     totals = {
-        name: marts[name].selectExpr(*(f"coalesce(sum({column}), 0) AS {total}" for column, total in zip(columns, _TOTALS)))
+        name: marts[name].agg(*map(added_up, columns)).toDF(*_TOTALS)
         for name, columns in DASHBOARD_MARTS.items()
         if columns
     }
     product = totals["mart_product_daily"]
     agrees = F.col("total_rows").isNull() | (F.array(*_TOTALS) == product.select(F.array(*_TOTALS)).scalar())
-    is_sound = F.expr("row_count > 0 AND null_grain_rows + duplicate_grain_rows + bad_rate_values + constraint_violations = 0")
+    faults = F.expr("null_grain_rows + duplicate_grain_rows + bad_rate_values + constraint_violations")
+    is_sound = (F.col("row_count") > 0) & (faults == 0)
     return (
         check_marts(product.sparkSession, marts, DASHBOARD_MARTS)
         .join(labelled_union(totals, "mart_name"), "mart_name", "left")

@@ -88,7 +88,7 @@ def lead_and_stay_quantiles(train: DataFrame) -> DataFrame:
     return (
         conform_train(train)
         .selectExpr("datediff(checkin_date, event_date) AS lead", "datediff(checkout_date, checkin_date) AS stay")
-        .selectExpr("if(lead >= 0 AND stay >= 0, lead, NULL) AS lead", "if(lead >= 0 AND stay >= 0, stay, NULL) AS stay")
+        .selectExpr(*(f"if(lead >= 0 AND stay >= 0, {days}, NULL) AS {days}" for days in ("lead", "stay")))
         .agg(
             F.count("lead").alias("row_count"),
             *_quantiles("lead", "lead_{}", 10, 50, 90, 99),

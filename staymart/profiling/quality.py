@@ -1,6 +1,6 @@
 """Size and soundness of the raw log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.core.staging import conform_train
@@ -12,7 +12,13 @@ from staymart.schema import FEATURE_COLUMNS, LOG_COLUMNS
 
 _DATE_PROBLEMS = {
     name: QUALITY_RULES[f"q_{name}"]
-    for name in ("missing_checkin", "missing_checkout", "checkin_before_event", "checkout_before_checkin", "same_day_stay")
+    for name in (
+        "missing_checkin",
+        "missing_checkout",
+        "checkin_before_event",
+        "checkout_before_checkin",
+        "same_day_stay",
+    )
 }
 
 
@@ -112,7 +118,7 @@ def destination_coverage(train: DataFrame, destinations: DataFrame) -> DataFrame
         "srch_destination_id", f"exists(array({', '.join(FEATURE_COLUMNS)}), value -> value IS NULL) AS is_incomplete"
     )
 
-    def coverage(amount: str):
+    def coverage(amount: str) -> Column:
         return percent(F.expr(f"sum(if(is_incomplete IS NULL, 0, coalesce({amount}, 0)))"), F.sum(amount))
 
     return searched.join(listed, "srch_destination_id", "full").agg(

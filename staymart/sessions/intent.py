@@ -75,6 +75,7 @@ def _with_previous_search(searches: DataFrame) -> DataFrame:
         .agg(*(_last_known(column).alias(column) for column in _SEARCH))
         .select(*block, *(value.alias(f"carried_{column}") for column, value in earlier(_SESSION, ["block"]).items()))
     )
+    within_block = earlier(block, _ORDER)
     return searches.join(carried_in, block).withColumns(
-        {f"previous_{column}": F.coalesce(value, f"carried_{column}") for column, value in earlier(block, _ORDER).items()}
+        {f"previous_{column}": F.coalesce(within_block[column], f"carried_{column}") for column in _SEARCH}
     )

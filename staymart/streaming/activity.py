@@ -55,7 +55,8 @@ class DailyFiguresJob(_UpsertJob):
     def _changes(self, source: DataFrame) -> DataFrame:
         return (
             eligible_rows(source)
-            .withColumn("fact", F.expr("explode(slice(array('event', 'active', 'booked'), 1, if(is_booking = 1, 3, 2)))"))
+            .withColumn("fact", F.explode(F.lit(["event", "active", "booked"])))
+            .where("fact <> 'booked' OR is_booking = 1")
             .select(
                 date_key("event_ts").alias("date_key"),
                 "user_id",

@@ -6,7 +6,7 @@ larger group is a union of those sketches.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import added_up, total
@@ -47,27 +47,25 @@ def trailing_audience(events: DataFrame, windows_days: Sequence[int] = WINDOWS_D
     of the block before, so two running unions serve all windows, instead of one union per day in each.
     """
     daily = materialize(events.groupBy(F.col("event_date").alias("full_date")).agg(total("row_events"), *_sketches()))
+    # The days begin a window early, so that the first block is complete.
     days = (
-        daily.select(F.explode(F.sequence(F.min("full_date"), F.max("full_date"))).alias("full_date"))
-        .join(daily, "full_date", "left")
+        daily.selectExpr("min(full_date) AS first_day", "max(full_date) AS last_day")
         .withColumn("window_days", F.explode(F.lit(list(windows_days))))
+        .withColumn("full_date", F.expr("explode(sequence(first_day - window_days, last_day))"))
+        .join(daily, "full_date", "left")
     )
     block = Window.partitionBy("window_days", F.expr("unix_date(full_date) div window_days"))
     up_to_day = block.orderBy("full_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after_day = block.orderBy(F.desc("full_date")).rowsBetween(Window.unboundedPreceding, -1)
 
-    def part(frame: Window, window_end: Column) -> DataFrame:
-        return days.select(
-            window_end.alias("full_date"),
-            "window_days",
-            F.sum("row_events").over(frame).alias("row_events"),
-            *(F.hll_union_agg(name).over(frame).alias(name) for name in _SKETCHED),
-        )
+    def part(frame: WindowSpec) -> DataFrame:
+        sketches = {name: F.hll_union_agg(name).over(frame) for name in _SKETCHED}
+        return days.withColumns({"row_events": F.sum("row_events").over(frame), **sketches})
 
-    starts = part(up_to_day, F.col("full_date"))
-    ends = part(after_day, F.date_add("full_date", "window_days"))
     return (
-        starts.unionByName(ends.where(F.col("full_date") <= daily.agg(F.max("full_date")).scalar()))
+        part(up_to_day)
+        .unionByName(part(after_day).withColumn("full_date", F.date_add("full_date", "window_days")))
+        .where("full_date BETWEEN first_day AND last_day")
         .groupBy("full_date", "window_days")
         .agg(added_up("row_events"), *(_merged_estimate(name).alias(name) for name in _SKETCHED))
     )

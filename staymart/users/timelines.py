@@ -59,9 +59,14 @@ def timeline_gaps(events: DataFrame) -> DataFrame:
 
 def _median_wait() -> Column:
     """The median of `bookings - 1` waits, of which `waits` lists those above zero: one per booking day."""
-    zeros = "bookings - 1 - size(waits)"
-    low, high = (f"coalesce(get(waits, int(greatest({rank} div 2 - ({zeros}), -1))), 0)" for rank in ("(bookings - 2)", "(bookings - 1)"))
-    return F.expr(f"if(bookings > 1, ({low} + {high}) / 2, NULL)")
+    count = F.col("bookings") - 1
+    zeros = count - F.size("waits")
+
+    def wait(rank: Column) -> Column:
+        return F.when(rank >= zeros, F.get("waits", (rank - zeros).try_cast("int"))).otherwise(0)
+
+    middle = (count - 1) / 2
+    return F.when(count > 0, (wait(F.floor(middle)) + wait(F.ceil(middle))) / 2)
 
 
 def _repeated_clusters(events: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def metric_definitions(registry: DataFrame) -> DataFrame:
     return (
         registry.select("mart_name", F.explode(F.array_distinct(F.array_compact("metrics"))).alias("metric"))
         .withColumn("parts", F.split("metric", "__", 2))
-        .selectExpr("mart_name", "metric", "if(size(parts) = 2, parts[0], NULL) AS function", "get(parts, 1) AS column_name")
+        .selectExpr("*", "if(size(parts) = 2, parts[0], NULL) AS function", "get(parts, 1) AS column_name")
+        .drop("parts")
     )
 
 
@@ -59,7 +60,8 @@ def _column_references(registry: DataFrame, marts: Mapping[str, DataFrame]) -> D
         .when(F.col("is_numeric").isNull(), "missing_column")
         .otherwise("ok")
     )
-    return union_all([time_columns, metrics]).join(columns, ["mart_name", "column_name"], "left").withColumn("status", status)
+    references = union_all([time_columns, metrics])
+    return references.join(columns, ["mart_name", "column_name"], "left").withColumn("status", status)
 
 
 def evaluate_metrics(registry: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:

@@ -58,3 +58,9 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     }
     with default_settings(spark, settings):
         yield
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """The realistic data folder, and then the odd one."""
+    return request.getfixturevalue(request.param)

@@ -33,37 +33,44 @@ _CODES = {
     "hotel_market": (0, 600, 601, 602),
     "hotel_cluster": tuple(range(8)),
 }
-_VISIT_STARTS = ("2012-12-31 23:30", "2013-03-10 01:30", "2013-04-30 23:30", "2014-03-09 01:30", "2014-07-31 23:00", "2016-12-31 23:00")
+_VISIT_STARTS = (
+    "2012-12-31 23:30",
+    "2013-03-10 01:30",
+    "2013-04-30 23:30",
+    "2014-03-09 01:30",
+    "2014-07-31 23:00",
+    "2016-12-31 23:00",
+)
 _PAUSES = (0, 0, 1, 59, 900, 901, 1799, 1800, 1801, 3600, 3601, 7200, 7260, 86_400, 30 * 86_400)
-_BAD_TIMES = (None, "", "unknown", "2014-02-30 10:00:00", "2014-03-10", "2014-03-10T10:00:00", "2014-03-10 24:00:00", "é")
-_BAD_DATES = (None, "", "2014", "2014-07", "20140705", "2014-02-30", "05.07.2014", "2014-07-05\n", "2014年7月5日", "x" * 3000)
-
-_GOOD_LINE = "2014-03-10 12:00:00,2,3,66,348,4000,100.5,{user},0,0,9,2014-04-01,2014-04-03,2,0,1,800,1,1,3,2,50,600,7"
-_LINE_DAMAGE = (
-    lambda line: line,
-    lambda line: "",
-    lambda line: " ",
-    lambda line: "," * 23,
-    lambda line: line[:40],
-    lambda line: line + ",surplus,",
-    lambda line: line * 60,
-    lambda line: ",".join(schema.LOG_COLUMNS),
-    lambda line: ",".join(f'"{field}"' for field in line.split(",")),
-    lambda line: line.replace("2014-04-01", '"soon, ""any"" week"'),
-    lambda line: line.replace("2014-04-01", '"never closed'),
-    lambda line: line.replace("2014-04-01", 'a "late, quote"'),
-    lambda line: line.replace("2014-04-01", '"' + '""' * 5000 + '"'),
-    lambda line: line.replace("2014-04-01", " padded "),
-    lambda line: line.replace("100.5", '""'),
-    *(lambda line, text=text: line.replace("100.5", text) for text in ("NaN", "1e999", "1.5d", "-.5", "1E3", "�41")),
-    *(lambda line, text=text: line.replace("4000", text) for text in ("+7", " 7", "7.0", "٧", str(2**63), str(-(2**63)))),
+_BAD_TIMES = (
+    None,
+    "",
+    "unknown",
+    "2014-02-30 10:00:00",
+    "2014-03-10",
+    "2014-03-10T10:00:00",
+    "2014-03-10 24:00:00",
+    "é",
+)
+_BAD_DATES = (
+    None,
+    "",
+    "2014",
+    "2014-07",
+    "20140705",
+    "2014-02-30",
+    "05.07.2014",
+    "2014-07-05\n",
+    "2014年7月5日",
+    "x" * 3000,
 )
 
 
 def odd_tables() -> dict[str, list[dict]]:
     chance = random.Random(7)
     varied = [_train_row(chance) for _ in range(400)]
-    hot_user = [_train_row(chance) | {"user_id": 1, "user_location_city": 4000, "srch_destination_id": 800} for _ in range(400)]
+    hot_codes = {"user_id": 1, "user_location_city": 4000, "srch_destination_id": 800}
+    hot_user = [_train_row(chance) | hot_codes for _ in range(400)]
     unreadable = [train_row(text, user_id=2) for text in _BAD_TIMES for _ in range(4)]
     train = varied + hot_user + [train_row(is_booking=1)] * 400 + unreadable + varied[:30] + [{}, {}]
     chance.shuffle(train)
@@ -110,7 +117,8 @@ def _test_rows(chance: random.Random) -> list[dict]:
     for row_id in ids[60:]:
         time = _time(chance)
         checkin, checkout = _stay(chance, time)
-        rows.append(search_row(row_id, date_time=time, srch_ci=_date_text(chance, checkin), srch_co=checkout, **_codes(chance)))
+        dates = {"date_time": time, "srch_ci": _date_text(chance, checkin), "srch_co": checkout}
+        rows.append(search_row(row_id, **dates, **_codes(chance)))
     return rows
 
 
@@ -132,10 +140,25 @@ def _destinations(chance: random.Random) -> list[dict]:
     return [vector | {"srch_destination_id": 801 + index} for index, vector in enumerate(vectors)]
 
 
+def _good_line(user: object) -> str:
+    return f"2014-03-10 12:00:00,2,3,66,348,4000,100.5,{user},0,0,9,2014-04-01,2014-04-03,2,0,1,800,1,1,3,2,50,600,7"
+
+
+def _variants(line: str) -> list[str]:
+    texts = ('"soon, ""any"" week"', '"never closed', 'a "late, quote"', '"' + '""' * 5000 + '"', " padded ")
+    return [
+        *(line, "", " ", "," * 23, line[:40], line + ",surplus,", line * 60, ",".join(schema.LOG_COLUMNS)),
+        ",".join(f'"{field}"' for field in line.split(",")),
+        *(line.replace("2014-04-01", text) for text in texts),
+        *(line.replace("100.5", text) for text in ('""', "NaN", "1e999", "1.5d", "-.5", "1E3", "\ufffd41")),
+        *(line.replace("4000", text) for text in ("+7", " 7", "7.0", "\u0667", str(2**63), str(-(2**63)))),
+    ]
+
+
 def _csv_lines() -> list[dict]:
     files = {
-        ("train a.csv", "train"): [damage(_GOOD_LINE.format(user=user)) for user in (1, 2) for damage in _LINE_DAMAGE],
-        ("train=b%.csv", "train"): [_GOOD_LINE.format(user=user) for user in (3, "", "x")],
+        ("train a.csv", "train"): _variants(_good_line(1)) + _variants(_good_line(2)),
+        ("train=b%.csv", "train"): [_good_line(user) for user in (3, "", "x")],
         ("train_header_only.csv", "train"): [],
         ("test.csv", "test"): ["1,2015-01-02 03:04:05" + ",1" * 10 + ",2015-02-01,2015-02-02" + ",1" * 8, "2,soon", ""],
         ("destinations.csv", "destinations"): ["800" + ",-2.5" * 149, "801,-2.5", "802,high"],
@@ -153,8 +176,16 @@ _REGISTRY = [
         "time_column": "date_key",
         "metrics": ["sum__bookings", "sum__bookings", None, "SUM__bookings", "sum__Bookings", "sum_bookings", "__", ""],
     },
-    {"mart_name": "mart_retention_cohort", "time_column": "cohort_month", "metrics": ["max__cohort_month", "count__cohort_month"]},
-    {"mart_name": "mart_channel_platform", "time_column": "channel", "metrics": ["avg__package_booking_share", "sum___bookings"]},
+    {
+        "mart_name": "mart_retention_cohort",
+        "time_column": "cohort_month",
+        "metrics": ["max__cohort_month", "count__cohort_month"],
+    },
+    {
+        "mart_name": "mart_channel_platform",
+        "time_column": "channel",
+        "metrics": ["avg__package_booking_share", "sum___bookings"],
+    },
     {"mart_name": "mart_user_360", "time_column": "", "metrics": ["min__days_since_last_booking", "avg__a__b"]},
     {"mart_name": "mart_trip_profile", "time_column": "Year_Month", "metrics": None},
     {"mart_name": "../mart; DROP", "time_column": "date_key", "metrics": ["sum__bookings"]},

@@ -1,9 +1,11 @@
 """Helpers shared by the tests: made-up log rows, DuckDB over a data folder, and table comparison."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staymart import schema
+from staymart.sources.files import Location
 from staymart.sources.raw import RAW_SCHEMAS
+from staymart.sql_specs import with_dependencies
 
 # A made-up, faultless click.
 _CLICK = {
@@ -54,6 +58,12 @@ def search_row(row_id: int, **changes) -> dict:
     return {**_CLICK, "id": row_id, **dates, **changes}
 
 
+def csv_text(rows: Iterable[Mapping]) -> str:
+    """Train rows as a CSV file with a header."""
+    lines = (["" if row[name] is None else str(row[name]) for name in schema.LOG_COLUMNS] for row in rows)
+    return "".join(",".join(fields) + "\n" for fields in (schema.LOG_COLUMNS, *lines))
+
+
 def arrow_table(rows: Iterable[Mapping], declared: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(declared))
 
@@ -77,6 +87,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may read the library's SQL statements by name."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_dependencies(sql)).fetchall()
+
+
 def tuples(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in a fixed order, in which the last digits of doubles play no part."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -110,3 +126,23 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     with duckdb_over(data_dir) as connection:
         assert_same_table(actual, connection.sql(sql).to_arrow_table())
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(version_path: str, after: bool = False) -> Iterator[None]:
+    """Raise `Stop` just before, or just after, the table version whose path holds the given text is committed."""
+    write_text = Location.write_text
+
+    def write_or_stop(location: Location, text: str) -> None:
+        is_target = version_path in location.path and location.path.endswith("_COMMITTED")
+        if after or not is_target:
+            write_text(location, text)
+        if is_target:
+            raise Stop(location.path)
+
+    with patch.object(Location, "write_text", write_or_stop):
+        yield
