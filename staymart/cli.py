@@ -11,6 +11,7 @@ from staymart.ingest.csv_files import ingest_csv
 from staymart.ingest.fragments import assemble_train
 from staymart.plans.core_layer import build_core_layer
 from staymart.plans.dashboard_tables import build_dashboard_tables
+from staymart.plans.dictionary import write_dictionary
 from staymart.plans.manifest import Manifest
 from staymart.plans.mart_layer import build_main_marts, build_supplementary_marts, ensure_session_buckets
 from staymart.plans.publish import publish
@@ -83,6 +84,10 @@ class _Commands:
         """Rebuild and validate all marts, and publish them if every check passes."""
         return release(self.warehouse, self.raw.registry)
 
+    def dictionary(self) -> None:
+        """List every stored table and column as CSV."""
+        write_dictionary(self.warehouse).select("layer", "table_name", "row_count", "size_bytes").distinct().show(100)
+
     def session_buckets(self) -> None:
         """Store sessionized events in user buckets, unless the stored ones are current."""
         print(ensure_session_buckets(self.warehouse))
@@ -133,6 +138,7 @@ def _parser() -> ArgumentParser:
     command(_Commands.validate).add_argument("--marts", help="a folder of marts (default: the warehouse's)")
     command(_Commands.publish).add_argument("--dry-run", action="store_true", help="change no serving table")
     command(_Commands.release)
+    command(_Commands.dictionary)
     command(_Commands.session_buckets)
     command(_Commands.merge_late)
     stream = command(_Commands.stream)

@@ -6,9 +6,10 @@ from staymart.core.dimensions import HOTEL_MARKET
 from staymart.core.events import eligible_events, log_codes
 from staymart.core.queries import dim_date
 from staymart.core.shortcut import MartEvents
-from staymart.dashboards import conversion, overview, retention
+from staymart.dashboards import charts, conversion, overview, retention
 from staymart.marts import daily
-from staymart.marts.queries import mart_retention_cohort, mart_travel_calendar_daily
+from staymart.marts.catalog import MARTS
+from staymart.marts.queries import mart_booking_frequency_exact, mart_retention_cohort, mart_travel_calendar_daily
 from staymart.operators.aggregates import summarize
 from staymart.sessions.rule import session_totals
 from staymart.sources.raw import RawTables
@@ -81,3 +82,14 @@ def dash_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def dash_cohort_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """New bookers per month, and the share who book again after one, three and six months."""
     return retention.cohort_milestones(mart_retention_cohort(spark, data_dir))
+
+
+def dash_booking_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by number of bookings up to twenty, and the share who go on to the next one."""
+    return retention.booking_ladder(mart_booking_frequency_exact(spark, data_dir))
+
+
+def dash_overview_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the declared overview charts, from the marts that they name."""
+    events = MartEvents(RawTables(spark, data_dir), "dim_platform", "dim_hotel_market").filled()
+    return charts.chart_points({name: MARTS[name].build(events) for name in charts.charted_marts()})

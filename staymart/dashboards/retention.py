@@ -1,8 +1,8 @@
-"""Views of the retention cohort mart."""
+"""Views of the marts on repeat booking."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import added_up
@@ -25,3 +25,22 @@ def cohort_milestones(cohorts: DataFrame, months: Sequence[int] = (1, 3, 6)) ->
             for month in months
         )
     )
+
+
+def booking_ladder(frequency_exact: DataFrame, last_step: int = 20) -> DataFrame:
+    """Users by number of bookings, the last step holding all higher ones, and the share who climb further."""
+    # One row per step.
+    from_here_on = Window.orderBy(F.desc("bookings"))
+    return (
+        frequency_exact.groupBy(F.least("bookings", F.lit(last_step)).alias("bookings"))
+        .agg(added_up("users"), added_up("user_share"))
+        .withColumn("users_with_at_least", F.sum("users").over(from_here_on))
+        .selectExpr(
+            "bookings",
+            f"bookings = {last_step} AS is_open_ended",
+            "users",
+            "user_share",
+            "users_with_at_least",
+            f"if(bookings < {last_step}, 1 - users / users_with_at_least, NULL) AS next_booking_rate",
+        )
+    )

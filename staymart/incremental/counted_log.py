@@ -9,6 +9,7 @@ from staymart.sources.scratch import materialized
 from staymart.sources.tables import KeyedTable
 
 _START = "start"
+_LABEL = "translate(string(loaded_at), ' :', 'T-')"
 
 
 class CountedLog:
@@ -29,23 +30,28 @@ class CountedLog:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert, oldest first, each delivery (the rows of one `loaded_at`) that the table doesn't have yet."""
-        times = deliveries.select("loaded_at").distinct().collect()
-        for time in sorted(row.loaded_at for row in times):
-            label = time.strftime("%Y%m%dT%H%M%S.%f")
-            if not self.table.has(label):
-                self._upsert(deliveries, f"TIMESTAMP_NTZ '{time}'", label)
+        labels = sorted(label for (label,) in deliveries.select(F.expr(_LABEL)).distinct().collect())
+        pending = [label for label in labels if not self.table.has(label)]
+        if not pending:
+            return
+        counted = deliveries.groupBy(*LOG_COLUMNS, "loaded_at").agg(F.count("*").alias("delivered"))
+        with (
+            materialized(counted.where(F.expr(_LABEL).isin(pending))) as delivered,
+            materialized(self._with_copies(delivered)) as changes,
+        ):
+            for label in pending:
+                self.table.upsert(changes.where(F.expr(_LABEL) == label), label)
 
-    def _upsert(self, deliveries: DataFrame, time: str, label: str) -> None:
-        counted = deliveries.where(f"loaded_at = {time}").groupBy(*LOG_COLUMNS).agg(F.count("*").alias("delivered"))
-        with materialized(counted) as delivery:
-            # Where the delivery is small enough to broadcast, the stored table is only scanned.
-            known = join_null_safe(self.read().select(*LOG_COLUMNS, "copies"), delivery, LOG_COLUMNS, "left_semi")
-            rows = (
-                union_all([known, delivery.withColumn("copies", F.col("delivered"))])
-                .groupBy(*LOG_COLUMNS)
-                .agg(F.sum("copies").alias("copies"), F.sum("delivered").alias("delivered"))
-            )
-            self.table.upsert(rows.selectExpr("*", f"{time} AS loaded_at"), label)
+    def _with_copies(self, delivered: DataFrame) -> DataFrame:
+        """Add each row's copies after its delivery. The stored table is read once for all deliveries."""
+        known = join_null_safe(self.read().select(*LOG_COLUMNS, "copies"), delivered, LOG_COLUMNS, "left_semi")
+        # One row per delivery, after the stored one, which has no time here.
+        so_far = Window.partitionBy(*LOG_COLUMNS).orderBy("loaded_at")
+        return (
+            union_all([known, delivered])
+            .withColumn("copies", F.sum(F.coalesce("delivered", "copies")).over(so_far))
+            .where("loaded_at IS NOT NULL")
+        )
 
     def history(self) -> DataFrame:
         """Per merged delivery, what it changed and the size of the table after it, from the stored changes."""

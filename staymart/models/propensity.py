@@ -33,6 +33,7 @@ _MAX_LOG_ODDS = 20
 class PropensityModel:
     """A logistic regression with one weight per level of each factor. Null is a level; an unseen one weighs 0."""
 
+    base_rate: float
     intercept: float
     weights: dict[tuple[str, int | None], float]
 
@@ -46,8 +47,9 @@ class PropensityModel:
         cells = materialize(events.groupBy(*levels, "is_booking").count())
         rows, bookings = cells.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * is_booking), 0)").first()
         common = _common_levels(cells, rows)
+        base_rate = (bookings + 0.5) / (rows + 1)
         if bookings in (0, rows) or not common:
-            return cls(math.log((bookings + 0.5) / (rows - bookings + 0.5)), {})
+            return cls(base_rate, math.log(base_rate / (1 - base_rate)), {})
         indicators = F.expr(f"array({', '.join(f'double({_is_level(*level)})' for level in common)})")
         # A fixed layout keeps the floating-point sums, and with them the weights, the same in every run.
         training = (
@@ -57,7 +59,7 @@ class PropensityModel:
         )
         penalty = _PRIOR_PRECISION / rows
         model = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30).fit(training)
-        return cls(model.intercept, dict(zip(common, model.coefficients.toArray().tolist())))
+        return cls(base_rate, model.intercept, dict(zip(common, model.coefficients.toArray().tolist())))
 
     def probability(self) -> Column:
         """An event's booking probability, strictly between 0 and 1, as a plain column expression."""
@@ -67,6 +69,27 @@ class PropensityModel:
         log_odds = " + ".join([f"{self.intercept!r}D", *terms])
         return F.expr(f"1 / (1 + exp(-greatest(least({log_odds}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})))")
 
+    def calibration(self, events: DataFrame, bands: int = 50) -> DataFrame:
+        """Per equally wide band of predicted probability, the observed rate and the log loss on `events`.
+
+        The model is of use where its loss is below `base_log_loss`, that of always predicting the base rate.
+        """
+
+        def log_loss(predicted: Column) -> Column:
+            return F.avg(-F.log(F.when(F.col("is_booking") == 1, predicted).otherwise(1 - predicted)))
+
+        return (
+            events.withColumn("predicted", self.probability())
+            .groupBy((F.floor(F.col("predicted") * bands) / bands).alias("probability_from"))
+            .agg(
+                F.count("*").alias("row_events"),
+                F.avg("predicted").alias("predicted_rate"),
+                F.avg("is_booking").alias("observed_rate"),
+                log_loss(F.col("predicted")).alias("log_loss"),
+                log_loss(F.lit(self.base_rate)).alias("base_log_loss"),
+            )
+        )
+
 
 def _is_level(value: str, level: int | None) -> str:
     return f"({value}) IS NULL" if level is None else f"({value}) <=> {level}"

@@ -45,13 +45,22 @@ def recommend_hotel_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_clusters(eligible_events(RawTables(spark, data_dir).train), VALIDATION_START)
 
 
+def _fit_on_the_past(events: DataFrame) -> tuple[PropensityModel, DataFrame]:
+    """A model of the earlier events with a known outcome, and the later such events."""
+    events = events.where("is_booking IN (0, 1)")
+    is_later = F.col("event_date") >= F.lit(VALIDATION_START)
+    return PropensityModel.fit(events.where(~is_later)), events.where(is_later)
+
+
 def booking_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking probability of every later event, from a model of the earlier ones."""
-    train = RawTables(spark, data_dir).train
-    numbered = numbered_events(number_log_rows(train, literal_table(spark, [], TEST.toDDL())))
-    events = only_eligible(numbered).where("is_booking IN (0, 1)")
-    is_later = F.col("event_date") >= F.lit(VALIDATION_START)
-    model = PropensityModel.fit(events.where(~is_later))
-    return events.where(is_later).select(
-        "source_row_id", "user_id", "event_ts", "is_booking", model.probability().alias("booking_probability")
-    )
+    numbered = number_log_rows(RawTables(spark, data_dir).train, literal_table(spark, [], TEST.toDDL()))
+    model, later = _fit_on_the_past(only_eligible(numbered_events(numbered)))
+    probability = model.probability().alias("booking_probability")
+    return later.select("source_row_id", "user_id", "event_ts", "is_booking", probability)
+
+
+def booking_propensity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed booking rates on the later events, to judge the propensity model."""
+    model, later = _fit_on_the_past(eligible_events(RawTables(spark, data_dir).train))
+    return model.calibration(later)

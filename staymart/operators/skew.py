@@ -1,8 +1,9 @@
 """Telling apart the groups that are too large for one task, and spreading their work."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.runtime import shuffle_partitions
@@ -12,8 +13,9 @@ _DEFAULT_HOT_GROUP_ROWS = 100_000
 _SIGHTINGS_OF_A_HOT_GROUP = 100
 
 
-def _hot_group_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+def hot_group_rows(spark: SparkSession) -> int:
+    """The size up to which a group is always left to one task."""
+    return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -23,7 +25,7 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     average shuffle partition, so there are at most twice as many hot groups as partitions. Sizes are
     estimated from a sample, which only decides a group's side: every row is on exactly one of the two.
     """
-    min_rows, max_groups = _hot_group_rows(rows), 2 * shuffle_partitions(rows.sparkSession)
+    min_rows, max_groups = hot_group_rows(rows.sparkSession), 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_GROUP / min_rows)
     fingerprint = F.xxhash64(*keys)
     largest = (
@@ -48,7 +50,7 @@ def repeat_rows(rows: DataFrame, count: str, index: str) -> DataFrame:
 
     A row with very many copies is first cut into chunks, which different tasks expand.
     """
-    chunk = _hot_group_rows(rows)
+    chunk = hot_group_rows(rows.sparkSession)
     few = rows.where(f"{count} <= {chunk}").withColumn("_first", F.lit(0).cast("bigint"))
     many = (
         rows.where(f"{count} > {chunk}")
@@ -57,3 +59,18 @@ def repeat_rows(rows: DataFrame, count: str, index: str) -> DataFrame:
     )
     copies = F.expr(f"explode(sequence(_first, least(_first + {chunk}, {count}) - 1))")
     return few.unionByName(many).withColumn(index, copies).drop("_first")
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come.
+
+    Unlike a batch `distinct`, a streaming one combines nothing before its shuffle, so all copies of a row
+    would meet in one task. They are therefore thinned out first, within each Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from rows.to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

@@ -2,27 +2,28 @@
 
 from pyspark.sql import DataFrame
 
-from staymart.dashboards import conversion, overview, retention
+from staymart.dashboards import charts, conversion, overview, retention
+from staymart.marts.catalog import MARTS
 from staymart.operators.frames import labelled_union
 from staymart.plans.manifest import Manifest
 from staymart.plans.mart_layer import EVENT_TABLES, stored_events
 from staymart.sources.warehouse import CORE, MART, SERVING, Warehouse
 
-_MARTS = ("mart_product_daily", "mart_travel_calendar_daily", "mart_data_quality_daily", "mart_retention_cohort")
-
 
 def build_dashboard_tables(warehouse: Warehouse) -> Manifest:
     """From the written core layer and marts, write every chart's table and the headline figures as JSON."""
-    warehouse.require(core=[*EVENT_TABLES, "fct_session"], marts=_MARTS)
-    written = warehouse.write_all(SERVING, _charts(warehouse))
+    warehouse.require(core=[*EVENT_TABLES, "fct_session"], marts=MARTS)
+    written = warehouse.write_all(SERVING, _chart_tables(warehouse))
     warehouse.report("kpi_snapshot", "json").replace(written["kpi_snapshot"])
     sizes = {name: table.selectExpr("count(*) AS row_count") for name, table in written.items()}
     return Manifest.write(warehouse, "build_dashboard_tables", tables=labelled_union(sizes, "table_name"))
 
 
-def _charts(warehouse: Warehouse) -> dict[str, DataFrame]:
+def _chart_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     events, sessions = stored_events(warehouse), warehouse.read(CORE, "fct_session")
-    product, travel_calendar, data_quality, cohorts = (warehouse.read(MART, name) for name in _MARTS)
+    marts = {name: warehouse.read(MART, name) for name in MARTS}
+    product, data_quality = marts["mart_product_daily"], marts["mart_data_quality_daily"]
+    travel_calendar, cohorts = marts["mart_travel_calendar_daily"], marts["mart_retention_cohort"]
     return {
         "kpi_snapshot": overview.headline_figures(events, sessions),
         "dash_product_monthly": overview.product_monthly(events, sessions),
@@ -35,4 +36,6 @@ def _charts(warehouse: Warehouse) -> dict[str, DataFrame]:
         "dash_market_conversion": conversion.rank_markets(events, warehouse.read(CORE, "dim_hotel_market")),
         "dash_retention_curve": retention.retention_curve(cohorts),
         "dash_cohort_milestones": retention.cohort_milestones(cohorts),
+        "dash_booking_ladder": retention.booking_ladder(marts["mart_booking_frequency_exact"]),
+        "dash_overview_charts": charts.chart_points(marts),
     }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.plans.core_layer import build_core_layer
+from staymart.plans.dictionary import write_dictionary
 from staymart.plans.mart_layer import build_main_marts, build_marts_only, build_supplementary_marts
 from staymart.plans.publish import publish
 from staymart.plans.release import build_for_dashboard, release
@@ -87,3 +88,10 @@ def profile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls, distinct values and grain role of every mart column, written as CSV."""
     raw, warehouse = _fresh(spark, data_dir)
     return warehouse.report("mart_profile", "csv").replace(column_catalogue(build_marts_only(raw, warehouse)))
+
+
+def core_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table and column of a fresh staging and core layer, with types, keys and sizes, written as CSV."""
+    raw, warehouse = _fresh(spark, data_dir)
+    build_core_layer(raw, warehouse)
+    return write_dictionary(warehouse)

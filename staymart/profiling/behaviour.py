@@ -23,6 +23,10 @@ def _event_rate() -> Column:
     return percent("booking_events", "events").alias("booking_event_rate_pct")
 
 
+def _herfindahl_index() -> Column:
+    return F.expr("try_divide(sum(pow(events, 2)), pow(sum(events), 2)) AS hhi")
+
+
 def _quantiles(column: str, name: str, *percents: int) -> list[Column]:
     return approx_quantiles(column, {name.format(f"p{share}"): share / 100 for share in percents})
 
@@ -39,13 +43,46 @@ def multiplicity_by_outcome(train: DataFrame) -> DataFrame:
     )
 
 
+def multiplicity_by_segment(train: DataFrame, heavy_from: int = 10) -> DataFrame:
+    """Where rows with a `cnt` of `heavy_from` or more gather; they distort every weighted figure there."""
+    is_heavy = F.col("cnt") >= heavy_from
+    return (
+        conform_train(train)
+        .withColumn("month", F.expr("100L * year(event_date) + month(event_date)"))
+        .unpivot("cnt", ["channel", "is_mobile", "is_package", "month"], "dimension", "segment")
+        .groupBy("dimension", "segment")
+        .agg(
+            F.count("cnt").alias("row_count"),
+            F.avg("cnt").alias("mean_cnt"),
+            F.max("cnt").alias("max_cnt"),
+            percent(F.expr("count_if(cnt > 1)"), F.count("cnt")).alias("multi_event_row_pct"),
+            percent(F.count_if(is_heavy), F.count("cnt")).alias("heavy_row_pct"),
+            percent(F.sum(F.when(is_heavy, F.col("cnt")).otherwise(0)), F.sum("cnt")).alias("heavy_event_pct"),
+        )
+    )
+
+
+def monthly_concentration(train: DataFrame) -> DataFrame:
+    """Per month and dimension, the share of its busiest value and its Herfindahl-Hirschman index."""
+    rows = conform_train(train).withColumn("month", F.trunc("event_date", "month"))
+    cells = rows.unpivot(["month", "cnt"], list(CONCENTRATION_COLUMNS), "dimension", "value")
+    return (
+        summarize(cells, ["month", "dimension", "value"], "weighted_events AS events")
+        .groupBy("month", "dimension")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.sum("events").alias("events"),
+            percent(F.max("events"), F.sum("events")).alias("top_share_pct"),
+            _herfindahl_index(),
+        )
+    )
+
+
 def concentration(train: DataFrame, top: int = 15) -> DataFrame:
     """Per dimension, the `top` values by events, and the Herfindahl-Hirschman index of all its values."""
     cells = train.unpivot("cnt", list(CONCENTRATION_COLUMNS), "dimension", "value")
     values = summarize(cells, ["dimension", "value"], "weighted_events AS events")
-    wholes = values.groupBy("dimension").agg(
-        F.sum("events").alias("all_events"), F.expr("try_divide(sum(pow(events, 2)), pow(sum(events), 2)) AS hhi")
-    )
+    wholes = values.groupBy("dimension").agg(F.sum("events").alias("all_events"), _herfindahl_index())
     leaders = top_per_group(values, ["dimension"], [F.desc("events"), F.asc_nulls_last("value")], top)
     so_far = F.sum("events").over(Window.partitionBy("dimension").orderBy("position"))
     return leaders.join(wholes, "dimension").select(

@@ -133,6 +133,14 @@ def destination_coverage(train: DataFrame, destinations: DataFrame) -> DataFrame
     )
 
 
+def feature_twins(vectors: DataFrame) -> DataFrame:
+    """The destinations that no model can tell from another one, because all their features are equal."""
+    groups = vectors.groupBy("features").agg(
+        F.min("destination_id").alias("lowest_twin_id"), F.count("*").alias("twin_count")
+    )
+    return vectors.join(groups.where("twin_count > 1"), "features").drop("features")
+
+
 def compare_runs(previous: DataFrame, added: DataFrame) -> DataFrame:
     """Control figures of the log `previous` beside those after the rows `added`, from one pass over both."""
     row_kinds = {

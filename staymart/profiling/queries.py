@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.models.vectors import feature_vectors
 from staymart.profiling import behaviour, quality
 from staymart.sources.raw import RawTables
 
@@ -32,6 +33,11 @@ def eda_destination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.destination_coverage(raw.train, raw.destinations)
 
 
+def eda_destination_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destinations that share all their latent features with another id."""
+    return quality.feature_twins(feature_vectors(RawTables(spark, data_dir).destinations))
+
+
 def rerun_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control figures before and after the late deliveries; a difference reveals an incomplete load."""
     raw = RawTables(spark, data_dir)
@@ -43,6 +49,16 @@ def eda_cnt_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.multiplicity_by_outcome(RawTables(spark, data_dir).train)
 
 
+def eda_cnt_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event multiplicity and its heavy tail by channel, device, package and month."""
+    return behaviour.multiplicity_by_segment(RawTables(spark, data_dir).train)
+
+
+def eda_monthly_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the concentration on destinations, markets, clusters and channels moves from month to month."""
+    return behaviour.monthly_concentration(RawTables(spark, data_dir).train)
+
+
 def eda_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly activity concentrates on the top destinations, markets, clusters and channels."""
     return behaviour.concentration(RawTables(spark, data_dir).train)

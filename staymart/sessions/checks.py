@@ -7,6 +7,7 @@ from staymart.operators.aggregates import summarize
 from staymart.operators.frames import side_by_side
 from staymart.operators.keys import key_faults
 from staymart.operators.quantiles import Quantile, exact_quantiles
+from staymart.sessions.facts import SESSION_TABLE_KEYS
 
 FAULTS = (
     "duplicate_map_keys",
@@ -25,7 +26,7 @@ def check_sessions(events: DataFrame, session_map: DataFrame, sessions: DataFram
     """One row: the size and duration of the sessions, the FAULTS, and whether all is well."""
     figures = side_by_side(
         summarize(events, [], "row_events AS eligible_events", "weighted_events", "bookings"),
-        key_faults(session_map, ["event_id", "session_rule_version"]).selectExpr(
+        key_faults(session_map, SESSION_TABLE_KEYS["event_session_map"]).selectExpr(
             "row_count AS map_rows", "duplicate_key_groups AS duplicate_map_keys"
         ),
         _membership_faults(events, session_map),

@@ -10,6 +10,8 @@ from staymart.operators.aggregates import distinct_counts
 from staymart.operators.sessionize import Mergeable, attach_sessions, measured
 from staymart.sessions.rule import GAP_SECONDS, RULE_VERSION, STANDARD, with_derived_measures
 
+SESSION_TABLE_KEYS = {"event_session_map": ("event_id", "session_rule_version"), "fct_session": ("session_id",)}
+
 _SESSION = ["user_id", "first_event_id"]
 _CONTEXT = ("channel", "platform_id", "destination_id", "is_mobile")
 _VARIETY = {

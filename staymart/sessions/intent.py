@@ -1,11 +1,15 @@
 """Splitting sessions where the user starts to look for something else."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.functions.dates import epoch_seconds
+from staymart.functions.measures import added_up
 from staymart.operators.numbering import running_totals_by_group
 from staymart.operators.sessionize import attach_sessions, measured
+from staymart.operators.skew import hot_group_rows
 from staymart.sessions.rule import GAP_SECONDS, VOLUME
 from staymart.sources.scratch import materialize
 
@@ -17,7 +21,6 @@ FACETS = {
 }
 _SEARCH = [column for columns in FACETS.values() for column in columns]
 _SESSION = ["user_id", "session_start_ts"]
-_ORDER = ["event_ts", *_SEARCH]
 
 
 def split_by_intent(events: DataFrame, tolerated_changes: int = 0, date_slack_days: int = 3) -> DataFrame:
@@ -27,55 +30,64 @@ def split_by_intent(events: DataFrame, tolerated_changes: int = 0, date_slack_da
     known values in the session. Dates that move by at most `date_slack_days` are the same stay, and an
     unknown value changes nothing. `opened_by` names what changed; the search shown is the stretch's last.
     """
-    searches = events.groupBy("user_id", *_ORDER).agg(*measured(VOLUME)).select("user_id", *_ORDER, *VOLUME)
-    searches = materialize(attach_sessions(searches, GAP_SECONDS, {}).select(*_SESSION, *_ORDER, *VOLUME))
+    searches = _numbered_searches(events)
     changed = F.array_compact(F.array(*(F.when(_differs(facet, date_slack_days), facet) for facet in FACETS)))
-    marked = materialize(
-        _with_previous_search(searches).select(
-            *searches.columns, F.when(F.size(changed) > tolerated_changes, F.array_join(changed, "+")).alias("change")
-        )
-    ).withColumn("changes", F.expr("int(change IS NOT NULL)"))
+    change = F.when(F.size(changed) > tolerated_changes, F.array_join(changed, "+"))
+    marked = materialize(_with_previous_search(searches).select(*searches.columns, change.alias("change")))
+    changes = marked.selectExpr("*", "int(change IS NOT NULL) AS changes")
     return (
-        running_totals_by_group(marked, _SESSION, _ORDER, ["changes"])
+        running_totals_by_group(changes, _SESSION, ["place"], ["changes"])
         .groupBy(*_SESSION, F.expr("changes_so_far + 1 AS intent_no"))
         .agg(
             F.expr("coalesce(max(change), 'session_start') AS opened_by"),
             F.min("event_ts").alias("intent_start_ts"),
             F.max("event_ts").alias("intent_end_ts"),
-            *(_last_known(column).alias(column) for column in _SEARCH),
-            *(F.sum(name).alias(name) for name in VOLUME),
+            *map(_last_known, _SEARCH),
+            *map(added_up, VOLUME),
         )
     )
 
 
+def _numbered_searches(events: DataFrame) -> DataFrame:
+    """One row per user, second and search, with its `place` in the session."""
+    order = ["event_ts", *_SEARCH]
+    searches = events.groupBy("user_id", *order).agg(*measured(VOLUME)).select("user_id", *order, *VOLUME)
+    in_sessions = materialize(attach_sessions(searches, GAP_SECONDS, {}).select(*_SESSION, *order, *VOLUME))
+    numbered = running_totals_by_group(in_sessions.withColumn("searches", F.lit(1)), _SESSION, order, ["searches"])
+    return materialize(numbered.selectExpr(*in_sessions.columns, "searches_so_far AS place"))
+
+
 def _differs(facet: str, date_slack_days: int) -> Column:
-    test = f"abs(datediff({{0}}, previous_{{0}})) > {date_slack_days}" if facet == "stay" else "{0} <> previous_{0}"
-    return F.expr(" OR ".join(test.format(column) for column in FACETS[facet]))
+    def differs(column: str) -> Column:
+        now, before = F.col(column), F.col(f"previous_{column}")
+        return F.abs(F.datediff(now, before)) > date_slack_days if facet == "stay" else now != before
+
+    return reduce(or_, map(differs, FACETS[facet]))
 
 
 def _last_known(column: str) -> Column:
-    return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*_ORDER)))
+    return F.expr(f"max_by({column}, if({column} IS NULL, NULL, place)) AS {column}")
 
 
 def _with_previous_search(searches: DataFrame) -> DataFrame:
     """Add `previous_<column>`, the last known value earlier in the session.
 
-    A session can be of any length, so it is read in blocks of time. A window over one summary row per
-    block tells each block what came before it.
+    A session can be of any length, so it is read in blocks of bounded size. A window over one summary row
+    per block tells each block what came before it.
     """
 
-    def earlier(keys: list[str], order: list[str]) -> dict[str, Column]:
-        before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return {column: F.last(column, ignorenulls=True).over(before) for column in _SEARCH}
+    def earlier(column: str, keys: list[str], order: str) -> Column:
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(before)
 
     block = [*_SESSION, "block"]
-    searches = searches.withColumn("block", F.floor(epoch_seconds("event_ts") / GAP_SECONDS))
+    searches = searches.selectExpr("*", f"place div {hot_group_rows(searches.sparkSession)} AS block")
     carried_in = (
         searches.groupBy(*block)
-        .agg(*(_last_known(column).alias(column) for column in _SEARCH))
-        .select(*block, *(value.alias(f"carried_{column}") for column, value in earlier(_SESSION, ["block"]).items()))
+        .agg(*map(_last_known, _SEARCH))
+        .select(*block, *(earlier(column, _SESSION, "block").alias(f"carried_{column}") for column in _SEARCH))
+        .where("block > 0")
     )
-    within_block = earlier(block, _ORDER)
-    return searches.join(carried_in, block).withColumns(
-        {f"previous_{column}": F.coalesce(within_block[column], f"carried_{column}") for column in _SEARCH}
+    return searches.join(carried_in, block, "left").withColumns(
+        {f"previous_{column}": F.coalesce(earlier(column, block, "place"), f"carried_{column}") for column in _SEARCH}
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.errors import MissingInputError
 from staymart.runtime import for_each
+from staymart.sources.files import Location
 from staymart.sources.scratch import ScratchFolder
 from staymart.sources.tables import Table
 
@@ -49,6 +50,11 @@ class Warehouse:
         stored.createOrReplaceTempView(f"{layer}_{name}")
         return stored
 
+    def names(self, layer: str) -> list[str]:
+        """The tables of the layer that have been written."""
+        folders = (path.rpartition("/")[2] for path in Location(self.spark, self.path(layer)).glob("*"))
+        return [name for name in folders if self.table(layer, name).exists()]
+
     def missing(self, layer: str, names: Iterable[str]) -> list[str]:
         return [name for name in names if not self.table(layer, name).exists()]
 

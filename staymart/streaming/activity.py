@@ -11,13 +11,13 @@ from staymart.functions.dates import date_key
 from staymart.functions.measures import measure, total
 from staymart.incremental.daily import DAILY_MEASURES
 from staymart.incremental.sessions import SESSION_KEY, SessionStore
+from staymart.operators.skew import first_sightings
 from staymart.sources.tables import KeyedTable
 from staymart.streaming.job import StreamJob
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each eligible event of a stream once, however late its repeats come."""
-    return eligible_rows(rows).select(*DUPLICATE_KEY).dropDuplicates()
+def _new_events(rows: DataFrame) -> DataFrame:
+    return first_sightings(eligible_rows(rows).select(*DUPLICATE_KEY))
 
 
 class _UpsertJob(StreamJob):
@@ -53,18 +53,16 @@ class DailyFiguresJob(_UpsertJob):
     key = ("date_key",)
 
     def _changes(self, source: DataFrame) -> DataFrame:
-        return (
+        is_event = F.col("fact") == "event"
+        details = (F.when(is_event, F.col(name)).alias(name) for name in DUPLICATE_KEY if name != "user_id")
+        facts = (
             eligible_rows(source)
             .withColumn("fact", F.explode(F.lit(["event", "active", "booked"])))
             .where("fact <> 'booked' OR is_booking = 1")
-            .select(
-                date_key("event_ts").alias("date_key"),
-                "user_id",
-                "fact",
-                F.when(F.col("fact") == "event", F.struct(*DUPLICATE_KEY)).alias("event"),
-            )
-            .dropDuplicates()
-            .select("date_key", "fact", "event.*")
+            .select(date_key("event_ts").alias("date_key"), "user_id", "fact", *details)
+        )
+        return (
+            first_sightings(facts)
             .groupBy("date_key")
             .agg(
                 F.expr("count_if(fact = 'event') AS row_events"),
@@ -86,7 +84,7 @@ class UserStateJob(_UpsertJob):
     def _changes(self, source: DataFrame) -> DataFrame:
         booking_time = F.expr("if(is_booking = 1, event_ts, NULL)")
         return (
-            _first_sightings(source)
+            _new_events(source)
             .groupBy("user_id")
             .agg(
                 F.min("event_ts").alias("first_event_ts"),
@@ -112,7 +110,7 @@ class SessionsJob(_UpsertJob):
         return self.table.read().drop("late_rows", "earlier_sessions")
 
     def _changes(self, source: DataFrame) -> DataFrame:
-        return _first_sightings(source).select("user_id", "event_ts", "cnt", "is_booking")
+        return _new_events(source).select("user_id", "event_ts", "cnt", "is_booking")
 
     def _apply(self, batch: DataFrame, label: str) -> None:
         SessionStore(self.spark, self.table.location.path).merge(batch, label)

@@ -5,7 +5,14 @@ import pytest
 
 from staymart.queries import QUERIES
 
-REFUSE_EMPTY_LOGS = {"build_core", "build_analytics", "build_extra_marts", "build_dashboard_layer", "release_marts"}
+REFUSE_EMPTY_LOGS = {
+    "build_analytics",
+    "build_core",
+    "build_dashboard_layer",
+    "build_extra_marts",
+    "core_data_dictionary",
+    "release_marts",
+}
 FIXED_ROWS = {
     "core_dimensions": 24,
     "core_integrity_checks": 12,

@@ -164,6 +164,11 @@ def test_propensity_beats_the_base_rate_on_later_events(spark, data_dir):
     assert 0 < probabilities.min() and probabilities.max() < 1
     assert log_loss(probabilities) < log_loss(base_rate)
 
+    _, sizes, *figures = np.array(tuples(QUERIES["booking_propensity_calibration"](spark, data_dir))).T
+    overall = (probabilities.mean(), outcomes.mean(), log_loss(probabilities), log_loss(base_rate))
+    assert sizes.sum() == len(later)
+    assert np.average(figures, axis=1, weights=sizes) == pytest.approx(overall, rel=1e-4)
+
 
 @pytest.mark.parametrize(
     "outcomes", [[], [0] * 20, [1] * 20, [0, 1] * 200], ids=["none", "clicks", "bookings", "separable"]

@@ -12,6 +12,7 @@ from staymart.errors import MissingInputError, StageFailedError
 from staymart.marts.catalog import EXTRA_MARTS, MARTS
 from staymart.plans.core_layer import TABLE_KEYS, build_core_layer
 from staymart.plans.dashboard_tables import build_dashboard_tables
+from staymart.plans.dictionary import write_dictionary
 from staymart.plans.manifest import Manifest
 from staymart.plans.mart_layer import build_main_marts, build_supplementary_marts, ensure_session_buckets, stored_events
 from staymart.plans.publish import METRIC_DEFINITIONS, publish
@@ -70,6 +71,17 @@ def test_dashboard_tables_from_the_warehouse_match_their_sql(warehouse, odd_dir)
         assert_matches_sql(warehouse.read(SERVING, table["table_name"]), odd_dir, spec_sql(table["table_name"]))
 
 
+def test_the_dictionary_lists_every_table_with_its_key(warehouse):
+    dictionary = write_dictionary(warehouse)
+    fact = warehouse.read(CORE, "fct_event")
+    tables = dictionary.groupBy("layer").agg(F.count_distinct("table_name"))
+    assert tuples(tables) == [(CORE, 16), (MART, 14), (STAGING, 2)]
+    assert tuples(dictionary.where("table_name = 'fct_event'"), "position", "column_name", "is_key") == [
+        (position, name, name == "event_id") for position, name in enumerate(fact.columns, start=1)
+    ]
+    assert dictionary.where("table_name = 'fct_event'").first().row_count == fact.count()
+
+
 def test_a_rerun_replaces_tables_with_the_same_rows(spark, built, warehouse, odd_dir):
     rerun = build_core_layer(RawTables(spark, odd_dir), warehouse)
     assert_same_table(rerun.section("tables"), Manifest.read(built, "build_core").section("tables"))
