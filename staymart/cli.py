@@ -18,7 +18,7 @@ from staymart.plans.publish import publish
 from staymart.plans.release import build_for_dashboard, release
 from staymart.plans.validate import validate_folder
 from staymart.queries import QUERIES
-from staymart.runtime import create_session
+from staymart.runtime import SHORT_RUN_SETTINGS, create_session
 from staymart.sources.raw import RawTables
 from staymart.sources.warehouse import CORE, RAW, Warehouse
 from staymart.streaming.activity import DailyFiguresJob, SessionsJob, UserStateJob
@@ -39,7 +39,7 @@ class _Commands:
 
     def __init__(self, options: Namespace):
         self.options = options
-        self.spark = create_session()
+        self.spark = create_session(settings=SHORT_RUN_SETTINGS if options.short_run else None)
         self.warehouse = Warehouse(self.spark, options.warehouse)
         self.raw = RawTables(self.spark, options.raw or self.warehouse.path(RAW))
 
@@ -123,6 +123,7 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__)
         added.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         added.add_argument("--raw", help="the folder of raw tables (default: the warehouse's raw layer)")
+        added.add_argument("--short-run", action="store_true", help="tune a local session for small data")
         added.set_defaults(run=method)
         return added
 

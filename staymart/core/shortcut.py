@@ -1,44 +1,35 @@
-"""Events ready for the marts, straight from the raw logs.
+"""Events ready for a mart, straight from the raw logs.
 
 No mart shows an event id, so a run that stores no core layer can skip the sort that numbers the events.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from staymart.core import distance
-from staymart.core.events import distinct_events, log_codes, only_eligible, with_labels
+from staymart.core.dimensions import COMBINATIONS
+from staymart.core.events import ELIGIBLE, distinct_events, log_codes, with_labels
 from staymart.core.facts import build_combinations, with_dimension_keys
-from staymart.functions.quality import QUALITY_RULES
 from staymart.runtime import concurrently
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
 
-UNUSED_BY_MARTS = (
-    *QUALITY_RULES,
-    "srch_ci",
-    "srch_co",
-    "checkin_date",
-    "checkout_date",
-    "event_hour_key",
-    "destination_type_id",
-    "hotel_cluster_id",
-    "duplicate_group_size",
-)
-
-
-class MartEvents:
-    """Deduplicates both logs once, and builds the named combination dimensions meanwhile."""
-
-    def __init__(self, raw: RawTables, *dimensions: str):
-        train, test = raw.train, raw.test
-        self._events, self._members = concurrently(
-            raw.spark,
-            lambda: materialize(distinct_events(train, test).drop(*UNUSED_BY_MARTS)),
-            lambda: build_combinations(log_codes(train, test), dimensions),
-        )
-        self.eligible = with_labels(only_eligible(self._events))
-
-    def filled(self) -> DataFrame:
-        """The eligible, labelled events with filled distances and the ids of the named dimensions."""
-        filled = distance.fill_distance(only_eligible(self._events), distance.group_medians(self._events))
-        return with_labels(with_dimension_keys(filled, self._members))
+_ALWAYS_KEPT = ("user_id", "date_key", "cnt", "is_booking", "is_package", "booking_value_proxy", "distance_raw")
+
+
+def filled_events(raw: RawTables, *columns: str, dimensions: Sequence[str] = ()) -> DataFrame:
+    """The eligible events with filled distances, the ids of `dimensions`, their outcome and the given `columns`.
+
+    Both logs are deduplicated once and written, because the medians read the events as well.
+    """
+    logs = raw.train, raw.test
+    codes = [code for name in dimensions for code in COMBINATIONS[name].codes]
+    kept = dict.fromkeys([*_ALWAYS_KEPT, *distance.level_codes(), *codes, *columns])
+    events, members = concurrently(
+        raw.spark,
+        lambda: materialize(with_labels(distinct_events(*logs)).selectExpr(f"{ELIGIBLE} AS is_eligible", *kept)),
+        lambda: build_combinations(log_codes(*logs), dimensions),
+    )
+    filled = distance.fill_distance(events.where("is_eligible"), distance.group_medians(events))
+    return with_dimension_keys(filled, members)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.core.dimensions import HOTEL_MARKET
-from staymart.core.events import eligible_events, log_codes
+from staymart.core.events import DATE_ROLES, eligible_events, log_codes
 from staymart.core.queries import dim_date
-from staymart.core.shortcut import MartEvents
+from staymart.core.shortcut import filled_events
 from staymart.dashboards import charts, conversion, overview, retention
 from staymart.marts import daily
 from staymart.marts.catalog import MARTS
@@ -22,8 +22,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures for the whole period, written as JSON."""
-    events = MartEvents(RawTables(spark, data_dir))
-    figures = overview.headline_figures(events.filled(), session_totals(events.eligible))
+    events = filled_events(RawTables(spark, data_dir), "event_ts", "event_date", "is_mobile", "quality_issue_count")
+    figures = overview.headline_figures(events, session_totals(events))
     return Warehouse.scratch(spark).report("kpi_snapshot", "json").replace(figures)
 
 
@@ -35,11 +35,11 @@ def dash_product_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily conversion, travel and data-quality series in long form."""
-    events = MartEvents(RawTables(spark, data_dir))
+    events = filled_events(RawTables(spark, data_dir), *daily.QUALITY_MARKS, *(f"{day}_key" for day in DATE_ROLES))
     return overview.daily_series(
-        summarize(events.eligible, ["date_key"], "bookings", "booking_row_rate"),
-        daily.travel_calendar_daily(events.eligible, dim_date(spark, data_dir)),
-        daily.data_quality_daily(events.filled()),
+        summarize(events, ["date_key"], "bookings", "booking_row_rate"),
+        daily.travel_calendar_daily(events, dim_date(spark, data_dir)),
+        daily.data_quality_daily(events),
     )
 
 
@@ -91,5 +91,6 @@ def dash_booking_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_overview_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the declared overview charts, from the marts that they name."""
-    events = MartEvents(RawTables(spark, data_dir), "dim_platform", "dim_hotel_market").filled()
+    columns = ("year_month", "channel", "is_mobile", "lead_days", "stay_nights")
+    events = filled_events(RawTables(spark, data_dir), *columns, dimensions=["dim_platform", "dim_hotel_market"])
     return charts.chart_points({name: MARTS[name].build(events) for name in charts.charted_marts()})

@@ -10,7 +10,7 @@ from staymart.marts import customers, daily, monthly
 
 @dataclass(frozen=True)
 class Mart:
-    """`build` takes the `inputs` in order: base inputs (see BASE_INPUTS) or other marts.
+    """`build` takes the `inputs` in order: `events`, `sessions`, `calendar`, `distance_validation` or marts.
 
     `part_of_whole` names two columns of which the first can never exceed the second.
     """
@@ -21,7 +21,38 @@ class Mart:
     part_of_whole: tuple[str, str] | None = None
 
 
-BASE_INPUTS = ("events", "sessions", "calendar", "distance_validation")
+# Everything that any mart reads of an event.
+EVENT_INPUTS = (
+    "event_ts",
+    "event_date",
+    "date_key",
+    "year_month",
+    "event_date_key",
+    "checkin_date_key",
+    "checkout_date_key",
+    "user_id",
+    "user_country",
+    "channel",
+    "platform_id",
+    "is_mobile",
+    "destination_id",
+    "hotel_market_id",
+    "market_country",
+    "cnt",
+    "is_booking",
+    "is_package",
+    "booking_value_proxy",
+    "lead_days",
+    "stay_nights",
+    "lead_time_bucket",
+    "stay_length_bucket",
+    "party_segment",
+    "valid_trip",
+    "distance_raw",
+    "distance_filled",
+    "distance_is_imputed",
+    *daily.QUALITY_MARKS,
+)
 _DAY = ("date_key",)
 
 MAIN_MARTS: Mapping[str, Mart] = {

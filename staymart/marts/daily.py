@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from staymart.operators.aggregates import summarize
 from staymart.operators.quantiles import Quantile, exact_quantiles
 
+# What `data_quality_daily` reads of an event, beside its weight and distance.
+QUALITY_MARKS = ("valid_for_lead_time", "valid_for_stay_length", "party_size", "quality_issue_count")
+
 # What `session_daily` reads of a session.
 SESSION_DAILY_INPUTS = (
     "session_date_key",

@@ -6,7 +6,7 @@ from staymart.core import distance
 from staymart.core.dimensions import PLATFORM
 from staymart.core.events import eligible_events, log_codes, numbered_events
 from staymart.core.queries import dim_date
-from staymart.core.shortcut import MartEvents
+from staymart.core.shortcut import filled_events
 from staymart.core.staging import number_log_rows
 from staymart.marts import customers, daily, monthly
 from staymart.operators.aggregates import summarize
@@ -14,6 +14,8 @@ from staymart.sessions.rule import session_totals
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
 
+_TRIP = ("lead_days", "stay_nights")
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return eligible_events(RawTables(spark, data_dir).train)
@@ -21,12 +23,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_product_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience, activity, three booking rates, value and trip averages per day."""
-    return daily.product_daily(MartEvents(RawTables(spark, data_dir)).filled())
+    return daily.product_daily(filled_events(RawTables(spark, data_dir), "is_mobile", *_TRIP))
 
 
 def mart_data_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily shares of events with missing, imputed or invalid values."""
-    return daily.data_quality_daily(MartEvents(RawTables(spark, data_dir)).filled())
+    return daily.data_quality_daily(filled_events(RawTables(spark, data_dir), *daily.QUALITY_MARKS))
 
 
 def mart_session_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +51,14 @@ def mart_channel_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_destination_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand and conversion by destination and hotel market."""
-    return monthly.destination_performance(MartEvents(RawTables(spark, data_dir), "dim_hotel_market").filled())
+    events = filled_events(RawTables(spark, data_dir), "year_month", *_TRIP, dimensions=["dim_hotel_market"])
+    return monthly.destination_performance(events)
 
 
 def mart_origin_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly travel flows from user country to hotel country."""
-    return monthly.origin_destination(MartEvents(RawTables(spark, data_dir)).filled())
+    events = filled_events(RawTables(spark, data_dir), "year_month", "user_country", "market_country", *_TRIP)
+    return monthly.origin_destination(events)
 
 
 def mart_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +73,9 @@ def mart_package_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_user_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per user: activity, bookings, trip habits, sessions, recency and frequency."""
-    events = MartEvents(RawTables(spark, data_dir), "dim_hotel_market")
-    return customers.user_360(events.filled(), session_totals(events.eligible))
+    columns = ("event_ts", "event_date", "is_mobile", *_TRIP)
+    events = filled_events(RawTables(spark, data_dir), *columns, dimensions=["dim_hotel_market"])
+    return customers.user_360(events, session_totals(events))
 
 
 def mart_retention_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from staymart.models.vectors import as_matrix, closeness_order, kmeans_centres,
 from staymart.operators.aggregates import top_per_group
 from staymart.sources.scratch import materialize
 
-# The broadcast centres take at most 20 MB, and the scores of one tile about 32 MB.
-_MAX_CELLS = 16_384
+# The broadcast centres take at most 10 MB, and the scores of one tile about 32 MB.
+_MAX_CELLS = 8192
 _TILE_SIDE = 2048
 _TRAINING_VECTORS_PER_CELL = 64
 _TRIAL_VECTORS = 400
@@ -34,9 +34,10 @@ def nearest_neighbours(
     size = distinct.count()
     if size == 0:
         return vectors.selectExpr("destination_id", "0L AS neighbour_id", "0 AS position", "0D AS distance")
-    centres, residents = _cells(distinct, size)
-    visits = _visits_for_recall(distinct, centres, places, recall)
-    routed = materialize(distinct.withColumn("cells", _cells_to_visit(centres, residents, visits, places)))
+    centres = vectors.sparkSession.sparkContext.broadcast(_cell_centres(distinct, size))
+    housed = materialize(distinct.withColumn("home", _nearest_cell(centres)))
+    visits = _visits_for_recall(housed, centres, places, recall)
+    routed = materialize(_with_cells_to_visit(housed, centres, visits, places))
     candidates = _compare_in_tiles(routed, places, tile_side)
     lists = (
         top_per_group(candidates, ["destination_id"], ["distance", "neighbour_id"], places)
@@ -62,34 +63,33 @@ def _distinct_vectors(vectors: DataFrame, places: int) -> DataFrame:
     )
 
 
-def _cells(distinct: DataFrame, size: int) -> tuple[Broadcast, np.ndarray]:
-    """The cells' centres and their numbers of residents. Random starting points give dense regions more cells."""
+def _cell_centres(distinct: DataFrame, size: int) -> np.ndarray:
+    """Centres from random starting points, which give dense regions more cells."""
     wanted = min(_MAX_CELLS, math.ceil(math.sqrt(size) / 2))
     training = distinct.where(F.pmod(F.xxhash64("destination_id"), F.lit(size)) < wanted * _TRAINING_VECTORS_PER_CELL)
-    context = distinct.sparkSession.sparkContext
-    centres = context.broadcast(kmeans_centres(training, wanted, initMode="random", maxIter=4))
+    return kmeans_centres(training, wanted, initMode="random", maxIter=4)
 
+
+def _nearest_cell(centres: Broadcast) -> Column:
     @F.arrow_udf("bigint")
-    def home(features: pa.Array) -> pa.Array:
+    def cell(features: pa.Array) -> pa.Array:
         return pa.array(closeness_order(as_matrix(features), centres.value).argmin(axis=1))
 
-    counted = dict(distinct.groupBy(home("features")).count().collect())
-    return centres, np.array([counted.get(cell, 0) for cell in range(len(centres.value))])
+    return cell("features")
 
 
-def _visits_for_recall(distinct: DataFrame, centres: Broadcast, places: int, recall: float) -> int:
+def _visits_for_recall(housed: DataFrame, centres: Broadcast, places: int, recall: float) -> int:
     """How many of its nearest cells hold the share `recall` of a vector's true neighbours.
 
     One pass over all vectors finds the true neighbours of a fixed number of trial vectors.
     """
-    trials = as_matrix(distinct.orderBy(F.hash("destination_id")).limit(_TRIAL_VECTORS).toArrow()["features"])
+    trials = as_matrix(housed.orderBy(F.hash("destination_id")).limit(_TRIAL_VECTORS).toArrow()["features"])
 
     def best_of_batches(batches):
         visit_number = closeness_order(trials, centres.value).argsort(axis=1).argsort(axis=1) + 1
         for batch in batches:
-            points = as_matrix(batch["features"])
-            nearest, distances = nearest_points(trials, points, places)
-            homes = closeness_order(points, centres.value).argmin(axis=1)[nearest]
+            nearest, distances = nearest_points(trials, as_matrix(batch["features"]), places)
+            homes = batch["home"].to_numpy()[nearest]
             yield pa.record_batch(
                 {
                     "trial": np.repeat(np.arange(len(trials)), nearest.shape[1]),
@@ -98,29 +98,34 @@ def _visits_for_recall(distinct: DataFrame, centres: Broadcast, places: int, rec
                 }
             )
 
-    found = distinct.select("features").mapInArrow(best_of_batches, "trial bigint, distance double, visit bigint")
+    found = housed.mapInArrow(best_of_batches, "trial bigint, distance double, visit bigint")
     neighbours = top_per_group(found, ["trial"], ["distance"], places).where("position > 1").toArrow()
     return int(np.quantile(neighbours["visit"], recall, method="higher")) if neighbours.num_rows else 1
 
 
-def _cells_to_visit(centres: Broadcast, residents: np.ndarray, visits: int, places: int) -> Column:
-    """A vector's `visits` nearest cells, its own first, and more if those have too few residents for a list."""
+def _with_cells_to_visit(housed: DataFrame, centres: Broadcast, visits: int, places: int) -> DataFrame:
+    """Add a vector's `visits` nearest cells, and further ones if those have too few residents for a list."""
+    counted = dict(housed.groupBy("home").count().collect())
+    residents = np.array([counted.get(cell, 0) for cell in range(len(centres.value))])
 
     @F.arrow_udf("array<bigint>")
     def cells(features: pa.Array) -> pa.Array:
-        by_distance = closeness_order(as_matrix(features), centres.value).argsort(axis=1, kind="stable")
-        needed = (residents[by_distance].cumsum(axis=1) < places).sum(axis=1) + 1
-        return pa.array([order[: max(visits, least)] for order, least in zip(by_distance, needed)])
+        routes = []
+        for scores in closeness_order(as_matrix(features), centres.value):
+            by_distance = scores.argsort()
+            enough = 1 + np.searchsorted(residents[by_distance].cumsum(), places)
+            routes.append(by_distance[: max(visits, enough)].tolist())
+        return pa.array(routes)
 
-    return cells("features")
+    return housed.withColumn("cells", F.array_union(F.array("home"), cells("features")))
 
 
 def _compare_in_tiles(routed: DataFrame, places: int, tile_side: int) -> DataFrame:
     """Each visitor's nearest residents. A crowded cell is cut into tiles of bounded size, all of them searched."""
-    visitors = routed.select("destination_id", "features", "ids", F.posexplode("cells").alias("visit", "cell"))
+    visitors = routed.withColumn("cell", F.explode("cells"))
     grids = visitors.groupBy("cell").agg(
         F.expr(f"ceil(count(*) / {tile_side}) AS tile_rows"),
-        F.expr(f"ceil(count_if(visit = 0) / {tile_side}) AS tile_columns"),
+        F.expr(f"ceil(count_if(cell = home) / {tile_side}) AS tile_columns"),
     )
     # One row per cell.
     placed = visitors.join(F.broadcast(grids.where("tile_columns > 0")), "cell")
@@ -131,7 +136,7 @@ def _compare_in_tiles(routed: DataFrame, places: int, tile_side: int) -> DataFra
         "destination_id",
         "features",
     )
-    hosts = placed.where("visit = 0").selectExpr(
+    hosts = placed.where("cell = home").selectExpr(
         "cell",
         "explode(sequence(0L, tile_rows - 1)) AS tile_row",
         "pmod(xxhash64(destination_id), tile_columns) AS tile_column",

@@ -1,42 +1,74 @@
 """The hotel clusters that each destination's visitors are most likely to book."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.aggregates import top_per_group
+from staymart.functions.measures import added_up
+from staymart.operators.aggregates import summarize, top_per_group
 from staymart.sources.scratch import materialize
 
+BOOKING_WEIGHTS = (1, 2, 4, 8, 16)
+_CELL = ["destination_id", "hotel_cluster_id"]
 
-def recommend_clusters(events: DataFrame, split: date, count: int = 5, booking_weight: float = 3.0) -> DataFrame:
+
+def recommend_clusters(
+    events: DataFrame,
+    split: date,
+    count: int = 5,
+    booking_weights: Sequence[int] = BOOKING_WEIGHTS,
+    tuning_days: int = 150,
+) -> DataFrame:
     """For every destination, `count` clusters learnt from the events before `split`.
 
-    A cluster scores 1 per click and `booking_weight` per booking at the destination. The overall favourites
-    get a fraction of a click everywhere, which breaks ties and fills the lists of rare and new destinations.
+    A cluster scores 1 per click at the destination, and more per booking. Which of `booking_weights` a booking
+    gets is decided on the last `tuning_days` before `split`, by lists learnt from the days before those.
     `test_score` is the mean reciprocal position of the clusters booked from `split` on.
     """
-    is_training = F.col("event_date") < F.lit(split)
-    cells = materialize(
-        events.dropna(subset=["destination_id", "hotel_cluster_id"])
-        .groupBy("destination_id", F.col("hotel_cluster_id").alias("hotel_cluster"))
-        .agg(
-            F.sum(F.when(is_training, F.expr(f"if(is_booking = 1, {booking_weight}D, 1)"))).alias("score"),
-            F.count_if(~is_training & (F.col("is_booking") == 1)).alias("test_bookings"),
-        )
+    day = F.col("event_date")
+    period = F.when(day < split - timedelta(tuning_days), "early").when(day < split, "tuning").otherwise("test")
+    known = events.dropna(subset=_CELL).withColumn("period", period)
+    cells = materialize(summarize(known, ["period", *_CELL], "row_events", "bookings"))
+
+    trials = _ranked_lists(cells, cells.where("period = 'early'"), booking_weights, count)
+    scores = dict(_scores(trials, cells.where("period = 'tuning'")).collect())
+    best_weight = max(booking_weights, key=lambda weight: round(scores.get(weight) or 0, 9))
+
+    lists = materialize(_ranked_lists(cells, cells.where("period <> 'test'"), [best_weight], count))
+    test_score = _scores(lists, cells.where("period = 'test'")).select("score").scalar()
+    return lists.select(
+        "destination_id", "position", F.col("hotel_cluster_id").alias("hotel_cluster"), test_score.alias("test_score")
     )
-    learnt = cells.where("score IS NOT NULL").drop("test_bookings")
-    best_first = [F.desc("score"), F.asc("hotel_cluster")]
-    favourites = learnt.groupBy("hotel_cluster").agg(F.sum("score").alias("score")).orderBy(*best_first).take(count)
+
+
+def _ranked_lists(cells: DataFrame, training: DataFrame, booking_weights: Sequence[int], count: int) -> DataFrame:
+    """A list per weight and destination of `cells`.
+
+    The overall favourites get a fraction of a click everywhere, which breaks ties and fills the lists of rare
+    and new destinations.
+    """
+    popularity = training.groupBy("hotel_cluster_id").agg(added_up("row_events"))
+    favourites = [row[0] for row in popularity.orderBy(F.desc("row_events"), "hotel_cluster_id").take(count)]
     fallbacks = (
         cells.select("destination_id")
         .distinct()
-        .select("*", F.posexplode(F.lit([row.hotel_cluster for row in favourites]).cast("array<bigint>")))
-        .selectExpr("destination_id", "col AS hotel_cluster", "1 / (pos + 2) AS score")
+        .select("*", F.posexplode(F.lit(favourites).cast("array<bigint>")))
+        .selectExpr("destination_id", "col AS hotel_cluster_id", "1 / (pos + 2) AS row_events", "0L AS bookings")
     )
-    scores = learnt.unionByName(fallbacks).groupBy("destination_id", "hotel_cluster").agg(F.sum("score").alias("score"))
-    lists = materialize(top_per_group(scores, ["destination_id"], best_first, count))
-    test_score = cells.join(lists, ["destination_id", "hotel_cluster"], "left").selectExpr(
-        "try_divide(coalesce(sum(test_bookings / position), 0), sum(test_bookings))"
+    scored = (
+        fallbacks.unionByName(training.drop("period"))
+        .groupBy(*_CELL)
+        .agg(added_up("row_events"), added_up("bookings"))
+        .withColumn("weight", F.explode(F.lit(list(booking_weights))))
+        .selectExpr("weight", *_CELL, "row_events + (weight - 1) * bookings AS points")
     )
-    return lists.select("destination_id", "position", "hotel_cluster", test_score.scalar().alias("test_score"))
+    return top_per_group(scored, ["weight", "destination_id"], [F.desc("points"), "hotel_cluster_id"], count)
+
+
+def _scores(lists: DataFrame, later: DataFrame) -> DataFrame:
+    """Per weight, the mean over the `later` bookings of 1 / position; a cluster that is not listed scores 0."""
+    hits = lists.join(later, _CELL, "left").groupBy("weight").agg(F.expr("sum(bookings / position) AS hits"))
+    all_bookings = later.agg(F.sum("bookings")).scalar()
+    return hits.select("weight", F.try_divide(F.expr("coalesce(hits, 0)"), all_bookings).alias("score"))

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from staymart.core import dimensions, distance
 from staymart.core.events import numbered_events, only_eligible, with_labels
 from staymart.core.facts import build_combinations, eligible_from_fact, with_dimension_keys
-from staymart.core.shortcut import UNUSED_BY_MARTS
 from staymart.core.staging import number_log_rows
-from staymart.marts.catalog import EXTRA_MARTS, MAIN_MARTS, MARTS
+from staymart.marts.catalog import EVENT_INPUTS, EXTRA_MARTS, MAIN_MARTS, MARTS
 from staymart.marts.daily import SESSION_DAILY_INPUTS
 from staymart.operators.frames import labelled_union
 from staymart.plans.manifest import Manifest
@@ -120,7 +119,7 @@ def ensure_session_buckets(warehouse: Warehouse) -> str:
 def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str] = MARTS) -> dict[str, DataFrame]:
     """Write marts straight from the raw logs, for when nobody needs the staging, core and session tables."""
     events = numbered_events(number_log_rows(raw.train, raw.test))
-    eligible = only_eligible(events).drop(*UNUSED_BY_MARTS, "event_id", "source_row_id")
+    eligible = only_eligible(events)
     is_validated = any("distance_validation" in MARTS[name].inputs for name in names)
     (medians, validation), members, sessions = concurrently(
         raw.spark,
@@ -128,11 +127,11 @@ def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str
         lambda: build_combinations(events, ["dim_platform", "dim_hotel_market"]),
         lambda: materialize(session_totals(eligible).select(*SESSION_DAILY_INPUTS)),
     )
-    filled = materialize(with_dimension_keys(distance.fill_distance(eligible, medians), members))
+    filled = with_labels(with_dimension_keys(distance.fill_distance(eligible, medians), members))
     return write_marts(
         warehouse,
         names,
-        events=with_labels(filled),
+        events=materialize(filled.select(*EVENT_INPUTS)),
         sessions=sessions,
         calendar=dimensions.calendar(events),
         distance_validation=validation,

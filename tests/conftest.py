@@ -16,7 +16,6 @@ from tests.support import write_raw_tables
 def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -63,7 +63,7 @@ def test_line_numbers_hold_across_blocks_line_ends_and_compression(spark, wareho
     text = csv_text(train_row(user_id=number, cnt="bad" if number % 97 == 0 else 1) for number in range(2, 600))
     (landing / "train_1.csv").write_bytes(text.replace("\n", "\r\n").encode())
     (landing / "train_2.csv.gz").write_bytes(gzip.compress(text.encode()))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         outcomes = ingest_csv(str(landing), warehouse)
     assert outcomes == {"train": "loaded", "test": "no_source", "destinations": "no_source"}
     dropped = warehouse.read(RAW, "train_log_quarantine")

@@ -146,8 +146,20 @@ def test_later_events_never_shape_the_recommendations(spark):
     earlier = [train_row(hotel_cluster=1, is_booking=1), train_row(hotel_cluster=2), train_row(hotel_cluster=2, cnt=2)]
     booking = train_row("2014-07-01 00:00:00", srch_destination_id=5, is_booking=1)
     later = [booking | {"hotel_cluster": cluster} for cluster in (2, 9)]
-    result = recommend_clusters(eligible_events(frame(spark, earlier + later)), VALIDATION_START)
-    assert tuples(result) == [(5, 1, 1, 0.25), (5, 2, 2, 0.25), (800, 1, 1, 0.25), (800, 2, 2, 0.25)]
+    result = recommend_clusters(eligible_events(frame(spark, earlier + later)), VALIDATION_START, booking_weights=[3])
+    # The new destination gets the clusters with most rows overall, and never its own cluster 9.
+    assert tuples(result) == [(5, 1, 2, 0.5), (5, 2, 1, 0.5), (800, 1, 1, 0.5), (800, 2, 2, 0.5)]
+
+
+@pytest.mark.parametrize("booked_later, expected", [(1, [1, 2]), (2, [2, 1])])
+def test_bookings_get_the_weight_that_predicted_best(spark, booked_later, expected):
+    clicks = [train_row("2013-05-01 10:00:00", user_id=user, hotel_cluster=2) for user in range(10)]
+    bookings = [
+        train_row("2013-05-01 10:00:00", hotel_cluster=1, is_booking=1),
+        train_row("2014-06-01 10:00:00", hotel_cluster=booked_later, is_booking=1),
+    ]
+    result = recommend_clusters(eligible_events(frame(spark, clicks + bookings)), VALIDATION_START)
+    assert tuples(result, "position", "hotel_cluster", "test_score") == [(1, expected[0], None), (2, expected[1], None)]
 
 
 def test_propensity_beats_the_base_rate_on_later_events(spark, data_dir):
