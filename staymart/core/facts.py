@@ -89,5 +89,7 @@ def eligible_from_fact(fact: DataFrame, members: Mapping[str, DataFrame]) -> Dat
         dimension = COMBINATIONS[name]
         codes = [code for code in dimension.codes if code not in events.columns]
         # Once Spark can see that the id is unique, it drops the join from plans that use none of the codes.
-        events = events.join(table.select(dimension.key, *codes).dropDuplicates([dimension.key]), dimension.key, "left")
+        # The rebalance leaves a shuffled join an exchange of its own, without which skewed ids are not split.
+        unique = table.select(dimension.key, *codes).dropDuplicates([dimension.key]).hint("rebalance")
+        events = events.join(unique, dimension.key, "left")
     return with_labels(events)

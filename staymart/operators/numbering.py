@@ -15,7 +15,7 @@ Order = Sequence[str | Column]
 
 
 def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column]) -> DataFrame:
-    """Add, for each non-null integer weight, its sum over all rows up to and including this one.
+    """Add, for each integer weight (not null, not negative), its sum over all rows up to and including this one.
 
     The rows are cut into consecutive ranges of `order`. Each range is summed up on its own and written,
     which pins the cut; then the totals of the ranges before it, one row per range, are added. Rows that

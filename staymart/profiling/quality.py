@@ -9,6 +9,7 @@ from staymart.functions.measures import added_up, percent
 from staymart.functions.quality import QUALITY_RULES
 from staymart.operators.columns import profile_columns
 from staymart.schema import FEATURE_COLUMNS, LOG_COLUMNS
+from staymart.sources.scratch import materialize
 
 _DATE_PROBLEMS = {
     name: QUALITY_RULES[f"q_{name}"]
@@ -138,7 +139,7 @@ def feature_twins(vectors: DataFrame) -> DataFrame:
     groups = vectors.groupBy("features").agg(
         F.min("destination_id").alias("lowest_twin_id"), F.count("*").alias("twin_count")
     )
-    return vectors.join(groups.where("twin_count > 1"), "features").drop("features")
+    return vectors.join(materialize(groups.where("twin_count > 1")), "features").drop("features")
 
 
 def compare_runs(previous: DataFrame, added: DataFrame) -> DataFrame:

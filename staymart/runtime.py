@@ -14,6 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
 }
+
 # For local runs over less than a few million rows. Their stages end before the JVM's optimizing compiler
 # pays off, so they do better with the quick compiler alone, small memory pages and small file splits.
 SHORT_RUN_SETTINGS = {

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from staymart.operators.skew import HOT_GROUP_ROWS_SETTING
-from staymart.runtime import SHORT_RUN_SETTINGS, create_session, default_settings
+from staymart.runtime import SHORT_RUN_SETTINGS, default_settings
 from tests.odd_data import odd_tables
 from tests.support import write_raw_tables
 
@@ -22,7 +22,7 @@ def spark() -> SparkSession:
         # A zone with daylight saving time shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = create_session("staymart-tests", SHORT_RUN_SETTINGS | settings)
+    session = SparkSession.builder.config(map=SHORT_RUN_SETTINGS | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

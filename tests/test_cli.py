@@ -1,10 +1,20 @@
 """The command line, from made-up CSV files to a core layer."""
 
+import pytest
+
 from staymart.cli import main
+from staymart.runtime import RECOMMENDED_SETTINGS, default_settings
 from staymart.sources.warehouse import CORE, Warehouse
 from tests.support import csv_text, train_row
 
 
+@pytest.fixture(autouse=True)
+def restore_settings(spark):
+    """The commands tune the session, which the other tests share."""
+    with default_settings(spark, RECOMMENDED_SETTINGS):
+        yield
+
+
 def test_ingest_then_build_core(spark, tmp_path, capsys):
     (tmp_path / "train.csv").write_text(csv_text(train_row(user_id=user) for user in (1, 1, 2)))
     (tmp_path / "test.csv").write_text("header\n7,2015-01-02 03:04:05\n")

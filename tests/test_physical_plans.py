@@ -3,13 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from staymart import schema
+from staymart.core.dimensions import USER_LOCATION
+from staymart.core.distance import fill_distance, group_medians
 from staymart.core.events import distinct_events
 from staymart.core.facts import build_combinations, eligible_from_fact
 from staymart.marts.daily import product_daily
+from staymart.operators.sessionize import attach_sessions
 from staymart.queries import QUERIES
+from staymart.runtime import default_settings
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
+from tests.support import frame, train_row
 
 
 @pytest.fixture
@@ -55,3 +62,32 @@ def test_a_mart_joins_only_the_dimensions_it_uses_and_never_expands_events(spark
     events = eligible_from_fact(materialize(fact), build_combinations(distinct_events(raw.train, raw.test)))
     text = plan(product_daily(events))
     assert (nodes(text, "Join"), nodes(text, "Expand"), nodes(text, "Exchange")) == (0, 0, 2)
+
+
+@pytest.mark.parametrize("join", ["dimension_id", "dimension_codes", "distance", "session"])
+def test_a_hot_key_is_split_where_a_lookup_is_too_large_to_broadcast(spark, join):
+    # Two thirds of the events share their user, second and city.
+    rows = frame(spark, [train_row()]).withColumn("cnt", F.expr("explode(sequence(1L, 60000L))"))
+    code = F.expr("if(cnt % 3 > 0, 0, cnt)")
+    distance = F.expr("if(cnt % 7 > 0, NULL, 5D)")
+    train = rows.withColumns({"user_id": code, "user_location_city": code, "orig_destination_distance": distance})
+    events = materialize(distinct_events(train, frame(spark, [], schema.TEST)).repartition(8))
+    locations = USER_LOCATION.build(events)
+    keyed = USER_LOCATION.resolve(events, locations).drop(*USER_LOCATION.codes)
+    joined = {
+        "dimension_id": lambda: keyed,
+        "dimension_codes": lambda: eligible_from_fact(materialize(keyed), {"dim_user_location": locations}),
+        "distance": lambda: fill_distance(events, group_medians(events)),
+        "session": lambda: attach_sessions(events, 1800, {}),
+    }[join]()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with default_settings(spark, settings):
+        tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert len(tasks) == 60_000
+    assert max(tasks.value_counts().field("counts").to_pylist()) < 15_000
