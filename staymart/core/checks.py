@@ -37,6 +37,7 @@ class CodeMapping(NamedTuple):
     train_only: bool = False
 
 
+# The hierarchies that the codes suggest, by their published names.
 MAPPINGS = {
     "user_location": CodeMapping("user_id", ("user_country", "user_region", "user_city"), null_is_a_target=True),
     "market_geography": CodeMapping("hotel_market", ("hotel_country", "hotel_continent"), null_is_a_target=True),

@@ -153,12 +153,6 @@ def validate_medians(errors: DataFrame) -> DataFrame:
     return per_level.select(level_name(), F.inline(F.array(*per_threshold)))
 
 
-def fit_medians(events: DataFrame, levels: Sequence[Level] = LEVELS) -> tuple[DataFrame, DataFrame]:
-    """The group medians of numbered events and their hold-out validation, both as tables."""
-    medians = materialize(group_medians_with_holdout(events, levels))
-    return medians, materialize(validate_medians(holdout_errors(events, medians, levels)))
-
-
 def publish_medians(medians: DataFrame, validation: DataFrame) -> DataFrame:
     """The medians with named code columns, each with its level's hold-out error at the applied threshold."""
 

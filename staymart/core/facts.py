@@ -1,14 +1,18 @@
 """The event and booking facts."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from staymart.core import distance
 from staymart.core.dimensions import COMBINATIONS
-from staymart.core.distance import DISTANCE_COLUMNS
 from staymart.core.events import only_eligible, with_labels
-from staymart.runtime import for_each
+from staymart.operators.frames import code_boundary
+from staymart.runtime import concurrently, for_each
+from staymart.sources.scratch import materialize
 
+# The published columns of the two facts.
 EVENT_COLUMNS = (
     "event_id",
     "source_row_id",
@@ -35,7 +39,7 @@ EVENT_COLUMNS = (
     "party_size",
     "has_children",
     "booking_value_proxy",
-    *DISTANCE_COLUMNS,
+    *distance.DISTANCE_COLUMNS,
     "valid_for_lead_time",
     "valid_for_stay_length",
     "valid_for_party_metrics",
@@ -72,9 +76,44 @@ def with_dimension_keys(events: DataFrame, members: Mapping[str, DataFrame]) ->
     return events
 
 
-def event_fact(filled_events: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+@dataclass(frozen=True)
+class Lookups:
+    """The written tables that give events their dimension ids and filled distances."""
+
+    members: Mapping[str, DataFrame]
+    medians: DataFrame
+    validation: DataFrame
+    fills: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        events: DataFrame,
+        levels: Sequence[distance.Level] = distance.LEVELS,
+        dimensions: Iterable[str] = tuple(COMBINATIONS),
+    ) -> "Lookups":
+        """Build them from numbered events, with medians at `levels`, which must include the applied ones."""
+        spark = events.sparkSession
+        medians, members = concurrently(
+            spark,
+            lambda: materialize(distance.group_medians_with_holdout(events, levels)),
+            lambda: build_combinations(events, dimensions),
+        )
+        validation, fills = concurrently(
+            spark,
+            lambda: materialize(distance.validate_medians(distance.holdout_errors(events, medians, levels))),
+            lambda: materialize(distance.best_fills(events, medians)),
+        )
+        return cls(members, medians, validation, fills)
+
+    def apply(self, events: DataFrame) -> DataFrame:
+        filled = distance.apply_fills(code_boundary(events), self.fills)
+        return with_dimension_keys(distance.with_expected_error(filled, self.validation), self.members)
+
+
+def event_fact(events: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per event, with dimension keys in place of the codes."""
-    return with_dimension_keys(filled_events, members).select(*EVENT_COLUMNS)
+    return lookups.apply(events).select(*EVENT_COLUMNS)
 
 
 def booking_fact(keyed_events: DataFrame) -> DataFrame:

@@ -21,19 +21,6 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_events(staging.number_log_rows(*_logs(spark, data_dir)))
 
 
-def _event_fact(events: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The event fact and the combination dimensions that it refers to."""
-    filled, members = concurrently(
-        events.sparkSession, lambda: _fill_and_rate(events), lambda: facts.build_combinations(events)
-    )
-    return facts.event_fact(filled, members), members
-
-
-def _fill_and_rate(events: DataFrame) -> DataFrame:
-    medians, validation = distance.fit_medians(events, distance.APPLIED_LEVELS)
-    return distance.with_expected_error(distance.fill_distance(events, medians), validation)
-
-
 def stg_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of both logs, typed, numbered and marked as a duplicate where it is one."""
     staged = staging.stage_interactions(staging.number_log_rows(*_logs(spark, data_dir)))
@@ -109,7 +96,9 @@ def core_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ref_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median distance of every group at seven levels, with each level's hold-out error."""
-    return distance.publish_medians(*distance.fit_medians(_events(spark, data_dir)))
+    events = _events(spark, data_dir)
+    medians = materialize(distance.group_medians_with_holdout(events))
+    return distance.publish_medians(medians, distance.validate_medians(distance.holdout_errors(events, medians)))
 
 
 def approx_distance_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +108,9 @@ def approx_distance_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's distance, filled where a well-supported median exists, with its provenance."""
-    return _fill_and_rate(_events(spark, data_dir)).select("event_id", *distance.DISTANCE_COLUMNS)
+    events = _events(spark, data_dir)
+    lookups = facts.Lookups.of(events, distance.APPLIED_LEVELS, dimensions=())
+    return lookups.apply(events).select("event_id", *distance.DISTANCE_COLUMNS)
 
 
 def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +126,8 @@ def select_imputation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fct_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event fact: dimension keys, trip features, filled distance and quality marks per event."""
-    fact, _ = _event_fact(_events(spark, data_dir))
-    return fact
+    events = _events(spark, data_dir)
+    return facts.event_fact(events, facts.Lookups.of(events, distance.APPLIED_LEVELS))
 
 
 def fct_booking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +135,7 @@ def fct_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events(spark, data_dir)
     filled, members = concurrently(
         spark,
-        lambda: distance.fill_distance(events, distance.group_medians(events)),
+        lambda: distance.fill_distance(events.where("is_booking = 1"), distance.group_medians(events)),
         lambda: facts.build_combinations(events),
     )
     return facts.booking_fact(facts.with_dimension_keys(filled, members))
@@ -153,10 +144,10 @@ def fct_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that the event fact has no orphan keys and exactly one row per event."""
     events = _events(spark, data_dir)
-    fact, tables = _event_fact(events)
+    lookups = facts.Lookups.of(events, distance.APPLIED_LEVELS)
+    fact = materialize(facts.event_fact(events, lookups).select(*checks.FOREIGN_KEYS))
     features = staging.stage_destinations(RawTables(spark, data_dir).destinations)
-    tables |= dimensions.plain_dimensions(events, features)
-    tables["fct_event"] = materialize(fact.select(*checks.FOREIGN_KEYS))
+    tables = {"fct_event": fact, **lookups.members, **dimensions.plain_dimensions(events, features)}
     return checks.fact_integrity(tables, events)
 
 

@@ -1,4 +1,4 @@
-"""Events ready for a mart, straight from the raw logs.
+"""Filled events and distance medians straight from the raw logs.
 
 No mart shows an event id, so a run that stores no core layer can skip the sort that numbers the events.
 """
@@ -33,3 +33,9 @@ def filled_events(raw: RawTables, *columns: str, dimensions: Sequence[str] = ())
     )
     filled = distance.fill_distance(events.where("is_eligible"), distance.group_medians(events))
     return with_dimension_keys(filled, members)
+
+
+def applied_medians(raw: RawTables) -> DataFrame:
+    """A table of the group medians from which distances are filled."""
+    known = distinct_events(raw.train, raw.test).where("distance_raw IS NOT NULL")
+    return materialize(distance.group_medians(materialize(known.select("distance_raw", *distance.level_codes()))))

@@ -9,6 +9,7 @@ from staymart.marts.monthly import MIN_BOOKINGS, MIN_ROW_EVENTS, TRIP_GRAIN
 from staymart.operators.aggregates import summarize, summarize_cuts, top_per_group
 from staymart.operators.numbering import number_rows, running_totals
 
+# The groupings that the charts show, by name.
 CHANNEL_CUTS = {
     "channel": ("channel",),
     "device": ("is_mobile",),

@@ -8,6 +8,7 @@ from staymart.functions.measures import added_up, ingredients, measure
 from staymart.operators.aggregates import summarize
 from staymart.operators.frames import side_by_side, union_all
 
+# The columns whose mix is followed over the years, and the quality shares that are charted by day.
 MIX_COLUMNS = ("channel", "is_mobile", "is_package")
 QUALITY_SERIES = (
     "missing_distance_share",

@@ -35,7 +35,8 @@ def dash_product_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily conversion, travel and data-quality series in long form."""
-    events = filled_events(RawTables(spark, data_dir), *daily.QUALITY_MARKS, *(f"{day}_key" for day in DATE_ROLES))
+    columns = (*daily.QUALITY_MARKS, *(f"{day}_key" for day in DATE_ROLES), "lead_days", "stay_nights")
+    events = filled_events(RawTables(spark, data_dir), *columns)
     return overview.daily_series(
         summarize(events, ["date_key"], "bookings", "booking_row_rate"),
         daily.travel_calendar_daily(events, dim_date(spark, data_dir)),

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from staymart import schema
 from staymart.functions.csv_fields import split_fields, typed_value
+from staymart.operators.frames import code_boundary
 from staymart.runtime import for_each
 from staymart.sources.files import Location
 from staymart.sources.scratch import materialized
@@ -45,6 +46,7 @@ def parse_lines(lines: DataFrame, declared: StructType) -> DataFrame:
     return (
         lines.withColumn("_fields", split_fields(F.col("line")))
         .selectExpr(*lines.columns, *texts)
+        .transform(code_boundary)
         .withColumns(values)
         .withColumn("problem", F.expr(f"CASE WHEN line = '' THEN 'empty' {' '.join(misfits)} END"))
         .select(*lines.columns, *declared.names, "problem")

@@ -6,6 +6,7 @@ from staymart.profiling.quality import column_profile
 from staymart.runtime import for_each
 from staymart.sources.warehouse import Warehouse
 
+# The codes that have no names yet: where the site, the user and the hotel are, and the channel.
 LOCATION_COLUMNS = (
     "posa_continent",
     "user_location_country",

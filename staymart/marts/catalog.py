@@ -21,7 +21,7 @@ class Mart:
     part_of_whole: tuple[str, str] | None = None
 
 
-# Everything that any mart reads of an event.
+# Everything that any mart reads of an event: what it has of its own, and what is looked up for it.
 EVENT_INPUTS = (
     "event_ts",
     "event_date",
@@ -33,10 +33,8 @@ EVENT_INPUTS = (
     "user_id",
     "user_country",
     "channel",
-    "platform_id",
     "is_mobile",
     "destination_id",
-    "hotel_market_id",
     "market_country",
     "cnt",
     "is_booking",
@@ -49,10 +47,10 @@ EVENT_INPUTS = (
     "party_segment",
     "valid_trip",
     "distance_raw",
-    "distance_filled",
-    "distance_is_imputed",
     *daily.QUALITY_MARKS,
 )
+LOOKED_UP_INPUTS = ("platform_id", "hotel_market_id", "distance_filled", "distance_is_imputed")
+
 _DAY = ("date_key",)
 
 MAIN_MARTS: Mapping[str, Mart] = {

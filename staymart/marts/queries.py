@@ -97,5 +97,6 @@ def mart_booking_frequency_exact(spark: SparkSession, data_dir: str) -> DataFram
 def mart_distance_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and error of the median distances on a 10% hold-out, per level and support threshold."""
     raw = RawTables(spark, data_dir)
-    _, validation = distance.fit_medians(numbered_events(number_log_rows(raw.train, raw.test)))
-    return validation
+    events = numbered_events(number_log_rows(raw.train, raw.test))
+    medians = materialize(distance.group_medians_with_holdout(events).drop("observations", "median_distance"))
+    return distance.validate_medians(distance.holdout_errors(events, medians))

@@ -1,5 +1,6 @@
 """Small ways of building and combining DataFrames."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -46,3 +47,13 @@ def for_every(report: DataFrame, key: str, values: Iterable, counts: Sequence[st
     key_type = report.schema[key].dataType.simpleString()
     expected = literal_table(report.sparkSession, [(value,) for value in values], f"{key} {key_type}")
     return expected.join(report, key, "left").fillna(0, list(counts))
+
+
+def code_boundary(rows: DataFrame) -> DataFrame:
+    """The same rows, with the steps before and after this point in separate generated methods.
+
+    Spark fuses a chain of steps into one method, and the JVM never compiles a method of more than 8000
+    bytes. So a long chain over wide rows runs several times slower than its two halves. An observed metric
+    separates them without a shuffle or a write; filters are not pushed through it.
+    """
+    return rows.observe(f"rows_{uuid.uuid4().hex}", F.count("*"))

@@ -29,24 +29,30 @@ def exact_quantiles(
     weight's total under the weight's name, and the aggregates `others`.
     """
     weights = list(dict.fromkeys(quantile.weight for quantile in quantiles.values()))
+    neighbours = {
+        f"_{side}_{name}": f"min(if({weight}_so_far > {side}({fraction}D * ({weight}_total - 1)), {value}, NULL))"
+        for name, (fraction, weight) in quantiles.items()
+        for side in ("floor", "ceil")
+    }
     return (
         running_totals_by_group(rows, keys, [value], weights)
         .groupBy(*keys)
         .agg(
             *(F.sum(weight).alias(weight) for weight in weights),
-            *(_interpolated(value, quantile).alias(name) for name, quantile in quantiles.items()),
+            *(F.expr(sql).alias(name) for name, sql in neighbours.items()),
             *others,
         )
+        .withColumns({name: _interpolated(name, quantile) for name, quantile in quantiles.items()})
+        .drop(*neighbours)
     )
 
 
-def _interpolated(value: str, quantile: Quantile) -> Column:
-    fraction, weight = quantile
-    rank = f"{fraction}D * ({weight}_total - 1)"
-    below, above = (f"min(if({weight}_so_far > {side}({rank}), {value}, NULL))" for side in ("floor", "ceil"))
-    share = f"max({rank} - floor({rank}))"
+def _interpolated(name: str, quantile: Quantile) -> Column:
+    """The quantile from the values at the whole ranks on either side of its own; null without observations."""
+    below, above = f"_floor_{name}", f"_ceil_{name}"
+    share = f"({quantile.fraction}D * ({quantile.weight} - 1) % 1)"
     between = f"if({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})"
-    return F.expr(f"if(max({weight}_total) > 0, {between}, NULL)")
+    return F.expr(f"if({quantile.weight} > 0, {between}, NULL)")
 
 
 def approx_quantiles(value: str | Column, fractions: Mapping[str, float]) -> list[Column]:

@@ -77,21 +77,17 @@ def _staging_tables(raw: RawTables, numbered: DataFrame) -> dict[str, DataFrame]
 
 def _write_facts(events: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Write both facts and what they rest on: the combination dimensions and the distance medians."""
-    members, (medians, validation) = concurrently(
-        warehouse.spark,
-        lambda: warehouse.write_all(CORE, facts.build_combinations(events)),
-        lambda: distance.fit_medians(events),
-    )
-    filled = distance.with_expected_error(distance.fill_distance(events, medians), validation)
+    lookups = facts.Lookups.of(events)
     written = warehouse.write_all(
         CORE,
         {
-            "fct_event": facts.event_fact(filled, members),
-            "ref_distance_stats": distance.publish_medians(medians, validation),
-            "distance_validation": validation,
+            "fct_event": facts.event_fact(events, lookups),
+            "ref_distance_stats": distance.publish_medians(lookups.medians, lookups.validation),
+            "distance_validation": lookups.validation,
+            **lookups.members,
         },
     )
-    return members | written | warehouse.write_all(CORE, {"fct_booking": facts.booking_fact(written["fct_event"])})
+    return written | warehouse.write_all(CORE, {"fct_booking": facts.booking_fact(written["fct_event"])})
 
 
 def _check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

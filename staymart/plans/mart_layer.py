@@ -4,11 +4,12 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
-from staymart.core import dimensions, distance
+from staymart.core.dimensions import calendar
 from staymart.core.events import numbered_events, only_eligible, with_labels
-from staymart.core.facts import build_combinations, eligible_from_fact, with_dimension_keys
-from staymart.core.staging import number_log_rows
-from staymart.marts.catalog import EVENT_INPUTS, EXTRA_MARTS, MAIN_MARTS, MARTS
+from staymart.core.facts import Lookups, eligible_from_fact
+from staymart.core.shortcut import filled_events
+from staymart.core.staging import conform, number_log_rows
+from staymart.marts.catalog import EVENT_INPUTS, EXTRA_MARTS, LOOKED_UP_INPUTS, MAIN_MARTS, MARTS
 from staymart.marts.daily import SESSION_DAILY_INPUTS
 from staymart.operators.frames import labelled_union
 from staymart.plans.manifest import Manifest
@@ -118,21 +119,15 @@ def ensure_session_buckets(warehouse: Warehouse) -> str:
 
 def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str] = MARTS) -> dict[str, DataFrame]:
     """Write marts straight from the raw logs, for when nobody needs the staging, core and session tables."""
-    events = numbered_events(number_log_rows(raw.train, raw.test))
-    eligible = only_eligible(events)
-    is_validated = any("distance_validation" in MARTS[name].inputs for name in names)
-    (medians, validation), members, sessions = concurrently(
-        raw.spark,
-        lambda: distance.fit_medians(events) if is_validated else (distance.group_medians(events), None),
-        lambda: build_combinations(events, ["dim_platform", "dim_hotel_market"]),
-        lambda: materialize(session_totals(eligible).select(*SESSION_DAILY_INPUTS)),
-    )
-    filled = with_labels(with_dimension_keys(distance.fill_distance(eligible, medians), members))
-    return write_marts(
-        warehouse,
-        names,
-        events=materialize(filled.select(*EVENT_INPUTS)),
-        sessions=sessions,
-        calendar=dimensions.calendar(events),
-        distance_validation=validation,
-    )
+    keyed_by = ["dim_platform", "dim_hotel_market"]
+    inputs = {"calendar": calendar(conform(raw.train, raw.test))}
+    # Only the hold-out needs the events numbered.
+    if any("distance_validation" in MARTS[name].inputs for name in names):
+        numbered = numbered_events(number_log_rows(raw.train, raw.test))
+        lookups = Lookups.of(numbered, dimensions=keyed_by)
+        events, inputs["distance_validation"] = with_labels(lookups.apply(only_eligible(numbered))), lookups.validation
+    else:
+        events = filled_events(raw, *EVENT_INPUTS, dimensions=keyed_by)
+    events = materialize(events.select(*EVENT_INPUTS, *LOOKED_UP_INPUTS))
+    sessions = materialize(session_totals(events).select(*SESSION_DAILY_INPUTS))
+    return write_marts(warehouse, names, events=events, sessions=sessions, **inputs)

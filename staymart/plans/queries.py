@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.plans.core_layer import build_core_layer
 from staymart.plans.dictionary import write_dictionary
-from staymart.plans.mart_layer import build_main_marts, build_marts_only, build_supplementary_marts
+from staymart.plans.mart_layer import (
+    build_main_marts,
+    build_marts_only,
+    build_supplementary_marts,
+    stored_events,
+    write_marts,
+)
 from staymart.plans.publish import publish
 from staymart.plans.release import build_for_dashboard, release
 from staymart.plans.validate import validate_folder
+from staymart.sessions.rule import session_totals
 from staymart.sources.raw import RawTables
 from staymart.sources.warehouse import Warehouse
 from staymart.validation.marts import FAULTS, column_catalogue
@@ -32,10 +39,11 @@ def build_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_extra_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the two supplementary marts to a freshly built warehouse; report their totals."""
+    """Add the two supplementary marts to a fresh core layer and user mart; report their totals."""
     raw, warehouse = _fresh(spark, data_dir)
     build_core_layer(raw, warehouse)
-    build_main_marts(warehouse)
+    events = stored_events(warehouse)
+    write_marts(warehouse, ["mart_user_360"], events=events, sessions=session_totals(events))
     return build_supplementary_marts(warehouse).section("tables").drop("grain")
 
 

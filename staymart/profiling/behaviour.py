@@ -10,6 +10,7 @@ from staymart.operators.aggregates import summarize, top_per_group
 from staymart.operators.frames import join_null_safe
 from staymart.operators.quantiles import approx_quantiles
 
+# The columns whose concentration is measured, and those that divide the product into segments.
 CONCENTRATION_COLUMNS = ("srch_destination_id", "hotel_market", "hotel_cluster", "channel")
 SEGMENT_COLUMNS = ("is_mobile", "is_package", "channel", "posa_continent", "hotel_continent")
 

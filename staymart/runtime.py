@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # For local runs over less than a few million rows. Their stages end before the JVM's optimizing compiler

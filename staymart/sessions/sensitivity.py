@@ -12,6 +12,7 @@ from staymart.operators.sessionize import sessionize_at_gaps
 from staymart.sessions.rule import FIRST_CLICK, VOLUME, duration_seconds, has_several, value_range
 from staymart.sources.scratch import materialize
 
+# The inactivity limits that are compared.
 GAPS_MINUTES = (15, 30, 60, 120)
 _SIZES = ("row_count", "weighted_event_count", "duration")
 

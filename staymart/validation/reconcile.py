@@ -20,6 +20,7 @@ _ROWS = Total("mart_product_daily", "row_events")
 _BOOKINGS = Total("mart_product_daily", "bookings")
 _USERS = Total("mart_user_360")
 
+# The published check names, each with the two totals that must be equal.
 AGREEMENTS = {
     "product_vs_channel_row_events": (_ROWS, Total("mart_channel_platform", "row_events")),
     "product_vs_channel_bookings": (_BOOKINGS, Total("mart_channel_platform", "bookings")),

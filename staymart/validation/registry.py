@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 from staymart.marts.catalog import MARTS
 from staymart.operators.frames import literal_table, union_all
 
+# The aggregates that a metric may name.
 METRIC_FUNCTIONS = ("sum", "avg", "min", "max", "count")
 
 

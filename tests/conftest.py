@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from staymart.operators.skew import HOT_GROUP_ROWS_SETTING
 from staymart.runtime import SHORT_RUN_SETTINGS, default_settings
 from tests.odd_data import odd_tables
-from tests.support import write_raw_tables
+from tests.support import AS_ON_A_CLUSTER, write_raw_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,13 +48,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data: hot groups, many ranges and shuffled joins."""
-    settings = {
-        HOT_GROUP_ROWS_SETTING: "20",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with default_settings(spark, settings):
+    with default_settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

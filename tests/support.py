@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -10,15 +11,25 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staymart import schema
+from staymart.operators.skew import HOT_GROUP_ROWS_SETTING
+from staymart.queries import QUERIES
 from staymart.sources.files import Location
 from staymart.sources.raw import RAW_SCHEMAS
 from staymart.sql_specs import with_dependencies
 
+# These make small data take the paths of large data: hot groups, many ranges and shuffled joins.
+AS_ON_A_CLUSTER = {
+    HOT_GROUP_ROWS_SETTING: "20",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # A made-up, faultless click.
 _CLICK = {
     "date_time": "2014-03-10 12:00:00",
@@ -80,6 +91,21 @@ def write_raw_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def run_queries(request: pytest.FixtureRequest, data_dir: str) -> dict[str, Future]:
+    """Run the query `name` of every selected test that uses the calling fixture.
+
+    Small queries mostly wait for Spark to plan, so running several at once saves most of the time.
+    """
+    spark = request.getfixturevalue("spark")
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in RAW_SCHEMAS:

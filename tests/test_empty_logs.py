@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from staymart.queries import QUERIES
+from tests.support import run_queries
 
 REFUSE_EMPTY_LOGS = {
     "build_analytics",
@@ -48,9 +49,14 @@ OTHER_VALUES = {
 }
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, empty_dir):
+    return run_queries(request, empty_dir)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - REFUSE_EMPTY_LOGS))
-def test_query_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
+def test_query_on_empty_tables(empty_results, name):
+    result = empty_results[name].result()
     assert result.num_rows == FIXED_ROWS.get(name, 0)
     for field in result.schema:
         if result.num_rows and pa.types.is_integer(field.type):

@@ -10,6 +10,7 @@ from staymart.core.dimensions import USER_LOCATION
 from staymart.core.distance import fill_distance, group_medians
 from staymart.core.events import distinct_events
 from staymart.core.facts import build_combinations, eligible_from_fact
+from staymart.ingest.csv_files import parse_lines
 from staymart.marts.daily import product_daily
 from staymart.operators.sessionize import attach_sessions
 from staymart.queries import QUERIES
@@ -21,8 +22,8 @@ from tests.support import frame, train_row
 
 @pytest.fixture
 def plan(capsys):
-    def explained(rows) -> str:
-        rows.explain("formatted")
+    def explained(rows, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -64,6 +65,13 @@ def test_a_mart_joins_only_the_dimensions_it_uses_and_never_expands_events(spark
     assert (nodes(text, "Join"), nodes(text, "Expand"), nodes(text, "Exchange")) == (0, 0, 2)
 
 
+def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, odd_dir, plan):
+    widest = (QUERIES["fct_event"](spark, odd_dir), parse_lines(RawTables(spark, odd_dir).csv_lines, schema.TRAIN))
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in widest:
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen")))) < 8000
+
+
 @pytest.mark.parametrize("join", ["dimension_id", "dimension_codes", "distance", "session"])
 def test_a_hot_key_is_split_where_a_lookup_is_too_large_to_broadcast(spark, join):
     # Two thirds of the events share their user, second and city.
