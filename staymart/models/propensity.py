@@ -8,7 +8,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.runtime import shuffle_partitions
 from staymart.sources.scratch import materialize
 
 # The inputs, each cut into levels; days go by powers of two. `cnt` is left out, as it betrays the outcome.
@@ -27,6 +26,7 @@ _MIN_LEVEL_SHARE = 0.001
 # A normal prior with a standard deviation of 0.2 on every weight.
 _PRIOR_PRECISION = 25.0
 _MAX_LOG_ODDS = 20
+_CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class PropensityModel:
         indicators = F.expr(f"array({', '.join(f'double({_is_level(*level)})' for level in common)})")
         # A fixed layout keeps the floating-point sums, and with them the weights, the same in every run.
         training = (
-            cells.repartition(shuffle_partitions(cells.sparkSession), *FACTORS)
+            cells.repartition(1 + cells.count() // _CELLS_PER_TASK, *FACTORS)
             .sortWithinPartitions(*cells.columns)
             .select(array_to_vector(indicators).alias("features"), F.col("is_booking").alias("label"), "count")
         )

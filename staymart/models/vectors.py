@@ -9,9 +9,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from staymart.runtime import shuffle_partitions
 from staymart.schema import FEATURE_COLUMNS
 
+_VECTORS_PER_TASK = 4000
+
 # Tasks get these functions with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,8 +25,8 @@ def feature_vectors(destinations: DataFrame) -> DataFrame:
 
 
 def kmeans_centres(vectors: DataFrame, count: int, **settings) -> np.ndarray:
-    """Up to `count` k-means centres. The rows are laid out by id first, so their order plays no part."""
-    laid_out = vectors.repartition(shuffle_partitions(vectors.sparkSession), "destination_id")
+    """Up to `count` k-means centres. Rows are laid out by id, so neither their order nor any setting matters."""
+    laid_out = vectors.repartition(1 + vectors.count() // _VECTORS_PER_TASK, "destination_id")
     training = laid_out.sortWithinPartitions("destination_id").select(array_to_vector("features").alias("features"))
     # Spark wants at least two centres, and only its row solver copes with finding fewer than it was asked for.
     model = KMeans(k=max(count, 2), seed=0, solver="row", **settings).fit(training)

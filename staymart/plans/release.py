@@ -1,6 +1,7 @@
 """Jobs of several stages, in which a failed stage stops the later ones."""
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,37 @@ DASHBOARD_MARTS = {
     "mart_destination_performance": _EVENT_TOTALS,
 }
 _TOTALS = ("total_rows", "total_weighted", "total_bookings")
+_OUTCOME_COLUMNS = (
+    "stage_no int, stage string, status string, table_count bigint, row_count bigint, failures bigint,"
+    " details string, passed boolean"
+)
+
+
+class _Outcome(NamedTuple):
+    """How one stage of a release went. A skipped stage has no figures."""
+
+    stage_no: int
+    stage: str
+    status: str
+    table_count: int | None = None
+    row_count: int | None = None
+    failures: int | None = None
+    details: str | None = None
+    passed: bool | None = None
+
+    @classmethod
+    def of(cls, stage_no: int, stage: str, manifest: Manifest) -> "_Outcome":
+        tables = manifest.content["tables"]
+        return cls(
+            stage_no,
+            stage,
+            status="ok" if manifest.passed else "failed",
+            table_count=len(tables),
+            row_count=sum(table["row_count"] or 0 for table in tables),
+            failures=len(manifest.failures),
+            details="\n".join(manifest.failures),
+            passed=manifest.passed,
+        )
 
 
 def _run(stage: str, job: Callable[[], Manifest]) -> Manifest:
@@ -46,18 +78,13 @@ def release(warehouse: Warehouse, registry: DataFrame) -> Manifest:
         "validate_marts": lambda: validate_folder(warehouse, registry),
         "publish_marts": lambda: publish(warehouse, registry),
     }
-    outcomes, failures = [], []
+    outcomes: list[_Outcome] = []
     for number, (stage, job) in enumerate(stages.items(), start=1):
-        if failures:
-            outcomes.append((number, stage, "skipped", None, None, None, None, None))
-            continue
-        manifest = _run(stage, job)
-        tables, failures = manifest.content["tables"], manifest.failures
-        rows = sum(table["row_count"] or 0 for table in tables)
-        status = "failed" if failures else "ok"
-        outcomes.append((number, stage, status, len(tables), rows, len(failures), "\n".join(failures), not failures))
-    columns = "stage_no int, stage string, status string, table_count bigint, row_count bigint, failures bigint"
-    report = literal_table(warehouse.spark, outcomes, f"{columns}, details string, passed boolean")
+        if all(outcome.passed for outcome in outcomes):
+            outcomes.append(_Outcome.of(number, stage, _run(stage, job)))
+        else:
+            outcomes.append(_Outcome(number, stage, "skipped"))
+    report = literal_table(warehouse.spark, outcomes, _OUTCOME_COLUMNS)
     return Manifest.write(warehouse, "release_marts", stages=report)
 
 

@@ -25,9 +25,7 @@ _DATE_PROBLEMS = {
 
 def volume(train: DataFrame) -> DataFrame:
     """One row: rows against weighted events, clicks against bookings, repeats, and bookers without clicks."""
-    totals = {
-        "row_count": "sum(copies)",
-        "distinct_rows": "count(*)",
+    breakdown = {
         "booking_rows": "sum(if(is_booking = 1, copies, 0))",
         "click_rows": "sum(if(is_booking = 0, copies, 0))",
         "weighted_events": "sum(copies * cnt)",
@@ -35,6 +33,7 @@ def volume(train: DataFrame) -> DataFrame:
         "click_events": "sum(if(is_booking = 0, copies * cnt, 0))",
         "multi_event_rows": "sum(if(cnt > 1, copies, 0))",
     }
+    totals = {"row_count": "sum(copies)", "distinct_rows": "count(*)", **breakdown}
     return (
         train.groupBy(*LOG_COLUMNS)
         .agg(F.count("*").alias("copies"))
@@ -51,7 +50,7 @@ def volume(train: DataFrame) -> DataFrame:
             F.expr("row_count - distinct_rows AS duplicate_rows"),
             "users",
             "bookers_without_click",
-            *list(totals)[2:],
+            *breakdown,
             percent("booking_rows", "row_count").alias("booking_row_rate_pct"),
             percent("booking_events", "weighted_events").alias("booking_event_rate_pct"),
         )

@@ -12,27 +12,11 @@ def timeline_gaps(events: DataFrame) -> DataFrame:
     Events are reduced to seconds, seconds to days and days to users. So a window holds at most the
     seconds of one day or the days of the calendar, whatever the size of the user.
     """
-    seconds = events.groupBy("user_id", "event_date", epoch_seconds("event_ts").alias("second")).agg(
-        F.expr("count(*) AS events"), F.expr("count_if(is_booking = 1) AS bookings")
-    )
-    within_day = Window.partitionBy("user_id", "event_date").orderBy("second")
-    days = (
-        seconds.withColumn("gap", F.col("second") - F.lag("second").over(within_day))
-        .groupBy("user_id", "event_date")
-        .agg(
-            F.expr("sum(events) AS events"),
-            F.expr("sum(events - 1) AS tied_events"),
-            F.expr("max(events) AS burst"),
-            F.expr("sum(bookings) AS bookings"),
-            F.expr("max(gap) AS gap"),
-            F.expr("min(second) AS first_second"),
-            F.expr("max(second) AS last_second"),
-        )
-    )
     earlier_days = Window.partitionBy("user_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
     booking_day = F.expr("if(bookings > 0, event_date, NULL)")
     users = (
-        days.withColumns(
+        _active_days(events)
+        .withColumns(
             {
                 "pause": F.col("first_second") - F.max("last_second").over(earlier_days),
                 "wait": F.datediff(booking_day, F.max(booking_day).over(earlier_days)),
@@ -57,6 +41,26 @@ def timeline_gaps(events: DataFrame) -> DataFrame:
     return users.join(_repeated_clusters(events), "user_id", "left").fillna(0, ["repeat_cluster_bookings"])
 
 
+def _active_days(events: DataFrame) -> DataFrame:
+    """One row per user and day with events, with the longest `gap` within that day."""
+    within_day = Window.partitionBy("user_id", "event_date").orderBy("second")
+    return (
+        events.groupBy("user_id", "event_date", epoch_seconds("event_ts").alias("second"))
+        .agg(F.expr("count(*) AS events"), F.expr("count_if(is_booking = 1) AS bookings"))
+        .withColumn("gap", F.col("second") - F.lag("second").over(within_day))
+        .groupBy("user_id", "event_date")
+        .agg(
+            F.expr("sum(events) AS events"),
+            F.expr("sum(events - 1) AS tied_events"),
+            F.expr("max(events) AS burst"),
+            F.expr("sum(bookings) AS bookings"),
+            F.expr("max(gap) AS gap"),
+            F.expr("min(second) AS first_second"),
+            F.expr("max(second) AS last_second"),
+        )
+    )
+
+
 def _median_wait() -> Column:
     """The median of `bookings - 1` waits, of which `waits` lists those above zero: one per booking day."""
     count = F.col("bookings") - 1

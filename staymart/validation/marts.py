@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType
 
 from staymart.marts.catalog import MARTS, Mart
 from staymart.operators.columns import profile_columns
-from staymart.operators.frames import labelled_union, literal_table
+from staymart.operators.frames import literal_table, union_all
 from staymart.operators.keys import key_faults
 
 FAULTS = (
@@ -37,17 +37,16 @@ def check_marts(spark: SparkSession, marts: Mapping[str, DataFrame], names: Iter
 
     A mart that is absent or lacks a column needed for checking fails with a `problem` and no figures.
     """
-    figures = ", ".join(f"{name} bigint" for name in ("row_count", "duplicate_grain_rows", *FAULTS))
     problems = {name: _problem(marts.get(name), MARTS[name]) for name in names}
-    report = literal_table(
-        spark,
-        [(name, problem, None, None, *[None] * len(FAULTS)) for name, problem in problems.items() if problem],
-        f"mart_name string, problem string, {figures}",
+    unfit = [(name, problem) for name, problem in problems.items() if problem]
+    no_figures = dict.fromkeys(("row_count", "duplicate_grain_rows", *FAULTS), F.lit(None).cast("bigint"))
+    unchecked = literal_table(spark, unfit, "mart_name string, problem string").withColumns(no_figures)
+    checked = (
+        _faults(marts[name], MARTS[name]).withColumn("mart_name", F.lit(name))
+        for name, problem in problems.items()
+        if not problem
     )
-    faults = {name: _faults(marts[name], MARTS[name]) for name, problem in problems.items() if not problem}
-    if faults:
-        report = report.unionByName(labelled_union(faults, "mart_name"), allowMissingColumns=True)
-    return report.selectExpr("*", f"({' + '.join(FAULTS)} = 0) IS TRUE AS passed")
+    return union_all([unchecked, *checked]).selectExpr("*", f"({' + '.join(FAULTS)} = 0) IS TRUE AS passed")
 
 
 def _problem(table: DataFrame | None, mart: Mart) -> str | None:
