@@ -40,7 +40,7 @@ class _Commands:
     def __init__(self, options: Namespace):
         self.options = options
         self.spark = create_session(settings=SHORT_RUN_SETTINGS if options.short_run else None)
-        self.warehouse = Warehouse(self.spark, options.warehouse)
+        self.warehouse = Warehouse(self.spark, options.warehouse, options.database)
         self.raw = RawTables(self.spark, options.raw or self.warehouse.path(RAW))
 
     def ingest(self) -> None:
@@ -88,6 +88,11 @@ class _Commands:
         """List every stored table and column as CSV."""
         write_dictionary(self.warehouse).select("layer", "table_name", "row_count", "size_bytes").distinct().show(100)
 
+    def superseded(self) -> None:
+        """Print the version folders that later writes have replaced."""
+        for folder in self.warehouse.superseded_folders():
+            print(folder)
+
     def session_buckets(self) -> None:
         """Store sessionized events in user buckets, unless the stored ones are current."""
         print(ensure_session_buckets(self.warehouse))
@@ -123,6 +128,7 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__)
         added.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         added.add_argument("--raw", help="the folder of raw tables (default: the warehouse's raw layer)")
+        added.add_argument("--database", help="also register written tables as views in this catalog database")
         added.add_argument("--short-run", action="store_true", help="tune a local session for small data")
         added.set_defaults(run=method)
         return added
@@ -140,6 +146,7 @@ def _parser() -> ArgumentParser:
     command(_Commands.publish).add_argument("--dry-run", action="store_true", help="change no serving table")
     command(_Commands.release)
     command(_Commands.dictionary)
+    command(_Commands.superseded)
     command(_Commands.session_buckets)
     command(_Commands.merge_late)
     stream = command(_Commands.stream)

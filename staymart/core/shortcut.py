@@ -15,13 +15,15 @@ from staymart.runtime import concurrently
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
 
-_ALWAYS_KEPT = ("user_id", "date_key", "cnt", "is_booking", "is_package", "booking_value_proxy", "distance_raw")
+_OUTCOME = ("cnt", "is_booking", "is_package", "booking_value_proxy")
+_ALWAYS_KEPT = ("user_id", "date_key", "destination_id", "distance_raw", *_OUTCOME)
 
 
 def filled_events(raw: RawTables, *columns: str, dimensions: Sequence[str] = ()) -> DataFrame:
     """The eligible events with filled distances, the ids of `dimensions`, their outcome and the given `columns`.
 
-    Both logs are deduplicated once and written, because the medians read the events as well.
+    Both logs are deduplicated once and written, because the medians read the events as well. A caller that
+    reads the result several times should `materialize` it, so that the lookups are joined only once.
     """
     logs = raw.train, raw.test
     codes = [code for name in dimensions for code in COMBINATIONS[name].codes]
@@ -32,7 +34,9 @@ def filled_events(raw: RawTables, *columns: str, dimensions: Sequence[str] = ())
         lambda: build_combinations(log_codes(*logs), dimensions),
     )
     filled = distance.fill_distance(events.where("is_eligible"), distance.group_medians(events))
-    return with_dimension_keys(filled, members)
+    keys = [COMBINATIONS[name].key for name in dimensions]
+    wanted = dict.fromkeys([*_ALWAYS_KEPT, *columns, *keys, "distance_filled", "distance_is_imputed"])
+    return with_dimension_keys(filled, members).select(*wanted)
 
 
 def applied_medians(raw: RawTables) -> DataFrame:

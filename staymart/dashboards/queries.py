@@ -13,6 +13,7 @@ from staymart.marts.queries import mart_booking_frequency_exact, mart_retention_
 from staymart.operators.aggregates import summarize
 from staymart.sessions.rule import session_totals
 from staymart.sources.raw import RawTables
+from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
 
 
@@ -22,7 +23,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures for the whole period, written as JSON."""
-    events = filled_events(RawTables(spark, data_dir), "event_ts", "event_date", "is_mobile", "quality_issue_count")
+    columns = ("event_ts", "event_date", "is_mobile", "quality_issue_count")
+    events = materialize(filled_events(RawTables(spark, data_dir), *columns))
     figures = overview.headline_figures(events, session_totals(events))
     return Warehouse.scratch(spark).report("kpi_snapshot", "json").replace(figures)
 
@@ -36,7 +38,7 @@ def dash_product_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def dash_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily conversion, travel and data-quality series in long form."""
     columns = (*daily.QUALITY_MARKS, *(f"{day}_key" for day in DATE_ROLES), "lead_days", "stay_nights")
-    events = filled_events(RawTables(spark, data_dir), *columns)
+    events = materialize(filled_events(RawTables(spark, data_dir), *columns))
     return overview.daily_series(
         summarize(events, ["date_key"], "bookings", "booking_row_rate"),
         daily.travel_calendar_daily(events, dim_date(spark, data_dir)),
@@ -93,5 +95,6 @@ def dash_booking_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 def dash_overview_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the declared overview charts, from the marts that they name."""
     columns = ("year_month", "channel", "is_mobile", "lead_days", "stay_nights")
-    events = filled_events(RawTables(spark, data_dir), *columns, dimensions=["dim_platform", "dim_hotel_market"])
+    keyed_by = ["dim_platform", "dim_hotel_market"]
+    events = materialize(filled_events(RawTables(spark, data_dir), *columns, dimensions=keyed_by))
     return charts.chart_points({name: MARTS[name].build(events) for name in charts.charted_marts()})

@@ -85,7 +85,7 @@ def ingest_csv(landing: str, warehouse: Warehouse) -> dict[str, str]:
     def load(dataset: str) -> str:
         name, declared = DATASETS[dataset]
         if warehouse.table(RAW, name).exists():
-            warehouse.register(RAW, name, warehouse.read(RAW, name))
+            warehouse.register(RAW, name)
             return COMPLETE
         paths = Location(warehouse.spark, landing).glob(f"{dataset}*")
         if not paths:

@@ -49,8 +49,8 @@ def assemble_train(
         if expected_rows is not None and (rows := written.count()) != expected_rows:
             raise WarehouseError(f"the fragments hold {rows} rows instead of {expected_rows}")
 
-    train = warehouse.table(RAW, "train_log").replace(read_fragments(warehouse.spark, paths, multiline), audit=audit)
-    return control_figures(warehouse.register(RAW, "train_log", train))
+    warehouse.table(RAW, "train_log").replace(read_fragments(warehouse.spark, paths, multiline), audit=audit)
+    return control_figures(warehouse.register(RAW, "train_log"))
 
 
 def control_figures(train: DataFrame) -> DataFrame:

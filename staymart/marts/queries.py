@@ -74,7 +74,7 @@ def mart_package_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_user_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per user: activity, bookings, trip habits, sessions, recency and frequency."""
     columns = ("event_ts", "event_date", "is_mobile", *_TRIP)
-    events = filled_events(RawTables(spark, data_dir), *columns, dimensions=["dim_hotel_market"])
+    events = materialize(filled_events(RawTables(spark, data_dir), *columns, dimensions=["dim_hotel_market"]))
     return customers.user_360(events, session_totals(events))
 
 

@@ -56,7 +56,7 @@ def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
 
 
 def _require_sources(raw: RawTables) -> None:
-    raw.require("train_log", "test_log", "destinations")
+    raw.require_columns("train_log", "test_log", "destinations")
     empty = [name for name, log in (("train_log", raw.train), ("test_log", raw.test)) if log.isEmpty()]
     if empty:
         raise MissingInputError("logs are empty", empty)

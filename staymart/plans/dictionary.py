@@ -7,7 +7,7 @@ from staymart.operators.frames import literal_table
 from staymart.plans.core_layer import TABLE_KEYS
 from staymart.runtime import for_each
 from staymart.sessions.facts import SESSION_TABLE_KEYS
-from staymart.sources.warehouse import CORE, MART, RAW, SERVING, STAGING, Warehouse
+from staymart.sources.warehouse import CORE, STAGING, TABLE_LAYERS, Warehouse
 
 _KEYS = {
     **TABLE_KEYS[STAGING],
@@ -34,6 +34,6 @@ def write_dictionary(warehouse: Warehouse) -> DataFrame:
             for position, (column, data_type) in enumerate(rows.dtypes, start=1)
         ]
 
-    names = [f"{layer}.{name}" for layer in (RAW, STAGING, CORE, MART, SERVING) for name in warehouse.names(layer)]
+    names = [f"{layer}.{name}" for layer in TABLE_LAYERS for name in warehouse.names(layer)]
     entries = [entry for table in for_each(warehouse.spark, names, describe).values() for entry in table]
     return warehouse.report("data_dictionary", "csv").replace(literal_table(warehouse.spark, entries, _COLUMNS))

@@ -58,3 +58,13 @@ class RawTables:
         if missing := [name for name, table in tables.items() if table is None]:
             raise MissingInputError(f"raw tables missing from {self.folder}", missing)
         return tables
+
+    def require_columns(self, *names: str) -> None:
+        """Fail if the files of a named table lack declared columns, which would silently be read as nulls."""
+        self.require(*names)
+        missing = []
+        for name in names:
+            present = find_table(self.spark, self.folder, name).columns
+            missing += [f"{name}.{column}" for column in RAW_SCHEMAS[name].names if column not in present]
+        if missing:
+            raise MissingInputError(f"columns missing from {self.folder}", missing)

@@ -11,14 +11,22 @@ from staymart.sources.scratch import ScratchFolder
 from staymart.sources.tables import Table
 
 RAW, STAGING, CORE, MART, SERVING, REPORTS = "raw", "staging", "core", "marts", "serving", "reports"
+TABLE_LAYERS = (RAW, STAGING, CORE, MART, SERVING)
 
 
 class Warehouse:
-    """Tables under `<root>/<layer>/<name>`. Writing one registers it as the view `<layer>_<name>`."""
+    """Tables under `<root>/<layer>/<name>`.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Writing a table registers it as the session's view `<layer>_<name>`. With a `database`, the view is also
+    kept there in the catalog, where dashboards and other applications always find the newest version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        if database and not database.isidentifier():
+            raise ValueError(f"a database name holds only letters, digits and underscores: {database!r}")
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.database = database
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -40,14 +48,23 @@ class Warehouse:
 
     def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace and register the table, and return it as written."""
-        return self.register(layer, name, self.table(layer, name).replace(rows))
+        self.table(layer, name).replace(rows)
+        return self.register(layer, name)
 
     def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`write` several independent tables at once."""
         return for_each(self.spark, tables, lambda name: self.write(layer, name, tables[name]))
 
-    def register(self, layer: str, name: str, stored: DataFrame) -> DataFrame:
+    def register(self, layer: str, name: str) -> DataFrame:
+        """Point the table's views at its newest version, and return that."""
+        table = self.table(layer, name)
+        newest = table.current_versions()[-1]
+        stored = table.read_versions([newest])
         stored.createOrReplaceTempView(f"{layer}_{name}")
+        if self.database:
+            files = newest.path.replace("`", "``")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{layer}_{name} AS SELECT * FROM parquet.`{files}`")
         return stored
 
     def names(self, layer: str) -> list[str]:
@@ -55,6 +72,16 @@ class Warehouse:
         folders = (path.rpartition("/")[2] for path in Location(self.spark, self.path(layer)).glob("*"))
         return [name for name in folders if self.table(layer, name).exists()]
 
+    def superseded_folders(self) -> list[str]:
+        """The version folders that later writes have replaced. Once no query reads them, they can be expired."""
+        folders = []
+        for layer in (*TABLE_LAYERS, REPORTS):
+            for name in self.names(layer):
+                table = self.table(layer, name)
+                current = table.current_versions()
+                folders += [version.path for version in table.versions() if version.number < current[0].number]
+        return folders
+
     def missing(self, layer: str, names: Iterable[str]) -> list[str]:
         return [name for name in names if not self.table(layer, name).exists()]
 

@@ -5,6 +5,7 @@ import pytest
 from staymart.cli import main
 from staymart.runtime import RECOMMENDED_SETTINGS, default_settings
 from staymart.sources.warehouse import CORE, Warehouse
+from staymart.streaming.arrivals import CsvLoadJob
 from tests.support import csv_text, train_row
 
 
@@ -36,3 +37,10 @@ def test_missing_inputs_and_failed_checks_end_with_status_one(spark, odd_dir, tm
     assert "core.fct_event" in capsys.readouterr().err
     assert main(["validate", "--raw", odd_dir, "--warehouse", str(tmp_path)]) == 1
     assert capsys.readouterr().err.count("mart is missing") == 14
+
+
+def test_a_stream_catches_up_and_stops(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "train.csv").write_text(csv_text([train_row(), train_row()]))
+    assert main(["stream", "csv", str(tmp_path / "landing"), "--warehouse", str(tmp_path)]) == 0
+    assert CsvLoadJob(spark, str(tmp_path / "streams" / "csv")).read().count() == 2

@@ -71,6 +71,20 @@ def test_stateful_jobs_agree_with_the_batch_tables(spark, odd_dir, tmp_path, lan
     assert [version.label for version in job.table.versions()] == ["0", "1", "2", "3"]
 
 
+def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path, landing):
+    job = SessionsJob(spark, str(tmp_path / "job"))
+    query = job.start(log_stream(spark, str(landing)), processingTime="100 milliseconds")
+    try:
+        for times, row_counts in ((("10:00", "11:00"), [(1,), (1,)]), (("10:30", "11:00"), [(3,)])):
+            arrival = tmp_path / f"{len(row_counts)}.parquet"
+            pq.write_table(arrow_table([train_row(f"2014-03-10 {time}:00") for time in times], schema.TRAIN), arrival)
+            arrival.rename(landing / arrival.name)
+            query.processAllAvailable()
+            assert tuples(job.read(), "row_count") == row_counts
+    finally:
+        query.stop()
+
+
 def test_distances_are_filled_from_the_published_medians(spark, odd_dir, tmp_path, landing):
     land(landing, "train_late", schema.DELIVERIES)
     published = QUERIES["ref_distance_stats"](spark, odd_dir)

@@ -80,6 +80,16 @@ def test_warehouse_registers_tables_and_names_missing_ones(spark, tmp_path):
     assert raised.value.names == ["core.absent", "marts.gone"]
 
 
+def test_other_sessions_see_the_newest_version_through_the_catalog(spark, tmp_path):
+    warehouse, dashboard = Warehouse(spark, str(tmp_path), database="reporting"), spark.newSession()
+    for value in ("old", "new"):
+        warehouse.write(CORE, "example", rows(spark, (1, value)))
+        assert tuples(dashboard.table("reporting.core_example")) == [(1, value)]
+    assert warehouse.superseded_folders() == [warehouse.table(CORE, "example").versions()[0].path]
+    with pytest.raises(ValueError, match="database"):
+        Warehouse(spark, str(tmp_path), database="two words")
+
+
 def test_intermediates_lie_in_the_checkpoint_folder(spark):
     root = urlparse(checkpoint_root(spark)).path
     assert all(urlparse(file).path.startswith(root) for file in materialize(spark.range(9)).inputFiles())

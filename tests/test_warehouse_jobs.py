@@ -3,6 +3,8 @@
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +109,9 @@ def test_jobs_fail_before_writing_and_name_what_is_missing(spark, tmp_path):
         build_supplementary_marts(target)
     with pytest.raises(StageFailedError, match="stage build_core failed"):
         build_for_dashboard(only_train, target)
+    pq.write_table(pa.table({"id": [1]}), f"{only_train.folder}/test_log.parquet")
+    with pytest.raises(MissingInputError, match="test_log.date_time"):
+        build_core_layer(only_train, target)
     assert not Path(target.root).exists()
 
 
