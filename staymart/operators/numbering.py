@@ -1,48 +1,74 @@
-"""Gapless row numbers and running totals, without sending a table or a large group to one task."""
+"""Gapless row numbers and running totals, without sending a table or a large group to one task.
 
-from collections.abc import Mapping, Sequence
+One shuffle cuts the rows into consecutive, sorted ranges. Each range is counted on its own and written,
+which pins the cut; then the totals of the ranges before it, one number per range, are added.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.operators.frames import join_null_safe
 from staymart.operators.skew import split_hot_groups
-from staymart.runtime import shuffle_partitions
 from staymart.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
+# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number the rows 1..n in `order`."""
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    return _across_ranges(_sorted_ranges(rows, order).withColumn(name, place), [name])
+
 
 def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column]) -> DataFrame:
     """Add, for each integer weight (not null, not negative), its sum over all rows up to and including this one.
 
-    The rows are cut into consecutive ranges of `order`. Each range is summed up on its own and written,
-    which pins the cut; then the totals of the ranges before it, one row per range, are added. Rows that
-    tie in `order` are summed in any order, and a long run of ties is spread over several ranges.
+    A window over the ranges would shuffle the whole rows a second time. Here only the weights leave the JVM.
     """
-    ranges = shuffle_partitions(rows.sparkSession)
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_range = materialize(
+    names = list(weights)
+
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in names))
+    def sums_so_far(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = 0
+        for batch in batches:
+            sums = carried + np.cumsum([column.to_numpy() for column in batch.flatten()], axis=1)
+            carried = sums[:, -1:]
+            yield pa.StructArray.from_arrays(list(sums), names)
+
+    terms = F.struct(*(weight.cast("bigint").alias(name) for name, weight in weights.items()))
+    summed = _sorted_ranges(rows, order).withColumn("_sums", sums_so_far.asNondeterministic()(terms))
+    return _across_ranges(summed.select(*rows.columns, "_range", "_sums.*"), names)
+
+
+def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Rows that tie in `order` come in any order, and a long run of them is spread over several ranges."""
+    return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
         .select(*rows.columns, F.spark_partition_id().alias("_range"))
-        .repartitionById(ranges, "_range")
-        .withColumns({name: F.sum(weight).over(so_far) for name, weight in weights.items()})
     )
-    sizes = within_range.groupBy("_range").agg(*(F.max(name).alias(name) for name in weights)).collect()
+
+
+def _across_ranges(within_ranges: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Turn running `totals` that restart in every range into ones that run through all ranges."""
+    written = materialize(within_ranges)
+    sizes = written.groupBy("_range").agg(*(F.max(name).alias(name) for name in totals)).collect()
 
     def before_range(name: str) -> Column:
         size_of = {size["_range"]: size[name] for size in sizes}
         offsets = accumulate((size_of.get(index, 0) for index in range(max(size_of, default=0))), initial=0)
         return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
 
-    return within_range.withColumns({name: F.col(name) + before_range(name) for name in weights}).drop("_range")
-
-
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number the rows 1..n in `order`."""
-    return running_totals(rows, order, {name: F.lit(1)})
+    return written.withColumns({name: F.col(name) + before_range(name) for name in totals}).drop("_range")
 
 
 def running_totals_by_group(

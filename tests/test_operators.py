@@ -16,6 +16,7 @@ from staymart.operators.numbering import number_rows, running_totals, running_to
 from staymart.operators.quantiles import Quantile, exact_quantiles
 from staymart.operators.sessionize import Mergeable, activity_slots, attach_sessions, sessionize, sessionize_at_gaps
 from staymart.operators.skew import repeat_rows, split_hot_groups
+from staymart.runtime import default_settings
 from tests.support import tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -58,6 +59,12 @@ def test_running_totals_follow_the_order(spark):
     assert tuples(summed, "key", "total", "place") == list(expected)
 
 
+def test_running_totals_carry_over_from_batch_to_batch(spark):
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        summed = running_totals(spark.range(1000), ["id"], {"total": F.col("id") * 2**40})
+    assert tuples(summed) == [(number, number * (number + 1) * 2**39) for number in range(1000)]
+
+
 def test_tied_rows_are_numbered_without_gaps_by_several_tasks(spark):
     numbered = number_rows(spark.range(4000, numPartitions=8).selectExpr("id div 5000 AS key"), ["key"], "place")
     assert tuples(numbered, "place") == [(place,) for place in range(1, 4001)]
