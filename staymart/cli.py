@@ -1,5 +1,6 @@
 """The command line. The exit status is 0 if the job ran and all its checks passed, and 1 if not."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -161,6 +162,8 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("staymart").setLevel(logging.INFO)
     try:
         manifest = options.run(_Commands(options))
     except WarehouseError as error:

@@ -34,6 +34,8 @@ TABLE_KEYS = {
 def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
     """Write the staging and core tables, and check them as written."""
     _require_sources(raw)
+    # Ids shift between builds, so later jobs must be able to tell that facts and dimensions are of the same one.
+    warehouse = warehouse.new_build()
     numbered = staging.number_log_rows(raw.train, raw.test)
     events, features = numbered_events(numbered), staging.stage_destinations(raw.destinations)
     star, plain_dimensions, staged = concurrently(
@@ -46,6 +48,7 @@ def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
     return Manifest.write(
         warehouse,
         "build_core",
+        build_id=warehouse.build_id,
         source=raw.folder,
         tables=_check_keys(tables),
         integrity=checks.fact_integrity(tables, events),

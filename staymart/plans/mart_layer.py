@@ -29,6 +29,7 @@ _BOOKING_COLUMNS = ("bookings", "booking_row_count", "bookings_made_on_date")
 
 def stored_events(warehouse: Warehouse) -> DataFrame:
     """The eligible, labelled events of the written core layer."""
+    warehouse.common_build(CORE, EVENT_TABLES)
     tables = {name: warehouse.read(CORE, name) for name in EVENT_TABLES}
     return eligible_from_fact(tables.pop("fct_event"), tables)
 
@@ -48,7 +49,7 @@ def write_marts(warehouse: Warehouse, names: Collection[str], **inputs: DataFram
 
 def build_main_marts(warehouse: Warehouse) -> Manifest:
     """From the written core layer, write the two session tables and the twelve main marts."""
-    warehouse.require(core=[*EVENT_TABLES, "dim_date", "distance_validation"])
+    core_build = warehouse.common_build(CORE, [*EVENT_TABLES, "dim_date", "distance_validation"])
     events = stored_events(warehouse)
     sessions, _ = concurrently(
         warehouse.spark,
@@ -69,6 +70,7 @@ def build_main_marts(warehouse: Warehouse) -> Manifest:
     return Manifest.write(
         warehouse,
         "build_analytics",
+        core_build_id=core_build,
         session_rule_version=RULE_VERSION,
         tables=_count_bookings(sessions, CORE).unionByName(_count_bookings(marts, MART)),
         sessions=session_checks,
@@ -111,7 +113,6 @@ def build_supplementary_marts(warehouse: Warehouse) -> Manifest:
 
 def ensure_session_buckets(warehouse: Warehouse) -> str:
     """Keep the bucketed session events in step with the event fact, whose stored version is their build stamp."""
-    warehouse.require(core=["fct_event"])
     build_stamp = warehouse.table(CORE, "fct_event").current_versions()[-1].path
     buckets = SessionBuckets(warehouse.spark, warehouse.path(CORE, "session_buckets"))
     return buckets.ensure(only_eligible(warehouse.read(CORE, "fct_event")), build_stamp)

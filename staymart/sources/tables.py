@@ -6,7 +6,9 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import re
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -19,6 +21,8 @@ from staymart.errors import MissingInputError
 from staymart.operators.frames import join_null_safe, union_all
 from staymart.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 FORMAT_OPTIONS = {
     "parquet": {"compression": "zstd"},
     "csv": {"header": "true", "escape": '"'},
@@ -109,6 +113,7 @@ class Table:
     ) -> DataFrame:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, dots and hyphens: {label!r}")
+        started = time.monotonic()
         number = 1 + max((version.number for version in self.versions()), default=0)
         folder = self.location / f"v{number:09d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
         if self.partition_by:
@@ -121,6 +126,7 @@ class Table:
         if audit:
             audit(written)
         (folder / _MARKER).write_text("")
+        logger.info("committed %s in %.1f s", folder, time.monotonic() - started)
         return written
 
 

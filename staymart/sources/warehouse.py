@@ -1,10 +1,12 @@
 """The warehouse: one folder per layer, one stored table per name."""
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.errors import MissingInputError
+from staymart.errors import MissingInputError, WarehouseError
 from staymart.runtime import for_each
 from staymart.sources.files import Location
 from staymart.sources.scratch import ScratchFolder
@@ -14,6 +16,7 @@ RAW, STAGING, CORE, MART, SERVING, REPORTS = "raw", "staging", "core", "marts",
 TABLE_LAYERS = (RAW, STAGING, CORE, MART, SERVING)
 
 
+@dataclass(frozen=True)
 class Warehouse:
     """Tables under `<root>/<layer>/<name>`.
 
@@ -21,20 +24,26 @@ class Warehouse:
     kept there in the catalog, where dashboards and other applications always find the newest version.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
-        if database and not database.isidentifier():
-            raise ValueError(f"a database name holds only letters, digits and underscores: {database!r}")
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-        self.database = database
+    spark: SparkSession
+    root: str
+    database: str | None = None
+    build_id: str = ""
+
+    def __post_init__(self) -> None:
+        if self.database and not self.database.isidentifier():
+            raise ValueError(f"a database name holds only letters, digits and underscores: {self.database!r}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts as long as the application."""
         return cls(spark, ScratchFolder(spark).path)
 
+    def new_build(self) -> "Warehouse":
+        """The same warehouse, but marking all that it writes as belonging together."""
+        return replace(self, build_id=uuid.uuid4().hex[:12])
+
     def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
+        return "/".join([self.root.rstrip("/"), *parts])
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, self.path(layer, name))
@@ -48,7 +57,7 @@ class Warehouse:
 
     def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace and register the table, and return it as written."""
-        self.table(layer, name).replace(rows)
+        self.table(layer, name).replace(rows, self.build_id)
         return self.register(layer, name)
 
     def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -92,3 +101,11 @@ class Warehouse:
         ]
         if missing:
             raise MissingInputError(f"tables missing from {self.root}", missing)
+
+    def common_build(self, layer: str, names: Collection[str]) -> str:
+        """The build that wrote all the named tables. Fails if one stopped after replacing only some of them."""
+        self.require(**{layer: names})
+        builds = {self.table(layer, name).current_versions()[-1].label for name in names}
+        if len(builds) > 1:
+            raise WarehouseError(f"the last build of the {layer} layer did not finish; run it again")
+        return builds.pop()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staymart import schema
 from staymart.core.checks import fact_integrity
-from staymart.errors import MissingInputError, StageFailedError
+from staymart.errors import MissingInputError, StageFailedError, WarehouseError
 from staymart.marts.catalog import EXTRA_MARTS, MARTS
 from staymart.plans.core_layer import TABLE_KEYS, build_core_layer
 from staymart.plans.dashboard_tables import build_dashboard_tables
@@ -20,11 +20,22 @@ from staymart.plans.mart_layer import build_main_marts, build_supplementary_mart
 from staymart.plans.publish import METRIC_DEFINITIONS, publish
 from staymart.plans.release import DASHBOARD_MARTS, build_for_dashboard, check_dashboard_marts, release
 from staymart.plans.validate import validate_folder
+from staymart.queries import QUERIES
 from staymart.sessions.checks import FAULTS, check_sessions
 from staymart.sources.raw import RawTables
 from staymart.sources.warehouse import CORE, MART, SERVING, STAGING, Warehouse
-from staymart.sql_specs import spec_sql
-from tests.support import assert_matches_sql, assert_same_table, frame, search_row, train_row, tuples, write_raw_tables
+from staymart.sql_specs import spec_sql, with_dependencies
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_table,
+    frame,
+    search_row,
+    stop_at_commit,
+    train_row,
+    tuples,
+    write_raw_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -84,8 +95,14 @@ def test_the_dictionary_lists_every_table_with_its_key(warehouse):
     assert dictionary.where("table_name = 'fct_event'").first().row_count == fact.count()
 
 
-def test_a_rerun_replaces_tables_with_the_same_rows(spark, built, warehouse, odd_dir):
+def test_a_stopped_build_is_not_built_on_and_its_rerun_gives_the_same_rows(spark, built, warehouse, odd_dir):
+    with pytest.raises(Stop), stop_at_commit("/fct_event/"):
+        build_core_layer(RawTables(spark, odd_dir), warehouse)
+    with pytest.raises(WarehouseError, match="did not finish"):
+        build_main_marts(warehouse)
+
     rerun = build_core_layer(RawTables(spark, odd_dir), warehouse)
+    assert warehouse.common_build(CORE, TABLE_KEYS[CORE]) == rerun.content["build_id"]
     assert_same_table(rerun.section("tables"), Manifest.read(built, "build_core").section("tables"))
     assert_same_table(warehouse.read(CORE, "fct_event"), built.read(CORE, "fct_event"))
 
@@ -204,6 +221,19 @@ def test_publishing_types_replaces_and_refuses(spark, warehouse):
     ]
 
 
+def test_publishing_twice_reports_each_mart_as_it_is(spark, odd_dir):
+    expected = """
+        SELECT mart_name, if(row_count IS NULL, 'refused', 'published') AS status, row_count, column_count,
+            if(row_count IS NULL, NULL, coalesce(len(list_distinct(metrics)), 0)) AS metric_count
+        FROM mart_registry
+        LEFT JOIN (SELECT mart_name, row_count, count(*) AS column_count FROM profile_marts GROUP BY ALL)
+        USING (mart_name)
+    """
+    report = QUERIES["publish_marts"](spark, odd_dir)
+    assert_matches_sql(report.drop("size_bytes"), odd_dir, with_dependencies(expected))
+    assert report.where("size_bytes > 0").count() == report.where("status = 'published'").count()
+
+
 def test_a_dry_run_and_an_unwritten_mart_publish_nothing(spark, warehouse, tmp_path):
     entries = registry(spark, {"mart_product_daily": ["sum__bookings"]})
     assert tuples(publish(warehouse, entries, dry_run=True).summary(), "status", "metric_count") == [("planned", 1)]
