@@ -29,6 +29,7 @@ class Combination:
     member_if: str = "true"
 
     def build(self, events: DataFrame) -> DataFrame:
+        """The numbered members that occur in `events`, as a written table."""
         members = events.where(self.member_if).select(*self.codes, *self.attributes).distinct()
         return number_rows(members, self.codes, self.key).select(self.key, *members.columns)
 
@@ -61,10 +62,12 @@ CODE_LISTS = {
 
 
 def code_list(events: DataFrame, code: str) -> DataFrame:
+    """The distinct non-null values of one code."""
     return events.select(code).dropna().distinct()
 
 
 def hours(spark: SparkSession) -> DataFrame:
+    """The 24 hours with their part of the day."""
     hour = F.col("id")
     return spark.range(24, numPartitions=1).select(
         hour.alias("hour_key"),

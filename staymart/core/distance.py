@@ -228,7 +228,9 @@ def fill_distance(
     events: DataFrame, medians: DataFrame, levels: Sequence[Level] = APPLIED_LEVELS, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
     """Find and apply the fills. They are written in between, so Spark can tell by size whether to broadcast them."""
-    return apply_fills(events, materialize(best_fills(events, medians, levels, min_support)))
+    # Medians that come straight from their aggregation would leave the join no exchange to split a hot group in.
+    fills = best_fills(events, medians.hint("rebalance"), levels, min_support)
+    return apply_fills(events, materialize(fills))
 
 
 def with_expected_error(filled: DataFrame, validation: DataFrame) -> DataFrame:

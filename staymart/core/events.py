@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.core.staging import conform, conform_train, duplicate_groups, with_quality_flags
+from staymart.core.staging import conform, conform_train, duplicate_groups, number_log_rows, with_quality_flags
 from staymart.functions.dates import FIRST_DAY, LAST_DAY, date_key, in_calendar, year_month
 from staymart.functions.trips import LEAD_TIME_BANDS, STAY_LENGTH_BANDS, band, party_segment
 
@@ -58,11 +58,16 @@ def as_events(groups: DataFrame) -> DataFrame:
     )
 
 
-def numbered_events(numbered: DataFrame) -> DataFrame:
-    """The events of `number_log_rows`, with `event_id` and `source_row_id`."""
+def events_among(numbered: DataFrame) -> DataFrame:
+    """The events in the output of `number_log_rows`."""
     return as_events(numbered.where("duplicate_rank = 1"))
 
 
+def numbered_events(train: DataFrame, test: DataFrame) -> DataFrame:
+    """The events of both logs with their `event_id` and `source_row_id`."""
+    return events_among(number_log_rows(train, test))
+
+
 def distinct_events(train: DataFrame, test: DataFrame) -> DataFrame:
     """The events of both logs without ids, which saves the sort."""
     return as_events(duplicate_groups(conform(train, test)))

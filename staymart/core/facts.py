@@ -107,6 +107,7 @@ class Lookups:
         return cls(members, medians, validation, fills)
 
     def apply(self, events: DataFrame) -> DataFrame:
+        """Add the filled distance, its provenance and the dimension ids to each event."""
         filled = distance.apply_fills(code_boundary(events), self.fills)
         return with_dimension_keys(distance.with_expected_error(filled, self.validation), self.members)
 

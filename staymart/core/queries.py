@@ -18,7 +18,7 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numbered_events(staging.number_log_rows(*_logs(spark, data_dir)))
+    return numbered_events(*_logs(spark, data_dir))
 
 
 def stg_interaction(spark: SparkSession, data_dir: str) -> DataFrame:

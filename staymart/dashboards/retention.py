@@ -33,14 +33,15 @@ def booking_ladder(frequency_exact: DataFrame, last_step: int = 20) -> DataFrame
     from_here_on = Window.orderBy(F.desc("bookings"))
     return (
         frequency_exact.groupBy(F.least("bookings", F.lit(last_step)).alias("bookings"))
-        .agg(added_up("users"), added_up("user_share"))
+        .agg(added_up("users"))
         .withColumn("users_with_at_least", F.sum("users").over(from_here_on))
+        .withColumn("all_users", F.sum("users").over(Window.partitionBy()))
         .selectExpr(
             "bookings",
             f"bookings = {last_step} AS is_open_ended",
             "users",
-            "user_share",
+            "users / all_users AS user_share",
             "users_with_at_least",
-            f"if(bookings < {last_step}, 1 - users / users_with_at_least, NULL) AS next_booking_rate",
+            f"if(bookings < {last_step}, users_with_at_least - users, NULL) / users_with_at_least AS next_booking_rate",
         )
     )

@@ -27,6 +27,7 @@ QUALITY_RULES = {
 
 
 def quality_flag(name: str) -> Column:
+    """Whether the row raises the named flag; never null."""
     return F.expr(f"({QUALITY_RULES[name]}) IS TRUE")
 
 

@@ -19,6 +19,7 @@ class DailyFigures:
         return self.table.read()
 
     def catch_up(self, ledger: EventLedger) -> None:
+        """Replace or insert the days on which the ledger has events that this table has not seen."""
         if pending := ledger.pending_for(self.table):
             new_events, label = pending
             events = ledger.on_days_of(new_events) if self.table.exists() else new_events

@@ -37,6 +37,7 @@ class SessionStore:
         return self.table.read().withColumn("change", change)
 
     def catch_up(self, ledger: EventLedger) -> None:
+        """Merge the ledger's events that this table has not seen."""
         if pending := ledger.pending_for(self.table):
             self.merge(*pending)
 

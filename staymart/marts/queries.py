@@ -7,7 +7,6 @@ from staymart.core.dimensions import PLATFORM
 from staymart.core.events import eligible_events, log_codes, numbered_events
 from staymart.core.queries import dim_date
 from staymart.core.shortcut import filled_events
-from staymart.core.staging import number_log_rows
 from staymart.marts import customers, daily, monthly
 from staymart.operators.aggregates import summarize
 from staymart.sessions.rule import session_totals
@@ -97,6 +96,6 @@ def mart_booking_frequency_exact(spark: SparkSession, data_dir: str) -> DataFram
 def mart_distance_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and error of the median distances on a 10% hold-out, per level and support threshold."""
     raw = RawTables(spark, data_dir)
-    events = numbered_events(number_log_rows(raw.train, raw.test))
+    events = numbered_events(raw.train, raw.test)
     medians = materialize(distance.group_medians_with_holdout(events).drop("observations", "median_distance"))
     return distance.validate_medians(distance.holdout_errors(events, medians))

@@ -3,10 +3,10 @@ SELECT
     date_key,
     count(*) AS "rows",
     sum(weight)::BIGINT AS weighted_events,
-    1 - count(distance_raw) / "rows" AS missing_distance_share,
+    count_if(distance_raw IS NULL) / "rows" AS missing_distance_share,
     count(distance_imputation_support) / "rows" AS imputed_distance_share,
-    1 - count(lead_days) / "rows" AS invalid_lead_time_share,
-    1 - count(stay_nights) / "rows" AS invalid_stay_share,
+    count_if(lead_days IS NULL) / "rows" AS invalid_lead_time_share,
+    count_if(stay_nights IS NULL) / "rows" AS invalid_stay_share,
     count_if(q_zero_travelers) / "rows" AS zero_party_share,
     count_if(quality_issue_count > 0) / "rows" AS quality_issue_share
 FROM filled_events

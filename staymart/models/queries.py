@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.core.events import eligible_events, numbered_events, only_eligible
-from staymart.core.staging import number_log_rows
 from staymart.models.components import principal_components
 from staymart.models.neighbours import nearest_neighbours
 from staymart.models.propensity import PropensityModel
@@ -18,7 +17,7 @@ from staymart.operators.frames import literal_table
 from staymart.schema import TEST
 from staymart.sources.raw import RawTables
 
-# Models learn from the events before this day and are judged on the later ones, so no future leaks in.
+# Models learn from the events before this day and are scored on the later ones, so no future leaks in.
 VALIDATION_START = date(2014, 7, 1)
 
 
@@ -54,13 +53,13 @@ def _fit_on_the_past(events: DataFrame) -> tuple[PropensityModel, DataFrame]:
 
 def booking_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking probability of every later event, from a model of the earlier ones."""
-    numbered = number_log_rows(RawTables(spark, data_dir).train, literal_table(spark, [], TEST.toDDL()))
-    model, later = _fit_on_the_past(only_eligible(numbered_events(numbered)))
+    events = numbered_events(RawTables(spark, data_dir).train, literal_table(spark, [], TEST.toDDL()))
+    model, later = _fit_on_the_past(only_eligible(events))
     probability = model.probability().alias("booking_probability")
     return later.select("source_row_id", "user_id", "event_ts", "is_booking", probability)
 
 
 def booking_propensity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against observed booking rates on the later events, to judge the propensity model."""
+    """Predicted against observed booking rates on the later events, to assess the propensity model."""
     model, later = _fit_on_the_past(eligible_events(RawTables(spark, data_dir).train))
     return model.calibration(later)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.core import checks, dimensions, distance, facts, staging
-from staymart.core.events import numbered_events
+from staymart.core.events import events_among
 from staymart.errors import MissingInputError
 from staymart.operators.frames import labelled_union
 from staymart.operators.keys import key_faults
@@ -37,7 +37,7 @@ def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
     # Ids shift between builds, so later jobs must be able to tell that facts and dimensions are of the same one.
     warehouse = warehouse.new_build()
     numbered = staging.number_log_rows(raw.train, raw.test)
-    events, features = numbered_events(numbered), staging.stage_destinations(raw.destinations)
+    events, features = events_among(numbered), staging.stage_destinations(raw.destinations)
     star, plain_dimensions, staged = concurrently(
         raw.spark,
         lambda: _write_facts(events, warehouse),

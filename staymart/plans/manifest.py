@@ -45,6 +45,7 @@ class Manifest:
         return cls(warehouse.report(f"{job}_manifest", "json").read())
 
     def section(self, name: str) -> DataFrame:
+        """The named report as a table."""
         return self.table.select(F.inline(name))
 
     def summary(self) -> DataFrame:

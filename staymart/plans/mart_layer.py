@@ -8,7 +8,7 @@ from staymart.core.dimensions import calendar
 from staymart.core.events import numbered_events, only_eligible, with_labels
 from staymart.core.facts import Lookups, eligible_from_fact
 from staymart.core.shortcut import filled_events
-from staymart.core.staging import conform, number_log_rows
+from staymart.core.staging import conform
 from staymart.marts.catalog import EVENT_INPUTS, EXTRA_MARTS, LOOKED_UP_INPUTS, MAIN_MARTS, MARTS
 from staymart.marts.daily import SESSION_DAILY_INPUTS
 from staymart.operators.frames import labelled_union
@@ -124,7 +124,7 @@ def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str
     inputs = {"calendar": calendar(conform(raw.train, raw.test))}
     # Only the hold-out needs the events numbered.
     if any("distance_validation" in MARTS[name].inputs for name in names):
-        numbered = numbered_events(number_log_rows(raw.train, raw.test))
+        numbered = numbered_events(raw.train, raw.test)
         lookups = Lookups.of(numbered, dimensions=keyed_by)
         events, inputs["distance_validation"] = with_labels(lookups.apply(only_eligible(numbered))), lookups.validation
     else:

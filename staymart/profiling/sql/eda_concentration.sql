@@ -9,9 +9,9 @@ SELECT
     dimension,
     (row_number() OVER busiest)::INTEGER AS position,
     value, events,
-    100 * share AS event_share_pct,
-    100 * sum(share) OVER busiest AS cumulative_share_pct,
-    sum(share * share) OVER (PARTITION BY dimension) AS hhi
-FROM (SELECT *, events / nullif(sum(events) OVER (PARTITION BY dimension), 0) AS share FROM volumes)
+    100 * events / total AS event_share_pct,
+    100 * sum(events) OVER busiest / total AS cumulative_share_pct,
+    sum(events ** 2) OVER (PARTITION BY dimension) / total ** 2 AS hhi
+FROM (SELECT *, nullif(sum(events) OVER (PARTITION BY dimension), 0) AS total FROM volumes)
 WINDOW busiest AS (PARTITION BY dimension ORDER BY events DESC, value NULLS LAST)
 QUALIFY position <= 15

@@ -9,7 +9,7 @@ SELECT
     month, dimension,
     count(*) AS value_count,
     sum(volume)::BIGINT AS events,
-    100 * max(share) AS top_share_pct,
-    sum(share * share) AS hhi
-FROM (SELECT *, volume / nullif(sum(volume) OVER (PARTITION BY month, dimension), 0) AS share FROM volumes)
+    100 * max(volume) / nullif(events, 0) AS top_share_pct,
+    sum(volume ** 2) / nullif(events, 0) ** 2 AS hhi
+FROM volumes
 GROUP BY month, dimension

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.core.events import eligible_events, numbered_events, only_eligible
 from staymart.core.facts import build_combinations, with_dimension_keys
-from staymart.core.staging import conform_train, number_log_rows
+from staymart.core.staging import conform_train
 from staymart.sessions import facts
 from staymart.sessions.checks import check_sessions
 from staymart.sessions.funnel import booking_funnel
@@ -17,7 +17,7 @@ from staymart.sources.warehouse import Warehouse
 
 def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    return numbered_events(number_log_rows(raw.train, raw.test))
+    return numbered_events(raw.train, raw.test)
 
 
 def _assigned(events: DataFrame) -> DataFrame:

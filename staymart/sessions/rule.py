@@ -27,6 +27,7 @@ def value_range(name: str, term: str) -> Measures:
 
 
 def has_several(name: str) -> Column:
+    """Whether the session saw more than one non-null value of the term measured by `value_range(name, ...)`."""
     return F.expr(f"(lowest_{name} < highest_{name}) IS TRUE")
 
 

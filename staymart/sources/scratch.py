@@ -39,6 +39,7 @@ class ScratchFolder(Location):
         self._file_system.deleteOnExit(self._hadoop_path)
 
     def hold(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` here and return them as written."""
         path = f"{self}/rows"
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -63,6 +63,7 @@ class Table:
         self.partition_by = list(partition_by)
 
     def versions(self) -> list[Version]:
+        """All committed writes, oldest first."""
         markers = self.location.glob(f"v*/{_MARKER}")
         return [Version.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
 
@@ -78,6 +79,7 @@ class Table:
         return bool(self.versions())
 
     def has(self, label: str) -> bool:
+        """Whether a write with this label was ever committed."""
         return any(version.label == label for version in self.versions())
 
     def size_bytes(self) -> int:

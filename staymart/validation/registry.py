@@ -28,7 +28,7 @@ def metric_definitions(registry: DataFrame) -> DataFrame:
 
 
 def check_registry(registry: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The status of every mart, time column and metric, judged by the real schemas of `marts`."""
+    """The status of every mart, time column and metric, given the real schemas of `marts`."""
     known = literal_table(registry.sparkSession, [(name, True) for name in MARTS], "mart_name string, is_known boolean")
     names = (
         registry.selectExpr("mart_name", "true AS is_registered")
@@ -40,10 +40,10 @@ def check_registry(registry: DataFrame, marts: Mapping[str, DataFrame]) -> DataF
             "if(is_known, if(is_registered, 'ok', 'not_registered'), 'unknown_mart') AS status",
         )
     )
-    return names.unionByName(_column_references(registry, marts).select(*names.columns))
+    return names.unionByName(_looked_up_entries(registry, marts).select(*names.columns))
 
 
-def _column_references(registry: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+def _looked_up_entries(registry: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """The time columns and metrics of the known marts, each looked up in its mart."""
     columns = literal_table(
         registry.sparkSession,
@@ -61,31 +61,31 @@ def _column_references(registry: DataFrame, marts: Mapping[str, DataFrame]) -> D
         .when(F.col("is_numeric").isNull(), "missing_column")
         .otherwise("ok")
     )
-    references = union_all([time_columns, metrics])
-    return references.join(columns, ["mart_name", "column_name"], "left").withColumn("status", status)
+    entries = union_all([time_columns, metrics])
+    return entries.join(columns, ["mart_name", "column_name"], "left").withColumn("status", status)
 
 
 def evaluate_metrics(registry: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """Every sound metric over its whole mart (period `all`) and for each value of the mart's time column."""
     # At most one row per mart, column and function, however long the registry is.
     sound = (
-        _column_references(registry, marts)
+        _looked_up_entries(registry, marts)
         .where("status = 'ok' AND (kind = 'time_column' OR function = 'count' OR is_numeric)")
         .collect()
     )
     values = [literal_table(registry.sparkSession, [], "mart_name string, metric string, period string, value double")]
-    for name, references in groupby(sorted(sound, key=lambda row: row.mart_name), lambda row: row.mart_name):
-        values += [part.withColumn("mart_name", F.lit(name)) for part in _evaluate(marts[name], list(references))]
+    for name, entries in groupby(sorted(sound, key=lambda row: row.mart_name), lambda row: row.mart_name):
+        values += [part.withColumn("mart_name", F.lit(name)) for part in _evaluate(marts[name], list(entries))]
     return union_all(values)
 
 
-def _evaluate(mart: DataFrame, references: Sequence[Row]) -> list[DataFrame]:
-    metrics = [row for row in references if row.kind == "metric"]
+def _evaluate(mart: DataFrame, entries: Sequence[Row]) -> list[DataFrame]:
+    metrics = [row for row in entries if row.kind == "metric"]
     if not metrics:
         return []
     aggregates = [F.expr(f"double({row.function}(`{row.column_name}`))").alias(row.item) for row in metrics]
     periods = [mart.agg(F.lit("all").alias("period"), *aggregates)]
-    for row in references:
+    for row in entries:
         if row.kind == "time_column":
             time = F.col(row.column_name)
             periods.append(mart.where(time.isNotNull()).groupBy(time.cast("string").alias("period")).agg(*aggregates))

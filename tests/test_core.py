@@ -37,7 +37,7 @@ def test_unreadable_times_are_duplicates_but_keep_their_own_places(spark):
 
 def test_nulls_sort_last_except_for_the_distance(spark):
     train = [train_row(site_name=None, cnt=3), train_row(cnt=2), train_row(orig_destination_distance=None, cnt=1)]
-    events = numbered_events(staging.number_log_rows(*logs(spark, train, [search_row(50)])))
+    events = numbered_events(*logs(spark, train, [search_row(50)]))
     assert tuples(events, "event_id", "source_row_id", "cnt") == [(1, 50, None), (2, 1, 1), (3, 2, 2), (4, 3, 3)]
 
 
@@ -85,7 +85,7 @@ def test_the_hierarchy_keeps_only_levels_that_predict_and_its_figures_hold(spark
         )
         for city, market in places
     ]
-    events = numbered_events(staging.number_log_rows(*logs(spark, train)))
+    events = numbered_events(*logs(spark, train))
     report = compare_hierarchies(events)
     levels, min_support = selected_hierarchy(report)
     assert [level.name for level in levels] == ["city_market"]
