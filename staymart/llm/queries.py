@@ -19,11 +19,13 @@ from staymart.llm.simhash import near_duplicate_groups
 from staymart.llm.substrings import remove_repeated_spans
 from staymart.llm.tasks import column_function, utf8, value_sizes
 from staymart.llm.token_files import read_token_files, write_token_files
+from staymart.llm.toxicity import ToxicityModel, fit_toxicity
 from staymart.sources.scratch import ScratchFolder
 from staymart.sources.tables import find_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+TOXIC_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +47,14 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remainders.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity with its evidence, and whether its label was held out from the model."""
+    documents = read_table(spark, folder, "documents")
+    scored = fit_without_held_out(documents, read_table(spark, folder, "labels")).score(documents)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "terms", "neighbours")
+
+
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a run of 10 words from the benchmark, and of which items."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -89,6 +99,15 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return index.deduplicate(read_table(spark, folder, "documents"), batch="documents").drop("text_hash")
 
 
+def is_held_out() -> Column:
+    """True for the quarter of all ids whose labels are kept back to measure the toxicity model."""
+    return F.expr("crc32(string(doc_id)) % 4 <=> 2")
+
+
+def fit_without_held_out(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    return fit_toxicity(documents, labels.where(~is_held_out()))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations as prefix examples, and digest the turns and the trained text that these hold."""
 
