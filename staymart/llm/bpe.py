@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from staymart.llm.chunks import ID_TYPE, ChunkEncoder, read_definition, steps_of
+from staymart.llm.chunks import ID_TYPE, ChunkEncoder, plain_word_test, read_definition, steps_of
 from staymart.llm.merges import MergeTable, byte_symbols
 from staymart.llm.tasks import as_lists, column_function, per_worker, value_sizes
 
@@ -50,6 +50,7 @@ class Codec:
         word_finder = Tokenizer.from_str(json.dumps(parts | {"model": model | {"vocab": {}, "merges": []}}))
         self.normalize = word_finder.normalizer.normalize_str if parts["normalizer"] else str
         self.find_words = word_finder.pre_tokenizer.pre_tokenize_str
+        self.is_plain_word = plain_word_test(parts)
         self.added_ids = {token["content"]: token["id"] for token in parts["added_tokens"]}
         longest_first = sorted(self.added_ids, key=len, reverse=True)
         self.added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -82,6 +83,8 @@ class Codec:
                 if place % 2:
                     added_before.append(len(words))
                     added_ids.append(self.added_ids[part])
+                elif self.is_plain_word(part):
+                    words.append(part)
                 elif part:
                     words += [word for word, _ in self.find_words(self.normalize(part)) if word]
             ends.append((len(words), len(added_ids)))

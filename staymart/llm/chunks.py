@@ -7,13 +7,14 @@ import json
 import os
 import re
 from collections.abc import Callable
-from itertools import chain, filterfalse, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from staymart.llm.tasks import as_lists, utf8
+from staymart.llm.tasks import as_lists, offsets_of, utf8, value_sizes
 
 ID_TYPE = np.dtype("<i4")
 
@@ -28,6 +29,7 @@ _LOCAL_NORMALIZERS = [
 ]
 _BEFORE_WHITESPACE = re.compile(rb"(?<=[!-~])(?=\s)")
 _CHUNKS_PER_CALL = 2**13
+_ENTRY_BYTES = 128
 
 
 def tokenizer_path(name: str) -> str:
@@ -47,17 +49,19 @@ def steps_of(component: dict | None) -> list[dict]:
     return component.get("normalizers", component.get("pretokenizers", [component]))
 
 
-def chunk_splitter(definition: dict) -> Callable[[bytes], list[bytes]]:
-    """How to cut a text into chunks. For a tokenizer of an unknown make, the whole text is one chunk."""
-    normalizers, splitters = steps_of(definition["normalizer"]), steps_of(definition["pre_tokenizer"])
-    added = definition["added_tokens"]
-    if not any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added):
-        if splitters[:1] == [_WORD_SPLIT] and all(step in _LOCAL_NORMALIZERS for step in normalizers):
-            return bytes.split
-        settings = [(step["type"], step.get("use_regex", True), step.get("add_prefix_space")) for step in splitters]
-        if settings == [("ByteLevel", True, False)] and not normalizers:
-            return _BEFORE_WHITESPACE.split
-    return lambda text: [text]
+def chunk_splitter(definition: dict) -> Callable[[pa.Array], pa.ListArray]:
+    """How to cut texts into chunks. For a tokenizer of an unknown make, a whole text is one chunk."""
+    if _splits_into_words(definition):
+        return pc.ascii_split_whitespace
+    keeps_whitespace = _byte_level_settings(steps_of(definition["pre_tokenizer"])) == [("ByteLevel", True, False)]
+    can_cut = keeps_whitespace and not definition["normalizer"] and _has_plain_added_tokens(definition)
+    split = _BEFORE_WHITESPACE.split if can_cut else lambda text: [text]
+    return lambda texts: pa.array(map(split, utf8(texts)), pa.list_(pa.binary()))
+
+
+def plain_word_test(definition: dict) -> Callable[[str], object]:
+    """A test for chunks that reach the tokenizer's model as they are, as one word."""
+    return re.compile("[a-z]+" if _splits_into_words(definition) else "(?!)").fullmatch
 
 
 class ChunkEncoder:
@@ -73,15 +77,41 @@ class ChunkEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        chunked = list(map(self.split, utf8(texts)))
-        new = set(filterfalse(self.known.__contains__, chain.from_iterable(chunked)))
-        waiting = iter(new)
-        while chunks := list(islice(waiting, _CHUNKS_PER_CALL)):
-            encoded = self.encode_chunks([chunk.decode(errors="replace") for chunk in chunks])
-            self.known.update(zip(chunks, encoded))
-            self.room -= sum(map(len, chain(chunks, encoded))) + 128 * len(chunks)
-        ids = [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
-        if self.room < 0:
-            for _ in new:
-                self.known.popitem()
-        return as_lists(np.frombuffer(b"".join(ids), ID_TYPE), [len(one) // ID_TYPE.itemsize for one in ids])
+        chunked = self.split(texts)
+        chunks = chunked.flatten().cast(pa.binary()).dictionary_encode()
+        encoded = self._encoded(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
+        ids = as_lists(np.frombuffer(b"".join(encoded), ID_TYPE), lengths).take(chunks.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(value_sizes(chunked))), ids.values)
+
+    def _encoded(self, distinct: list[bytes]) -> list[bytes]:
+        encoded = list(map(self.known.get, distinct))
+        for places in batched([place for place, ids in enumerate(encoded) if ids is None], _CHUNKS_PER_CALL):
+            new = self.encode_chunks([distinct[place].decode(errors="replace") for place in places])
+            for place, ids in zip(places, new):
+                encoded[place] = ids
+                if (size := _ENTRY_BYTES + len(distinct[place]) + len(ids)) <= self.room:
+                    self.known[distinct[place]] = ids
+                    self.room -= size
+        return encoded
+
+
+def _splits_into_words(definition: dict) -> bool:
+    """Whether the tokenizer drops whitespace, and treats what lies between without regard to its surroundings."""
+    splitters = steps_of(definition["pre_tokenizer"])
+    return (
+        splitters[:1] == [_WORD_SPLIT]
+        and _byte_level_settings(splitters[1:]) == [("ByteLevel", False, False)]
+        and all(step in _LOCAL_NORMALIZERS for step in steps_of(definition["normalizer"]))
+        and _has_plain_added_tokens(definition)
+    )
+
+
+def _byte_level_settings(steps: list[dict]) -> list[tuple]:
+    return [(step["type"], step.get("use_regex", True), step.get("add_prefix_space")) for step in steps]
+
+
+def _has_plain_added_tokens(definition: dict) -> bool:
+    """Whether no added token takes in whitespace, or could be part of a word."""
+    added = definition["added_tokens"]
+    return not any(one["lstrip"] or one["rstrip"] or re.search(r"\s|^\w+$", one["content"]) for one in added)

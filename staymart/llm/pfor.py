@@ -40,9 +40,8 @@ def pack(values: np.ndarray, percentile: float = 90) -> bytes:
 
     content = np.concatenate([directory.view(np.uint8), np.zeros(sizes.sum(), np.uint8)])
     for width, chosen in _by_width(directory):
-        bits = np.unpackbits(blocks[chosen].reshape(-1, 1).view(np.uint8), axis=1, count=width, bitorder="little")
         slots = sliding_window_view(content, width * BLOCK // 8, writeable=True)
-        slots[directory["start"][chosen]] = np.packbits(bits, bitorder="little").reshape(len(chosen), -1)
+        slots[directory["start"][chosen]] = _low_bits(blocks[chosen], width)
     owners, starts = _exception_starts(directory)
     places = np.flatnonzero(high) % BLOCK
     records = high[owners, places].astype(np.int64) << 8 | places
@@ -72,6 +71,14 @@ def unpack(packed: bytes | memoryview, start: int, stop: int) -> np.ndarray:
     return blocks.ravel()[start - first * BLOCK : stop - first * BLOCK]
 
 
+def _low_bits(blocks: np.ndarray, width: int) -> np.ndarray:
+    """For each block, the bytes that hold the lowest `width` bits of its values, end to end."""
+    word, bit = np.divmod(np.arange(BLOCK, dtype=np.uint64) * width, 32)
+    words = np.add.reduceat((blocks & (1 << width) - 1) << bit, np.unique(word, return_index=True)[1], axis=1)
+    words[:, 1:] |= words[:, :-1] >> 32
+    return words.astype("<u4").view(np.uint8)
+
+
 def _bit_length(values: np.ndarray) -> np.ndarray:
     return np.frexp(values.astype(np.float64))[1]
 

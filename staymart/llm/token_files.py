@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from staymart.errors import MissingInputError, WarehouseError
 from staymart.llm import pfor
-from staymart.llm.chunks import ChunkEncoder, read_definition
+from staymart.llm.chunks import ChunkEncoder, plain_word_test, read_definition
 from staymart.llm.documents import corpus_order, keyed_texts
 from staymart.llm.tasks import as_lists, offsets_of, per_worker, sliced, value_sizes
 from staymart.sources.files import Location
@@ -135,13 +135,16 @@ class Shard:
 
 def library_encoder(definition: str) -> ChunkEncoder:
     """Encodes texts with the `tokenizers` library, adding no special tokens."""
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
+    is_plain_word, tokenize_word = plain_word_test(parts), tokenizer.model.tokenize
 
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        # One call at a time stays on the task's own core; the library's batch calls start threads for all cores.
-        return [array("i", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes() for chunk in chunks]
+    def encode(chunk: str) -> list[int]:
+        if is_plain_word(chunk):
+            return [token.id for token in tokenize_word(chunk)]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkEncoder(json.loads(definition), encode_chunks)
+    # One call at a time stays on the task's own core; the library's batch calls start threads for all cores.
+    return ChunkEncoder(parts, lambda chunks: [array("i", encode(chunk)).tobytes() for chunk in chunks])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
