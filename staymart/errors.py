@@ -15,6 +15,14 @@ class MissingInputError(WarehouseError):
         super().__init__(f"{problem}: {', '.join(self.names)}")
 
 
+class StaleInputError(WarehouseError):
+    """A job's inputs come from different builds of the core layer. Raised before the job writes anything."""
+
+    def __init__(self, names: Iterable[str]):
+        self.names = list(names)
+        super().__init__(f"tables are from an older build and must be rebuilt first: {', '.join(self.names)}")
+
+
 class StageFailedError(WarehouseError):
     """A stage of a multi-stage job failed, so the later stages did not run."""
 

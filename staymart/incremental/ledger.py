@@ -19,7 +19,7 @@ class EventLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by=["month_key"])
+        self.table = Table(spark, path, partition_by="month_key")
 
     def record(self, rows: DataFrame) -> None:
         """Add the eligible events among raw train rows that are not known yet."""
@@ -44,8 +44,7 @@ class EventLedger:
     def on_days_of(self, events: DataFrame) -> DataFrame:
         """The stored events of the calendar days on which `events` fall. Other months are not read."""
         days = [row.date_key for row in events.select("date_key").distinct().collect()]
-        months = sorted({day // 100 for day in days})
-        return self.table.read().where(F.col("month_key").isin(months) & F.col("date_key").isin(days))
+        return self.table.read({day // 100 for day in days}).where(F.col("date_key").isin(days))
 
     def pending_for(self, derived: Table) -> tuple[DataFrame, str] | None:
         """The events that `derived` has not applied, and the label under which it must commit them."""

@@ -1,5 +1,7 @@
 """Folder and small-file operations on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,16 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class NewFolder(Location):
+    """A folder that did not exist before, named `prefix` and a random suffix.
+
+    These folders are the only thing that this library ever removes, and only in the run that made them.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}{uuid.uuid4().hex[:16]}")
+
+    def discard(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)

@@ -5,14 +5,13 @@ later steps read only the columns they need, and the optimizer knows its true si
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.errors import WarehouseError
-from staymart.sources.files import Location
+from staymart.sources.files import NewFolder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,14 +26,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder(Location):
-    """A new, uniquely named folder in the checkpoint folder, which lasts until the application ends.
-
-    These folders are the only thing that this library ever removes.
-    """
+class ScratchFolder(NewFolder):
+    """A new folder in the checkpoint folder, which lasts until the application ends."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{checkpoint_root(spark)}/staymart-{uuid.uuid4().hex}")
+        super().__init__(spark, f"{checkpoint_root(spark)}/staymart-")
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
 
@@ -45,7 +41,7 @@ class ScratchFolder(Location):
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+        super().discard()
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
 

@@ -9,9 +9,10 @@ import json
 import logging
 import re
 import time
-import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,23 +20,28 @@ from pyspark.sql.types import StructType
 
 from staymart.errors import MissingInputError
 from staymart.operators.frames import join_null_safe, union_all
-from staymart.sources.files import Location
+from staymart.sources.files import Location, NewFolder
 
 logger = logging.getLogger(__name__)
 
-FORMAT_OPTIONS = {
+# Texts keep their spaces. With a null marker that never occurs, a reader takes an empty field for null, but a quoted
+# empty text for a text.
+EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EXACT_CSV_READING = EXACT_CSV | {"nullValue": "\0"}
+_WRITING = {
     "parquet": {"compression": "zstd"},
-    "csv": {"header": "true", "escape": '"'},
+    "csv": EXACT_CSV | {"lineSep": "\n"},
     "json": {"ignoreNullFields": "false"},
 }
-_FULL, _CHANGE = "full", "change"
+_READING = {"csv": EXACT_CSV_READING | {"lineSep": "\n", "multiLine": True}}
+_FULL, _CHANGE, _FOLD = "full", "change", "fold"
 _MARKER, _SCHEMA = "_COMMITTED", "_schema.json"
 _LABEL = re.compile(r"[A-Za-z0-9.-]*")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed write: either the full content, or a change to the content before it."""
+    """One committed write: the full content, a change to the content before it, or some partitions folded anew."""
 
     number: int
     kind: str
@@ -48,19 +54,27 @@ class Version:
         return cls(int(number), kind, label, path)
 
 
+class _Piece(NamedTuple):
+    """The folder in which one version keeps one partition, or all its rows if the table has no partitions."""
+
+    version: Version
+    partition: int | None
+    path: str
+
+
 class Table:
     """A table that is replaced in full or appended to.
 
     A write may carry a label, such as a batch number, so that a restarted job can tell what is done.
+    `partition_by` names an integer column without nulls; each of its values gets a folder in each version.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: str | None = None):
         self.spark = spark
         self.location = Location(spark, path)
         self.file_format = file_format
-        self.partition_by = list(partition_by)
+        self.partition_by = partition_by
+        self._own_folders: dict[Version, NewFolder] = {}
 
     def versions(self) -> list[Version]:
         """All committed writes, oldest first."""
@@ -85,17 +99,27 @@ class Table:
     def size_bytes(self) -> int:
         return sum(Location(self.spark, version.path).size_bytes() for version in self.current_versions())
 
-    def read(self) -> DataFrame:
-        return self.read_versions(self.current_versions())
+    def partitions(self) -> set[int]:
+        return {piece.partition for piece in self._pieces(self.current_versions())}
 
-    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows written by the given versions."""
-        declared = json.loads(Location(self.spark, f"{versions[-1].path}/{_SCHEMA}").read_text())
-        reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        reader = reader.schema(StructType.fromJson(declared))
-        if self.partition_by:
-            return union_all(reader.load(version.path) for version in versions)
-        return reader.load([version.path for version in versions])
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions, and of writes that failed or are still under way."""
+        current = {version.path for version in self.current_versions()} if self.exists() else set()
+        return [folder for folder in self.location.glob("v[0-9]*_*") if folder not in current]
+
+    def discard_own_leftovers(self) -> None:
+        """Remove what this object wrote before the last two full versions. Running queries may still read those."""
+        fulls = [version.number for version in self.versions() if version.kind == _FULL]
+        for version in [version for version in self._own_folders if version.number < min(fulls[-2:], default=0)]:
+            self._own_folders.pop(version).discard()
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The content, or that of some partitions. The files of the others are not even listed."""
+        return self.read_versions(self.current_versions(), partitions)
+
+    def read_versions(self, versions: Sequence[Version], partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows written by the given versions, as one scan however many they are."""
+        return self._scan(self._pieces(versions, partitions), versions[-1])
 
     def replace(
         self, rows: DataFrame, label: str = "", audit: Callable[[DataFrame], None] | None = None
@@ -110,19 +134,51 @@ class Table:
         """Add `rows` to the content and return them as written."""
         return self._commit(rows, _CHANGE, label)
 
+    def _next_number(self) -> int:
+        return 1 + max((version.number for version in self.versions()), default=0)
+
+    def _pieces(self, versions: Sequence[Version], partitions: Collection[int] | None = None) -> list[_Piece]:
+        if not self.partition_by:
+            return [_Piece(version, None, version.path) for version in versions]
+        pieces = (
+            _Piece(version, int(path.rpartition("=")[2]), path)
+            for version in versions
+            for path in Location(self.spark, version.path).glob(f"{self.partition_by}=*")
+        )
+        return [piece for piece in pieces if partitions is None or piece.partition in partitions]
+
+    def _scan(self, pieces: Sequence[_Piece], like: Version) -> DataFrame:
+        """The rows of the pieces, with the columns of the version `like`."""
+        declared = StructType.fromJson(json.loads(Location(self.spark, f"{like.path}/{_SCHEMA}").read_text()))
+        in_files = StructType()
+        for field in declared:
+            in_files.add(f"_{field.name}" if field.name == self.partition_by else field.name, field.dataType)
+        reader = self.spark.read.options(**_READING.get(self.file_format, {}))
+        return reader.load([piece.path for piece in pieces], self.file_format, in_files).toDF(*declared.names)
+
     def _commit(
-        self, rows: DataFrame, kind: str, label: str, audit: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str = "",
+        audit: Callable[[DataFrame], None] | None = None,
+        covered: Collection[int] = (),
     ) -> DataFrame:
+        """Write one version. The partitions `covered` get a folder even if they have no rows."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, dots and hyphens: {label!r}")
         started = time.monotonic()
-        number = 1 + max((version.number for version in self.versions()), default=0)
-        folder = self.location / f"v{number:09d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
+        folder = NewFolder(self.spark, f"{self.location}/v{self._next_number():09d}_{kind}_{label}_")
+        self._own_folders[Version.at(folder.path)] = folder
+        laid_out, folder_column = rows, None
         if self.partition_by:
-            # Gathers each partition's rows into few files, and splits a large partition over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer.save(folder.path, partitionBy=self.partition_by or None)
+            # The rebalance gathers a partition's rows into few files, and splits a large one over many tasks. Files
+            # keep a copy of the column, so that folders of any versions can be read together.
+            folder_column = self.partition_by
+            laid_out = rows.hint("rebalance", folder_column).withColumn(f"_{folder_column}", F.col(folder_column))
+        laid_out.write.save(folder.path, self.file_format, partitionBy=folder_column, **_WRITING[self.file_format])
+        for partition in covered:
+            (folder / f"{self.partition_by}={partition}").make_folder()
         (folder / _SCHEMA).write_text(rows.schema.json())
         written = self.read_versions([Version.at(folder.path)])
         if audit:
@@ -135,40 +191,51 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the changed rows. Reading lays them over the last full version, and after
-    `max_changes` upserts they are folded into a new one.
+    An upsert writes only the changed rows, and reading lays them over the older ones. A partition that has had
+    `max_changes` upserts is folded into one piece again, without reading or writing the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, path)
-        self.key = list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], partition_by: str | None = None, max_changes: int = 16
+    ):
+        super().__init__(spark, path, partition_by=partition_by)
+        self.key = [*key, partition_by] if partition_by else list(key)
         self.max_changes = max_changes
 
     def upsert(self, rows: DataFrame, label: str = "", removed: DataFrame | None = None) -> None:
-        """In one step, insert or replace `rows` and drop the other keys that are in `removed`."""
+        """In one step, insert or replace `rows` and drop the other keys in `removed`. A key includes its partition."""
         if not self.exists():
             self.replace(rows, label)
             return
         change = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             change = union_all([change, removed.select(*self.key, F.lit(True).alias("_removed"))])
-        self.append(change, label)
-        if len(self.current_versions()) > self.max_changes:
+        self.append(change.withColumn("_version", F.lit(self._next_number())), label)
+        changes = Counter(piece.partition for piece in self._live_pieces() if piece.version.kind == _CHANGE)
+        due = [partition for partition, count in changes.items() if count >= self.max_changes]
+        if due and self.partition_by:
+            self._commit(self.read(due), _FOLD, covered=due)
+        elif due:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        full, *later = self.current_versions()
-        base = self.read_versions([full])
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        pieces = self._live_pieces(partitions)
+        base = self._scan([piece for piece in pieces if piece.version.kind != _CHANGE], self.current_versions()[0])
+        later = [piece for piece in pieces if piece.version.kind == _CHANGE]
         if not later:
             return base
-        changes = union_all(
-            self.read_versions([version]).withColumn("_version", F.lit(version.number)) for version in later
-        )
+        changes = self._scan(later, later[-1].version)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_removed")
         changed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _removed")
         untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changed.select(*base.columns))
 
+    def _live_pieces(self, partitions: Collection[int] | None = None) -> list[_Piece]:
+        """Of each partition, the pieces from its last fold on."""
+        pieces = self._pieces(self.current_versions(), partitions)
+        folded_at = {piece.partition: piece.version.number for piece in pieces if piece.version.kind == _FOLD}
+        return [piece for piece in pieces if piece.version.number >= folded_at.get(piece.partition, 0)]
+
 
 def find_table(spark: SparkSession, folder: str, name: str, declared: StructType | None = None) -> DataFrame | None:
     """The table that `folder` holds as `<name>.parquet`, as a stored table or as `<name>.csv`, if any."""
@@ -179,5 +246,5 @@ def find_table(spark: SparkSession, folder: str, name: str, declared: StructType
     if Table(spark, path).exists():
         return Table(spark, path).read()
     if Location(spark, f"{path}.csv").exists():
-        return reader.options(**FORMAT_OPTIONS["csv"]).csv(f"{path}.csv", inferSchema=True, mode="FAILFAST")
+        return reader.options(**EXACT_CSV_READING).csv(f"{path}.csv", inferSchema=True, mode="FAILFAST")
     return None

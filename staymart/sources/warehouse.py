@@ -1,12 +1,13 @@
 """The warehouse: one folder per layer, one stored table per name."""
 
+import time
 import uuid
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.errors import MissingInputError, WarehouseError
+from staymart.errors import MissingInputError, StaleInputError, WarehouseError
 from staymart.runtime import for_each
 from staymart.sources.files import Location
 from staymart.sources.scratch import ScratchFolder
@@ -22,12 +23,16 @@ class Warehouse:
 
     Writing a table registers it as the session's view `<layer>_<name>`. With a `database`, the view is also
     kept there in the catalog, where dashboards and other applications always find the newest version.
+
+    Of the versions that one run writes of a table, only the last two stay. Those of earlier runs are never removed;
+    `superseded_folders` lists them.
     """
 
     spark: SparkSession
     root: str
     database: str | None = None
     build_id: str = ""
+    _tables: dict[tuple[str, str, str], Table] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if self.database and not self.database.isidentifier():
@@ -40,40 +45,62 @@ class Warehouse:
 
     def new_build(self) -> "Warehouse":
         """The same warehouse, but marking all that it writes as belonging together."""
-        return replace(self, build_id=uuid.uuid4().hex[:12])
+        return replace(self, build_id=f"{time.time_ns()}-{uuid.uuid4().hex[:6]}")
+
+    def on_build_of(self, **names_by_layer: Collection[str]) -> "Warehouse":
+        """The same warehouse, but marking all that it writes as derived from the build of the given tables.
+
+        Fails, naming those of them that are missing, or older than the event fact or another of them.
+        """
+        self.require(**names_by_layer)
+        builds = {
+            f"{layer}.{name}": self.build_of(layer, name) for layer, names in names_by_layer.items() for name in names
+        }
+        newest = self.build_of(CORE, "fct_event") or max(builds.values(), default="")
+        if stale := [name for name, build in builds.items() if build != newest]:
+            raise StaleInputError(stale)
+        return replace(self, build_id=newest)
+
+    def build_of(self, layer: str, name: str) -> str | None:
+        """The build that a table comes from, if it has been written."""
+        versions = self.table(layer, name).versions()
+        return versions[-1].label if versions else None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, self.path(layer, name))
+        return self._table(layer, name, "parquet")
 
     def report(self, name: str, file_format: str) -> Table:
         """A CSV or JSON table meant for people and tools outside Spark."""
-        return Table(self.spark, self.path(REPORTS, name), file_format)
+        return self._table(REPORTS, name, file_format)
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
     def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace and register the table, and return it as written."""
-        self.table(layer, name).replace(rows, self.build_id)
-        return self.register(layer, name)
+        table = self.table(layer, name)
+        table.replace(rows, self.build_id)
+        written = self.register(layer, name)
+        table.discard_own_leftovers()
+        return written
 
     def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`write` several independent tables at once."""
         return for_each(self.spark, tables, lambda name: self.write(layer, name, tables[name]))
 
-    def register(self, layer: str, name: str) -> DataFrame:
-        """Point the table's views at its newest version, and return that."""
-        table = self.table(layer, name)
-        newest = table.current_versions()[-1]
-        stored = table.read_versions([newest])
+    def register(self, layer: str, name: str, file_format: str = "parquet") -> DataFrame:
+        """Point the table's views at its present content, and return that."""
+        table = self._table(layer, name, file_format)
+        versions = table.current_versions()
+        stored = table.read_versions(versions)
         stored.createOrReplaceTempView(f"{layer}_{name}")
         if self.database:
-            files = newest.path.replace("`", "``")
+            scans = (f"SELECT * FROM {file_format}.`{version.path.replace('`', '``')}`" for version in versions)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{layer}_{name} AS SELECT * FROM parquet.`{files}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{layer}_{name} AS {' UNION ALL '.join(scans)}")
         return stored
 
     def names(self, layer: str) -> list[str]:
@@ -82,14 +109,10 @@ class Warehouse:
         return [name for name in folders if self.table(layer, name).exists()]
 
     def superseded_folders(self) -> list[str]:
-        """The version folders that later writes have replaced. Once no query reads them, they can be expired."""
-        folders = []
-        for layer in (*TABLE_LAYERS, REPORTS):
-            for name in self.names(layer):
-                table = self.table(layer, name)
-                current = table.current_versions()
-                folders += [version.path for version in table.versions() if version.number < current[0].number]
-        return folders
+        """The folders of replaced versions and failed writes. Once no job or query runs, they can be expired."""
+        layers = (Location(self.spark, self.path(layer)) for layer in (*TABLE_LAYERS, REPORTS))
+        tables = (Table(self.spark, path) for layer in layers for path in layer.glob("*"))
+        return [folder for table in tables for folder in table.unused_folders()]
 
     def missing(self, layer: str, names: Iterable[str]) -> list[str]:
         return [name for name in names if not self.table(layer, name).exists()]
@@ -105,7 +128,12 @@ class Warehouse:
     def common_build(self, layer: str, names: Collection[str]) -> str:
         """The build that wrote all the named tables. Fails if one stopped after replacing only some of them."""
         self.require(**{layer: names})
-        builds = {self.table(layer, name).current_versions()[-1].label for name in names}
+        builds = {self.build_of(layer, name) for name in names}
         if len(builds) > 1:
             raise WarehouseError(f"the last build of the {layer} layer did not finish; run it again")
         return builds.pop()
+
+    def _table(self, layer: str, name: str, file_format: str) -> Table:
+        """Always the same object for a table, since that remembers which folders it made."""
+        table = Table(self.spark, self.path(layer, name), file_format)
+        return self._tables.setdefault((layer, name, file_format), table)

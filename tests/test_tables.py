@@ -13,7 +13,7 @@ from staymart.operators.frames import literal_table
 from staymart.sources.scratch import checkpoint_root, materialize, materialized
 from staymart.sources.tables import KeyedTable, Table
 from staymart.sources.warehouse import CORE, Warehouse
-from tests.support import tuples
+from tests.support import Stop, stop_at_commit, tuples
 
 
 def rows(spark, *pairs):
@@ -31,10 +31,35 @@ def test_replace_and_append(spark, tmp_path, file_format):
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
-    table = Table(spark, str(tmp_path), partition_by=["key"])
+    table = Table(spark, str(tmp_path), partition_by="key")
     assert sorted(table.replace(rows(spark)).columns) == ["key", "value"]
 
 
+def test_csv_keeps_every_text_as_it_is(spark, tmp_path):
+    texts = [" 2014-07-05 ", "", None, "two\nlines", "a\r\nb", "cr\r", '"', "back\\slash", " ", "#1"]
+    assert tuples(Table(spark, str(tmp_path), "csv").replace(rows(spark, *enumerate(texts)))) == list(enumerate(texts))
+
+
+def test_all_versions_of_a_partitioned_table_are_one_scan(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="key")
+    for value in "abc":
+        table.append(rows(spark, (1, value), (-2, value)))
+    assert table.read()._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert tuples(table.read([-2, 7])) == [(-2, "a"), (-2, "b"), (-2, "c")]
+
+
+def test_reruns_remove_only_their_own_old_versions_and_failed_writes_are_listed(spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).write(CORE, "example", rows(spark, (1, "from an earlier run")))
+    warehouse = Warehouse(spark, str(tmp_path))
+    for number in range(2, 6):
+        warehouse.write(CORE, "example", rows(spark, (number, "from this run")))
+    with pytest.raises(Stop), stop_at_commit("/never_written/"):
+        warehouse.write(CORE, "never_written", rows(spark))
+    assert [version.number for version in warehouse.table(CORE, "example").versions()] == [1, 4, 5]
+    listed = [(Path(folder).parent.name, Path(folder).name[:10]) for folder in warehouse.superseded_folders()]
+    assert listed == [("example", "v000000001"), ("example", "v000000004"), ("never_written", "v000000001")]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(rows(spark, (1, "kept")))
