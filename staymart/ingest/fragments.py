@@ -1,33 +1,37 @@
 """Assembling the train table from fragments in several file formats."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.core.staging import conform_train
 from staymart.errors import MissingInputError, WarehouseError
 from staymart.operators.frames import union_all
+from staymart.runtime import for_each
 from staymart.schema import TRAIN
 from staymart.sources.files import Location
+from staymart.sources.tables import EXACT_CSV_READING
 from staymart.sources.warehouse import RAW, Warehouse
 
 _FORMATS = {".parquet": "parquet", ".csv": "csv", ".csv.gz": "csv"}
 
-# Fragments must be faultless. With a null marker that never occurs, an empty field is still null, but
-# a quoted empty text stays a text.
-_CSV_OPTIONS = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "nullValue": "\0"}
+# Fragments must be faultless, and a CSV file's header must name the declared columns.
+_CSV_OPTIONS = EXACT_CSV_READING | {"enforceSchema": False, "mode": "FAILFAST"}
 
 
 def read_fragments(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
     """All rows of the given files or folders, each read as its suffix says.
 
+    Fails, naming every fragment that is missing, holds no file or lacks a column.
     `multiline` allows line breaks in quoted CSV fields, at the price of one task per file.
     """
     formats = {path: next((kind for end, kind in _FORMATS.items() if path.endswith(end)), None) for path in paths}
     if unknown := [path for path, kind in formats.items() if kind is None]:
         raise ValueError(f"fragments must end in {', '.join(_FORMATS)}: {', '.join(unknown)}")
-    if missing := [path for path in paths if not Location(spark, path).exists()]:
-        raise MissingInputError("fragments are missing", missing)
+    faults = for_each(spark, paths, lambda path: _fault(spark, path, formats[path]))
+    if incomplete := [f"{path} ({fault})" for path, fault in faults.items() if fault]:
+        raise MissingInputError("fragments are incomplete", incomplete)
     if not paths:
         raise ValueError("no fragments were given")
     options = {"parquet": {}, "csv": {**_CSV_OPTIONS, "multiLine": multiline}}
@@ -37,6 +41,18 @@ def read_fragments(spark: SparkSession, paths: Sequence[str], multiline: bool =
     )
 
 
+def _fault(spark: SparkSession, path: str, file_format: str) -> str | None:
+    """What keeps a fragment from being read whole. Even one without rows has a header or a footer."""
+    if not Location(spark, path).exists():
+        return "missing"
+    files = spark.read.load(path, file_format, TRAIN).inputFiles()
+    if not any(Location(spark, unquote(file)).size_bytes() for file in files):
+        return "no data file"
+    present = spark.read.parquet(path).columns if file_format == "parquet" else TRAIN.names
+    lacking = [name for name in TRAIN.names if name not in present]
+    return f"lacks {' '.join(lacking)}" if lacking else None
+
+
 def assemble_train(
     warehouse: Warehouse, paths: Sequence[str], expected_rows: int | None = None, multiline: bool = False
 ) -> DataFrame:

@@ -20,10 +20,14 @@ RAW_SCHEMAS = {
 
 @dataclass(frozen=True)
 class RawTables:
-    """A folder of `<name>.parquet` tables, or the raw layer of a warehouse."""
+    """A folder of `<name>.parquet` tables, or the raw layer of a warehouse.
+
+    `with_late_rows` makes the train log include all late deliveries.
+    """
 
     spark: SparkSession
     folder: str
+    with_late_rows: bool = False
 
     @property
     def train(self) -> DataFrame:
@@ -53,18 +57,17 @@ class RawTables:
         return self.require(name)[name]
 
     def require(self, *names: str) -> dict[str, DataFrame]:
-        """The named tables. Fails, naming every one of them that is missing."""
+        """The named tables. Fails, naming every one of them that is missing, or else every missing column."""
         tables = {name: find_table(self.spark, self.folder, name, RAW_SCHEMAS[name]) for name in names}
         if missing := [name for name, table in tables.items() if table is None]:
             raise MissingInputError(f"raw tables missing from {self.folder}", missing)
+        if missing := [column for name in names for column in self._missing_columns(name)]:
+            raise MissingInputError(f"columns missing from {self.folder}", missing)
+        if self.with_late_rows and "train_log" in tables:
+            tables["train_log"] = tables["train_log"].unionByName(self.deliveries.select(*schema.LOG_COLUMNS))
         return tables
 
-    def require_columns(self, *names: str) -> None:
-        """Fail if the files of a named table lack declared columns, which would silently be read as nulls."""
-        self.require(*names)
-        missing = []
-        for name in names:
-            present = find_table(self.spark, self.folder, name).columns
-            missing += [f"{name}.{column}" for column in RAW_SCHEMAS[name].names if column not in present]
-        if missing:
-            raise MissingInputError(f"columns missing from {self.folder}", missing)
+    def _missing_columns(self, name: str) -> list[str]:
+        """The declared columns that the table's files lack, which would silently be read as nulls."""
+        present = find_table(self.spark, self.folder, name).columns
+        return [f"{name}.{column}" for column in RAW_SCHEMAS[name].names if column not in present]

@@ -105,6 +105,26 @@ def test_an_incomplete_or_unknown_source_is_refused(warehouse, fragments, landin
     assert warehouse.missing(RAW, ["train_log"])
 
 
+def test_a_fragment_without_a_column_or_without_a_file_is_refused(warehouse, fragments, landing):
+    pq.write_table(pq.read_table(fragments[0]).drop_columns(["is_booking", "cnt"]), landing / "narrow.parquet")
+    (landing / "emptied.parquet").mkdir()
+    (landing / "emptied.parquet" / "_SUCCESS").touch()
+    (landing / "cut off.csv").touch()
+    with pytest.raises(MissingInputError) as raised:
+        assemble_train(warehouse, sorted(map(str, landing.iterdir())))
+    assert [Path(name).name for name in raised.value.names] == [
+        "cut off.csv (no data file)",
+        "emptied.parquet (no data file)",
+        "narrow.parquet (lacks is_booking cnt)",
+    ]
+
+
+def test_a_raw_table_without_a_column_is_not_read(spark, tmp_path):
+    pq.write_table(arrow_table([train_row()], schema.TRAIN).drop_columns("is_booking"), tmp_path / "train_log.parquet")
+    with pytest.raises(MissingInputError, match="train_log.is_booking"):
+        RawTables(spark, str(tmp_path)).read("train_log")
+
+
 def test_location_codes_come_back_unchanged(spark, warehouse, odd_dir):
     log = RawTables(spark, odd_dir).test
     exported = export_location_codes(log, warehouse)
