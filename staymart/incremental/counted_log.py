@@ -1,71 +1,95 @@
 """The deduplicated log, in which a row that is sent again only raises its number of copies."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.dates import FIRST_DAY, LAST_DAY, parse_event_time
 from staymart.operators.frames import join_null_safe, union_all
 from staymart.schema import LOG_COLUMNS
 from staymart.sources.scratch import materialized
-from staymart.sources.tables import KeyedTable
+from staymart.sources.tables import KeyedTable, Table
 
 _START = "start"
 _LABEL = "translate(string(loaded_at), ' :', 'T-')"
+_UNDATED_PARTITIONS = 4
 
 
 class CountedLog:
-    """Each distinct log row with its `copies`, the last delivery that held it and the copies `delivered` then."""
+    """Each distinct log row with its `copies`, the last delivery that held it and the copies `delivered` then.
+
+    Rows lie in folders by event month, so a merge reads and rewrites only the months that it touches. What each
+    delivery changed is kept in a small table of its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, LOG_COLUMNS)
+        self.table = KeyedTable(spark, path, LOG_COLUMNS, partition_by="month_key")
+        self.figures = Table(spark, f"{path}/deliveries")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("month_key")
 
     def start(self, train: DataFrame) -> None:
         """Store the starting rows, unless that is done."""
         if not self.table.exists():
-            counted = train.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("copies"))
+            counted = train.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("copies"), _month_key())
             rows = counted.selectExpr("*", "copies AS delivered", "CAST(NULL AS timestamp_ntz) AS loaded_at")
             self.table.replace(rows, _START)
+        self._record_figures()
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert, oldest first, each delivery (the rows of one `loaded_at`) that the table doesn't have yet."""
-        labels = sorted(label for (label,) in deliveries.select(F.expr(_LABEL)).distinct().collect())
-        pending = [label for label in labels if not self.table.has(label)]
-        if not pending:
-            return
-        counted = deliveries.groupBy(*LOG_COLUMNS, "loaded_at").agg(F.count("*").alias("delivered"))
-        with (
-            materialized(counted.where(F.expr(_LABEL).isin(pending))) as delivered,
-            materialized(self._with_copies(delivered)) as changes,
-        ):
-            for label in pending:
+        self._record_figures()
+        pending = deliveries.join(self.figures.read(), "loaded_at", "left_anti")
+        counted = pending.groupBy(*LOG_COLUMNS, "loaded_at").agg(F.count("*").alias("delivered"), _month_key())
+        with materialized(counted) as delivered, materialized(self._with_copies(delivered)) as changes:
+            done = ""
+            while label := delivered.where(F.expr(_LABEL) > done).agg(F.expr(f"min({_LABEL})")).first()[0]:
                 self.table.upsert(changes.where(F.expr(_LABEL) == label), label)
+                done = label
+        self._record_figures()
+
+    def history(self) -> DataFrame:
+        """Per merged delivery, what it changed and the size of the table after it."""
+        # One row per delivery; the starting rows have no time and sort first.
+        so_far = Window.orderBy("loaded_at")
+        return (
+            self.figures.read()
+            .withColumn("table_rows", F.sum("inserted_rows").over(so_far))
+            .withColumn("table_copies", F.sum("delivered_rows").over(so_far))
+            .where("loaded_at IS NOT NULL")
+        )
 
     def _with_copies(self, delivered: DataFrame) -> DataFrame:
-        """Add each row's copies after its delivery. The stored table is read once for all deliveries."""
-        known = join_null_safe(self.read().select(*LOG_COLUMNS, "copies"), delivered, LOG_COLUMNS, "left_semi")
+        """Add each row's copies after its delivery. The touched months are read once for all deliveries."""
+        months = [month for (month,) in delivered.select("month_key").distinct().collect()]
+        stored = self.table.read(months).select(*LOG_COLUMNS, "copies")
         # One row per delivery, after the stored one, which has no time here.
         so_far = Window.partitionBy(*LOG_COLUMNS).orderBy("loaded_at")
         return (
-            union_all([known, delivered])
+            union_all([join_null_safe(stored, delivered, LOG_COLUMNS, "left_semi"), delivered])
             .withColumn("copies", F.sum(F.coalesce("delivered", "copies")).over(so_far))
             .where("loaded_at IS NOT NULL")
         )
 
-    def history(self) -> DataFrame:
-        """Per merged delivery, what it changed and the size of the table after it, from the stored changes."""
-        writes = self.table.read_versions([version for version in self.table.versions() if version.label])
-        # One row per delivery; the starting rows have no time and sort first.
-        so_far = Window.orderBy("loaded_at")
-        return (
-            writes.groupBy("loaded_at")
-            .agg(
-                F.expr("sum(delivered) AS delivered_rows"),
-                F.expr("count_if(copies = delivered) AS inserted_rows"),
-                F.expr("count_if(copies > delivered) AS updated_rows"),
+    def _record_figures(self) -> None:
+        """Add the figures of the writes that have none yet, also of those before a stop."""
+        recorded = max((int(version.label) for version in self.figures.versions()), default=0)
+        if writes := [version for version in self.table.versions() if version.label and version.number > recorded]:
+            figures = (
+                self.table.read_versions(writes)
+                .groupBy("loaded_at")
+                .agg(
+                    F.expr("sum(delivered) AS delivered_rows"),
+                    F.expr("count_if(copies = delivered) AS inserted_rows"),
+                    F.expr("count_if(copies > delivered) AS updated_rows"),
+                )
             )
-            .withColumn("table_rows", F.sum("inserted_rows").over(so_far))
-            .withColumn("table_copies", F.sum("delivered_rows").over(so_far))
-            .where("loaded_at IS NOT NULL")
-        )
+            self.figures.append(figures, str(writes[-1].number))
+
+
+def _month_key() -> Column:
+    """The event's month as yyyyMM. Rows without a time in the calendar are spread over a few small numbers."""
+    day = parse_event_time(F.col("date_time")).cast("date")
+    spread = F.pmod(F.hash(*LOG_COLUMNS), F.lit(_UNDATED_PARTITIONS))
+    month = F.when(day.between(FIRST_DAY, LAST_DAY), F.year(day) * 100 + F.month(day))
+    return F.coalesce(month, spread).alias("month_key")

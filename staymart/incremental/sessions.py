@@ -1,9 +1,10 @@
 """Stored sessions that new events extend, join or add to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.incremental.ledger import EventLedger
+from staymart.operators.frames import union_all
 from staymart.operators.sessionize import TIME_SPAN, Mergeable, activity_slots, merged, session_number, sessionize
 from staymart.sessions.rule import FIRST_BOOKING, GAP_SECONDS, VOLUME
 from staymart.sources.scratch import materialized
@@ -14,17 +15,19 @@ _MEASURES = VOLUME | FIRST_BOOKING
 # What a session has gained since the first load, and how many sessions of that load it contains.
 _HISTORY = {"late_rows": Mergeable("sum", "1L"), "earlier_sessions": Mergeable("sum", "0L")}
 _COLUMNS = ("user_id", *TIME_SPAN, *_MEASURES, *_HISTORY)
+_MONTH_DIGITS = 10**6
 
 
 class SessionStore:
     """One row per session, keyed by user and start.
 
     New events can only lengthen or join sessions, never split one. So a stored session stands in for all
-    its events, and a merge reads none of them.
+    its events, and a merge reads none of them. Sessions lie in folders by the months in which they start and end,
+    and a merge reads only those whose months reach up to an arrival, however long ago they started.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, SESSION_KEY)
+        self.table = KeyedTable(spark, path, SESSION_KEY, partition_by="months")
 
     def read(self) -> DataFrame:
         """The sessions, each with its `change` since the first load."""
@@ -34,7 +37,7 @@ class SessionStore:
             .when(F.col("earlier_sessions") == 1, "extended")
             .otherwise("joined")
         )
-        return self.table.read().withColumn("change", change)
+        return self.table.read().drop("months").withColumn("change", change)
 
     def catch_up(self, ledger: EventLedger) -> None:
         """Merge the ledger's events that this table has not seen."""
@@ -44,26 +47,42 @@ class SessionStore:
     def merge(self, new_events: DataFrame, label: str) -> None:
         """Take in events that were never merged before. Only sessions that they touch are rewritten."""
         if not self.table.exists():
-            first = sessionize(new_events, GAP_SECONDS, _MEASURES).drop("session_no")
+            first = sessionize(new_events, GAP_SECONDS, _MEASURES).drop("session_no").withColumn("months", _months())
             self.table.replace(first.selectExpr("*", "0L AS late_rows", "1L AS earlier_sessions"), label)
             return
         with materialized(activity_slots(new_events, GAP_SECONDS, _MEASURES | _HISTORY).select(*_COLUMNS)) as arrived:
-            stored = self.table.read().join(arrived, "user_id", "left_semi")
-            spans = arrived.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
-            with materialized(_touched_sessions(spans)) as touched:
-                replaced = touched.select("user_id", F.explode("replaced_starts").alias("session_start_ts"))
-                self.table.upsert(touched.select(*_COLUMNS), label, removed=replaced)
+            stored = self.table.read(self._partitions_near(arrived)).join(arrived, "user_id", "left_semi")
+            with materialized(_touched_sessions(union_all([arrived, stored]))) as touched:
+                replaced = touched.select("user_id", F.inline("replaced"))
+                self.table.upsert(touched.select(*_COLUMNS, _months().alias("months")), label, removed=replaced)
+
+    def _partitions_near(self, arrived: DataFrame) -> set[int]:
+        """The partitions that can hold a session within the inactivity limit of an arrived slot."""
+        gap = F.expr(f"INTERVAL '{GAP_SECONDS}' SECOND")
+        reach = F.array(_month(F.col("session_start_ts") - gap), _month(F.col("session_end_ts") + gap))
+        reached = [month for (month,) in arrived.select(F.explode(reach)).distinct().collect()]
+        spans = {partition: divmod(partition, _MONTH_DIGITS) for partition in self.table.partitions()}
+        return {partition for partition, (first, last) in spans.items() if any(first <= one <= last for one in reached)}
+
+
+def _month(time: Column) -> Column:
+    return F.year(time).cast("bigint") * 100 + F.month(time)
+
+
+def _months() -> Column:
+    """A session's first and last month, as the number yyyyMMyyyyMM."""
+    return _month(F.col("session_start_ts")) * _MONTH_DIGITS + _month(F.col("session_end_ts"))
 
 
 def _touched_sessions(spans: DataFrame) -> DataFrame:
-    """Chain stored sessions and new slots. A user has at most one of each per slot of the calendar."""
+    """Chain stored sessions and new slots, which have no `months`. A user has at most one of each per slot."""
     return (
         spans.withColumn("session_no", session_number(GAP_SECONDS))
         .groupBy("user_id", "session_no")
         .agg(
             *merged(_MEASURES | _HISTORY),
-            F.expr("any(is_new) AS is_touched"),
-            F.expr("collect_list(if(is_new, NULL, session_start_ts)) AS replaced_starts"),
+            F.expr("any(months IS NULL) AS is_touched"),
+            F.expr("collect_list(struct(session_start_ts, months)) FILTER (WHERE months IS NOT NULL) AS replaced"),
         )
         .where("is_touched")
     )

@@ -1,15 +1,17 @@
 """Late deliveries: any order, any repetition and any stop must end in the tables of a full build."""
 
-from datetime import datetime
+import re
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from staymart.incremental.counted_log import CountedLog
 from staymart.incremental.daily import DailyFigures
 from staymart.incremental.late_rows import merge_deliveries
 from staymart.incremental.ledger import EventLedger
 from staymart.incremental.sessions import SessionStore
-from staymart.schema import LOG_COLUMNS
+from staymart.schema import DELIVERIES, LOG_COLUMNS
 from staymart.sources.raw import RawTables
 from staymart.sql_specs import spec_sql
 from tests.support import Stop, assert_matches_sql, assert_same_table, frame, stop_at_commit, train_row, tuples
@@ -64,3 +66,43 @@ def test_only_touched_sessions_and_days_are_written(spark, tmp_path):
     session_change, day_change = (table.read_versions(table.versions()[-1:]) for table in (sessions.table, days.table))
     assert session_change.where("day(session_start_ts) = 12").isEmpty()
     assert tuples(day_change, "date_key") == [(20140310,), (20140311,), (20140401,)]
+
+
+@pytest.fixture
+def partitions_read(monkeypatch) -> set[int]:
+    """The partition folders that are handed to Spark's readers during the test."""
+    seen, load = set(), DataFrameReader.load
+
+    def watched(reader, path=None, *arguments, **options):
+        seen.update(map(int, re.findall(r"(?:month_key|months)=(\d+)", str(path))))
+        return load(reader, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", watched)
+    return seen
+
+
+def test_deliveries_of_one_month_neither_read_nor_rewrite_the_others(spark, tmp_path, partitions_read):
+    log = CountedLog(spark, str(tmp_path))
+    log.start(frame(spark, [train_row(time) for time in ("2014-02-10 12:00:00", "2014-03-10 12:00:00", "unreadable")]))
+    started = set(tmp_path.glob("v*/month_key=*"))
+    partitions_read.clear()
+    deliveries = [train_row(user_id=day % 2, loaded_at=datetime(2015, 1, day)) for day in range(1, 21)]
+    log.merge(frame(spark, deliveries, DELIVERIES))
+
+    assert partitions_read == {201403}
+    assert {folder.name for folder in set(tmp_path.glob("v*/month_key=*")) - started} == {"month_key=201403"}
+    assert [version.kind for version in log.table.versions()].count("fold") == 1
+    assert tuples(log.read(), "copies") == [(1,), (1,), (10,), (11,)]
+    partitions_read.clear()
+    assert tuples(log.history())[-1] == (datetime(2015, 1, 20), 1, 0, 1, 4, 23) and not partitions_read
+
+
+def test_a_merge_reads_only_sessions_within_reach_however_long_they_are(spark, tmp_path, partitions_read):
+    ledger, sessions = EventLedger(spark, f"{tmp_path}/events"), SessionStore(spark, f"{tmp_path}/sessions")
+    from_january_to_march = [datetime(2014, 3, 31, 23, 30) - timedelta(minutes=30 * step) for step in range(3000)]
+    for times in ([*from_january_to_march, datetime(2013, 5, 1), datetime(2014, 9, 1)], [datetime(2014, 4, 1)]):
+        partitions_read.clear()
+        ledger.record(frame(spark, [train_row(str(time)) for time in times]))
+        sessions.catch_up(ledger)
+    assert partitions_read == {201404, 201401_201403, 201401_201404}
+    assert tuples(sessions.read(), "row_count", "change") == [(1, "unchanged"), (1, "unchanged"), (3001, "extended")]
