@@ -1,7 +1,10 @@
 """Daily product figures in which only the days that gain events are recomputed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.core.events import CORE_NAMES
 from staymart.incremental.ledger import EventLedger
 from staymart.operators.aggregates import summarize
 from staymart.sources.tables import KeyedTable
@@ -12,8 +15,9 @@ DAILY_MEASURES = ("row_events", "weighted_events", "bookings", "active_users", "
 class DailyFigures:
     """One row per event day. Distinct users don't add up, so a changed day is recomputed from all its events."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, measures: Sequence[str] = DAILY_MEASURES):
         self.table = KeyedTable(spark, path, ["date_key"])
+        self.measures = measures
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -23,5 +27,6 @@ class DailyFigures:
         if pending := ledger.pending_for(self.table):
             new_events, label = pending
             events = ledger.on_days_of(new_events) if self.table.exists() else new_events
-            days = summarize(events, ["date_key"], *DAILY_MEASURES, "late_rows AS added_events")
+            events = events.withColumnsRenamed(CORE_NAMES)
+            days = summarize(events, ["date_key"], *self.measures, "late_rows AS added_events")
             self.table.upsert(days.selectExpr("*", "added_events > 0 AS refreshed"), label)

@@ -1,116 +1,62 @@
-"""Streams that keep daily figures, user states and sessions current, whatever the order of arrival."""
+"""Streams that keep daily figures, user states and sessions current, whatever the order of arrival.
 
-from typing import ClassVar
+No row may be dropped for lateness, so Spark's state store would have to keep the whole log for ever. These streams
+have no such state. Each batch is checked against the stored events of its own days, and the new ones are applied.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from staymart.core.events import eligible_rows
-from staymart.core.staging import DUPLICATE_KEY
-from staymart.functions.dates import date_key
-from staymart.functions.measures import measure, total
-from staymart.incremental.daily import DAILY_MEASURES
-from staymart.incremental.sessions import SESSION_KEY, SessionStore
-from staymart.operators.skew import first_sightings
-from staymart.sources.tables import KeyedTable
+
+from staymart.incremental.daily import DAILY_MEASURES, DailyFigures
+from staymart.incremental.ledger import EventLedger
+from staymart.incremental.sessions import SessionStore
+from staymart.incremental.users import UserStates
 from staymart.streaming.job import StreamJob
 
 
-def _new_events(rows: DataFrame) -> DataFrame:
-    return first_sightings(eligible_rows(rows).select(*DUPLICATE_KEY))
+class _LedgerJob(StreamJob):
+    """A stream that records each batch in a ledger, from which a derived table then catches up."""
+
+    def __init__(self, spark: SparkSession, folder: str, derived: DailyFigures | SessionStore | UserStates):
+        super().__init__(spark, folder)
+        self.ledger = EventLedger(spark, f"{folder}/events")
+        self.derived = derived
 
+    def _take_batch(self, batch: DataFrame, label: str) -> None:
+        # A replayed batch needs no label: the ledger knows its events, and the table how far it has come.
+        self.ledger.record(batch)
+        self.derived.catch_up(self.ledger)
 
-class _UpsertJob(StreamJob):
-    """A stateful stream whose changed rows are applied to a keyed table."""
 
-    key: ClassVar[tuple[str, ...]]
+class DailyFiguresJob(_LedgerJob):
+    """Daily product figures with exact user counts."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/rows", self.key)
+        measures = (*DAILY_MEASURES, "missing_distance_share")
+        super().__init__(spark, folder, DailyFigures(spark, f"{folder}/rows", measures))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.derived.read().drop("added_events", "refreshed")
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(batch, label)
 
-    def _take_batch(self, batch: DataFrame, label: str) -> None:
-        if self.table.has(label):
-            # The table has this batch, but the stream's state only gets it by being computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._apply(batch, label)
+class UserStateJob(_LedgerJob):
+    """Each user's running activity and cohort."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, UserStates(spark, f"{folder}/rows"))
 
-class DailyFiguresJob(_UpsertJob):
-    """Daily product figures with exact user counts.
+    def read(self) -> DataFrame:
+        return self.derived.read()
 
-    A row announces up to three facts: the event, that its user was active that day, and that they booked.
-    One deduplication lets each fact through once, after which every figure is a plain running sum.
-    """
 
-    key = ("date_key",)
-
-    def _changes(self, source: DataFrame) -> DataFrame:
-        is_event = F.col("fact") == "event"
-        details = (F.when(is_event, F.col(name)).alias(name) for name in DUPLICATE_KEY if name != "user_id")
-        facts = (
-            eligible_rows(source)
-            .withColumn("fact", F.explode(F.lit(["event", "active", "booked"])))
-            .where("fact <> 'booked' OR is_booking = 1")
-            .select(date_key("event_ts").alias("date_key"), "user_id", "fact", *details)
-        )
-        return (
-            first_sightings(facts)
-            .groupBy("date_key")
-            .agg(
-                F.expr("count_if(fact = 'event') AS row_events"),
-                F.expr("count_if(fact = 'active') AS active_users"),
-                F.expr("count_if(fact = 'booked') AS bookers"),
-                F.expr("count_if(fact = 'event' AND orig_destination_distance IS NULL) AS missing_distance_rows"),
-                total("weighted_events"),
-                total("bookings"),
-            )
-            .select("date_key", *map(measure, (*DAILY_MEASURES, "missing_distance_share")))
-        )
-
-
-class UserStateJob(_UpsertJob):
-    """Each user's running activity and cohort. A user's state holds at most the days of the calendar."""
-
-    key = ("user_id",)
-
-    def _changes(self, source: DataFrame) -> DataFrame:
-        booking_time = F.expr("if(is_booking = 1, event_ts, NULL)")
-        return (
-            _new_events(source)
-            .groupBy("user_id")
-            .agg(
-                F.min("event_ts").alias("first_event_ts"),
-                F.max("event_ts").alias("last_event_ts"),
-                F.expr("bigint(size(collect_set(date(event_ts)))) AS active_days"),
-                *map(total, ("row_events", "weighted_events", "bookings")),
-                F.trunc(F.min(booking_time).cast("date"), "month").alias("cohort_month"),
-                F.max(booking_time).alias("last_booking_ts"),
-            )
-        )
-
-
-class SessionsJob(_UpsertJob):
+class SessionsJob(_LedgerJob):
     """Sessions that late events may still extend or join.
 
     Spark's `session_window` emits a session only once a watermark has closed it for good. Here no session
     is ever closed, so each batch is merged into the stored sessions instead.
     """
 
-    key = SESSION_KEY
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, SessionStore(spark, f"{folder}/rows"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("late_rows", "earlier_sessions")
-
-    def _changes(self, source: DataFrame) -> DataFrame:
-        return _new_events(source).select("user_id", "event_ts", "cnt", "is_booking")
-
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        SessionStore(self.spark, self.table.location.path).merge(batch, label)
+        return self.derived.read().drop("late_rows", "earlier_sessions", "change")

@@ -6,23 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from staymart.runtime import default_settings
 from staymart.schema import TRAIN
 
-# State that never expires belongs on disk, and only its changes in the checkpoint.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 DEFAULT_BATCH_BYTES = 8 * 2**30
+# By default Spark silently skips a file that is dated over a week before the newest one, as a backfill often is.
+_ANY_AGE = "36500d"
 
 
 def landing_reader(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamReader:
     """A reader that works off any backlog in batches of bounded size, which also bounds what one task gets."""
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
 
 
 def log_stream(
@@ -47,24 +40,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def _changes(self, source: DataFrame) -> DataFrame:
-        """The stream of new and changed rows that the source gives rise to."""
-        return source
-
     @abstractmethod
     def _take_batch(self, batch: DataFrame, label: str) -> None:
-        """Store one batch of changes under its label, unless that is done."""
+        """Store one batch under its label, unless that is done."""
 
     def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start with a trigger such as `processingTime="1 minute"`."""
-        writer = (
-            self._changes(source)
-            .writeStream.outputMode("update")
-            .trigger(**trigger)
-            .foreachBatch(lambda batch, batch_id: self._take_batch(batch, str(batch_id)))
-        )
-        with default_settings(self.spark, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = source.writeStream.foreachBatch(lambda batch, batch_id: self._take_batch(batch, str(batch_id)))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, source: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -1,5 +1,7 @@
 """Streams end in the batch results, although rows come in any order and the job stops in mid-batch."""
 
+import os
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from staymart import schema
 from staymart.core.distance import fill_distance, group_medians, medians_from_published
 from staymart.core.events import CORE_NAMES, distinct_events
+from staymart.operators.frames import literal_table
 from staymart.queries import QUERIES
 from staymart.sources.raw import RawTables
 from staymart.sql_specs import with_dependencies
@@ -68,7 +71,7 @@ def test_stateful_jobs_agree_with_the_batch_tables(spark, odd_dir, tmp_path, lan
     run_with_stops(job, lambda: log_stream(spark, str(landing), batch_bytes=1))
     expected = f"SELECT {', '.join(job.read().columns)} FROM {BATCH_RESULTS[job_type]}"
     assert_matches_sql(job.read(), odd_dir, with_dependencies(expected))
-    assert [version.label for version in job.table.versions()] == ["0", "1", "2", "3"]
+    assert [version.label for version in job.derived.table.versions()] == ["1", "2", "3", "4"]
 
 
 def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path, landing):
@@ -77,14 +80,40 @@ def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path, landing):
     try:
         for times, row_counts in ((("10:00", "11:00"), [(1,), (1,)]), (("10:30", "11:00"), [(3,)])):
             arrival = tmp_path / f"{len(row_counts)}.parquet"
-            pq.write_table(arrow_table([train_row(f"2014-03-10 {time}:00") for time in times], schema.TRAIN), arrival)
+            pq.write_table(arrow_table([train_row(f"2014-03-10 {at}:00") for at in times], schema.TRAIN), arrival)
             arrival.rename(landing / arrival.name)
             query.processAllAvailable()
             assert tuples(job.read(), "row_count") == row_counts
+            assert query.lastProgress.stateOperators == []
     finally:
         query.stop()
 
 
+@pytest.mark.parametrize(
+    "job_type, rows",
+    [
+        (DailyFiguresJob, "sum(row_events)"),
+        (UserStateJob, "sum(row_events)"),
+        (SessionsJob, "sum(row_count)"),
+        (DistanceFillJob, "count(*)"),
+        (CsvLoadJob, "count(*)"),
+    ],
+)
+def test_a_file_dated_a_year_back_is_read_once(spark, tmp_path, landing, job_type, rows):
+    columns = "level int, origin_id bigint, target_id bigint, median_distance double, observations bigint"
+    no_medians = literal_table(spark, [], columns)
+    job = job_type(spark, str(tmp_path / "job"), *[no_medians] * (job_type is DistanceFillJob))
+    for user, days_old in enumerate((0, 365)):
+        file = landing / f"arrival-{user}"
+        if job_type is CsvLoadJob:
+            file.write_text(csv_text([train_row(user_id=user)]))
+        else:
+            pq.write_table(arrow_table([train_row(user_id=user)], schema.TRAIN), file)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
+        job.catch_up((line_stream if job_type is CsvLoadJob else log_stream)(spark, str(landing)))
+    assert job.read().selectExpr(rows).first()[0] == 2
+
+
 def test_distances_are_filled_from_the_published_medians(spark, odd_dir, tmp_path, landing):
     land(landing, "train_late", schema.DELIVERIES)
     published = QUERIES["ref_distance_stats"](spark, odd_dir)
