@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from staymart.core.staging import conform, conform_train, duplicate_groups, number_log_rows, with_quality_flags
 from staymart.functions.dates import FIRST_DAY, LAST_DAY, date_key, in_calendar, year_month
 from staymart.functions.trips import LEAD_TIME_BANDS, STAY_LENGTH_BANDS, band, party_segment
+from staymart.operators.frames import literal_table
+from staymart.schema import TEST
 
 # What the core layer calls the log's columns.
 CORE_NAMES = {
@@ -68,6 +70,11 @@ def numbered_events(train: DataFrame, test: DataFrame) -> DataFrame:
     return events_among(number_log_rows(train, test))
 
 
+def numbered_eligible_events(train: DataFrame) -> DataFrame:
+    """The eligible events with their `source_row_id`, which needs no test log."""
+    return only_eligible(numbered_events(train, literal_table(train.sparkSession, [], TEST.toDDL()))).drop("event_id")
+
+
 def distinct_events(train: DataFrame, test: DataFrame) -> DataFrame:
     """The events of both logs without ids, which saves the sort."""
     return as_events(duplicate_groups(conform(train, test)))

@@ -1,11 +1,12 @@
 """The nearest neighbours of every destination, without comparing all pairs.
 
-Feature space is divided into cells around k-means centres. Each vector lives in one cell and visits its
-few nearest cells, where it is compared with those who live there. How many cells it must visit is measured
-on the data itself, so the recall does not rest on any assumption about how the features are spread.
+Feature space is divided into cells around k-means centres, fitted on all vectors. Each vector visits the cells in
+the order of their centres and is compared with those who live there. Round by round it doubles its own search,
+until a round leaves its list as it was. Cells that lie wholly beyond the end of its list are skipped.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,39 +14,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.models.vectors import as_matrix, closeness_order, kmeans_centres, nearest_points
+from staymart.models.vectors import as_matrix, closeness_order, kmeans_centres, nearest_points, next_cells, row_chunks
 from staymart.operators.aggregates import top_per_group
+from staymart.operators.frames import union_all
 from staymart.sources.scratch import materialize
 
-# The broadcast centres take at most 10 MB, and the scores of one tile about 32 MB.
-_MAX_CELLS = 8192
+# The scores of one tile take about 32 MB.
 _TILE_SIDE = 2048
-_TRAINING_VECTORS_PER_CELL = 64
-_TRIAL_VECTORS = 400
+_NO_NEIGHBOURS = "CAST(array() AS array<struct<distance double, neighbour_id bigint>>)"
 
 
-def nearest_neighbours(
-    vectors: DataFrame, count: int = 10, recall: float = 0.97, tile_side: int = _TILE_SIDE
-) -> DataFrame:
-    """For each destination, `count` others by `position` and true `distance`; about `recall` of them the nearest."""
+def nearest_neighbours(vectors: DataFrame, count: int = 10, tile_side: int = _TILE_SIDE) -> DataFrame:
+    """For each destination, `count` others by `position` and true `distance`; nearly all of them the nearest."""
     # A list has one place to spare, because it may hold the destination itself.
-    places = count + 1
-    distinct = materialize(_distinct_vectors(vectors, places))
-    size = distinct.count()
-    if size == 0:
-        return vectors.selectExpr("destination_id", "0L AS neighbour_id", "0 AS position", "0D AS distance")
-    centres = vectors.sparkSession.sparkContext.broadcast(_cell_centres(distinct, size))
-    housed = materialize(distinct.withColumn("home", _nearest_cell(centres)))
-    visits = _visits_for_recall(housed, centres, places, recall)
-    routed = materialize(_with_cells_to_visit(housed, centres, visits, places))
-    candidates = _compare_in_tiles(routed, places, tile_side)
-    lists = (
-        top_per_group(candidates, ["destination_id"], ["distance", "neighbour_id"], places)
-        .groupBy("destination_id")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"))
-    )
+    lists = search_cells(vectors, count + 1, tile_side)
     return (
-        vectors.join(distinct.join(lists, "destination_id").select("features", "nearest"), "features")
+        vectors.select("destination_id", _vector_id())
+        .join(lists, "vector_id")
         .selectExpr(
             "destination_id",
             f"posexplode(slice(filter(nearest, other -> other.neighbour_id <> destination_id), 1, {count}))",
@@ -54,94 +39,109 @@ def nearest_neighbours(
     )
 
 
-def _distinct_vectors(vectors: DataFrame, places: int) -> DataFrame:
-    """Each vector once, with its lowest `ids`. Ties go to lower ids, so no higher one can be in any list."""
-    return (
-        top_per_group(vectors, ["features"], ["destination_id"], places)
-        .groupBy("features")
-        .agg(F.min("destination_id").alias("destination_id"), F.collect_list("destination_id").alias("ids"))
-    )
-
+def search_cells(vectors: DataFrame, places: int, tile_side: int = _TILE_SIDE) -> DataFrame:
+    """For each distinct vector its `nearest` destinations, and with how many vectors it was `compared` for them."""
+    distinct = materialize(_distinct_vectors(vectors, places))
+    searching = distinct.drop("ids").selectExpr("*", "0L AS visited", "0L AS compared", f"{_NO_NEIGHBOURS} AS nearest")
+    settled = []
+    if size := distinct.count():
+        cells = _Cells.of(distinct, size)
+        while not searching.isEmpty():
+            state = materialize(_widened(searching, cells, places, tile_side))
+            settled.append(state.where("is_settled"))
+            searching = state.where("NOT is_settled").drop("is_settled")
+    return union_all(settled or [searching]).select("vector_id", "nearest", "compared")
 
-def _cell_centres(distinct: DataFrame, size: int) -> np.ndarray:
-    """Centres from random starting points, which give dense regions more cells."""
-    wanted = min(_MAX_CELLS, math.ceil(math.sqrt(size) / 2))
-    training = distinct.where(F.pmod(F.xxhash64("destination_id"), F.lit(size)) < wanted * _TRAINING_VECTORS_PER_CELL)
-    return kmeans_centres(training, wanted, initMode="random", maxIter=4)
 
+@dataclass(frozen=True)
+class _Cells:
+    """The distinct vectors with their `home` cell, and each cell's centre and number of residents."""
 
-def _nearest_cell(centres: Broadcast) -> Column:
-    @F.arrow_udf("bigint")
-    def cell(features: pa.Array) -> pa.Array:
-        return pa.array(closeness_order(as_matrix(features), centres.value).argmin(axis=1))
+    housed: DataFrame
+    centres: Broadcast
+    residents: np.ndarray
 
-    return cell("features")
+    @classmethod
+    def of(cls, distinct: DataFrame, size: int) -> "_Cells":
+        """Random starting points give dense regions more cells. Ten billion vectors have 60 MB of centres."""
+        fitted = kmeans_centres(distinct, math.ceil(math.sqrt(size) / 2), initMode="random", maxIter=4)
+        centres = distinct.sparkSession.sparkContext.broadcast(fitted)
 
+        @F.arrow_udf("bigint")
+        def home(features: pa.Array) -> pa.Array:
+            points = as_matrix(features)
+            chunks = (points[rows] for rows in row_chunks(len(points), len(centres.value)))
+            return pa.array(np.concatenate([closeness_order(chunk, centres.value).argmin(axis=1) for chunk in chunks]))
 
-def _visits_for_recall(housed: DataFrame, centres: Broadcast, places: int, recall: float) -> int:
-    """How many of its nearest cells hold the share `recall` of a vector's true neighbours.
+        housed = materialize(distinct.withColumn("home", home("features")))
+        counted = dict(housed.groupBy("home").count().collect())
+        return cls(housed, centres, np.array([counted.get(cell, 0) for cell in range(len(fitted))]))
 
-    One pass over all vectors finds the true neighbours of a fixed number of trial vectors.
-    """
-    trials = as_matrix(housed.orderBy(F.hash("destination_id")).limit(_TRIAL_VECTORS).toArrow()["features"])
+    def route(self, places: int) -> Column:
+        """A searching vector's next `cells`, their `residents`, how many it has then `visited`, and if it `is_last`."""
+        centres, residents = self.centres, self.residents
 
-    def best_of_batches(batches):
-        visit_number = closeness_order(trials, centres.value).argsort(axis=1).argsort(axis=1) + 1
-        for batch in batches:
-            nearest, distances = nearest_points(trials, as_matrix(batch["features"]), places)
-            homes = batch["home"].to_numpy()[nearest]
-            yield pa.record_batch(
-                {
-                    "trial": np.repeat(np.arange(len(trials)), nearest.shape[1]),
-                    "distance": distances.ravel(),
-                    "visit": np.take_along_axis(visit_number, homes, axis=1).ravel(),
-                }
-            )
+        @F.arrow_udf("cells array<bigint>, residents bigint, visited bigint, is_last boolean")
+        def route(features: pa.Array, visited: pa.Array, radius: pa.Array) -> pa.Array:
+            inputs = as_matrix(features), visited.to_numpy(), radius.fill_null(np.inf).to_numpy()
+            chunks = ([column[rows] for column in inputs] for rows in row_chunks(len(features), len(residents)))
+            return pa.concat_arrays([next_cells(*chunk, centres.value, residents) for chunk in chunks])
 
-    found = housed.mapInArrow(best_of_batches, "trial bigint, distance double, visit bigint")
-    neighbours = top_per_group(found, ["trial"], ["distance"], places).where("position > 1").toArrow()
-    return int(np.quantile(neighbours["visit"], recall, method="higher")) if neighbours.num_rows else 1
+        return route.asNondeterministic()("features", "visited", F.get("nearest", places - 1).distance)
 
 
-def _with_cells_to_visit(housed: DataFrame, centres: Broadcast, visits: int, places: int) -> DataFrame:
-    """Add a vector's `visits` nearest cells, and further ones if those have too few residents for a list."""
-    counted = dict(housed.groupBy("home").count().collect())
-    residents = np.array([counted.get(cell, 0) for cell in range(len(centres.value))])
+def _vector_id() -> Column:
+    return F.unhex(F.md5(F.col("features").cast("string"))).alias("vector_id")
 
-    @F.arrow_udf("array<bigint>")
-    def cells(features: pa.Array) -> pa.Array:
-        routes = []
-        for scores in closeness_order(as_matrix(features), centres.value):
-            by_distance = scores.argsort()
-            enough = 1 + np.searchsorted(residents[by_distance].cumsum(), places)
-            routes.append(by_distance[: max(visits, enough)].tolist())
-        return pa.array(routes)
 
-    return housed.withColumn("cells", F.array_union(F.array("home"), cells("features")))
+def _distinct_vectors(vectors: DataFrame, places: int) -> DataFrame:
+    """Each vector once, with its lowest `ids`. Ties go to lower ids, so no higher one can be in any list."""
+    return (
+        top_per_group(vectors.select("*", _vector_id()), ["vector_id"], ["destination_id"], places)
+        .groupBy("vector_id")
+        .agg(
+            F.min("destination_id").alias("destination_id"),
+            F.first("features").alias("features"),
+            F.collect_list("destination_id").alias("ids"),
+        )
+    )
 
 
-def _compare_in_tiles(routed: DataFrame, places: int, tile_side: int) -> DataFrame:
-    """Each visitor's nearest residents. A crowded cell is cut into tiles of bounded size, all of them searched."""
-    visitors = routed.withColumn("cell", F.explode("cells"))
-    grids = visitors.groupBy("cell").agg(
-        F.expr(f"ceil(count(*) / {tile_side}) AS tile_rows"),
-        F.expr(f"ceil(count_if(cell = home) / {tile_side}) AS tile_columns"),
+def _widened(searching: DataFrame, cells: _Cells, places: int, tile_side: int) -> DataFrame:
+    """The searching vectors after one more round, and whether each `is_settled`."""
+    routed = materialize(searching.withColumn("route", cells.route(places)))
+    candidates = _compare_in_tiles(routed, cells.housed, places, tile_side)
+    found = (
+        top_per_group(candidates, ["destination_id"], ["distance", "neighbour_id"], places)
+        .groupBy("destination_id")
+        .agg(F.collect_list(F.struct("distance", "neighbour_id")).alias("found"))
     )
-    # One row per cell.
-    placed = visitors.join(F.broadcast(grids.where("tile_columns > 0")), "cell")
-    guests = placed.selectExpr(
-        "cell",
-        "pmod(xxhash64(destination_id), tile_rows) AS tile_row",
-        "explode(sequence(0L, tile_columns - 1)) AS tile_column",
+    longer = f"slice(sort_array(nearest || coalesce(found, {_NO_NEIGHBOURS})), 1, {places})"
+    return routed.join(found, "destination_id", "left").selectExpr(
+        "vector_id",
         "destination_id",
         "features",
+        "route.visited",
+        "compared + route.residents AS compared",
+        f"route.is_last OR size(nearest) = {places} AND nearest = {longer} AS is_settled",
+        f"{longer} AS nearest",
     )
-    hosts = placed.where("cell = home").selectExpr(
-        "cell",
-        "explode(sequence(0L, tile_rows - 1)) AS tile_row",
-        "pmod(xxhash64(destination_id), tile_columns) AS tile_column",
-        "ids",
-        "features",
+
+
+def _compare_in_tiles(routed: DataFrame, housed: DataFrame, places: int, tile_side: int) -> DataFrame:
+    """Each visitor's nearest residents. A crowded cell is cut into tiles of bounded size, all of them searched."""
+    visitors = routed.select(F.explode("route.cells").alias("cell"), "destination_id", "features")
+    everyone = union_all([visitors, housed.selectExpr("home AS cell", "destination_id", "features", "ids")])
+    grids = everyone.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(ids IS NULL) / {tile_side}) AS tile_rows"),
+        F.expr(f"ceil(count(ids) / {tile_side}) AS tile_columns"),
+    )
+    # One row per cell. A visitor has one row of the grid, and a resident one column.
+    tiled = (
+        everyone.join(F.broadcast(grids.where("tile_rows > 0 AND tile_columns > 0")), "cell")
+        .withColumn("own", F.expr("pmod(xxhash64(destination_id), if(ids IS NULL, tile_rows, tile_columns))"))
+        .withColumn("other", F.expr("explode(sequence(0L, if(ids IS NULL, tile_columns, tile_rows) - 1))"))
+        .withColumn("tile", F.expr("if(ids IS NULL, own * tile_columns + other, other * tile_columns + own)"))
     )
 
     def search(tile: pa.Table) -> pa.Table:
@@ -158,8 +158,8 @@ def _compare_in_tiles(routed: DataFrame, places: int, tile_side: int) -> DataFra
         )
 
     return (
-        guests.unionByName(hosts, allowMissingColumns=True)
-        .groupBy("cell", "tile_row", "tile_column")
+        tiled.select("cell", "tile", "destination_id", "features", "ids")
+        .groupBy("cell", "tile")
         .applyInArrow(search, "destination_id bigint, ids array<bigint>, distance double")
         .select("destination_id", "distance", F.explode("ids").alias("neighbour_id"))
     )

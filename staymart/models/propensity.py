@@ -3,8 +3,9 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ FACTORS = {
     "is_package": "is_package",
     "channel": "channel",
 }
-# Rarer levels get no weight of their own, which bounds the size of the model.
-_MIN_LEVEL_SHARE = 0.001
+# A level is known by its remainder modulo this prime, which bounds the model however many levels there are.
+_SLOTS = 2039
 # A normal prior with a standard deviation of 0.2 on every weight.
 _PRIOR_PRECISION = 25.0
 _MAX_LOG_ODDS = 20
@@ -31,11 +32,14 @@ _CELLS_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class PropensityModel:
-    """A logistic regression with one weight per level of each factor. Null is a level; an unseen one weighs 0."""
+    """A logistic regression with one weight per level of each factor. Null is a level; an unseen one weighs 0.
+
+    No level is too rare for a weight: the prior keeps it near 0 for as long as the evidence is thin.
+    """
 
     base_rate: float
     intercept: float
-    weights: dict[tuple[str, int | None], float]
+    weights: dict[str, list[float]]
 
     @classmethod
     def fit(cls, events: DataFrame) -> "PropensityModel":
@@ -43,29 +47,27 @@ class PropensityModel:
 
         Events with equal levels are counted first, so the iterations run over those counts and not the log.
         """
-        levels = (F.expr(sql).alias(name) for name, sql in FACTORS.items())
+        levels = (F.expr(_slot(name)).alias(name) for name in FACTORS)
         cells = materialize(events.groupBy(*levels, "is_booking").count())
         rows, bookings = cells.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * is_booking), 0)").first()
-        common = _common_levels(cells, rows)
         base_rate = (bookings + 0.5) / (rows + 1)
-        if bookings in (0, rows) or not common:
+        if bookings in (0, rows):
             return cls(base_rate, math.log(base_rate / (1 - base_rate)), {})
-        indicators = F.expr(f"array({', '.join(f'double({_is_level(*level)})' for level in common)})")
         # A fixed layout keeps the floating-point sums, and with them the weights, the same in every run.
-        training = (
-            cells.repartition(1 + cells.count() // _CELLS_PER_TASK, *FACTORS)
-            .sortWithinPartitions(*cells.columns)
-            .select(array_to_vector(indicators).alias("features"), F.col("is_booking").alias("label"), "count")
-        )
+        cells = cells.repartition(1 + cells.count() // _CELLS_PER_TASK, *FACTORS).sortWithinPartitions(*cells.columns)
+        indicators = [f"{name}_indicators" for name in FACTORS]
+        encoder = OneHotEncoder(inputCols=list(FACTORS), outputCols=indicators, dropLast=False).fit(cells)
+        training = VectorAssembler(inputCols=indicators, outputCol="features").transform(encoder.transform(cells))
+        training = training.withColumnRenamed("is_booking", "label")
         penalty = _PRIOR_PRECISION / rows
         model = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30).fit(training)
-        return cls(base_rate, model.intercept, dict(zip(common, model.coefficients.toArray().tolist())))
+        weights = np.split(model.coefficients.toArray(), np.cumsum(encoder.categorySizes))
+        return cls(base_rate, model.intercept, {name: part.tolist() for name, part in zip(FACTORS, weights)})
 
     def probability(self) -> Column:
         """An event's booking probability, strictly between 0 and 1, as a plain column expression."""
-        terms = (
-            f"if({_is_level(FACTORS[name], level)}, {weight!r}D, 0)" for (name, level), weight in self.weights.items()
-        )
+        listed = {name: ", ".join(f"{weight!r}D" for weight in weights) for name, weights in self.weights.items()}
+        terms = (f"coalesce(get(array({weights}), {_slot(name)}), 0)" for name, weights in listed.items())
         log_odds = " + ".join([f"{self.intercept!r}D", *terms])
         return F.expr(f"1 / (1 + exp(-greatest(least({log_odds}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})))")
 
@@ -91,16 +93,6 @@ class PropensityModel:
         )
 
 
-def _is_level(value: str, level: int | None) -> str:
-    return f"({value}) IS NULL" if level is None else f"({value}) <=> {level}"
-
-
-def _common_levels(cells: DataFrame, rows: int) -> list[tuple[str, int | None]]:
-    levels = (
-        cells.unpivot("count", list(FACTORS), "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= _MIN_LEVEL_SHARE * rows)
-        .collect()
-    )
-    return sorted(((row.factor, row.level) for row in levels), key=str)
+def _slot(factor: str) -> str:
+    """The place of an event's level among the factor's weights. It starts at 1, as the encoder wants two places."""
+    return f"int(coalesce(2 + pmod({FACTORS[factor]}, {_SLOTS}), 1))"

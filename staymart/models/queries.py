@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.core.events import eligible_events, numbered_events, only_eligible
+from staymart.core.events import eligible_events, numbered_eligible_events
 from staymart.models.components import principal_components
 from staymart.models.neighbours import nearest_neighbours
 from staymart.models.propensity import PropensityModel
@@ -13,8 +13,6 @@ from staymart.models.recommendations import recommend_clusters
 from staymart.models.segments import stable_segments
 from staymart.models.vectors import feature_vectors
 from staymart.operators.aggregates import summarize
-from staymart.operators.frames import literal_table
-from staymart.schema import TEST
 from staymart.sources.raw import RawTables
 
 # Models learn from the events before this day and are scored on the later ones, so no future leaks in.
@@ -53,8 +51,7 @@ def _fit_on_the_past(events: DataFrame) -> tuple[PropensityModel, DataFrame]:
 
 def booking_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking probability of every later event, from a model of the earlier ones."""
-    events = numbered_events(RawTables(spark, data_dir).train, literal_table(spark, [], TEST.toDDL()))
-    model, later = _fit_on_the_past(only_eligible(events))
+    model, later = _fit_on_the_past(numbered_eligible_events(RawTables(spark, data_dir).train))
     probability = model.probability().alias("booking_probability")
     return later.select("source_row_id", "user_id", "event_ts", "is_booking", probability)
 

@@ -7,7 +7,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.models.vectors import as_matrix, kmeans_centres
+from staymart.models.vectors import as_matrix, as_rows, kmeans_centres
 from staymart.sources.scratch import materialize
 
 
@@ -40,7 +40,7 @@ def _distances_to(centres: np.ndarray) -> Column:
     @F.arrow_udf("array<double>")
     def distances(features: pa.Array) -> pa.Array:
         points = as_matrix(features)
-        return pa.array(list(np.column_stack([np.linalg.norm(points - centre, axis=1) for centre in centres])))
+        return as_rows(np.column_stack([np.linalg.norm(points - centre, axis=1) for centre in centres]))
 
     return distances("features")
 

@@ -1,6 +1,7 @@
 """Destination features as vectors, and the numerical steps that tasks apply to batches of them."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from staymart.schema import FEATURE_COLUMNS
 
 _VECTORS_PER_TASK = 4000
+_SCORES_AT_ONCE = 2**21
 
 # Tasks get these functions with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,3 +54,43 @@ def nearest_points(queries: np.ndarray, points: np.ndarray, count: int) -> tuple
     count = min(count, len(points))
     nearest = np.argpartition(closeness_order(queries, points), count - 1, axis=1)[:, :count]
     return nearest, np.column_stack([np.linalg.norm(queries - points[rows], axis=1) for rows in nearest.T])
+
+
+def as_rows(matrix: np.ndarray, chosen: np.ndarray | None = None) -> pa.ListArray:
+    """A matrix as an Arrow column of lists, of all values or of those that are `chosen`."""
+    chosen = np.ones(matrix.shape, bool) if chosen is None else chosen
+    return pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), matrix[chosen])
+
+
+def row_chunks(rows: int, columns: int) -> Iterator[slice]:
+    """Runs of rows of which a matrix with that many columns has a bounded size."""
+    step = max(1, _SCORES_AT_ONCE // columns)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def next_cells(
+    points: np.ndarray, visited: np.ndarray, radius: np.ndarray, centres: np.ndarray, residents: np.ndarray
+) -> pa.StructArray:
+    """For points that have visited their nearest cells, the next ones, which hold as many residents again.
+
+    A cell lies beyond the plane halfway between its centre and a point's own. If that plane is farther away than
+    `radius`, the cell is left out.
+    """
+    scores = closeness_order(points, centres)
+    by_distance = scores.argsort(axis=1, kind="stable")
+    from_point = np.take_along_axis(scores, by_distance, axis=1)
+    from_home = np.take_along_axis(closeness_order(centres[by_distance[:, 0]], centres), by_distance, axis=1)
+    centre_gaps = np.sqrt(np.maximum(2 * (from_home - from_home[:, :1]), np.finfo(float).tiny))
+    sizes = residents[by_distance]
+    in_reach = ((from_point - from_point[:, :1]) / centre_gaps <= radius[:, None]) & (sizes > 0)
+    seen = np.arange(len(centres)) < visited[:, None]
+    wanted = 2 * np.maximum((sizes * seen).sum(axis=1), residents.mean())
+    then_seen = seen | (sizes.cumsum(axis=1) - sizes < wanted[:, None])
+    chosen = in_reach & then_seen & ~seen
+    route = {
+        "cells": as_rows(by_distance, chosen),
+        "residents": (sizes * chosen).sum(axis=1),
+        "visited": then_seen.sum(axis=1),
+        "is_last": ~(in_reach & ~then_seen).any(axis=1),
+    }
+    return pa.record_batch(route).to_struct_array()

@@ -8,7 +8,7 @@ import pytest
 
 from staymart.core.events import eligible_events
 from staymart.models.components import principal_components
-from staymart.models.neighbours import nearest_neighbours
+from staymart.models.neighbours import nearest_neighbours, search_cells
 from staymart.models.propensity import PropensityModel
 from staymart.models.queries import VALIDATION_START
 from staymart.models.recommendations import recommend_clusters
@@ -77,6 +77,15 @@ def test_neighbours_of_very_few_vectors(spark, points):
     assert_good_neighbours(nearest_neighbours(vectors(spark, points)), list(range(len(points))), points)
 
 
+def test_the_share_of_compared_pairs_falls_as_clustered_data_grows(spark):
+    generator, shares = np.random.default_rng(1), []
+    for clusters in (20, 320):
+        centres = np.repeat(10 * generator.normal(size=(clusters, 16)), 20, axis=0)
+        searches = search_cells(vectors(spark, centres + generator.normal(size=centres.shape)), places=11)
+        shares.append(searches.selectExpr("sum(compared) / pow(count(*), 2)").first()[0])
+    assert shares[1] < min(shares[0] / 2, 0.2)
+
+
 def assert_stable_segments(result, points: np.ndarray) -> None:
     _, segments, reported = np.array(tuples(result, "destination_id", "segment", "centre_distance")).T
     segments, different = segments.astype(int), len(np.unique(points, axis=0))
@@ -182,6 +191,15 @@ def test_propensity_beats_the_base_rate_on_later_events(spark, data_dir):
     assert np.average(figures, axis=1, weights=sizes) == pytest.approx(overall, rel=1e-4)
 
 
+def test_a_rare_channel_gets_a_weight_of_its_own(spark):
+    common = [train_row(user_id=user, is_booking=int(user % 10 == 0)) for user in range(12_000)]
+    rare = [train_row(user_id=user, channel=10**12, is_booking=1) for user in range(10)]
+    model = PropensityModel.fit(eligible_events(frame(spark, common + rare)))
+    searches = eligible_events(frame(spark, [train_row(channel=channel) for channel in (9, 5, 10**12)]))
+    scored = dict(tuples(searches.select("channel", model.probability().alias("p"))))
+    assert scored[10**12] > 1.2 * scored[5] > scored[9]
+
+
 @pytest.mark.parametrize(
     "outcomes", [[], [0] * 20, [1] * 20, [0, 1] * 200], ids=["none", "clicks", "bookings", "separable"]
 )
