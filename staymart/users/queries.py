@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.core.events import eligible_events
+from staymart.core.events import eligible_events, numbered_eligible_events
 from staymart.sources.raw import RawTables
 from staymart.sources.warehouse import CORE, Warehouse
 from staymart.users.audience import audience_cube, trailing_audience
+from staymart.users.history import HISTORY_COLUMNS, with_history
 from staymart.users.sampling import history_sizes, sample_users
 from staymart.users.segments import recency_frequency_segments
 from staymart.users.timelines import timeline_gaps
@@ -25,6 +26,12 @@ def user_rf_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return recency_frequency_segments(_events(spark, data_dir))
 
 
+def user_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its user's recency and frequency as they stood just before it."""
+    events = with_history(numbered_eligible_events(RawTables(spark, data_dir).train))
+    return events.select("source_row_id", "user_id", "event_ts", "is_booking", *HISTORY_COLUMNS)
+
+
 def sample_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complete histories of a reproducible 5% of the users, and measure them per user."""
     sample = Warehouse.scratch(spark).write(CORE, "user_sample", sample_users(_events(spark, data_dir)))
