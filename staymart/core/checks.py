@@ -10,7 +10,7 @@ from staymart.core.distance import APPLIED_LEVELS
 from staymart.core.events import ELIGIBLE
 from staymart.functions.measures import added_up, percent
 from staymart.functions.quality import QUALITY_RULES
-from staymart.operators.frames import for_every, labelled_union, side_by_side
+from staymart.operators.frames import for_every, labelled_union, union_all
 
 # Each key column of the event fact, with the dimension and column that it refers to.
 FOREIGN_KEYS = {
@@ -100,17 +100,32 @@ def quality_counts(flagged_groups: DataFrame) -> DataFrame:
     )
 
 
-def account_for_rows(raw_rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Per log, how its raw rows became staging rows, events and eligible events."""
-    raw = raw_rows.groupBy("source_dataset").agg(F.count("*").alias("raw_rows"))
-    derived = events.groupBy("source_dataset").agg(
-        F.expr("sum(duplicate_group_size) AS staging_rows"),
-        F.expr("sum(if(q_exact_duplicate, duplicate_group_size, 0)) AS duplicates_flagged"),
-        F.expr("sum(duplicate_group_size - 1) AS duplicates_removed"),
-        F.expr("count(*) AS core_rows"),
-        F.expr(f"count_if({ELIGIBLE}) AS eligible_rows"),
+def flag_totals(staged: DataFrame) -> DataFrame:
+    """How many staging rows raise each quality flag."""
+    counts = staged.agg(*(F.count_if(flag).alias(flag) for flag in QUALITY_RULES))
+    return counts.unpivot([], list(QUALITY_RULES), "flag", "flagged_rows")
+
+
+def account_for_rows(raw_rows: DataFrame, staged: DataFrame, events: DataFrame) -> DataFrame:
+    """Per log, how its raw rows became staging rows, events and eligible events, each counted in its own table.
+
+    It has `passed` if staging holds every raw row, and the events are the staging rows that repeat no other.
+    """
+    layers = {
+        "raw": raw_rows.select("source_dataset"),
+        "staging": staged.select("source_dataset", "q_exact_duplicate", "duplicate_rank"),
+        "core": events.selectExpr("source_dataset", f"{ELIGIBLE} AS is_eligible"),
+    }
+    counts = (
+        labelled_union(layers, "layer")
+        .groupBy("source_dataset")
+        .agg(
+            *(F.expr(f"count_if(layer = '{layer}') AS {layer}_rows") for layer in layers),
+            F.expr("count_if(q_exact_duplicate) AS duplicates_flagged"),
+            F.expr("count_if(duplicate_rank > 1) AS duplicates_removed"),
+            F.expr("count_if(is_eligible) AS eligible_rows"),
+        )
     )
-    counts = raw.join(derived, "source_dataset", "left")
     return for_every(counts, "source_dataset", ["train", "test"], counts.columns[1:]).select(
         "source_dataset",
         "raw_rows",
@@ -120,40 +135,38 @@ def account_for_rows(raw_rows: DataFrame, events: DataFrame) -> DataFrame:
         percent("duplicates_removed", "raw_rows").alias("removed_pct"),
         "core_rows",
         "eligible_rows",
+        F.expr("staging_rows = raw_rows AND core_rows = staging_rows - duplicates_removed AS passed"),
     )
 
 
 def fact_integrity(tables: Mapping[str, DataFrame], events: DataFrame) -> DataFrame:
     """Orphans per foreign key of `tables["fct_event"]`, and whether it has exactly one row per event.
 
-    The fact is read once and reduced to a count per key value, so frequent values don't skew the join.
+    Uses and members are counted per key value in one aggregation, so frequent values skew nothing.
     """
     fact = tables["fct_event"]
-    uses = (
-        fact.select(F.posexplode(F.array(*FOREIGN_KEYS)).alias("column", "value"))
-        .dropna()
-        .groupBy("column", "value")
-        .count()
-        .select(F.lit(list(FOREIGN_KEYS))[F.col("column")].alias("check_name"), "value", F.col("count").alias("uses"))
+    names = [*FOREIGN_KEYS, "fanout"]
+    # For the last check, every fact row uses one value of which every event is a member.
+    uses = fact.selectExpr(f"posexplode(array({', '.join(FOREIGN_KEYS)}, 0L)) AS (check_no, value)", "1L AS uses")
+    listed = [*(tables[table].select(column) for table, column in FOREIGN_KEYS.values()), events.selectExpr("0L")]
+    members = (
+        ids.toDF("value").selectExpr(f"{number} AS check_no", "value", "1L AS members")
+        for number, ids in enumerate(listed)
     )
-    ids = {name: tables[table].selectExpr(f"{column} AS value") for name, (table, column) in FOREIGN_KEYS.items()}
-    members = labelled_union(ids, "check_name").groupBy("check_name", "value").agg(F.count("*").alias("members"))
-    orphans = (
-        uses.join(members, ["check_name", "value"], "full")
-        .selectExpr(
-            "check_name",
-            "uses AS checked_rows",
-            "members AS reference_rows",
-            "if(members IS NULL, uses, 0) AS violations",
+    no_rows = fact.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS check_no")
+    return (
+        union_all([uses.dropna(), *members, no_rows])
+        .groupBy("check_no", "value")
+        .agg(added_up("uses"), added_up("members"))
+        .groupBy(F.lit(names)[F.col("check_no")].alias("check_name"))
+        .agg(
+            F.sum("uses").alias("checked_rows"),
+            F.sum("members").alias("reference_rows"),
+            F.expr("sum(if(members = 0, uses, 0)) AS orphans"),
         )
-        .groupBy("check_name")
-        .agg(*map(added_up, ("checked_rows", "reference_rows", "violations")))
+        .withColumn("violations", F.expr("if(check_name = 'fanout', abs(checked_rows - reference_rows), orphans)"))
+        .selectExpr("check_name", "checked_rows", "reference_rows", "violations", "violations = 0 AS passed")
     )
-    fanout = side_by_side(
-        fact.selectExpr("count(*) AS checked_rows"), events.selectExpr("count(*) AS reference_rows")
-    ).selectExpr("'fanout' AS check_name", "*", "abs(checked_rows - reference_rows) AS violations")
-    checks = for_every(orphans, "check_name", FOREIGN_KEYS, orphans.columns[1:]).unionByName(fanout)
-    return checks.selectExpr("*", "violations = 0 AS passed")
 
 
 def distance_coverage(filled: DataFrame) -> DataFrame:

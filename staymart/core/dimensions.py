@@ -1,5 +1,6 @@
 """The dimensions of the star schema."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from staymart.core.events import DATE_ROLES
 from staymart.functions.dates import date_key, in_calendar, year_month
 from staymart.operators.frames import join_null_safe
-from staymart.operators.numbering import number_rows
+from staymart.operators.numbering import number_kinds
 
 # Six hours each from midnight, and three months each from December.
 DAYPARTS = ("night", "morning", "afternoon", "evening")
@@ -30,8 +31,7 @@ class Combination:
 
     def build(self, events: DataFrame) -> DataFrame:
         """The numbered members that occur in `events`, as a written table."""
-        members = events.where(self.member_if).select(*self.codes, *self.attributes).distinct()
-        return number_rows(members, self.codes, self.key).select(self.key, *members.columns)
+        return numbered_members(events, [self])[0]
 
     def resolve(self, events: DataFrame, members: DataFrame) -> DataFrame:
         """Add the member's id to each event. Spark broadcasts `members` only if their written size allows."""
@@ -61,6 +61,23 @@ CODE_LISTS = {
 }
 
 
+def numbered_members(events: DataFrame, combinations: Sequence[Combination]) -> list[DataFrame]:
+    """The members of each combination that occur in `events`, from one pass, one sort and one written table."""
+    if not combinations:
+        return []
+    columns_of = [[*combination.codes, *combination.attributes] for combination in combinations]
+    columns = [name for names in columns_of for name in names]
+    # The combinations have no code in common, so any of its codes tells which one a row belongs to.
+    kind = sum(number * (1 - F.grouping(names[0])) for number, names in enumerate(columns_of))
+    is_member = " OR ".join(f"kind = {number} AND {one.member_if}" for number, one in enumerate(combinations))
+    members = events.groupingSets(columns_of, *columns).agg(kind.alias("kind")).where(is_member)
+    numbered = number_kinds(members, "kind", columns, "member_id")
+    return [
+        numbered.where(F.col("kind") == number).select(F.col("member_id").alias(combination.key), *columns_of[number])
+        for number, combination in enumerate(combinations)
+    ]
+
+
 def code_list(events: DataFrame, code: str) -> DataFrame:
     """The distinct non-null values of one code."""
     return events.select(code).dropna().distinct()

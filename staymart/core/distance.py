@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import percent
-from staymart.operators.frames import join_null_safe
+from staymart.operators.frames import code_boundary, join_null_safe, union_all
 from staymart.operators.quantiles import Quantile, approx_quantiles, exact_quantiles
 from staymart.sources.scratch import materialize
 
@@ -35,7 +35,8 @@ APPLIED_LEVELS = LEVELS[:4]
 # A median is applied if it rests on MIN_SUPPORT events; validation tries each of SUPPORT_THRESHOLDS.
 MIN_SUPPORT = 5
 SUPPORT_THRESHOLDS = (1, 3, 5, 10, 20, 50, 100)
-HELD_OUT = "source_row_id % 10 = 0"
+HOLDOUT_MODULUS = 10
+HELD_OUT = f"source_row_id % {HOLDOUT_MODULUS} = 0"
 
 GROUP = ("level", "origin_id", "target_id")
 DISTANCE_COLUMNS = (
@@ -212,10 +213,14 @@ def best_fills(
 
 
 def apply_fills(events: DataFrame, fills: DataFrame) -> DataFrame:
-    """Fill unknown distances from `best_fills`. The source value stays; added columns say where a fill is from."""
-    key = ["distance_was_missing", *(name for name in fills.columns if name not in _FILL)]
+    """Fill unknown distances from `best_fills`. The source value stays; added columns say where a fill is from.
+
+    Fills grow with the data and may be too many to broadcast, so events with a distance go round the join.
+    """
+    codes = [name for name in fills.columns if name not in _FILL]
     marked = events.selectExpr("*", "distance_raw IS NULL AS distance_was_missing")
-    return join_null_safe(marked, fills.selectExpr("*", "true AS distance_was_missing"), key, "left").select(
+    looked_up = join_null_safe(code_boundary(marked.where("distance_was_missing")), fills, codes, "left")
+    return union_all([looked_up, marked.where("NOT distance_was_missing")]).select(
         *marked.columns,
         F.coalesce("distance_raw", "median_distance").alias("distance_filled"),
         F.col("level").isNotNull().alias("distance_is_imputed"),

@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from staymart.core import distance
-from staymart.core.dimensions import COMBINATIONS
+from staymart.core.dimensions import COMBINATIONS, numbered_members
 from staymart.core.events import only_eligible, with_labels
-from staymart.operators.frames import code_boundary
-from staymart.runtime import concurrently, for_each
+from staymart.runtime import concurrently
 from staymart.sources.scratch import materialize
 
 # The published columns of the two facts.
@@ -66,7 +65,8 @@ BOOKING_COLUMNS = (
 
 def build_combinations(events: DataFrame, names: Iterable[str] = tuple(COMBINATIONS)) -> dict[str, DataFrame]:
     """The members of the named combination dimensions."""
-    return for_each(events.sparkSession, names, lambda name: COMBINATIONS[name].build(events))
+    names = list(names)
+    return dict(zip(names, numbered_members(events, [COMBINATIONS[name] for name in names])))
 
 
 def with_dimension_keys(events: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,7 +108,7 @@ class Lookups:
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Add the filled distance, its provenance and the dimension ids to each event."""
-        filled = distance.apply_fills(code_boundary(events), self.fills)
+        filled = distance.apply_fills(events, self.fills)
         return with_dimension_keys(distance.with_expected_error(filled, self.validation), self.members)
 
 

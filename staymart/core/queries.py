@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.core import checks, dimensions, distance, facts, staging
-from staymart.core.events import as_events, distinct_events, log_codes, numbered_events, only_eligible, with_labels
+from staymart.core.events import (
+    as_events,
+    distinct_events,
+    events_among,
+    log_codes,
+    numbered_events,
+    only_eligible,
+    with_labels,
+)
 from staymart.core.hierarchy import compare_hierarchies
 from staymart.operators.frames import labelled_union
 from staymart.runtime import concurrently
@@ -47,7 +55,9 @@ def mapping_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every raw row went on its way to the marts."""
     logs = _logs(spark, data_dir)
-    return checks.account_for_rows(staging.conform(*logs), distinct_events(*logs))
+    numbered = staging.number_log_rows(*logs)
+    staged = staging.stage_interactions(numbered)
+    return checks.account_for_rows(staging.conform(*logs), staged, events_among(numbered)).drop("passed")
 
 
 def core_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:

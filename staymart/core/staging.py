@@ -75,6 +75,19 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
     return _collapse(rows, DUPLICATE_KEY, "duplicate_group_size")
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One conformed row per group of duplicates among delivered rows, as the earliest delivery has it."""
+    dates = ("event_date", "checkin_date", "checkout_date")
+    return (
+        conform_train(deliveries)
+        .groupBy(*DUPLICATE_KEY, *dates, "loaded_at")
+        .agg(F.min("date_time").alias("date_time"), F.count("*").alias("duplicate_group_size"))
+        .groupBy(*DUPLICATE_KEY, *dates)
+        .agg(F.min(F.struct("loaded_at", "date_time", "duplicate_group_size")).alias("first"))
+        .select(*DUPLICATE_KEY, *dates, "first.*")
+    )
+
+
 def with_quality_flags(rows: DataFrame) -> DataFrame:
     """Add the quality flags and their count to conformed rows that know their `duplicate_group_size`."""
     flagged = rows.withColumns({name: quality_flag(name) for name in QUALITY_RULES})
@@ -97,7 +110,7 @@ def number_log_rows(train: DataFrame, test: DataFrame) -> DataFrame:
     ranked = plain.unionByName(_rank_duplicates(materialize(_count_copies(rows.where(~is_plain)))))
     numbered = running_totals(
         ranked,
-        _source_order(),
+        ["source_dataset", F.asc_nulls_last("id"), *train_order()],
         {
             "train_rows": F.expr("if(source_dataset = 'train', copies, 0)"),
             "event_id": F.expr("if(duplicate_rank = 1, 1, 0)"),
@@ -119,10 +132,11 @@ def _rank_duplicates(runs: DataFrame) -> DataFrame:
     )
 
 
-def _source_order() -> list[Column]:
+def train_order() -> list[Column]:
+    """The order in which train rows are numbered."""
     return [
         F.asc_nulls_first(name) if name == "orig_destination_distance" else F.asc_nulls_last(name)
-        for name in ("source_dataset", "id", *TEXT_COLUMNS, *COPIED_COLUMNS)
+        for name in (*TEXT_COLUMNS, *COPIED_COLUMNS)
     ]
 
 

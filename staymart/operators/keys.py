@@ -1,10 +1,12 @@
 """Checking that a table has one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.operators.frames import union_all
+
 
 def key_faults(table: DataFrame, key: Sequence[str], required: Sequence[str] = (), **tallies: str) -> DataFrame:
     """One row: `row_count`, `null_key_rows`, `duplicate_key_groups` and `duplicate_key_rows`.
@@ -24,3 +26,33 @@ def key_faults(table: DataFrame, key: Sequence[str], required: Sequence[str] = (
             *(f"coalesce(sum({name}), 0) AS {name}" for name in tallies),
         )
     )
+
+
+def key_report(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Given only the key columns of each table, its `row_count`, `null_pk` and `duplicate_pk_groups`.
+
+    Only the first key column must be filled. All tables share one aggregation, in which a key is its last column,
+    an integer, and the others as one text.
+    """
+
+    def uniform(number: int, key: DataFrame) -> DataFrame:
+        *leading, last = key.columns
+        others = f"string(struct({', '.join(leading)}))" if leading else "string(NULL)"
+        return key.selectExpr(
+            f"{number} AS table_no", f"{last} AS id", f"{others} AS others", f"{key.columns[0]} IS NULL AS is_null"
+        )
+
+    tables = [uniform(number, key) for number, key in enumerate(keys.values())]
+    no_rows = tables[0].sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id) AS table_no")
+    return (
+        union_all([*tables, no_rows])
+        .groupBy("table_no", "id", "others", "is_null")
+        .agg(F.count("is_null").alias("rows"))
+        .groupBy(F.lit(list(keys))[F.col("table_no")].alias("table_name"))
+        .agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(if(is_null, rows, 0)) AS null_pk"),
+            F.expr("count_if(rows > 1) AS duplicate_pk_groups"),
+        )
+        .withColumn("passed", F.expr("null_pk + duplicate_pk_groups = 0"))
+    )

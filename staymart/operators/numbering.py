@@ -4,6 +4,7 @@ One shuffle cuts the rows into consecutive, sorted ranges. Each range is counted
 which pins the cut; then the totals of the ranges before it, one number per range, are added.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
@@ -28,6 +29,20 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return _across_ranges(_sorted_ranges(rows, order).withColumn(name, place), [name])
 
 
+def number_kinds(rows: DataFrame, kind: str, order: Order, name: str) -> DataFrame:
+    """Number the rows 1..n in `order` for each value of `kind`, a small integer. All kinds share one sort."""
+    ranges = _sorted_ranges(rows, [kind, *order])
+    written = materialize(ranges.withColumn(name, F.monotonically_increasing_id() % _IDS_PER_PARTITION))
+    # A kind continues where the one before it ends, so there are fewer runs than kinds and ranges together.
+    runs = sorted(written.groupBy(kind, "_range").agg(F.min(name), F.count("*")).collect())
+    numbered, shifts = Counter(), {}
+    for value, index, first_place, size in runs:
+        shifts[value + index] = numbered[value] + 1 - first_place
+        numbered[value] += size
+    listed = ", ".join(f"{shifts.get(run, 0)}L" for run in range(max(shifts, default=0) + 1))
+    return written.withColumn(name, F.expr(f"{name} + get(array({listed}), {kind} + _range)")).drop("_range")
+
+
 def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column]) -> DataFrame:
     """Add, for each integer weight (not null, not negative), its sum over all rows up to and including this one.
 

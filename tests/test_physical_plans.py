@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staymart import schema
 from staymart.core.dimensions import USER_LOCATION
-from staymart.core.distance import fill_distance, group_medians
+from staymart.core.distance import apply_fills, fill_distance, group_medians
 from staymart.core.events import distinct_events
 from staymart.core.facts import build_combinations, eligible_from_fact
 from staymart.ingest.csv_files import parse_lines
@@ -65,6 +65,14 @@ def test_a_mart_joins_only_the_dimensions_it_uses_and_never_expands_events(spark
     assert (nodes(text, "Join"), nodes(text, "Expand"), nodes(text, "Exchange")) == (0, 0, 2)
 
 
+def test_observed_distances_bypass_the_fill_join(spark, as_on_a_cluster, plan):
+    events = materialize(spark.range(9).selectExpr("id AS user_city", "if(id < 3, NULL, 1D) AS distance_raw"))
+    fills = materialize(events.selectExpr("user_city", "0 AS level", "2D AS median_distance", "5L AS observations"))
+    joined, bypassing = plan(apply_fills(events, fills), "simple").split("Union")[1].rsplit("+- Project", 1)
+    assert "SortMergeJoin" in joined and "isnull(distance_raw" in joined
+    assert "Exchange" not in bypassing and "isnotnull(distance_raw" in bypassing
+
+
 def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, odd_dir, plan):
     widest = (QUERIES["fct_event"](spark, odd_dir), parse_lines(RawTables(spark, odd_dir).csv_lines, schema.TRAIN))
     with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
