@@ -12,7 +12,8 @@ from staymart.ingest.csv_files import ingest_csv
 from staymart.ingest.fragments import assemble_train
 from staymart.plans.core_layer import build_core_layer
 from staymart.plans.dashboard_tables import build_dashboard_tables
-from staymart.plans.dictionary import write_dictionary
+from staymart.plans.dictionary import document_warehouse, write_dictionary
+from staymart.plans.extend import extend_core_layer
 from staymart.plans.manifest import Manifest
 from staymart.plans.mart_layer import build_main_marts, build_supplementary_marts, ensure_session_buckets
 from staymart.plans.publish import publish
@@ -42,7 +43,7 @@ class _Commands:
         self.options = options
         self.spark = create_session(settings=SHORT_RUN_SETTINGS if options.short_run else None)
         self.warehouse = Warehouse(self.spark, options.warehouse, options.database)
-        self.raw = RawTables(self.spark, options.raw or self.warehouse.path(RAW))
+        self.raw = RawTables(self.spark, options.raw or self.warehouse.path(RAW), options.with_late_rows)
 
     def ingest(self) -> None:
         """Load delivered CSV files into the raw layer."""
@@ -57,6 +58,10 @@ class _Commands:
         """Write the staging layer and the star schema."""
         return build_core_layer(self.raw, self.warehouse)
 
+    def extend_core(self) -> Manifest:
+        """Load the late deliveries into the star schema, keeping all ids."""
+        return extend_core_layer(self.raw.deliveries, self.warehouse)
+
     def build_analytics(self) -> Manifest:
         """Write sessions and the twelve main marts."""
         return build_main_marts(self.warehouse)
@@ -89,8 +94,12 @@ class _Commands:
         """List every stored table and column as CSV."""
         write_dictionary(self.warehouse).select("layer", "table_name", "row_count", "size_bytes").distinct().show(100)
 
+    def lineage(self) -> None:
+        """Write the tables from raw to marts, their columns and what is made from what as CSV."""
+        document_warehouse(self.raw, self.warehouse).select("table_name", "upstream_tables").show(100, truncate=False)
+
     def superseded(self) -> None:
-        """Print the version folders that later writes have replaced."""
+        """Print the folders of replaced versions and of failed writes."""
         for folder in self.warehouse.superseded_folders():
             print(folder)
 
@@ -131,14 +140,16 @@ def _parser() -> ArgumentParser:
         added.add_argument("--raw", help="the folder of raw tables (default: the warehouse's raw layer)")
         added.add_argument("--database", help="also register written tables as views in this catalog database")
         added.add_argument("--short-run", action="store_true", help="tune a local session for small data")
-        added.set_defaults(run=method)
+        added.set_defaults(run=method, with_late_rows=False)
         return added
 
     command(_Commands.ingest).add_argument("landing", help="the folder of train*, test* and destinations* files")
     assemble = command(_Commands.assemble)
     assemble.add_argument("fragments", nargs="+", help="files or folders that end in .parquet, .csv or .csv.gz")
     assemble.add_argument("--expected-rows", type=int, help="refuse the fragments unless they hold this many rows")
-    command(_Commands.build_core)
+    build_core = command(_Commands.build_core)
+    build_core.add_argument("--with-late-rows", action="store_true", help="add the late deliveries to the train log")
+    command(_Commands.extend_core)
     command(_Commands.build_analytics)
     command(_Commands.build_extra_marts)
     command(_Commands.build_dashboard_layer)
@@ -147,6 +158,7 @@ def _parser() -> ArgumentParser:
     command(_Commands.publish).add_argument("--dry-run", action="store_true", help="change no serving table")
     command(_Commands.release)
     command(_Commands.dictionary)
+    command(_Commands.lineage)
     command(_Commands.superseded)
     command(_Commands.session_buckets)
     command(_Commands.merge_late)

@@ -1,6 +1,6 @@
-"""Charts that are declared by a mart, an axis and a metric."""
+"""Charts that are declared by a mart, an axis, metrics and a column to group by."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,19 +10,23 @@ from staymart.operators.frames import labelled_union
 
 
 class Chart(NamedTuple):
-    """`metric` is written `function__column`, as in the registry. With `top`, only the largest values show."""
+    """One series per metric, written `function__column` as in the registry, and per value of `group_by`.
+
+    Without an `axis` a series is a single point. With `top`, only the points with the largest first metric show.
+    """
 
     mart: str
-    axis: str
-    metric: str
+    axis: str | None
+    metrics: Sequence[str]
+    group_by: str | None = None
     top: int | None = None
 
 
 OVERVIEW_CHARTS = {
-    "bookings_by_day": Chart("mart_product_daily", "date_key", "sum__bookings"),
-    "conversion_by_day": Chart("mart_product_daily", "date_key", "avg__booking_row_rate"),
-    "bookings_by_channel": Chart("mart_channel_platform", "channel", "sum__bookings"),
-    "top_destinations": Chart("mart_destination_performance", "destination_id", "sum__bookings", top=100),
+    "bookings_by_day": Chart("mart_product_daily", "date_key", ["sum__bookings"]),
+    "conversion_by_day": Chart("mart_product_daily", "date_key", ["avg__booking_row_rate"]),
+    "bookings_by_channel": Chart("mart_channel_platform", "channel", ["sum__bookings"]),
+    "top_destinations": Chart("mart_destination_performance", "destination_id", ["sum__bookings"], top=100),
 }
 
 
@@ -30,14 +34,19 @@ def charted_marts(charts: Mapping[str, Chart] = OVERVIEW_CHARTS) -> list[str]:
     return sorted({chart.mart for chart in charts.values()})
 
 
-def chart_points(marts: Mapping[str, DataFrame], charts: Mapping[str, Chart] = OVERVIEW_CHARTS) -> DataFrame:
-    """One row per chart and value of its axis, which is given as text."""
-    return labelled_union({name: _points(marts[chart.mart], chart) for name, chart in charts.items()}, "chart")
+def overview_points(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per overview chart and value of its axis."""
+    points = {name: chart_points(marts[chart.mart], chart) for name, chart in OVERVIEW_CHARTS.items()}
+    return labelled_union(points, "chart").select("chart", "axis_value", "value")
 
 
-def _points(mart: DataFrame, chart: Chart) -> DataFrame:
-    function, column = chart.metric.split("__", 1)
-    points = mart.groupBy(chart.axis).agg(F.call_function(function, column).cast("double").alias("value"))
+def chart_points(mart: DataFrame, chart: Chart) -> DataFrame:
+    """One row per `group_value`, `axis_value` (both as text) and `metric`, from one aggregation."""
+    keys = {"group_value": chart.group_by, "axis_value": chart.axis}
+    values = [F.call_function(*metric.split("__", 1)).cast("double").alias(metric) for metric in chart.metrics]
+    points = mart.groupBy(*filter(None, keys.values())).agg(*values)
     if chart.top:
-        points = points.orderBy(F.desc("value"), F.asc_nulls_last(chart.axis)).limit(chart.top)
-    return points.select(F.col(chart.axis).cast("string").alias("axis_value"), "value")
+        in_ties = map(F.asc_nulls_last, filter(None, keys.values()))
+        points = points.orderBy(F.desc(chart.metrics[0]), *in_ties).limit(chart.top)
+    texts = ((F.col(column) if column else F.lit("all")).cast("string").alias(name) for name, column in keys.items())
+    return points.select(*texts, *chart.metrics).unpivot(list(keys), None, "metric", "value")

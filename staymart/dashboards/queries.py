@@ -97,4 +97,4 @@ def dash_overview_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("year_month", "channel", "is_mobile", "lead_days", "stay_nights")
     keyed_by = ["dim_platform", "dim_hotel_market"]
     events = materialize(filled_events(RawTables(spark, data_dir), *columns, dimensions=keyed_by))
-    return charts.chart_points({name: MARTS[name].build(events) for name in charts.charted_marts()})
+    return charts.overview_points({name: MARTS[name].build(events) for name in charts.charted_marts()})

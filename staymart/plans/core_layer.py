@@ -2,19 +2,22 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.core import checks, dimensions, distance, facts, staging
 from staymart.core.events import events_among
 from staymart.errors import MissingInputError
-from staymart.operators.frames import labelled_union
-from staymart.operators.keys import key_faults
+from staymart.operators.frames import labelled_union, literal_table
+from staymart.operators.keys import key_report
+from staymart.plans.lineage import TABLE_NOTES
 from staymart.plans.manifest import Manifest, utc_now
 from staymart.runtime import concurrently
 from staymart.sources.raw import RawTables
 from staymart.sources.warehouse import CORE, STAGING, Warehouse
 
+RAW_INPUTS = ("train_log", "test_log", "destinations")
+
 # Each table's key, by layer. Only the first key column must be filled.
 TABLE_KEYS = {
     STAGING: {"stg_interaction": ("source_dataset", "source_row_id"), "stg_destinations": ("destination_id",)},
@@ -33,16 +36,16 @@ TABLE_KEYS = {
 
 def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
     """Write the staging and core tables, and check them as written."""
-    _require_sources(raw)
+    train, test, destinations = _sources(raw)
     # Ids shift between builds, so later jobs must be able to tell that facts and dimensions are of the same one.
     warehouse = warehouse.new_build()
-    numbered = staging.number_log_rows(raw.train, raw.test)
-    events, features = events_among(numbered), staging.stage_destinations(raw.destinations)
+    numbered = staging.number_log_rows(train, test)
+    events, features = events_among(numbered), staging.stage_destinations(destinations)
     star, plain_dimensions, staged = concurrently(
         raw.spark,
         lambda: _write_facts(events, warehouse),
         lambda: warehouse.write_all(CORE, dimensions.plain_dimensions(events, features)),
-        lambda: warehouse.write_all(STAGING, _staging_tables(raw, numbered)),
+        lambda: warehouse.write_all(STAGING, _staging_tables(raw.folder, numbered, features)),
     )
     tables = staged | plain_dimensions | star
     return Manifest.write(
@@ -50,30 +53,63 @@ def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
         "build_core",
         build_id=warehouse.build_id,
         source=raw.folder,
+        minimum_support=distance.MIN_SUPPORT,
+        holdout_modulus=distance.HOLDOUT_MODULUS,
         tables=_check_keys(tables),
         integrity=checks.fact_integrity(tables, events),
         mapping_stability=checks.mapping_violations(events),
-        row_accounting=checks.account_for_rows(staging.conform(raw.train, raw.test), events),
+        row_accounting=checks.account_for_rows(
+            staging.conform(train, test), tables["stg_interaction"], tables["fct_event"]
+        ),
+        quality=checks.flag_totals(tables["stg_interaction"]),
         distance_coverage=checks.distance_coverage(tables["fct_event"]),
+        used_levels=_used_levels(raw.spark),
+        holdout=tables["distance_validation"],
+        layout=_layout(raw.spark),
     )
 
 
-def _require_sources(raw: RawTables) -> None:
-    raw.require_columns("train_log", "test_log", "destinations")
-    empty = [name for name, log in (("train_log", raw.train), ("test_log", raw.test)) if log.isEmpty()]
-    if empty:
+def manifest_figures(manifest: Manifest) -> DataFrame:
+    """The figures of a core build's manifest as `section`, `item`, `measure` and `value`, to compare builds by."""
+
+    def figures(rows: DataFrame, item: str, *measures: str) -> DataFrame:
+        values = (F.sum(F.col(name).cast("double")).alias(name) for name in measures)
+        return rows.groupBy(F.expr(item).alias("item")).agg(*values).unpivot("item", list(measures), "measure", "value")
+
+    section = manifest.section
+    of_both_logs = F.col("mapping").isin([name for name, mapping in checks.MAPPINGS.items() if not mapping.train_only])
+    settings = ("minimum_support", "holdout_modulus")
+    coverage = manifest.table.select(*settings, F.inline("distance_coverage"))
+    holdout = section("holdout")
+    parts = {
+        "table": figures(section("tables"), "table_name", "row_count", "null_pk", "duplicate_pk_groups"),
+        "quality": figures(section("quality"), "flag", "flagged_rows"),
+        "duplicates": figures(section("row_accounting"), "'all'", "duplicates_flagged", "duplicates_removed"),
+        "mapping": figures(section("mapping_stability").where(of_both_logs), "mapping", "violations"),
+        "integrity": figures(section("integrity"), "check_name", "violations"),
+        "distance": figures(coverage, "'all'", "raw_missing_rows", "imputed_rows", "final_missing_rows", *settings),
+        "used_level": figures(section("used_levels"), "level", "fallback_order"),
+        "holdout": figures(holdout, "imputation_level || ':' || min_support", *holdout.columns[2:]),
+    }
+    return labelled_union(parts, "section")
+
+
+def _sources(raw: RawTables) -> list[DataFrame]:
+    tables = raw.require(*RAW_INPUTS)
+    if empty := [name for name in ("train_log", "test_log") if tables[name].isEmpty()]:
         raise MissingInputError("logs are empty", empty)
+    return list(tables.values())
 
 
-def _staging_tables(raw: RawTables, numbered: DataFrame) -> dict[str, DataFrame]:
+def _staging_tables(folder: str, numbered: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
     loaded_at = F.lit(utc_now()).cast("timestamp_ntz")
-    log_file = F.concat(F.lit(f"{raw.folder}/"), "source_dataset", F.lit("_log"))
+    log_file = F.concat(F.lit(f"{folder}/"), "source_dataset", F.lit("_log"))
     return {
         "stg_interaction": staging.stage_interactions(numbered).withColumns(
             {"source_file": log_file, "loaded_at": loaded_at}
         ),
-        "stg_destinations": staging.stage_destinations(raw.destinations).withColumns(
-            {"source_file": F.lit(f"{raw.folder}/destinations"), "loaded_at": loaded_at}
+        "stg_destinations": features.withColumns(
+            {"source_file": F.lit(f"{folder}/destinations"), "loaded_at": loaded_at}
         ),
     }
 
@@ -94,16 +130,21 @@ def _write_facts(events: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame
 
 
 def _check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    faults = {
-        name: key_faults(tables[name], key, required=key[:1]).withColumn("layer", F.lit(layer))
-        for layer, keys in TABLE_KEYS.items()
+    keys = {name: tables[name].select(*key) for layer in TABLE_KEYS.values() for name, key in layer.items()}
+    layer = F.when(F.col("table_name").isin(*TABLE_KEYS[STAGING]), STAGING).otherwise(CORE).alias("layer")
+    return key_report(keys).select("table_name", layer, "row_count", "null_pk", "duplicate_pk_groups", "passed")
+
+
+def _used_levels(spark: SparkSession) -> DataFrame:
+    names = (level.name for level in distance.APPLIED_LEVELS)
+    return literal_table(spark, enumerate(names, start=1), "fallback_order int, level string")
+
+
+def _layout(spark: SparkSession) -> DataFrame:
+    """What a row of each table is, its key, and the tables that it is made from."""
+    rows = (
+        (name, TABLE_NOTES[name].grain, key, sorted(TABLE_NOTES[name].sources))
+        for keys in TABLE_KEYS.values()
         for name, key in keys.items()
-    }
-    return labelled_union(faults, "table_name").selectExpr(
-        "table_name",
-        "layer",
-        "row_count",
-        "null_key_rows AS null_pk",
-        "duplicate_key_groups AS duplicate_pk_groups",
-        "null_key_rows + duplicate_key_groups = 0 AS passed",
     )
+    return literal_table(spark, rows, "table_name string, grain string, key array<string>, sources array<string>")

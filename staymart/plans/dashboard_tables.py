@@ -12,7 +12,7 @@ from staymart.sources.warehouse import CORE, MART, SERVING, Warehouse
 
 def build_dashboard_tables(warehouse: Warehouse) -> Manifest:
     """From the written core layer and marts, write every chart's table and the headline figures as JSON."""
-    warehouse.require(core=[*EVENT_TABLES, "fct_session"], marts=MARTS)
+    warehouse = warehouse.on_build_of(core=[*EVENT_TABLES, "fct_session"], marts=MARTS)
     written = warehouse.write_all(SERVING, _chart_tables(warehouse))
     warehouse.report("kpi_snapshot", "json").replace(written["kpi_snapshot"])
     sizes = {name: table.selectExpr("count(*) AS row_count") for name, table in written.items()}
@@ -37,5 +37,5 @@ def _chart_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
         "dash_retention_curve": retention.retention_curve(cohorts),
         "dash_cohort_milestones": retention.cohort_milestones(cohorts),
         "dash_booking_ladder": retention.booking_ladder(marts["mart_booking_frequency_exact"]),
-        "dash_overview_charts": charts.chart_points(marts),
+        "dash_overview_charts": charts.overview_points(marts),
     }

@@ -1,13 +1,19 @@
-"""The data dictionary of a warehouse."""
+"""The documentation of a warehouse: its tables, their columns, and what is made from what."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from staymart.marts.catalog import MARTS
 from staymart.operators.frames import literal_table
-from staymart.plans.core_layer import TABLE_KEYS
+from staymart.plans.core_layer import RAW_INPUTS, TABLE_KEYS
+from staymart.plans.glossary import describe_column
+from staymart.plans.lineage import TABLE_NOTES
 from staymart.runtime import for_each
 from staymart.sessions.facts import SESSION_TABLE_KEYS
-from staymart.sources.warehouse import CORE, STAGING, TABLE_LAYERS, Warehouse
+from staymart.sources.raw import RawTables
+from staymart.sources.warehouse import CORE, MART, RAW, SERVING, STAGING, TABLE_LAYERS, Warehouse
 
 _KEYS = {
     **TABLE_KEYS[STAGING],
@@ -16,24 +22,83 @@ _KEYS = {
     **{name: mart.grain for name, mart in MARTS.items()},
 }
 _COLUMNS = (
-    "layer string, table_name string, row_count bigint, size_bytes bigint,"
-    " position int, column_name string, data_type string, is_key boolean"
+    "layer string, table_name string, row_count bigint, size_bytes bigint, grain string, upstream_tables string,"
+    " position int, column_name string, data_type string, is_key boolean, is_nullable boolean, description string"
+)
+_TABLES = (
+    "table_name string, layer string, row_count bigint, grain string, description string, upstream_tables string,"
+    " location string"
 )
 
 
+class _Stored(NamedTuple):
+    """A table as it is found in storage. Only file footers are read for this."""
+
+    layer: str
+    name: str
+    rows: DataFrame
+    row_count: int
+    size_bytes: int | None
+    location: str
+
+    @property
+    def grain(self) -> str | None:
+        return TABLE_NOTES[self.name].grain if self.name in TABLE_NOTES else None
+
+    @property
+    def sources(self) -> Mapping[str, str]:
+        if self.layer == SERVING and self.name in MARTS:
+            return {self.name: "publish with plain types"}
+        return TABLE_NOTES[self.name].sources if self.name in TABLE_NOTES else {}
+
+    @property
+    def upstream(self) -> str:
+        return ",".join(sorted(self.sources))
+
+
 def write_dictionary(warehouse: Warehouse) -> DataFrame:
-    """Write as CSV one row per column of every stored table. Only file footers are read."""
+    """Write as CSV one row per column of every stored table."""
+    return _write_columns(warehouse, _stored_tables(warehouse, TABLE_LAYERS))
 
-    def describe(qualified_name: str) -> list[tuple]:
+
+def document_warehouse(raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    """Write as CSV the tables from raw to marts, their columns and the edges between them; return the tables."""
+    tables = [
+        _Stored(RAW, name, rows, rows.count(), None, raw.folder) for name, rows in raw.require(*RAW_INPUTS).items()
+    ]
+    tables += _stored_tables(warehouse, (STAGING, CORE, MART))
+    _write_columns(warehouse, tables)
+    tables = [table for table in tables if table.name in TABLE_NOTES]
+    edges = [(source, table.name, processing) for table in tables for source, processing in table.sources.items()]
+    lineage = literal_table(warehouse.spark, edges, "source_table string, target_table string, processing string")
+    warehouse.report("lineage", "csv").replace(lineage)
+
+    def entry(table: _Stored) -> tuple:
+        about = (table.grain, TABLE_NOTES[table.name].description, table.upstream)
+        return table.name, table.layer, table.row_count, *about, table.location
+
+    catalogue = literal_table(warehouse.spark, map(entry, tables), _TABLES)
+    return warehouse.report("table_catalogue", "csv").replace(catalogue)
+
+
+def _stored_tables(warehouse: Warehouse, layers: tuple[str, ...]) -> list[_Stored]:
+    def inspect(qualified_name: str) -> _Stored:
         layer, name = qualified_name.split(".")
         table = warehouse.table(layer, name)
         rows = table.read()
-        size = (rows.count(), table.size_bytes())
-        return [
-            (layer, name, *size, position, column, data_type, column in _KEYS.get(name, ()))
-            for position, (column, data_type) in enumerate(rows.dtypes, start=1)
-        ]
-
-    names = [f"{layer}.{name}" for layer in TABLE_LAYERS for name in warehouse.names(layer)]
-    entries = [entry for table in for_each(warehouse.spark, names, describe).values() for entry in table]
+        return _Stored(layer, name, rows, rows.count(), table.size_bytes(), table.location.path)
+
+    names = [f"{layer}.{name}" for layer in layers for name in warehouse.names(layer)]
+    return list(for_each(warehouse.spark, names, inspect).values())
+
+
+def _write_columns(warehouse: Warehouse, tables: list[_Stored]) -> DataFrame:
+    """Files declare every column nullable; a column counts as filled here if a build checks that it is."""
+    filled = {(layer, name, key[0]) for layer, keys in TABLE_KEYS.items() for name, key in keys.items()}
+    entries = []
+    for table in tables:
+        about = (table.layer, table.name, table.row_count, table.size_bytes, table.grain, table.upstream)
+        for position, (column, data_type) in enumerate(table.rows.dtypes, start=1):
+            roles = (column in _KEYS.get(table.name, ()), (table.layer, table.name, column) not in filled)
+            entries.append((*about, position, column, data_type, *roles, describe_column(column)))
     return warehouse.report("data_dictionary", "csv").replace(literal_table(warehouse.spark, entries, _COLUMNS))

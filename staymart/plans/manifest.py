@@ -5,13 +5,12 @@ from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.frames import side_by_side
 from staymart.runtime import for_each
-from staymart.sources.scratch import materialize
-from staymart.sources.warehouse import Warehouse
+from staymart.sources.warehouse import REPORTS, Warehouse
 
 
 def utc_now() -> str:
@@ -26,18 +25,23 @@ class Manifest:
 
     @classmethod
     def write(cls, warehouse: Warehouse, job: str, **entries: DataFrame | str | int | bool) -> "Manifest":
-        """Compute the sections among `entries` side by side, and store them with the plain values."""
-        entries = {"job": job, **entries}
+        """Compute the sections among `entries` side by side, and store them with the plain values.
+
+        The manifest is registered as the view `reports_<job>_manifest`.
+        """
+        spark, entries = warehouse.spark, {"job": job, **entries}
         sections = [name for name, entry in entries.items() if isinstance(entry, DataFrame)]
 
-        def nest(name: str) -> DataFrame:
-            return materialize(entries[name].selectExpr(f"sort_array(collect_list(struct(*))) AS {name}"))
+        def nest(name: str) -> pa.Array:
+            rows = entries[name].toArrow()
+            return pa.array([rows.to_pylist()], pa.list_(pa.struct(rows.schema)))
 
-        row = side_by_side(*for_each(warehouse.spark, sections, nest).values()).select(
+        row = spark.createDataFrame(pa.table(for_each(spark, sections, nest))).select(
             F.lit(utc_now()).alias("finished_at"),
-            *(name if name in sections else F.lit(entry).alias(name) for name, entry in entries.items()),
+            *((F.sort_array(name) if name in sections else F.lit(one)).alias(name) for name, one in entries.items()),
         )
-        return cls(warehouse.report(f"{job}_manifest", "json").replace(row))
+        warehouse.report(f"{job}_manifest", "json").replace(row)
+        return cls(warehouse.register(REPORTS, f"{job}_manifest", "json"))
 
     @classmethod
     def read(cls, warehouse: Warehouse, job: str) -> "Manifest":

@@ -1,5 +1,6 @@
 """The jobs that write sessions and marts."""
 
+import json
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,11 @@ from staymart.core.shortcut import filled_events
 from staymart.core.staging import conform
 from staymart.marts.catalog import EVENT_INPUTS, EXTRA_MARTS, LOOKED_UP_INPUTS, MAIN_MARTS, MARTS
 from staymart.marts.daily import SESSION_DAILY_INPUTS
-from staymart.operators.frames import labelled_union
+from staymart.operators.frames import labelled_union, literal_table
 from staymart.plans.manifest import Manifest
 from staymart.runtime import concurrently, for_each
 from staymart.sessions import facts
-from staymart.sessions.buckets import SessionBuckets
+from staymart.sessions.buckets import BUILT, REUSED, SessionBuckets
 from staymart.sessions.checks import check_sessions
 from staymart.sessions.rule import RULE_VERSION, session_totals
 from staymart.sessions.sensitivity import compare_gaps
@@ -24,6 +25,7 @@ from staymart.sources.scratch import materialize, materialized
 from staymart.sources.warehouse import CORE, MART, Warehouse
 
 EVENT_TABLES = ("fct_event", "dim_user_location", "dim_hotel_market", "dim_search_params")
+_MAIN_INPUTS = (*EVENT_TABLES, "dim_date", "distance_validation")
 _BOOKING_COLUMNS = ("bookings", "booking_row_count", "bookings_made_on_date")
 
 
@@ -48,14 +50,12 @@ def write_marts(warehouse: Warehouse, names: Collection[str], **inputs: DataFram
 
 
 def build_main_marts(warehouse: Warehouse) -> Manifest:
-    """From the written core layer, write the two session tables and the twelve main marts."""
-    core_build = warehouse.common_build(CORE, [*EVENT_TABLES, "dim_date", "distance_validation"])
+    """From the written core layer, write the twelve main marts, and the two session tables unless they are current."""
+    warehouse.common_build(CORE, _MAIN_INPUTS)
+    warehouse = warehouse.on_build_of(core=_MAIN_INPUTS)
     events = stored_events(warehouse)
-    sessions, _ = concurrently(
-        warehouse.spark,
-        lambda: _write_sessions(events, warehouse),
-        lambda: warehouse.report("session_sensitivity", "csv").replace(compare_gaps(events)),
-    )
+    session_action = _ensure_sessions(events, warehouse)
+    sessions = {name: warehouse.register(CORE, name) for name in facts.SESSION_TABLE_KEYS}
     inputs = {
         "events": events,
         "sessions": facts.totals_from_fact(sessions["fct_session"]),
@@ -70,17 +70,37 @@ def build_main_marts(warehouse: Warehouse) -> Manifest:
     return Manifest.write(
         warehouse,
         "build_analytics",
-        core_build_id=core_build,
+        core_build_id=warehouse.build_id,
         session_rule_version=RULE_VERSION,
+        session_action=session_action,
         tables=_count_bookings(sessions, CORE).unionByName(_count_bookings(marts, MART)),
         sessions=session_checks,
     )
 
 
-def _write_sessions(events: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+def _ensure_sessions(events: DataFrame, warehouse: Warehouse) -> str:
+    """Write the session tables and their sensitivity report, unless they are complete and current; say which."""
+    stored = warehouse.report("session_signature", "json")
+    sensitivity = warehouse.report("session_sensitivity", "csv")
+    tables = [sensitivity, *(warehouse.table(CORE, name) for name in facts.SESSION_TABLE_KEYS)]
+
+    def signature() -> str:
+        """What the tables were made from, and their present sizes, so that even one lost file changes it."""
+        states = [table.exists() and (table.versions()[-1].number, table.size_bytes()) for table in tables]
+        return json.dumps([RULE_VERSION, warehouse.build_id, states])
+
+    if stored.exists() and stored.read().first().signature == signature():
+        return REUSED
+    spark = warehouse.spark
+    concurrently(spark, lambda: _write_sessions(events, warehouse), lambda: sensitivity.replace(compare_gaps(events)))
+    stored.replace(literal_table(spark, [(signature(),)], "signature string"))
+    return BUILT
+
+
+def _write_sessions(events: DataFrame, warehouse: Warehouse) -> None:
     with materialized(facts.assign_sessions(events).select(*facts.SESSION_EVENT_COLUMNS)) as assigned:
         tables = {"event_session_map": facts.session_map(assigned), "fct_session": facts.session_fact(assigned)}
-        return warehouse.write_all(CORE, tables)
+        warehouse.write_all(CORE, tables)
 
 
 def _count_bookings(tables: Mapping[str, DataFrame], layer: str) -> DataFrame:
@@ -94,7 +114,7 @@ def _count_bookings(tables: Mapping[str, DataFrame], layer: str) -> DataFrame:
 
 def build_supplementary_marts(warehouse: Warehouse) -> Manifest:
     """Add the package profile and the exact booking frequency to a built warehouse."""
-    warehouse.require(core=EVENT_TABLES, marts=["mart_user_360"])
+    warehouse = warehouse.on_build_of(core=EVENT_TABLES, marts=["mart_user_360"])
     marts = write_marts(
         warehouse, EXTRA_MARTS, events=stored_events(warehouse), mart_user_360=warehouse.read(MART, "mart_user_360")
     )
@@ -131,4 +151,4 @@ def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str
         events = filled_events(raw, *EVENT_INPUTS, dimensions=keyed_by)
     events = materialize(events.select(*EVENT_INPUTS, *LOOKED_UP_INPUTS))
     sessions = materialize(session_totals(events).select(*SESSION_DAILY_INPUTS))
-    return write_marts(warehouse, names, events=events, sessions=sessions, **inputs)
+    return write_marts(warehouse.new_build(), names, events=events, sessions=sessions, **inputs)

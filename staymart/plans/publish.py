@@ -30,11 +30,13 @@ def publish(warehouse: Warehouse, registry: DataFrame, dry_run: bool = False) ->
     """Replace the serving table and the metric definitions of every registered mart.
 
     A registered name is refused, and fails the job, unless it is one of the known marts and has been
-    written; so no text from the registry ever becomes a path. A dry run only reports.
+    written; so no text from the registry ever becomes a path. A dry run only reports. Marts from an older
+    build of the core layer fail the job before it writes anything.
     """
     known_names = registry.select("mart_name").where(F.col("mart_name").isin(*MARTS)).distinct()
     registered = [row.mart_name for row in known_names.collect()]
     accepted = sorted(set(registered) - set(warehouse.missing(MART, registered)))
+    warehouse = warehouse.on_build_of(marts=accepted)
 
     def load(name: str) -> tuple:
         source = warehouse.table(MART, name)

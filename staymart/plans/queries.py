@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.plans.core_layer import build_core_layer
-from staymart.plans.dictionary import write_dictionary
+from staymart.marts.catalog import MARTS
+from staymart.plans.core_layer import build_core_layer, manifest_figures
+from staymart.plans.dictionary import document_warehouse, write_dictionary
+from staymart.plans.extend import LATE_EVENTS, extend_core_layer
+from staymart.plans.manifest import Manifest
 from staymart.plans.mart_layer import (
+    EVENT_TABLES,
     build_main_marts,
     build_marts_only,
     build_supplementary_marts,
@@ -16,10 +20,10 @@ from staymart.plans.release import build_for_dashboard, release
 from staymart.plans.validate import validate_folder
 from staymart.sessions.rule import session_totals
 from staymart.sources.raw import RawTables
-from staymart.sources.warehouse import Warehouse
+from staymart.sources.warehouse import CORE, STAGING, Warehouse
 from staymart.validation.marts import FAULTS, column_catalogue
 from staymart.validation.reconcile import RECONCILED_MARTS, reconcile
-from staymart.validation.registry import check_registry, evaluate_metrics
+from staymart.validation.registry import check_registry, evaluate_metrics, grouped_series
 
 
 def _fresh(spark: SparkSession, data_dir: str) -> tuple[RawTables, Warehouse]:
@@ -31,6 +35,39 @@ def build_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_core_layer(*_fresh(spark, data_dir)).section("tables")
 
 
+def core_build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts, checks, settings and hold-out errors of a core build, read back from its manifest."""
+    raw, warehouse = _fresh(spark, data_dir)
+    build_core_layer(raw, warehouse)
+    return manifest_figures(Manifest.read(warehouse, "build_core"))
+
+
+def extend_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the late deliveries into a fresh core layer without a rebuild; return the added events as stored."""
+    raw, warehouse = _fresh(spark, data_dir)
+    build_core_layer(raw, warehouse)
+    extend_core_layer(raw.deliveries, warehouse)
+    arrivals = warehouse.read(STAGING, LATE_EVENTS).select("event_id", "loaded_at")
+    return arrivals.join(warehouse.read(CORE, "fct_event"), "event_id").select(
+        *arrivals.columns,
+        "event_ts",
+        "event_date_key",
+        "checkin_date_key",
+        "checkout_date_key",
+        "user_id",
+        "user_location_id",
+        "platform_id",
+        "destination_id",
+        "hotel_market_id",
+        "hotel_cluster_id",
+        "search_params_id",
+        "is_booking",
+        "cnt",
+        "distance_filled",
+        "distance_imputation_level",
+    )
+
+
 def build_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """On a fresh core layer, write sessions and the twelve main marts; report their sizes and bookings."""
     raw, warehouse = _fresh(spark, data_dir)
@@ -43,7 +80,8 @@ def build_extra_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, warehouse = _fresh(spark, data_dir)
     build_core_layer(raw, warehouse)
     events = stored_events(warehouse)
-    write_marts(warehouse, ["mart_user_360"], events=events, sessions=session_totals(events))
+    of_this_build = warehouse.on_build_of(core=EVENT_TABLES)
+    write_marts(of_this_build, ["mart_user_360"], events=events, sessions=session_totals(events))
     return build_supplementary_marts(warehouse).section("tables").drop("grain")
 
 
@@ -92,6 +130,13 @@ def registry_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_metrics(raw.registry, build_marts_only(raw, warehouse))
 
 
+def registry_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered metric along its mart's time column, in one series per value of each other key column."""
+    raw, warehouse = _fresh(spark, data_dir)
+    grouped = [name for name, mart in MARTS.items() if len(mart.grain) > 1]
+    return grouped_series(raw.registry, build_marts_only(raw, warehouse, grouped))
+
+
 def profile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls, distinct values and grain role of every mart column, written as CSV."""
     raw, warehouse = _fresh(spark, data_dir)
@@ -103,3 +148,12 @@ def core_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, warehouse = _fresh(spark, data_dir)
     build_core_layer(raw, warehouse)
     return write_dictionary(warehouse)
+
+
+def warehouse_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table of a fully built warehouse with its grain, its purpose and the tables it is made from."""
+    raw, warehouse = _fresh(spark, data_dir)
+    build_core_layer(raw, warehouse)
+    build_main_marts(warehouse)
+    build_supplementary_marts(warehouse)
+    return document_warehouse(raw, warehouse).drop("location")

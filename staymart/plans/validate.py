@@ -20,8 +20,11 @@ def find_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def validate_folder(warehouse: Warehouse, registry: DataFrame, folder: str | None = None) -> Manifest:
     """Check every mart, their agreement with each other, and the registry; the manifest lists all failures.
 
-    The marts are the warehouse's own unless `folder` names another place, such as an export.
+    The marts are the warehouse's own unless `folder` names another place, such as an export. Its own must
+    all come from the present core layer.
     """
+    if not folder:
+        warehouse.on_build_of(marts=[name for name in warehouse.names(MART) if name in MARTS])
     folder = folder or warehouse.path(MART)
     marts = find_marts(warehouse.spark, folder)
     return Manifest.write(

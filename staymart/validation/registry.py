@@ -3,13 +3,13 @@
 A metric is written `function__column`. All names are compared exactly.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import groupby
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from staymart.dashboards.charts import Chart, chart_points
 from staymart.marts.catalog import MARTS
 from staymart.operators.frames import literal_table, union_all
 
@@ -67,26 +67,41 @@ def _looked_up_entries(registry: DataFrame, marts: Mapping[str, DataFrame]) -> D
 
 def evaluate_metrics(registry: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """Every sound metric over its whole mart (period `all`) and for each value of the mart's time column."""
+    registered = list(_registered_charts(registry, marts))
+    charts = [*(chart._replace(axis=None) for chart in registered), *(chart for chart in registered if chart.axis)]
+    return _series(registry.sparkSession, charts, marts).select("mart_name", "metric", "period", "value")
+
+
+def grouped_series(registry: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+    """For each mart with several key columns, its sound metrics along the time column, by each other key column."""
+    charts = [
+        chart._replace(group_by=column)
+        for chart in _registered_charts(registry, marts)
+        for column in MARTS[chart.mart].grain
+        if len(MARTS[chart.mart].grain) > 1 and column != chart.axis
+    ]
+    return _series(registry.sparkSession, charts, marts)
+
+
+def _registered_charts(registry: DataFrame, marts: Mapping[str, DataFrame]) -> Iterator[Chart]:
+    """For each mart that has sound metrics, these along its time column, if that is sound too."""
     # At most one row per mart, column and function, however long the registry is.
     sound = (
         _looked_up_entries(registry, marts)
         .where("status = 'ok' AND (kind = 'time_column' OR function = 'count' OR is_numeric)")
         .collect()
     )
-    values = [literal_table(registry.sparkSession, [], "mart_name string, metric string, period string, value double")]
-    for name, entries in groupby(sorted(sound, key=lambda row: row.mart_name), lambda row: row.mart_name):
-        values += [part.withColumn("mart_name", F.lit(name)) for part in _evaluate(marts[name], list(entries))]
-    return union_all(values)
-
-
-def _evaluate(mart: DataFrame, entries: Sequence[Row]) -> list[DataFrame]:
-    metrics = [row for row in entries if row.kind == "metric"]
-    if not metrics:
-        return []
-    aggregates = [F.expr(f"double({row.function}(`{row.column_name}`))").alias(row.item) for row in metrics]
-    periods = [mart.agg(F.lit("all").alias("period"), *aggregates)]
-    for row in entries:
-        if row.kind == "time_column":
-            time = F.col(row.column_name)
-            periods.append(mart.where(time.isNotNull()).groupBy(time.cast("string").alias("period")).agg(*aggregates))
-    return [wide.unpivot("period", None, "metric", "value") for wide in periods]
+    axes = {row.mart_name: row.item for row in sound if row.kind == "time_column"}
+    for name in marts:
+        if metrics := sorted(row.item for row in sound if (row.mart_name, row.kind) == (name, "metric")):
+            yield Chart(name, axes.get(name), metrics)
+
+
+def _series(spark: SparkSession, charts: list[Chart], marts: Mapping[str, DataFrame]) -> DataFrame:
+    def points(chart: Chart) -> DataFrame:
+        mart = marts[chart.mart].dropna(subset=[chart.axis]) if chart.axis else marts[chart.mart]
+        labels = {"mart_name": F.lit(chart.mart), "group_column": F.lit(chart.group_by)}
+        return chart_points(mart, chart).withColumns(labels).withColumnRenamed("axis_value", "period")
+
+    columns = "mart_name string, group_column string, group_value string, period string, metric string, value double"
+    return union_all([literal_table(spark, [], columns), *map(points, charts)])

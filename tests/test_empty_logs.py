@@ -11,8 +11,11 @@ REFUSE_EMPTY_LOGS = {
     "build_core",
     "build_dashboard_layer",
     "build_extra_marts",
+    "core_build_manifest",
     "core_data_dictionary",
+    "extend_star_schema",
     "release_marts",
+    "warehouse_lineage",
 }
 FIXED_ROWS = {
     "core_dimensions": 24,

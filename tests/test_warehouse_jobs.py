@@ -1,6 +1,7 @@
 """The batch jobs on one small warehouse: reruns, missing inputs, damaged tables, publishing and releasing."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart import schema
+from staymart.core import staging
 from staymart.core.checks import fact_integrity
-from staymart.errors import MissingInputError, StageFailedError, WarehouseError
+from staymart.errors import MissingInputError, StageFailedError, StaleInputError, WarehouseError
 from staymart.marts.catalog import EXTRA_MARTS, MARTS
 from staymart.plans.core_layer import TABLE_KEYS, build_core_layer
 from staymart.plans.dashboard_tables import build_dashboard_tables
-from staymart.plans.dictionary import write_dictionary
+from staymart.plans.dictionary import document_warehouse, write_dictionary
+from staymart.plans.extend import extend_core_layer
 from staymart.plans.manifest import Manifest
 from staymart.plans.mart_layer import build_main_marts, build_supplementary_marts, ensure_session_buckets, stored_events
 from staymart.plans.publish import METRIC_DEFINITIONS, publish
@@ -25,6 +28,7 @@ from staymart.sessions.checks import FAULTS, check_sessions
 from staymart.sources.raw import RawTables
 from staymart.sources.warehouse import CORE, MART, SERVING, STAGING, Warehouse
 from staymart.sql_specs import spec_sql, with_dependencies
+from tests.odd_data import odd_tables
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -95,6 +99,22 @@ def test_the_dictionary_lists_every_table_with_its_key(warehouse):
     assert dictionary.where("table_name = 'fct_event'").first().row_count == fact.count()
 
 
+def test_the_lineage_covers_every_table_and_column(spark, warehouse, odd_dir):
+    tables = {row.table_name: row for row in document_warehouse(RawTables(spark, odd_dir), warehouse).collect()}
+
+    def origins(name: str) -> set[str]:
+        sources = filter(None, tables[name].upstream_tables.split(","))
+        return {origin for source in sources for origin in (source, *origins(source))}
+
+    assert len(tables) == 34 and all(row.grain and row.description and row.location for row in tables.values())
+    assert [tables[name].upstream_tables for name in ("train_log", "stg_interaction")] == ["", "test_log,train_log"]
+    assert all("train_log" in origins(name) for name in (TABLE_KEYS[CORE].keys() | MARTS.keys()) - {"dim_hour"})
+    assert {name for name in MARTS if "fct_event" not in origins(name)} == {"mart_distance_quality"}
+    assert tables["fct_booking"].row_count == warehouse.read(CORE, "fct_booking").count()
+    assert tuples(warehouse.report("data_dictionary", "csv").read().where("description IS NULL"), "column_name") == []
+    assert ("fct_event", "fct_booking", "keep the bookings") in tuples(warehouse.report("lineage", "csv").read())
+
+
 def test_a_stopped_build_is_not_built_on_and_its_rerun_gives_the_same_rows(spark, built, warehouse, odd_dir):
     with pytest.raises(Stop), stop_at_commit("/fct_event/"):
         build_core_layer(RawTables(spark, odd_dir), warehouse)
@@ -105,6 +125,64 @@ def test_a_stopped_build_is_not_built_on_and_its_rerun_gives_the_same_rows(spark
     assert warehouse.common_build(CORE, TABLE_KEYS[CORE]) == rerun.content["build_id"]
     assert_same_table(rerun.section("tables"), Manifest.read(built, "build_core").section("tables"))
     assert_same_table(warehouse.read(CORE, "fct_event"), built.read(CORE, "fct_event"))
+    assert spark.table("reports_build_core_manifest").first().build_id == rerun.content["build_id"]
+
+    # The sessions and marts are now older than the core layer.
+    before, entries = files(warehouse.root), registry(spark, {"mart_user_360": None})
+    for job in (build_supplementary_marts, build_dashboard_tables):
+        with pytest.raises(StaleInputError, match="marts.mart_user_360"):
+            job(warehouse)
+    for job in (validate_folder, publish):
+        with pytest.raises(StaleInputError, match="marts.mart_user_360"):
+            job(warehouse, entries)
+    assert files(warehouse.root) == before
+
+
+def test_a_lost_staging_row_fails_the_build(spark, tmp_path, monkeypatch):
+    stage = staging.stage_interactions
+    monkeypatch.setattr(staging, "stage_interactions", lambda numbered: stage(numbered).where("duplicate_rank = 1"))
+    raw = RawTables(spark, write_raw_tables(tmp_path, train_log=[train_row()] * 2, test_log=[search_row(1)]))
+    (failure,) = build_core_layer(raw, Warehouse(spark, str(tmp_path / "warehouse"))).failures
+    assert failure.startswith("row_accounting: source_dataset=train, raw_rows=2, staging_rows=1")
+
+
+def test_late_deliveries_extend_the_star_schema_also_after_a_stop(spark, built, warehouse):
+    def late(day: int, time: str, **changes) -> dict:
+        return train_row(time, **{"user_id": 777_777, "loaded_at": datetime(2015, 1, day), **changes})
+
+    known = odd_tables()["train_log"][0] | {"loaded_at": datetime(2015, 1, 1)}
+    rows = [
+        late(2, "2014-01-01 00:00:00", site_name=901, is_booking=1),
+        late(1, "2014-09-09 09:00:00", site_name=903, srch_destination_id=777_777),
+        late(1, "junk", site_name=902),
+        late(2, "other junk", site_name=902),
+        late(2, "2014-09-09 09:00:00", site_name=903, srch_destination_id=777_777),
+        known,
+    ]
+    deliveries = frame(spark, rows, schema.DELIVERIES)
+    with pytest.raises(Stop), stop_at_commit("/fct_event/"):
+        extend_core_layer(deliveries.where("day(loaded_at) = 1"), warehouse)
+    with pytest.raises(WarehouseError, match="did not finish"):
+        build_main_marts(warehouse)
+    assert extend_core_layer(deliveries, warehouse).passed
+    loaded = files(warehouse.path(CORE))
+    assert extend_core_layer(deliveries, warehouse).passed and files(warehouse.path(CORE)) == loaded
+
+    def added(name: str):
+        return warehouse.read(CORE, name).exceptAll(built.read(CORE, name))
+
+    events, platforms = (built.read(CORE, name).count() for name in ("fct_event", "dim_platform"))
+    assert tuples(added("dim_platform")) == [(platforms + 1, 902, 3), (platforms + 2, 903, 3), (platforms + 3, 901, 3)]
+    assert tuples(added("fct_event"), "event_id", "event_date_key", "platform_id") == [
+        (events + 1, 20140909, platforms + 2),
+        (events + 2, None, platforms + 1),
+        (events + 3, 20140101, platforms + 3),
+    ]
+    assert tuples(added("fct_booking"), "booking_id") == [(events + 3,)]
+    assert tuples(added("dim_user")) == tuples(added("dim_destination"), "destination_id") == [(777_777,)]
+    assert spark.table("core_fct_event").count() == events + 3
+    with pytest.raises(StaleInputError):
+        build_supplementary_marts(warehouse)
 
 
 def test_the_supplementary_job_touches_only_its_own_tables(warehouse):
@@ -248,7 +326,7 @@ def test_a_release_publishes_only_while_every_check_passes(spark, tmp_path):
 
     released = release(warehouse, registry(spark, dict.fromkeys(MARTS)))
     assert released.passed and not warehouse.missing(SERVING, MARTS)
-    served = files(warehouse.path(SERVING))
+    served, sessions = files(warehouse.path(SERVING)), files(warehouse.path(CORE))
 
     refused = release(warehouse, registry(spark, dict.fromkeys(MARTS) | {"mart_user_360": ["median__sessions"]}))
     assert tuples(refused.summary(), "stage_no", "status", "failures") == [
@@ -260,6 +338,11 @@ def test_a_release_publishes_only_while_every_check_passes(spark, tmp_path):
     assert "validate_marts" in refused.failures[0] and "median__sessions" in refused.failures[0]
     assert files(warehouse.path(SERVING)) == served
 
+    assert Manifest.read(warehouse, "build_analytics").content["session_action"] == "reused"
+    assert files(warehouse.path(CORE)) == sessions
+    next(Path(warehouse.path(CORE, "fct_session")).rglob("*.parquet")).unlink()
+    assert build_main_marts(warehouse).content["session_action"] == "built"
+
 
 def test_session_buckets_are_reused_until_they_are_damaged_or_stale(spark, warehouse):
     def newest() -> Path:
