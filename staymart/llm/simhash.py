@@ -83,7 +83,8 @@ def hamming_links(prints: DataFrame, max_distance: int, tile_leaves: int = 500_0
                 yield pa.record_batch({"a": values[linked], "b": values[first[linked]]})
 
     tiles = _subtrie_tiles(prints.select("fingerprint").distinct(), max_distance, tile_leaves)
-    return tiles.mapInArrow(join_subtries, "a bigint, b bigint")
+    # A retried task may choose another forest. Writing it whole keeps parts of two forests from meeting in a shuffle.
+    return stored(tiles.mapInArrow(join_subtries, "a bigint, b bigint"))
 
 
 def _subtrie_tiles(distinct: DataFrame, max_distance: int, tile_leaves: int) -> DataFrame:
