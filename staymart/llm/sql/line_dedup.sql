@@ -13,7 +13,8 @@ pairs AS MATERIALIZED (
     SELECT later.place, earlier.line AS a, later.line AS b
     FROM firsts AS earlier
     JOIN firsts AS later ON later.size BETWEEN earlier.size - 2 AND earlier.size + 2 AND earlier.place < later.place
-    WHERE least(earlier.size, later.size) >= 30 AND (contains(b, a[:10]) OR contains(b, a[11:20]) OR contains(b, a[21:30]))
+    WHERE least(earlier.size, later.size) >= 30
+        AND (contains(b, a[:10]) OR contains(b, a[11:20]) OR contains(b, a[21:30]))
 ),
 -- DuckDB counts edits in bytes, so the other characters of each pair stand in as control characters.
 near AS (

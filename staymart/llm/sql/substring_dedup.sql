@@ -12,10 +12,12 @@ windows AS (
     FROM placed
 ),
 counted AS (
-    SELECT row_id, place, word, place + 34 <= n_words AND count(*) OVER (PARTITION BY run) > 1 AS is_repeated FROM windows
+    SELECT row_id, place, word, place + 34 <= n_words AND count(*) OVER (PARTITION BY run) > 1 AS is_repeated
+    FROM windows
 ),
 judged AS (
-    SELECT *, bool_or(is_repeated) OVER (PARTITION BY row_id ORDER BY place ROWS 34 PRECEDING) AS is_removed FROM counted
+    SELECT *, bool_or(is_repeated) OVER (PARTITION BY row_id ORDER BY place ROWS 34 PRECEDING) AS is_removed
+    FROM counted
 )
 SELECT
     doc_id,

@@ -27,7 +27,7 @@ from staymart.errors import MissingInputError, WarehouseError
 from staymart.llm import pfor
 from staymart.llm.chunks import ChunkEncoder, plain_word_test, read_definition
 from staymart.llm.documents import corpus_order, keyed_texts
-from staymart.llm.tasks import as_lists, offsets_of, per_worker, sliced, value_sizes
+from staymart.llm.tasks import offsets_of, per_worker, sliced, value_sizes
 from staymart.sources.files import Location
 
 MAGIC, END_MARK = b"PFORIDS1", b"PFOREND1"

@@ -19,7 +19,8 @@ from staymart.llm.token_files import library_encoder
 from tests.llm.corpus import bag, documents, odd_documents
 
 TOKENIZERS = [TOKENIZER, "byte_bpe_50k.json"]
-AWKWARD = [*"aeht'sdlm. \n\t\u00a0\u2003\x85\x1c1!<>|/wİΣß\u0301😀", "  ", "aaa", "</w>", "<|endoftext|>", "<|startoftext|>"]
+AWKWARD = [*"aeht'sdlm. \n\t\u00a0\u2003\x85\x1c1!<>|/wİΣß\u0301😀", "  ", "aaa"]
+AWKWARD += ["</w>", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=30).map("".join), max_size=5)
 
 

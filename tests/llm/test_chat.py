@@ -41,7 +41,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
 
     roles = ["user", "assistant", "assistant", "system", None, "[SAYS]\\"]
     ids = [None, *[1] * 20, *range(2, 40)]
-    rows = [(generator.choice(ids), generator.choice([None, *range(9)]), generator.choice(roles), text()) for _ in ids * 6]
+    rows = [(*map(generator.choice, (ids, [None, *range(9)], roles)), text()) for _ in ids * 6]
     rows += rows[:20] + [(50, 0, "assistant", "long\\[" * 50_000)]
     expected = defaultdict(list)
     for conv_id, _, role, said in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):

@@ -17,7 +17,8 @@ DECISION = ("doc_id", "keep_id", "group_size", "kept")
 def test_batches_are_deduplicated_against_the_stored_index(spark, tmp_path):
     first = documents(spark, [(3, "a b"), (2, "a\tb"), (1, "ab"), (4, "A b"), (None, "a\nb"), (5, "a\u00a0b")])
     second = documents(spark, [(0, "a    b"), (7, "new"), (7, "new"), (6, "n e w")])
-    of_first = [(3, 2, 4, False), (2, 2, 4, True), (1, 2, 4, False), (None, 2, 4, False), (4, 4, 1, True), (5, 5, 1, True)]
+    of_first = [(3, 2, 4, False), (2, 2, 4, True), (1, 2, 4, False), (None, 2, 4, False)]
+    of_first += [(4, 4, 1, True), (5, 5, 1, True)]
     of_second = [(0, 2, 1, False), (7, 6, 3, False), (7, 6, 3, False), (6, 6, 3, True)]
     folder = str(tmp_path / "index")
     assert bag(DigestIndex(spark, folder, buckets=3).deduplicate(first, "one"), *DECISION) == Counter(of_first)

@@ -76,8 +76,8 @@ def test_variants_of_lines_of_all_lengths(spark, max_edits, min_length, crowded_
     for length in [*range(1, 66), *[46] * 3]:
         alphabet = generator.choice(["ab", "abcdefghij 0123"])
         line = "".join(generator.choices(alphabet.replace(" ", ""), k=length))
-        variants = 40 if length == 46 else 7
-        lines += [line, *(edited(generator, line, generator.randint(1, max_edits + 1), "abx0") for _ in range(variants))]
+        variants = range(40 if length == 46 else 7)
+        lines += [line, *(edited(generator, line, generator.randint(1, max_edits + 1), "abx0") for _ in variants)]
     generator.shuffle(lines)
     rows = [(start, "\n".join(lines[start : start + 9])) for start in range(0, len(lines), 9)]
     result = remove_repeated_lines(documents(spark, rows), max_edits, min_length, crowded_lines)

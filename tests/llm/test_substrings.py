@@ -48,7 +48,8 @@ def test_texts_of_very_few_different_words(spark, length):
 
 def test_odd_documents_self_repeats_and_a_passage_that_many_share(spark):
     rows = odd_documents() + [(number, f"{prose(number, number)} {prose(500, 50)} end{number}") for number in range(90)]
-    rows += [(100, "la " * 36), (101, "lo " * 35), (102, f"{prose(501, 40)} Between {prose(501, 40).replace(' ', '  ')}")]
+    rows += [(100, "la " * 36), (101, "lo " * 35)]
+    rows += [(102, f"{prose(501, 40)} Between {prose(501, 40).replace(' ', '  ')}")]
     rows += [(103, prose(501, 40).upper()), (None, prose(9010, 40))]
     result = remove_repeated_spans(documents(spark, rows, "n_words", "_marks", "_fields", "anchors", "text_hash"))
     expected = Counter({(*row, "extra", "extra"): count for row, count in brute_force(rows, 35).items()})
