@@ -105,7 +105,7 @@ def prefix_examples(
 
 
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """What the examples of each conversation hold, judged by their text and mask alone.
+    """What the examples of each conversation hold, read from their text and mask alone.
 
     That is its `turns`, the `trained_text` (all under a mask, unescaped and in order) and `formatted_chars`.
     """

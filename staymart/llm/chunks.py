@@ -38,7 +38,7 @@ def tokenizer_path(name: str) -> str:
 
 
 def read_definition(path: str) -> str:
-    """A tokenizer's JSON definition, without truncation and padding. Only the driver needs the file."""
+    """A tokenizer's JSON definition, without truncation and padding. Executors do not need the file."""
     return json.dumps(json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None})
 
 

@@ -9,8 +9,8 @@ from staymart.llm.documents import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the nodes `a` and `b`, each `node` with the smallest node of its `component`.
 
-    That smallest node itself, and a node without links, has no row. Rounds of large-star and small-star steps
-    (Kiveris et al., 2014) contract each component to a star. A node's neighbours are only ever reduced to their
+    That smallest node itself, and a node without links, has no row. Alternating large-star and small-star steps
+    (Kiveris et al., 2014) reduce each component to a star. A node's neighbours are only ever aggregated to their
     minimum, so a node with very many links overloads no task.
     """
     edges = stored(links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())

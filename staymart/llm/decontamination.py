@@ -106,7 +106,7 @@ class WindowSet:
 
 
 def _shares(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The benchmark's items, brought to the driver a bounded share at a time."""
+    """The benchmark's items, collected a bounded share at a time."""
     items = benchmark.selectExpr("cast(item_id AS string)", "cast(text AS binary)").where("length(text) > 0")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     shares = [items]

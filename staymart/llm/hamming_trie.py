@@ -17,7 +17,7 @@ def block_starts(max_distance: int) -> list[int]:
 
 
 def error_budgets(max_distance: int, rotation: int) -> np.ndarray:
-    """How many differing bits a pair may have after each bit, if values are read round from bit `rotation`.
+    """How many differing bits a pair may have after each bit, if values are rotated to start at bit `rotation`.
 
     Lay the blocks in a ring. As there are more blocks than differing bits, from some block on the first holds none
     of them, the first two at most one, and so on (the cycle lemma). So the tries of all rotations together find

@@ -28,7 +28,7 @@ near AS (
     )
     WHERE levenshtein(translate(a, wide, narrow), translate(b, wide, narrow)) <= 2
 ),
-judged AS (
+marked AS (
     SELECT *, is_blank OR place IN (SELECT place FROM firsts) AND NOT is_near AS is_kept
     FROM (SELECT *, NOT is_blank AND place IN (SELECT place FROM near) AS is_near FROM lines)
 )
@@ -38,5 +38,5 @@ SELECT
     count(*) FILTER (NOT is_kept) AS n_removed,
     count(*) FILTER (is_near) AS n_near,
     coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (is_kept), '') AS kept_text
-FROM judged
+FROM marked
 GROUP BY doc_id

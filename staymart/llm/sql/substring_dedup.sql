@@ -15,7 +15,7 @@ counted AS (
     SELECT row_id, place, word, place + 34 <= n_words AND count(*) OVER (PARTITION BY run) > 1 AS is_repeated
     FROM windows
 ),
-judged AS (
+marked AS (
     SELECT *, bool_or(is_repeated) OVER (PARTITION BY row_id ORDER BY place ROWS 34 PRECEDING) AS is_removed
     FROM counted
 )
@@ -25,5 +25,5 @@ SELECT
     count(*) FILTER (is_removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
 FROM split
-LEFT JOIN judged USING (row_id)
+LEFT JOIN marked USING (row_id)
 GROUP BY row_id, doc_id

@@ -184,7 +184,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
 
 
 def _describe(spark: SparkSession, folder: str) -> dict:
-    """The totals of the files as they were committed. The driver gets one row per range."""
+    """The totals of the files as they were committed. One row per range is collected."""
 
     def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):

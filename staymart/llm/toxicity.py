@@ -21,8 +21,8 @@ from staymart.llm.tasks import as_lists, column_function, per_worker, utf8
 
 _TERM = re.compile(r"\w+")
 _EVIDENCE = 3
-_VERDICT = "score double, terms array<string>, neighbours array<struct<doc_id bigint, toxic boolean, cosine double>>"
-_VERDICT_TYPE = pa.struct(
+_RATING = "score double, terms array<string>, neighbours array<struct<doc_id bigint, toxic boolean, cosine double>>"
+_RATING_TYPE = pa.struct(
     {
         "score": pa.float64(),
         "terms": pa.list_(pa.string()),
@@ -99,15 +99,15 @@ class ToxicityModel:
         scores are 0. Equally near examples are taken in an order that their texts fix.
         """
         model = per_worker(documents.sparkSession, lambda: self)
-        judge = column_function(lambda texts: pa.array(map(model().judge, utf8(texts)), _VERDICT_TYPE), _VERDICT)
-        return with_fields(documents, judge("text"))
+        rate = column_function(lambda texts: pa.array(map(model().rate, utf8(texts)), _RATING_TYPE), _RATING)
+        return with_fields(documents, rate("text"))
 
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The documents that score below `threshold`, unchanged."""
         scored = self.score(documents.select("text", F.struct("*").alias("document")))
         return scored.where(F.col("score") < threshold).select("document.*")
 
-    def judge(self, text: bytes) -> tuple[float, list[str], list[tuple]]:
+    def rate(self, text: bytes) -> tuple[float, list[str], list[tuple]]:
         terms, weights = self.vector(*_count_terms(text, self.numbers))
         nearest, cosines = self.index.nearest((terms, weights), self.settings.neighbours)
         return (
