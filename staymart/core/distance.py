@@ -215,7 +215,7 @@ def best_fills(
 def apply_fills(events: DataFrame, fills: DataFrame) -> DataFrame:
     """Fill unknown distances from `best_fills`. The source value stays; added columns say where a fill is from.
 
-    Fills grow with the data and may be too many to broadcast, so events with a distance go round the join.
+    Fills grow with the data and may be too many to broadcast, so events with a distance bypass the join.
     """
     codes = [name for name in fills.columns if name not in _FILL]
     marked = events.selectExpr("*", "distance_raw IS NULL AS distance_was_missing")

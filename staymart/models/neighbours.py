@@ -1,8 +1,8 @@
 """The nearest neighbours of every destination, without comparing all pairs.
 
 Feature space is divided into cells around k-means centres, fitted on all vectors. Each vector visits the cells in
-the order of their centres and is compared with those who live there. Round by round it doubles its own search,
-until a round leaves its list as it was. Cells that lie wholly beyond the end of its list are skipped.
+the order of their centres and is compared with those who live there. Step by step it doubles its own search,
+until a step leaves its list as it was. Cells that lie wholly beyond the end of its list are skipped.
 """
 
 import math
@@ -108,7 +108,7 @@ def _distinct_vectors(vectors: DataFrame, places: int) -> DataFrame:
 
 
 def _widened(searching: DataFrame, cells: _Cells, places: int, tile_side: int) -> DataFrame:
-    """The searching vectors after one more round, and whether each `is_settled`."""
+    """The searching vectors after one more step, and whether each `is_settled`."""
     routed = materialize(searching.withColumn("route", cells.route(places)))
     candidates = _compare_in_tiles(routed, cells.housed, places, tile_side)
     found = (

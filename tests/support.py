@@ -1,12 +1,15 @@
 """Helpers shared by the tests: made-up log rows, DuckDB over a data folder, and table comparison."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import shutil
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -17,10 +20,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staymart import schema
+from staymart.marts.catalog import MARTS
 from staymart.operators.skew import HOT_GROUP_ROWS_SETTING
+from staymart.plans.core_layer import build_core_layer
+from staymart.plans.manifest import Manifest
+from staymart.plans.mart_layer import build_marts_only
 from staymart.queries import QUERIES
 from staymart.sources.files import Location
-from staymart.sources.raw import RAW_SCHEMAS
+from staymart.sources.raw import RAW_SCHEMAS, RawTables
+from staymart.sources.warehouse import MART, Warehouse
 from staymart.sql_specs import with_dependencies
 
 # These make small data take the paths of large data: hot groups, many ranges and shuffled joins.
@@ -94,7 +102,8 @@ def write_raw_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 def run_queries(request: pytest.FixtureRequest, data_dir: str) -> dict[str, Future]:
     """Run the query `name` of every selected test that uses the calling fixture.
 
-    Small queries mostly wait for Spark to plan, so running several at once saves most of the time.
+    Small queries mostly wait for Spark to plan, so running several at once saves most of the time. Those that
+    start by building the same core layer or the same marts share one build.
     """
     spark = request.getfixturevalue("spark")
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
@@ -102,10 +111,34 @@ def run_queries(request: pytest.FixtureRequest, data_dir: str) -> dict[str, Futu
     def run(name: str) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(6) as pool:
+    core = _built_once(build_core_layer, lambda copy: Manifest.read(copy, "build_core"))
+    marts = _built_once(build_marts_only, lambda copy: {name: copy.read(MART, name) for name in MARTS})
+    with (
+        patch.multiple("staymart.plans.queries", build_core_layer=core, build_marts_only=marts),
+        patch("staymart.plans.release.build_core_layer", core),
+        ThreadPoolExecutor(6) as pool,
+    ):
         return {name: pool.submit(run, name) for name in names}
 
 
+def _built_once(build: Callable, read_back: Callable[[Warehouse], object]) -> Callable:
+    """`build` for one raw folder, such that every empty warehouse gets a copy of what the first call wrote."""
+    lock, originals = threading.Lock(), []
+
+    def copied(raw: RawTables, warehouse: Warehouse, *settings):
+        if settings:
+            return build(raw, warehouse, *settings)
+        with lock:
+            if not originals:
+                original = Warehouse.scratch(raw.spark)
+                build(raw, original)
+                originals.append(original)
+        shutil.copytree(urlparse(originals[0].root).path, urlparse(warehouse.root).path, dirs_exist_ok=True)
+        return read_back(warehouse)
+
+    return copied
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in RAW_SCHEMAS:
