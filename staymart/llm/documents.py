@@ -3,13 +3,17 @@
 Ids may be null or repeated, so a document is known by its id together with a hash of its text.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.runtime import default_settings
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import materialize, materialized
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -24,10 +28,17 @@ def corpus_order() -> list[Column]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared checkpoint folder, and free the shuffle files that led to them."""
-    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows)
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, but the table is gone after the block."""
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES), materialized(rows) as written:
+        yield written
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """`name`, with as many underscores in front as it takes to differ from all columns of `rows`."""
     taken = {column.lower() for column in rows.columns}

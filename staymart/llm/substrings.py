@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.documents import DOCUMENT_KEY, keyed_texts, spare_name, stored, with_fields, with_results
+from staymart.llm.documents import (
+    DOCUMENT_KEY,
+    keyed_texts,
+    spare_name,
+    stored,
+    stored_briefly,
+    with_fields,
+    with_results,
+)
 from staymart.llm.spans import BASES, SpanHasher, covered, marked_spans, word_hashes
 from staymart.llm.tasks import column_function, sliced, utf8
 
@@ -83,14 +91,24 @@ def remove_repeated_spans(
     `kept_text` (the other words, joined by single spaces).
     """
     windows = _Windows(window_words, cover or DifferenceCover.for_window(window_words))
-    anchors = stored(_hashed_spans(keyed_texts(documents), windows.anchors))
+    with stored_briefly(_hashed_spans(keyed_texts(documents), windows.anchors)) as anchors:
+        anchored = stored(_shared_anchors(anchors))
+    marks = spare_name(documents, "_marks")
+    marked = with_results(documents, _with_repeated_windows(anchored, documents, windows), marks)
+    remainder = column_function(windows.remainders, _REMAINDER)
+    found = F.struct("text", F.col(marks).repeated_contexts, F.col(marks).repeated_windows)
+    return with_fields(marked, remainder(found)).drop(marks)
+
+
+def _shared_anchors(anchors: DataFrame) -> DataFrame:
+    """For each document the anchors that also occur elsewhere: with `repeated_contexts`, or at `edges` of matches."""
     shared = stored(
         anchors.groupBy("key")
         .agg(F.count("*").alias("occurrences"), (F.min("check") == F.max("check")).alias("same_context"))
         .where("occurrences > 1")
         .drop("occurrences")
     )
-    anchored = stored(
+    return (
         anchors.join(shared, "key")
         .groupBy(*DOCUMENT_KEY)
         .agg(
@@ -98,11 +116,6 @@ def remove_repeated_spans(
             F.expr("collect_set(position) FILTER (WHERE NOT same_context) AS edges"),
         )
     )
-    marks = spare_name(documents, "_marks")
-    marked = with_results(documents, _with_repeated_windows(anchored, documents, windows), marks)
-    remainder = column_function(windows.remainders, _REMAINDER)
-    found = F.struct("text", F.col(marks).repeated_contexts, F.col(marks).repeated_windows)
-    return with_fields(marked, remainder(found)).drop(marks)
 
 
 def _with_repeated_windows(anchored: DataFrame, documents: DataFrame, windows: "_Windows") -> DataFrame:
