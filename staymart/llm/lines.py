@@ -24,6 +24,7 @@ from staymart.llm.documents import (
     with_results,
 )
 from staymart.llm.edit_distance import MAX_EDITS, MAX_KEPT_CLASSES, character_parities, projection_keys, within_edits
+from staymart.llm.lookups import as_lookup
 
 
 def remove_repeated_lines(
@@ -133,7 +134,7 @@ def _lines_sharing_a_segment(firsts: DataFrame, crowded_lines: int) -> DataFrame
     keys = keys.selectExpr("place.doc_id", "place.text_hash", "place.line_no", "key", "number < size(segments) AS own")
     # One more character class is kept each time a segment is sixteen times as crowded.
     crowding = F.ceil(F.log(16.0, F.col("lines") / crowded_lines)).cast("int")
-    shared = stored(
+    shared = as_lookup(
         keys.groupBy("key")
         .agg(F.count("*").alias("lines"), F.max("own").alias("indexed"))
         .where("lines > 1 AND indexed")
