@@ -238,6 +238,16 @@ def fill_distance(
     return apply_fills(events, materialize(fills))
 
 
+def mean_errors(events: DataFrame, medians: DataFrame) -> DataFrame:
+    """Of `validate_medians` only the `mae` of the applied levels at the applied threshold, which needs no sort."""
+    return (
+        holdout_errors(events, medians, APPLIED_LEVELS)
+        .where(F.col("support") >= MIN_SUPPORT)
+        .groupBy(level_name())
+        .agg(F.lit(MIN_SUPPORT).alias("min_support"), F.avg("error").alias("mae"))
+    )
+
+
 def with_expected_error(filled: DataFrame, validation: DataFrame) -> DataFrame:
     """Add to each imputed distance the mean hold-out error of its level."""
     errors = validation.where(F.col("min_support") == MIN_SUPPORT).selectExpr(

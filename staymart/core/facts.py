@@ -82,7 +82,7 @@ class Lookups:
 
     members: Mapping[str, DataFrame]
     medians: DataFrame
-    validation: DataFrame
+    errors: DataFrame
     fills: DataFrame
 
     @classmethod
@@ -99,17 +99,17 @@ class Lookups:
             lambda: materialize(distance.group_medians_with_holdout(events, levels)),
             lambda: build_combinations(events, dimensions),
         )
-        validation, fills = concurrently(
+        errors, fills = concurrently(
             spark,
-            lambda: materialize(distance.validate_medians(distance.holdout_errors(events, medians, levels))),
+            lambda: materialize(distance.mean_errors(events, medians)),
             lambda: materialize(distance.best_fills(events, medians)),
         )
-        return cls(members, medians, validation, fills)
+        return cls(members, medians, errors, fills)
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Add the filled distance, its provenance and the dimension ids to each event."""
         filled = distance.apply_fills(events, self.fills)
-        return with_dimension_keys(distance.with_expected_error(filled, self.validation), self.members)
+        return with_dimension_keys(distance.with_expected_error(filled, self.errors), self.members)
 
 
 def event_fact(events: DataFrame, lookups: Lookups) -> DataFrame:

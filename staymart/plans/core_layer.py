@@ -117,16 +117,21 @@ def _staging_tables(folder: str, numbered: DataFrame, features: DataFrame) -> di
 def _write_facts(events: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Write both facts and what they rest on: the combination dimensions and the distance medians."""
     lookups = facts.Lookups.of(events)
-    written = warehouse.write_all(
-        CORE,
-        {
-            "fct_event": facts.event_fact(events, lookups),
-            "ref_distance_stats": distance.publish_medians(lookups.medians, lookups.validation),
-            "distance_validation": lookups.validation,
-            **lookups.members,
-        },
+
+    def write_facts() -> dict[str, DataFrame]:
+        fact = warehouse.write(CORE, "fct_event", facts.event_fact(events, lookups))
+        return {"fct_event": fact, "fct_booking": warehouse.write(CORE, "fct_booking", facts.booking_fact(fact))}
+
+    def write_medians() -> dict[str, DataFrame]:
+        errors = distance.holdout_errors(events, lookups.medians)
+        validation = warehouse.write(CORE, "distance_validation", distance.validate_medians(errors))
+        published = warehouse.write(CORE, "ref_distance_stats", distance.publish_medians(lookups.medians, validation))
+        return {"distance_validation": validation, "ref_distance_stats": published}
+
+    star, medians, members = concurrently(
+        warehouse.spark, write_facts, write_medians, lambda: warehouse.write_all(CORE, lookups.members)
     )
-    return written | warehouse.write_all(CORE, {"fct_booking": facts.booking_fact(written["fct_event"])})
+    return star | medians | members
 
 
 def _check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from staymart.core.dimensions import calendar
+from staymart.core.distance import holdout_errors, validate_medians
 from staymart.core.events import numbered_events, only_eligible, with_labels
 from staymart.core.facts import Lookups, eligible_from_fact
 from staymart.core.shortcut import filled_events
@@ -146,7 +147,8 @@ def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str
     if any("distance_validation" in MARTS[name].inputs for name in names):
         numbered = numbered_events(raw.train, raw.test)
         lookups = Lookups.of(numbered, dimensions=keyed_by)
-        events, inputs["distance_validation"] = with_labels(lookups.apply(only_eligible(numbered))), lookups.validation
+        inputs["distance_validation"] = validate_medians(holdout_errors(numbered, lookups.medians))
+        events = with_labels(lookups.apply(only_eligible(numbered)))
     else:
         events = filled_events(raw, *EVENT_INPUTS, dimensions=keyed_by)
     events = materialize(events.select(*EVENT_INPUTS, *LOOKED_UP_INPUTS))
