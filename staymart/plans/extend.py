@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staymart.core import checks, dimensions, distance, facts, staging
 from staymart.core.events import DATE_ROLES, as_events
+from staymart.errors import WarehouseError
 from staymart.operators.frames import join_null_safe, union_all
 from staymart.operators.keys import key_report
 from staymart.operators.numbering import number_rows
@@ -29,12 +30,15 @@ def extend_core_layer(deliveries: DataFrame, warehouse: Warehouse) -> Manifest:
     Distances are filled from the stored medians. Sessions and marts count as outdated once an event was added.
     """
     warehouse.require(staging=["stg_interaction"], core=TABLE_KEYS[CORE])
-    staged = _stage_new_events(deliveries, warehouse)
+    build = warehouse.build_of(STAGING, "stg_interaction")
+    if any(full_build(warehouse.build_of(CORE, name)) != build for name in TABLE_KEYS[CORE]):
+        raise WarehouseError("the last build of the core layer did not finish; run it again")
+    staged = _stage_new_events(deliveries, warehouse, build)
     loaded_up_to = _highest(warehouse.read(CORE, "fct_event"), "event_id")
     # Late events are rows of neither log, so they have no number there.
     events = as_events(staged.where(F.col("event_id") > loaded_up_to)).selectExpr("*", "bigint(NULL) AS source_row_id")
     if (last_id := _highest(staged, "event_id")) > loaded_up_to:
-        _load(events, warehouse, f"{warehouse.build_of(STAGING, 'stg_interaction')}.{last_id}")
+        _load(events, warehouse, f"{build}.{last_id}")
     tables = {name: warehouse.register(CORE, name) for name in TABLE_KEYS[CORE]}
     tables |= {name: tables[name].where(F.col("event_id") > loaded_up_to) for name in ("fct_event", "fct_booking")}
     return Manifest.write(
@@ -46,9 +50,14 @@ def extend_core_layer(deliveries: DataFrame, warehouse: Warehouse) -> Manifest:
     )
 
 
-def _stage_new_events(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
+def full_build(build_id: str) -> str:
+    """The full build that a build id goes back to. Extending it appends a dot and the highest event id."""
+    return build_id.partition(".")[0]
+
+
+def _stage_new_events(deliveries: DataFrame, warehouse: Warehouse, build: str) -> DataFrame:
     """Number and store the delivered rows that repeat no earlier row; return all late events of this build."""
-    table, build = warehouse.table(STAGING, LATE_EVENTS), warehouse.build_of(STAGING, "stg_interaction")
+    table = warehouse.table(STAGING, LATE_EVENTS)
     continues = warehouse.build_of(STAGING, LATE_EVENTS) == build
     interactions = warehouse.read(STAGING, "stg_interaction")
     earlier = [interactions.withColumnsRenamed({"raw_srch_ci": "srch_ci", "raw_srch_co": "srch_co"})]

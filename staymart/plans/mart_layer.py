@@ -14,6 +14,7 @@ from staymart.core.staging import conform
 from staymart.marts.catalog import EVENT_INPUTS, EXTRA_MARTS, LOOKED_UP_INPUTS, MAIN_MARTS, MARTS
 from staymart.marts.daily import SESSION_DAILY_INPUTS
 from staymart.operators.frames import labelled_union, literal_table
+from staymart.plans.extend import full_build
 from staymart.plans.manifest import Manifest
 from staymart.runtime import concurrently, for_each
 from staymart.sessions import facts
@@ -100,8 +101,8 @@ def _ensure_sessions(events: DataFrame, warehouse: Warehouse) -> str:
 
 def _write_sessions(events: DataFrame, warehouse: Warehouse) -> None:
     with materialized(facts.assign_sessions(events).select(*facts.SESSION_EVENT_COLUMNS)) as assigned:
-        tables = {"event_session_map": facts.session_map(assigned), "fct_session": facts.session_fact(assigned)}
-        warehouse.write_all(CORE, tables)
+        fact = facts.session_fact(assigned, ids_rise_with_time=warehouse.build_id == full_build(warehouse.build_id))
+        warehouse.write_all(CORE, {"event_session_map": facts.session_map(assigned), "fct_session": fact})
 
 
 def _count_bookings(tables: Mapping[str, DataFrame], layer: str) -> DataFrame:

@@ -1,7 +1,4 @@
-"""The map from events to sessions, and the session fact.
-
-Among eligible events, `event_id` rises with the event time, so it alone orders a session's events.
-"""
+"""The map from events to sessions, and the session fact."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +26,7 @@ SESSION_EVENT_COLUMNS = tuple(
 
 
 def assign_sessions(events: DataFrame) -> DataFrame:
-    """Give each eligible event the `first_event_id` of its session."""
+    """Give each event the `first_event_id` of its session: its lowest, which late events never change."""
     return attach_sessions(events, GAP_SECONDS, {"first_event_id": Mergeable("min", "event_id")})
 
 
@@ -43,10 +40,14 @@ def session_map(assigned: DataFrame) -> DataFrame:
     return assigned.select("event_id", *_identity())
 
 
-def session_fact(assigned: DataFrame) -> DataFrame:
-    """One row per session: timing, activity, bookings, and the first and last known context."""
+def session_fact(assigned: DataFrame, ids_rise_with_time: bool = True) -> DataFrame:
+    """One row per session: timing, activity, bookings, and the first and last known context.
+
+    In a full build `event_id` alone orders a session's events, which saves a sort. Events loaded later break that.
+    """
+    place = "event_id" if ids_rise_with_time else "struct(event_ts, event_id)"
     context = {
-        f"{end}_{name}": F.expr(f"{pick}({name}, if({name} IS NULL, NULL, event_id))")
+        f"{end}_{name}": F.expr(f"{pick}({name}, if({name} IS NULL, NULL, {place}))")
         for name in _CONTEXT
         for end, pick in (("first", "min_by"), ("last", "max_by"))
     }

@@ -120,6 +120,8 @@ def test_a_stopped_build_is_not_built_on_and_its_rerun_gives_the_same_rows(spark
         build_core_layer(RawTables(spark, odd_dir), warehouse)
     with pytest.raises(WarehouseError, match="did not finish"):
         build_main_marts(warehouse)
+    with pytest.raises(WarehouseError, match="did not finish"):
+        extend_core_layer(RawTables(spark, odd_dir).deliveries, warehouse)
 
     rerun = build_core_layer(RawTables(spark, odd_dir), warehouse)
     assert warehouse.common_build(CORE, TABLE_KEYS[CORE]) == rerun.content["build_id"]
@@ -158,6 +160,7 @@ def test_late_deliveries_extend_the_star_schema_also_after_a_stop(spark, built,
         late(2, "other junk", site_name=902),
         late(2, "2014-09-09 09:00:00", site_name=903, srch_destination_id=777_777),
         known,
+        late(3, "2014-09-09 08:59:00", site_name=903, channel=4),
     ]
     deliveries = frame(spark, rows, schema.DELIVERIES)
     with pytest.raises(Stop), stop_at_commit("/fct_event/"):
@@ -177,13 +180,18 @@ def test_late_deliveries_extend_the_star_schema_also_after_a_stop(spark, built,
         (events + 1, 20140909, platforms + 2),
         (events + 2, None, platforms + 1),
         (events + 3, 20140101, platforms + 3),
+        (events + 4, 20140909, platforms + 2),
     ]
     assert tuples(added("fct_booking"), "booking_id") == [(events + 3,)]
     assert tuples(added("dim_user")) == tuples(added("dim_destination"), "destination_id") == [(777_777,)]
-    assert spark.table("core_fct_event").count() == events + 3
+    assert spark.table("core_fct_event").count() == events + 4
     with pytest.raises(StaleInputError):
         build_supplementary_marts(warehouse)
 
+    assert build_main_marts(warehouse).passed
+    out_of_order = warehouse.read(CORE, "fct_session").where("user_id = 777777 AND row_count = 2")
+    assert tuples(out_of_order, "first_channel", "last_channel") == [(4, 9)]
+
 
 def test_the_supplementary_job_touches_only_its_own_tables(warehouse):
     before = files(warehouse.root)
