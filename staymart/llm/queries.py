@@ -15,6 +15,7 @@ from staymart.llm.decontamination import find_contamination
 from staymart.llm.digest_index import DigestIndex
 from staymart.llm.documents import with_fields
 from staymart.llm.lines import remove_repeated_lines
+from staymart.llm.lookups import as_lookup
 from staymart.llm.simhash import near_duplicate_groups
 from staymart.llm.substrings import remove_repeated_spans
 from staymart.llm.tasks import column_function, utf8, value_sizes
@@ -76,8 +77,9 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bigram cross-entropy difference, with the documents labelled as good for the target."""
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_good"))
-    documents = read_table(spark, folder, "documents").select("doc_id", "text").join(good.distinct(), "doc_id", "left")
-    return cross_entropy_difference(documents, in_target=F.col("is_good"), order=2)
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    labelled = documents.join(as_lookup(good.distinct()), "doc_id", "left")
+    return cross_entropy_difference(labelled, in_target=F.col("is_good"), order=2)
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
