@@ -57,9 +57,9 @@ class DigestIndex:
                 F.monotonically_increasing_id().alias("row"),
             )
         )
-        texts = rows.groupBy("digest").agg(
-            F.min(F.struct(-F.col("length"), *corpus_order(), "row")).alias("best"), F.count("*").alias("group_size")
-        )
+        best = F.min(F.struct(-F.col("length"), *corpus_order(), "row")).alias("best")
+        # Unless these are written, the optimizer moves the anti-join before them, and all copies meet in one task.
+        texts = stored(rows.groupBy("digest").agg(best, F.count("*").alias("group_size")))
         with self.as_table() as table:
             self._append(self.unseen(texts, table).select("digest", "best.doc_id", F.lit(batch)), table)
             decided = stored(
