@@ -46,7 +46,7 @@ def remove_repeated_lines(
     firsts = stored(_first_occurrences(documents, _Segmentation(max_edits, min_length)))
     suspects = stored(_lines_sharing_a_segment(firsts, crowded_lines))
     near = _near_copies(_with_text(suspects, documents, max_edits), max_edits)
-    verdicts = (
+    line_numbers = (
         firsts.selectExpr("place.*", "false AS is_near")
         .unionByName(near.selectExpr("place.*", "true AS is_near"))
         .groupBy(*DOCUMENT_KEY)
@@ -55,9 +55,9 @@ def remove_repeated_lines(
             F.expr("collect_set(line_no) FILTER (WHERE is_near) AS near"),
         )
     )
-    verdict, lines = spare_name(documents, "_verdict"), spare_name(documents, "_lines")
-    judged = with_results(documents, verdicts, verdict).withColumn(lines, _lines())
-    return with_fields(judged, _remainder(F.col(lines), F.col(verdict))).drop(verdict, lines)
+    numbers, lines = spare_name(documents, "_numbers"), spare_name(documents, "_lines")
+    joined = with_results(documents, line_numbers, numbers).withColumn(lines, _lines())
+    return with_fields(joined, _remainder(F.col(lines), F.col(numbers))).drop(numbers, lines)
 
 
 @dataclass(frozen=True)
@@ -182,8 +182,8 @@ def _near_copies(entries: DataFrame, max_edits: int) -> DataFrame:
     return probe.join(indexed, F.expr("probe.bucket = indexed.bucket") & is_near, "left_semi").select("place")
 
 
-def _remainder(lines: Column, verdict: Column) -> Column:
-    firsts, near = (F.coalesce(numbers, F.array()) for numbers in (verdict.firsts, verdict.near))
+def _remainder(lines: Column, numbers: Column) -> Column:
+    firsts, near = (F.coalesce(listed, F.array()) for listed in (numbers.firsts, numbers.near))
     blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
     kept = F.sort_array(F.concat(blank, F.array_except(firsts, near)))
     return F.struct(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staymart.llm.edit_distance import character_parities, projection_keys, within_edits
 from staymart.llm.lines import remove_repeated_lines
+from staymart.llm.lookups import as_lookup
 from staymart.llm.queries import line_dedup
 from staymart.operators.frames import literal_table
 from tests.llm.corpus import bag, documents, odd_documents, stated_in_sql
@@ -89,7 +90,7 @@ def test_odd_documents_and_a_line_that_all_share(spark, as_on_a_cluster):
     rows = [(number, f"page {number}\n\n{footer}\n\n{footer}.") for number in range(40)] + odd_documents()
     rows += [(9900, "x" * 69_999 + "y"), (None, footer)]
     rows.sort(key=lambda row: (row[0] is None, row[0] or 0))
-    result = remove_repeated_lines(documents(spark, rows, "n_lines", "line", "_lines", "_verdict", "found"))
+    result = remove_repeated_lines(documents(spark, rows, "n_lines", "line", "_lines", "_numbers", "found"))
     expected = brute_force(rows, 2, 30)
     assert bag(result, *RESULT, "_lines") == Counter({(*row, "extra"): count for row, count in expected.items()})
     assert {(0, 5, 1, 1, f"page 0\n\n{footer}\n"), (1, 5, 2, 0, "page 1\n\n"), (9900, 1, 1, 1, "")} <= expected.keys()
@@ -104,3 +105,9 @@ def test_query_on_realistic_documents_needs_no_python(spark, data_dir):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
     assert_same_table(result, stated_in_sql(data_dir, "line_dedup"))
+
+
+def test_a_lookup_is_broadcast_only_within_its_bound(spark):
+    for bound, join in ((9, "BroadcastHashJoin"), (8, "ShuffledHashJoin")):
+        joined = spark.range(20).join(as_lookup(spark.range(9), bound), "id")
+        assert join in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 9
