@@ -71,11 +71,13 @@ def keep_once(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     key, copy = spare_name(documents, "_key"), spare_name(documents, "_copy")
     other_columns = F.struct("*").dropFields("text").cast("string")
+    # With exactly the same type on both sides, the join can reuse the window's shuffle.
+    key_type = "struct<doc_id bigint, text_hash bigint>"
     return (
-        documents.withColumns({key: F.struct(*_key_columns()), copy: other_columns})
+        documents.withColumns({key: F.struct(*_key_columns()).cast(key_type), copy: other_columns})
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
         .where(F.col(copy) == 1)
-        .join(chosen.select(F.struct(*DOCUMENT_KEY).alias(key)), key, "left_semi")
+        .join(chosen.select(F.struct(*DOCUMENT_KEY).cast(key_type).alias(key)), key, "left_semi")
         .drop(key, copy)
     )
 

@@ -60,6 +60,12 @@ def test_odd_documents(spark, tmp_path, as_on_a_cluster):
     assert kept.columns == table.columns and kept.count() == len(sizes)
 
 
+def test_applying_decisions_shuffles_the_texts_once(spark, as_on_a_cluster):
+    chosen = spark.range(9).selectExpr("nullif(id, 0) AS doc_id", "nullif(id, 1) AS text_hash")
+    kept = keep_once(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text"), chosen)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_no_documents(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).deduplicate(documents(spark, []), "empty").collect() == []
 
