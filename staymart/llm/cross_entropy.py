@@ -45,6 +45,7 @@ def cross_entropy_difference(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 2**22,
     shard_ngrams: int = 2**20,
+    fan_out: int = 2**10,
 ) -> DataFrame:
     """How much better the target model predicts each document than the background model does.
 
@@ -54,15 +55,19 @@ def cross_entropy_difference(
     a null or empty text has. A row is scored without its own counts, so being in the target is no advantage; its
     copies, and repeated rows, do count. A null `in_target` is false. Without any target all scores are 0.
 
-    A task works on `block_bytes` of text, or one longer document, or about `shard_ngrams` n-grams at a time.
+    A task works on `block_bytes` of text, or one longer document, or about `shard_ngrams` n-grams at a time. Each of
+    these exchanges counts with about `fan_out` others at most. None of the three sizes changes a score.
     """
     if order < 1 or min(smoothing.word_prior, smoothing.history_prior) <= 0:
         raise ValueError("the order and both priors must be positive")
+    if fan_out < 2:
+        raise ValueError("the fan-out must be at least 2")
     flagged = documents.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(in_target, F.lit(False)))
     blocks = stored(_blocks(flagged.toDF("doc_id", "text", "in_target"), block_bytes))
     sizes = blocks.selectExpr("inline(arrays_zip(lengths, in_target))")
     tokens = [count or 0 for count in sizes.selectExpr("sum(if(in_target, lengths, 0))", "sum(lengths)").first()]
     shards = max(math.ceil(tokens[1] / shard_ngrams), shuffle_partitions(documents.sparkSession))
+    levels = ngram_counts.shard_levels(shards, fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,16 +75,16 @@ def cross_entropy_difference(
                 block = _Block(batch.slice(row, 1))
                 for length, (keys, codes) in enumerate(block.ngrams(order), 1):
                     counts = np.column_stack([np.bincount(codes, weights) for weights in block.membership])
-                    yield ngram_counts.requests(block.id, length, keys, counts.astype(np.int64), shards)
+                    yield ngram_counts.requests(block.id, length, keys, counts.astype(np.int64), levels[0])
 
-    answers = stored(ngram_counts.answers(blocks.mapInArrow(ask, ngram_counts.REQUEST)))
+    answers = ngram_counts.answers(blocks.mapInArrow(ask, ngram_counts.REQUEST), levels)
     vocabulary = answers.where("order = 1").agg(F.sum("distinct")).first()[0]
     models = _Models(order, smoothing, vocabulary, tokens)
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         return models.score(_Block(block), answered)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
 
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:

@@ -3,17 +3,26 @@
 A model of the whole corpus is too large to broadcast, and a join with one row per token is many times the corpus.
 So the lookups are batched (Brants et al., 2007). Each block sends its distinct n-grams, with its own counts, to the
 shards that own them. A shard adds up what it gets, which makes it a part of the model, and returns to each block the
-totals, in the order asked. An n-gram reaches its shard at most once per block, however frequent it is.
+totals, in the order asked.
+
+Both blocks and shards grow in number with the corpus, so the requests between them would grow with its square, and a
+frequent word would reach its shard from every block. Beyond a fixed fan-out, requests therefore pass through levels
+of relays. A relay merges what some senders ask of one range of hashes, and asks the finer ranges in their place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staymart.llm.documents import stored, stored_briefly
 
-REQUEST = "block bigint, order bigint, shard bigint, keys binary, counts binary"
+REQUEST = "sender bigint, order bigint, shard bigint, keys binary, counts binary"
+_ANSWER = "sender bigint, order bigint, shard bigint, counts binary, distinct bigint"
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -35,13 +44,20 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return unpack(packed).cumsum()
 
 
-def requests(block: int, order: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Rows of `REQUEST` for a block's sorted, distinct n-gram hashes and their rows of counts, one per model."""
+def shard_levels(shards: int, fan_out: int) -> list[int]:
+    """The number of hash ranges at each level: as few levels as reach `shards`, none over `fan_out` times finer."""
+    depth = next(depth for depth in count(1) if fan_out**depth >= shards)
+    width = next(width for width in count(1) if width**depth >= shards)
+    return [width**level for level in range(1, depth + 1)]
+
+
+def requests(sender: int, order: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Rows of `REQUEST` for a sender's sorted, distinct n-gram hashes and their rows of counts, one per model."""
     owners = (keys >> 32) * shards >> 32
     starts = np.flatnonzero(np.diff(owners.view(np.int64), prepend=-1))
     return pa.record_batch(
         {
-            "block": np.full(len(starts), block),
+            "sender": np.full(len(starts), sender),
             "order": np.full(len(starts), order),
             "shard": owners[starts].view(np.int64),
             "keys": [pack_sorted(part) for part in np.split(keys, starts[1:])],
@@ -50,27 +66,60 @@ def requests(block: int, order: int, keys: np.ndarray, counts: np.ndarray, shard
     )
 
 
-def answers(asked: DataFrame) -> DataFrame:
-    """For each request the corpus-wide `counts`; `distinct` adds up to the number of different n-grams."""
+def answers(asked: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """A stored table of the corpus-wide `counts` for each request to the first of the `shard_levels`.
+
+    Its column `distinct` adds up to the number of different n-grams.
+    """
+
+    def add_up(received: pa.Table) -> pa.Table:
+        merged = _Merged(received)
+        return merged.answered(merged.counts, len(merged.keys))
 
-    def answer(shard: pa.Table) -> pa.Table:
-        keys = [unpack_sorted(part) for part in shard["keys"].to_pylist()]
-        distinct, codes = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate(list(_unpacked(shard["counts"]))).reshape(len(codes), -1)
-        totals = np.column_stack([np.bincount(codes, column).astype(np.int64) for column in counts.T])
-        parts = np.split(codes, np.cumsum(list(map(len, keys)))[:-1])
-        result = shard.select(["block", "order", "shard"]).append_column("counts", [[pack(totals[p]) for p in parts]])
-        return result.append_column("distinct", [[len(distinct)] + [0] * (len(parts) - 1)])
+    def pass_on(received: pa.Table) -> pa.Table:
+        merged = _Merged(received)
+        return pa.table(requests(received["relay"][0].as_py(), merged.order, merged.keys, merged.counts, levels[1]))
 
-    answered = "block bigint, order bigint, shard bigint, counts binary, distinct bigint"
-    return asked.groupBy("order", "shard").applyInArrow(answer, answered)
+    def hand_back(received: pa.Table, answered: pa.Table) -> pa.Table:
+        merged = _Merged(received)
+        counts = totals(answered, merged.order).reshape(merged.counts.shape)
+        return merged.answered(counts, sum(answered["distinct"].to_pylist()))
+
+    if len(levels) == 1:
+        return stored(asked.groupBy("order", "shard").applyInArrow(add_up, _ANSWER))
+    # A range has as many relays as shards, so a relay gets no more n-grams than a shard would.
+    relay = F.pmod(F.xxhash64("sender"), F.lit(levels[-1] // levels[0]))
+    with stored_briefly(asked.withColumn("relay", relay)) as relayed:
+        relays = relayed.groupBy("relay", "order", "shard")
+        finer = answers(relays.applyInArrow(pass_on, REQUEST), levels[1:])
+        finer = finer.withColumn("parent", F.expr(f"shard DIV {levels[1] // levels[0]}"))
+        return stored(relays.cogroup(finer.groupBy("sender", "order", "parent")).applyInArrow(hand_back, _ANSWER))
 
 
 def totals(answered: pa.Table, order: int) -> np.ndarray:
-    """From all answers to one block, the counts for its sorted n-grams of one order, flat as in its requests."""
+    """From all answers to one sender, the counts for its sorted n-grams of one order, flat as in its requests."""
     parts = answered.filter(answered["order"].to_numpy() == order).sort_by("shard")
     return np.concatenate(list(_unpacked(parts["counts"])))
 
 
+class _Merged:
+    """The requests that one relay or shard has `received`, as sorted, distinct `keys` with the sums of `counts`."""
+
+    def __init__(self, received: pa.Table):
+        self.received = received
+        self.order = received["order"][0].as_py()
+        asked = [unpack_sorted(part) for part in received["keys"].to_pylist()]
+        self.keys, codes = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.concatenate(list(_unpacked(received["counts"]))).reshape(len(codes), -1)
+        self.counts = np.column_stack([np.bincount(codes, column).astype(np.int64) for column in counts.T])
+        self.places = np.split(codes, np.cumsum(list(map(len, asked)))[:-1])
+
+    def answered(self, counts: np.ndarray, distinct: int) -> pa.Table:
+        """Give each request its rows of `counts`, which has one for each of `keys`."""
+        result = self.received.select(["sender", "order", "shard"])
+        result = result.append_column("counts", [[pack(counts[places]) for places in self.places]])
+        return result.append_column("distinct", [[distinct] + [0] * (len(self.places) - 1)])
+
+
 def _unpacked(parts: pa.ChunkedArray) -> Iterator[np.ndarray]:
     return (unpack(part).view(np.int64) for part in parts.to_pylist())

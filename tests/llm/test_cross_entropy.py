@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart.llm.cross_entropy import Smoothing, cross_entropy_difference
+from staymart.llm.ngram_counts import shard_levels
 from staymart.llm.queries import lm_scoring, read_table
 from staymart.operators.frames import literal_table
 from tests.llm.corpus import documents, odd_documents, prose
@@ -47,16 +48,24 @@ def brute_force(rows, in_target, order: int, smoothing: Smoothing):
         yield doc_id, is_member, len(tokens), *entropies, entropies[0] - entropies[1]
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 2**22), (2, 400), (3, 3000)])
-def test_scores_depend_on_no_blocks_or_shards(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "fan_out"), [(1, 2**22, 1024), (2, 400, 1024), (3, 3000, 1024), (2, 400, 3), (3, 3000, 4)]
+)
+def test_scores_depend_on_no_blocks_shards_or_relays(spark, order, block_bytes, fan_out):
     rows = odd_documents() + [(number, prose(number % 50, 30, 6 if number % 2 else 20)) for number in range(60)]
     smoothing = Smoothing(0.3, 4.0)
     table = documents(spark, rows, "score", "in_target", "block")
-    scores = cross_entropy_difference(table, F.col("doc_id") % 2 == 1, order, smoothing, block_bytes, shard_ngrams=3000)
+    sizes = {"block_bytes": block_bytes, "shard_ngrams": 3000, "fan_out": fan_out}
+    scores = cross_entropy_difference(table, F.col("doc_id") % 2 == 1, order, smoothing, **sizes)
     expected = brute_force(rows, [(doc_id or 0) % 2 == 1 for doc_id, _ in rows], order, smoothing)
     assert_same_table(scores, literal_table(spark, expected, scores.schema.toDDL()))
 
 
+def test_levels_are_added_only_to_keep_the_fan_out():
+    assert [shard_levels(shards, 1024) for shards in (1, 1024, 1025)] == [[1], [1024], [33, 1089]]
+    assert shard_levels(16_000_000, 1024) == [252, 252**2, 252**3]
+
+
 def test_unlabelled_documents_like_the_target_score_lower(spark):
     def text(number: int) -> str:
         return " ".join(sorted(prose(number, 40, 30).split(), reverse=number % 2 == 0))
@@ -70,6 +79,7 @@ def test_no_target_and_no_documents(spark):
     scores = cross_entropy_difference(documents(spark, [(1, "a b"), (2, None)]), F.lit(None).cast("boolean"))
     assert [row.score for row in scores.collect()] == [0, 0]
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).collect() == []
+    assert cross_entropy_difference(documents(spark, []), F.lit(True), fan_out=3).collect() == []
 
 
 def test_query_prefers_the_good_documents(spark, data_dir):
