@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from staymart.errors import MissingInputError
 from staymart.operators.frames import labelled_union, literal_table
 from staymart.operators.keys import key_report
 from staymart.plans.lineage import TABLE_NOTES
-from staymart.plans.manifest import Manifest, utc_now
+from staymart.plans.manifest import Manifest, computed, utc_now
 from staymart.runtime import concurrently
 from staymart.sources.raw import RawTables
 from staymart.sources.warehouse import CORE, STAGING, Warehouse
@@ -41,13 +42,31 @@ def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
     warehouse = warehouse.new_build()
     numbered = staging.number_log_rows(train, test)
     events, features = events_among(numbered), staging.stage_destinations(destinations)
-    star, plain_dimensions, staged = concurrently(
+    lookups, plain_dimensions, staged = concurrently(
         raw.spark,
-        lambda: _write_facts(events, warehouse),
+        lambda: facts.Lookups.of(events),
         lambda: warehouse.write_all(CORE, dimensions.plain_dimensions(events, features)),
         lambda: warehouse.write_all(STAGING, _staging_tables(raw.folder, numbered, features)),
     )
-    tables = staged | plain_dimensions | star
+    interactions = staged["stg_interaction"]
+
+    def write_and_check_star() -> tuple[dict[str, DataFrame], dict[str, pa.Table]]:
+        tables = plain_dimensions | _write_star(events, lookups, warehouse)
+        return tables, computed(
+            raw.spark,
+            integrity=checks.fact_integrity(tables, events),
+            row_accounting=checks.account_for_rows(staging.conform(train, test), interactions, tables["fct_event"]),
+            distance_coverage=checks.distance_coverage(tables["fct_event"]),
+        )
+
+    def check_sources() -> dict[str, pa.Table]:
+        mappings = checks.mapping_violations(events)
+        return computed(raw.spark, mapping_stability=mappings, quality=checks.flag_totals(interactions))
+
+    # The hold-out has few groups and leaves cores idle, so the checks that do not need it run beside it.
+    (star, star_checks), source_checks, medians = concurrently(
+        raw.spark, write_and_check_star, check_sources, lambda: _write_medians(events, lookups.medians, warehouse)
+    )
     return Manifest.write(
         warehouse,
         "build_core",
@@ -55,16 +74,11 @@ def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
         source=raw.folder,
         minimum_support=distance.MIN_SUPPORT,
         holdout_modulus=distance.HOLDOUT_MODULUS,
-        tables=_check_keys(tables),
-        integrity=checks.fact_integrity(tables, events),
-        mapping_stability=checks.mapping_violations(events),
-        row_accounting=checks.account_for_rows(
-            staging.conform(train, test), tables["stg_interaction"], tables["fct_event"]
-        ),
-        quality=checks.flag_totals(tables["stg_interaction"]),
-        distance_coverage=checks.distance_coverage(tables["fct_event"]),
+        tables=_check_keys(staged | star | medians),
+        **star_checks,
+        **source_checks,
         used_levels=_used_levels(raw.spark),
-        holdout=tables["distance_validation"],
+        holdout=medians["distance_validation"],
         layout=_layout(raw.spark),
     )
 
@@ -114,24 +128,23 @@ def _staging_tables(folder: str, numbered: DataFrame, features: DataFrame) -> di
     }
 
 
-def _write_facts(events: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Write both facts and what they rest on: the combination dimensions and the distance medians."""
-    lookups = facts.Lookups.of(events)
+def _write_star(events: DataFrame, lookups: facts.Lookups, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Write both facts and the combination dimensions."""
 
     def write_facts() -> dict[str, DataFrame]:
         fact = warehouse.write(CORE, "fct_event", facts.event_fact(events, lookups))
         return {"fct_event": fact, "fct_booking": warehouse.write(CORE, "fct_booking", facts.booking_fact(fact))}
 
-    def write_medians() -> dict[str, DataFrame]:
-        errors = distance.holdout_errors(events, lookups.medians)
-        validation = warehouse.write(CORE, "distance_validation", distance.validate_medians(errors))
-        published = warehouse.write(CORE, "ref_distance_stats", distance.publish_medians(lookups.medians, validation))
-        return {"distance_validation": validation, "ref_distance_stats": published}
+    written, members = concurrently(warehouse.spark, write_facts, lambda: warehouse.write_all(CORE, lookups.members))
+    return written | members
 
-    star, medians, members = concurrently(
-        warehouse.spark, write_facts, write_medians, lambda: warehouse.write_all(CORE, lookups.members)
-    )
-    return star | medians | members
+
+def _write_medians(events: DataFrame, medians: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Write the distance medians and their errors on the hold-out."""
+    errors = distance.holdout_errors(events, medians)
+    validation = warehouse.write(CORE, "distance_validation", distance.validate_medians(errors))
+    published = warehouse.write(CORE, "ref_distance_stats", distance.publish_medians(medians, validation))
+    return {"distance_validation": validation, "ref_distance_stats": published}
 
 
 def _check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

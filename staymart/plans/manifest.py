@@ -6,7 +6,7 @@ from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.runtime import for_each
@@ -17,6 +17,11 @@ def utc_now() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
+def computed(spark: SparkSession, **sections: DataFrame) -> dict[str, pa.Table]:
+    """Compute sections of a manifest side by side. A job can do so for some while it still writes other tables."""
+    return for_each(spark, sections, lambda name: sections[name].toArrow())
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A one-row JSON table. Each section is a short report: a row per table or check, never per event."""
@@ -24,19 +29,19 @@ class Manifest:
     table: DataFrame
 
     @classmethod
-    def write(cls, warehouse: Warehouse, job: str, **entries: DataFrame | str | int | bool) -> "Manifest":
-        """Compute the sections among `entries` side by side, and store them with the plain values.
+    def write(cls, warehouse: Warehouse, job: str, **entries: DataFrame | pa.Table | str | int | bool) -> "Manifest":
+        """Store the plain values and sections among `entries`, of which some may be `computed` already.
 
         The manifest is registered as the view `reports_<job>_manifest`.
         """
         spark, entries = warehouse.spark, {"job": job, **entries}
-        sections = [name for name, entry in entries.items() if isinstance(entry, DataFrame)]
-
-        def nest(name: str) -> pa.Array:
-            rows = entries[name].toArrow()
-            return pa.array([rows.to_pylist()], pa.list_(pa.struct(rows.schema)))
-
-        row = spark.createDataFrame(pa.table(for_each(spark, sections, nest))).select(
+        entries |= computed(spark, **{name: entry for name, entry in entries.items() if isinstance(entry, DataFrame)})
+        sections = {
+            name: pa.array([entry.to_pylist()], pa.list_(pa.struct(entry.schema)))
+            for name, entry in entries.items()
+            if isinstance(entry, pa.Table)
+        }
+        row = spark.createDataFrame(pa.table(sections)).select(
             F.lit(utc_now()).alias("finished_at"),
             *((F.sort_array(name) if name in sections else F.lit(one)).alias(name) for name, one in entries.items()),
         )
