@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from staymart.functions.dates import parse_event_time, parse_stay_date
 from staymart.functions.quality import QUALITY_RULES, quality_flag, quality_issue_count
+from staymart.operators.frames import union_all
 from staymart.operators.numbering import running_totals, running_totals_by_group
+from staymart.operators.repeats import repeated_fingerprints, split_repeats
 from staymart.operators.skew import repeat_rows
 from staymart.schema import LOG_COLUMNS
 from staymart.sources.scratch import materialize
@@ -38,10 +40,9 @@ QUALITY_COLUMNS = (*QUALITY_RULES, "quality_issue_count")
 _EVENT_DATE = "date(event_ts)"
 
 
-def _conformed(log: DataFrame, dataset: str, event_ts: Column) -> DataFrame:
-    return log.withColumns(
+def _with_dates(rows: DataFrame, event_ts: Column) -> DataFrame:
+    return rows.withColumns(
         {
-            "source_dataset": F.lit(dataset),
             "event_ts": event_ts,
             "checkin_date": parse_stay_date(F.col("srch_ci")),
             "checkout_date": parse_stay_date(F.col("srch_co")),
@@ -49,6 +50,10 @@ def _conformed(log: DataFrame, dataset: str, event_ts: Column) -> DataFrame:
     ).withColumn("event_date", F.expr(_EVENT_DATE))
 
 
+def _conformed(log: DataFrame, dataset: str, event_ts: Column) -> DataFrame:
+    return _with_dates(log.withColumn("source_dataset", F.lit(dataset)), event_ts)
+
+
 def conform_train(train: DataFrame) -> DataFrame:
     """Train rows with their `source_dataset`, event time and day, check-in and check-out; null if unreadable."""
     return _conformed(train, "train", parse_event_time(F.col("date_time")))
@@ -75,6 +80,17 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
     return _collapse(rows, DUPLICATE_KEY, "duplicate_group_size")
 
 
+def _split_train(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Raw train rows in three parts: surely without a duplicate, perhaps with identical copies, and without a time.
+
+    A readable time has one spelling, so in the first two parts the duplicates are just the identical rows.
+    """
+    train = train.select(*LOG_COLUMNS)
+    has_time = parse_event_time(F.col("date_time")).isNotNull()
+    repeated = materialize(repeated_fingerprints(train, LOG_COLUMNS))
+    return *split_repeats(train.where(has_time), LOG_COLUMNS, repeated), train.where(~has_time)
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """One conformed row per group of duplicates among delivered rows, as the earliest delivery has it."""
     dates = ("event_date", "checkin_date", "checkout_date")
@@ -99,25 +115,26 @@ def number_log_rows(train: DataFrame, test: DataFrame) -> DataFrame:
 
     `source_row_id` is the test log's `id`, or a train row's place in the order of its values, so it does
     not depend on the order of the input. `event_id` counts the rows of `duplicate_rank` 1 in that order,
-    test log first. One sort gives both.
+    test log first. One sort gives both. Rows pass through it with their date texts only, and are parsed after it.
     """
-    rows = conform(train, test)
-    # A readable time has one spelling, so there the duplicates are just the identical rows.
-    is_plain = F.expr("source_dataset = 'train' AND event_ts IS NOT NULL")
-    plain = _count_copies(rows.where(is_plain)).selectExpr(
-        "*", "1L AS duplicate_rank", "copies AS duplicate_group_size"
+    single, alike, timeless = _split_train(train)
+    copied = alike.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("copies"))
+    plain = copied.unionByName(single.selectExpr("*", "1L AS copies")).selectExpr(
+        "*", "'train' AS source_dataset", "1L AS duplicate_rank", "copies AS duplicate_group_size"
     )
-    ranked = plain.unionByName(_rank_duplicates(materialize(_count_copies(rows.where(~is_plain)))))
+    others = _rank_duplicates(materialize(_count_copies(conform(timeless, test)), compact=True))
+    event_ts = F.coalesce("event_ts", parse_event_time(F.col("date_time")))
     numbered = running_totals(
-        ranked,
+        union_all([plain, others.select(*plain.columns, "id", "event_ts")]),
         ["source_dataset", F.asc_nulls_last("id"), *train_order()],
         {
             "train_rows": F.expr("if(source_dataset = 'train', copies, 0)"),
             "event_id": F.expr("if(duplicate_rank = 1, 1, 0)"),
         },
+        lambda rows: _with_dates(rows, event_ts).drop("date_time"),
     )
     source_row_id = F.expr("if(source_dataset = 'train', train_rows - copies + 1, id)")
-    return numbered.withColumn("source_row_id", source_row_id).drop("train_rows", "id", "date_time")
+    return numbered.withColumn("source_row_id", source_row_id).drop("train_rows", "id")
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:

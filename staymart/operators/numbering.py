@@ -5,7 +5,7 @@ which pins the cut; then the totals of the ranges before it, one number per rang
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -43,10 +43,16 @@ def number_kinds(rows: DataFrame, kind: str, order: Order, name: str) -> DataFra
     return written.withColumn(name, F.expr(f"{name} + get(array({listed}), {kind} + _range)")).drop("_range")
 
 
-def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column]) -> DataFrame:
+def running_totals(
+    rows: DataFrame,
+    order: Order,
+    weights: Mapping[str, Column],
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Add, for each integer weight (not null, not negative), its sum over all rows up to and including this one.
 
     A window over the ranges would shuffle the whole rows a second time. Here only the weights leave the JVM.
+    `finish` derives or drops columns row by row, after the shuffle and before the write. It must not use the sums.
     """
     names = list(weights)
 
@@ -60,7 +66,7 @@ def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column])
 
     terms = F.struct(*(weight.cast("bigint").alias(name) for name, weight in weights.items()))
     summed = _sorted_ranges(rows, order).withColumn("_sums", sums_so_far.asNondeterministic()(terms))
-    return _across_ranges(summed.select(*rows.columns, "_range", "_sums.*"), names)
+    return _across_ranges(summed.select(*rows.columns, "_range", "_sums.*").transform(finish), names)
 
 
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
@@ -75,7 +81,7 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def _across_ranges(within_ranges: DataFrame, totals: Sequence[str]) -> DataFrame:
     """Turn running `totals` that restart in every range into ones that run through all ranges."""
-    written = materialize(within_ranges)
+    written = materialize(within_ranges, compact=True)
     sizes = written.groupBy("_range").agg(*(F.max(name).alias(name) for name in totals)).collect()
 
     def before_range(name: str) -> Column:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.errors import WarehouseError
 from staymart.sources.files import NewFolder
 
+# Version 2 of the format stores rising ids and times as differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -34,10 +37,10 @@ class ScratchFolder(NewFolder):
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Write `rows` here and return them as written."""
         path = f"{self}/rows"
-        rows.write.parquet(path)
+        rows.write.options(**(_COMPACT if compact else {})).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
@@ -45,16 +48,16 @@ class ScratchFolder(NewFolder):
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and return them as a table."""
-    return ScratchFolder(rows.sparkSession).hold(rows)
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
+    """Compute `rows` now, once, and return them as a table. `compact` suits long tables of ids, times and codes."""
+    return ScratchFolder(rows.sparkSession).hold(rows, compact)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, compact: bool = False) -> Iterator[DataFrame]:
     """Like `materialize`, but the table is gone after the block. For loops and long-running streams."""
     folder = ScratchFolder(rows.sparkSession)
     try:
-        yield folder.hold(rows)
+        yield folder.hold(rows, compact)
     finally:
         folder.discard()
