@@ -100,7 +100,7 @@ def _ensure_sessions(events: DataFrame, warehouse: Warehouse) -> str:
 
 
 def _write_sessions(events: DataFrame, warehouse: Warehouse) -> None:
-    with materialized(facts.assign_sessions(events).select(*facts.SESSION_EVENT_COLUMNS)) as assigned:
+    with materialized(facts.assign_sessions(events).select(*facts.SESSION_EVENT_COLUMNS), compact=True) as assigned:
         fact = facts.session_fact(assigned, ids_rise_with_time=warehouse.build_id == full_build(warehouse.build_id))
         warehouse.write_all(CORE, {"event_session_map": facts.session_map(assigned), "fct_session": fact})
 
@@ -152,6 +152,6 @@ def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str
         events = with_labels(lookups.apply(only_eligible(numbered)))
     else:
         events = filled_events(raw, *EVENT_INPUTS, dimensions=keyed_by)
-    events = materialize(events.select(*EVENT_INPUTS, *LOOKED_UP_INPUTS))
-    sessions = materialize(session_totals(events).select(*SESSION_DAILY_INPUTS))
+    events = materialize(events.select(*EVENT_INPUTS, *LOOKED_UP_INPUTS), compact=True)
+    sessions = materialize(session_totals(events).select(*SESSION_DAILY_INPUTS), compact=True)
     return write_marts(warehouse.new_build(), names, events=events, sessions=sessions, **inputs)

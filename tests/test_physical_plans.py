@@ -13,10 +13,12 @@ from staymart.core.facts import build_combinations, eligible_from_fact
 from staymart.ingest.csv_files import parse_lines
 from staymart.marts.daily import product_daily
 from staymart.operators.sessionize import attach_sessions
+from staymart.plans import mart_layer
 from staymart.queries import QUERIES
 from staymart.runtime import default_settings
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
+from staymart.sources.warehouse import Warehouse
 from tests.support import frame, train_row
 
 
@@ -107,3 +109,10 @@ def test_a_hot_key_is_split_where_a_lookup_is_too_large_to_broadcast(spark, join
         tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert len(tasks) == 60_000
     assert max(tasks.value_counts().field("counts").to_pylist()) < 15_000
+
+
+def test_the_inputs_of_the_marts_are_stored_compactly(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(mart_layer, "write_marts", lambda warehouse, names, **inputs: inputs)
+    inputs = mart_layer.build_marts_only(RawTables(spark, odd_dir), Warehouse.scratch(spark), ["mart_session_daily"])
+    for name in ("events", "sessions"):
+        assert {path.split(".")[-2] for path in inputs[name].inputFiles()} == {"zstd"}
