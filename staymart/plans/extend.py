@@ -15,6 +15,7 @@ from staymart.errors import WarehouseError
 from staymart.operators.frames import join_null_safe, union_all
 from staymart.operators.keys import key_report
 from staymart.operators.numbering import number_rows
+from staymart.operators.repeats import repeated_fingerprints, split_repeats
 from staymart.plans.core_layer import TABLE_KEYS
 from staymart.plans.manifest import Manifest
 from staymart.runtime import for_each
@@ -65,17 +66,22 @@ def _stage_new_events(deliveries: DataFrame, warehouse: Warehouse, build: str) -
     if continues:
         earlier.append(table.read())
         last_id = max(last_id, _highest(table.read(), "event_id"))
-    key = staging.DUPLICATE_KEY
-    arrived = materialize(staging.first_deliveries(deliveries))
-    # Where the arrivals are few enough to broadcast, the stored rows are only scanned.
-    known = join_null_safe(union_all(rows.select(*key) for rows in earlier), arrived, key, "left_semi").distinct()
-    new = materialize(join_null_safe(arrived, known, key, "left_anti"))
+    new = materialize(unseen_rows(materialize(staging.first_deliveries(deliveries)), *earlier))
     if not (continues and new.isEmpty()):
         numbered = number_rows(new, ["loaded_at", *staging.train_order()], "event_id")
         (table.append if continues else table.replace)(_shifted(numbered, "event_id", last_id), build)
     return table.read()
 
 
+def unseen_rows(arrived: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """The arrived rows that duplicate no earlier row. Earlier rows that resemble no other are not shuffled whole."""
+    key = staging.DUPLICATE_KEY
+    seen = union_all([arrived.select(*key), *(rows.selectExpr(*key, "true AS is_earlier") for rows in earlier)])
+    _, alike = split_repeats(seen, key, materialize(repeated_fingerprints(seen, key)))
+    known = join_null_safe(alike.where("is_earlier").select(*key), arrived, key, "left_semi").distinct()
+    return join_null_safe(arrived, known, key, "left_anti")
+
+
 def _load(events: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Append to every table under the same label, so that later jobs can tell whether the load finished."""
     stored = {name: warehouse.read(CORE, name) for name in (*TABLE_KEYS[CORE], "distance_validation")}

@@ -6,6 +6,7 @@ from staymart import schema
 from staymart.core import staging
 from staymart.operators import repeats
 from staymart.operators.frames import literal_table
+from staymart.plans.extend import unseen_rows
 from staymart.sources.scratch import materialize
 from tests.support import frame, train_row, tuples
 
@@ -29,3 +30,9 @@ def test_rows_that_share_only_their_fingerprint_are_numbered_apart(spark, monkey
     numbered = staging.number_log_rows(train, frame(spark, [], schema.TEST))
     assert tuples(numbered, "event_id", "source_row_id", "copies") == [(1, 1, 2), (2, 3, 1), (3, 4, 1), (4, 5, 1)]
     assert all(path.endswith(".zstd.parquet") for path in numbered.inputFiles())
+
+
+def test_a_delivered_row_is_known_by_its_values(spark, as_on_a_cluster):
+    earlier = staging.conform_train(frame(spark, [train_row(), train_row(), train_row(is_mobile=None)]))
+    arrived = staging.conform_train(frame(spark, [train_row(), train_row(is_package=None), train_row(user_id=2)]))
+    assert tuples(unseen_rows(arrived, earlier), "user_id", "is_package") == [(1, None), (2, 0)]
