@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from staymart.core import distance
 from staymart.core.dimensions import COMBINATIONS
-from staymart.core.events import ELIGIBLE, distinct_events, log_codes, with_labels
+from staymart.core.events import ELIGIBLE, as_events, distinct_events, log_codes, with_labels
 from staymart.core.facts import build_combinations, with_dimension_keys
+from staymart.core.staging import log_groups
 from staymart.runtime import concurrently
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
@@ -28,11 +29,12 @@ def filled_events(raw: RawTables, *columns: str, dimensions: Sequence[str] = ())
     logs = raw.train, raw.test
     codes = [code for name in dimensions for code in COMBINATIONS[name].codes]
     kept = dict.fromkeys([*_ALWAYS_KEPT, *distance.level_codes(), *codes, *columns])
-    events, members = concurrently(
-        raw.spark,
-        lambda: materialize(with_labels(distinct_events(*logs)).selectExpr(f"{ELIGIBLE} AS is_eligible", *kept)),
-        lambda: build_combinations(log_codes(*logs), dimensions),
-    )
+
+    def write_events() -> DataFrame:
+        labelled = with_labels(as_events(log_groups(*logs)))
+        return materialize(labelled.selectExpr(f"{ELIGIBLE} AS is_eligible", *kept), compact=True)
+
+    events, members = concurrently(raw.spark, write_events, lambda: build_combinations(log_codes(*logs), dimensions))
     filled = distance.fill_distance(events.where("is_eligible"), distance.group_medians(events))
     keys = [COMBINATIONS[name].key for name in dimensions]
     wanted = dict.fromkeys([*_ALWAYS_KEPT, *columns, *keys, "distance_filled", "distance_is_imputed"])

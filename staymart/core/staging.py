@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.dates import parse_event_time, parse_stay_date
 from staymart.functions.quality import QUALITY_RULES, quality_flag, quality_issue_count
-from staymart.operators.frames import union_all
+from staymart.operators.frames import code_boundary, union_all
 from staymart.operators.numbering import running_totals, running_totals_by_group
 from staymart.operators.repeats import repeated_fingerprints, split_repeats
 from staymart.operators.skew import repeat_rows
@@ -91,6 +91,14 @@ def _split_train(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return *split_repeats(train.where(has_time), LOG_COLUMNS, repeated), train.where(~has_time)
 
 
+def log_groups(train: DataFrame, test: DataFrame) -> DataFrame:
+    """The `duplicate_groups` of both whole logs. Train rows without a duplicate are not shuffled."""
+    single, alike, timeless = _split_train(train)
+    groups = duplicate_groups(conform(alike.unionByName(timeless), test))
+    alone = conform_train(single).selectExpr("*", "1L AS duplicate_group_size").select(*groups.columns)
+    return code_boundary(groups.unionByName(alone))
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """One conformed row per group of duplicates among delivered rows, as the earliest delivery has it."""
     dates = ("event_date", "checkin_date", "checkout_date")

@@ -7,8 +7,9 @@ from staymart.core import staging
 from staymart.operators import repeats
 from staymart.operators.frames import literal_table
 from staymart.plans.extend import unseen_rows
+from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
-from tests.support import frame, train_row, tuples
+from tests.support import assert_same_table, frame, train_row, tuples
 
 
 def test_single_rows_are_split_off_without_a_shuffle(spark, as_on_a_cluster, capsys):
@@ -36,3 +37,9 @@ def test_a_delivered_row_is_known_by_its_values(spark, as_on_a_cluster):
     earlier = staging.conform_train(frame(spark, [train_row(), train_row(), train_row(is_mobile=None)]))
     arrived = staging.conform_train(frame(spark, [train_row(), train_row(is_package=None), train_row(user_id=2)]))
     assert tuples(unseen_rows(arrived, earlier), "user_id", "is_package") == [(1, None), (2, 0)]
+
+
+def test_groups_are_the_same_when_single_rows_bypass_the_aggregation(spark, odd_dir):
+    raw = RawTables(spark, odd_dir)
+    expected = staging.duplicate_groups(staging.conform(raw.train, raw.test))
+    assert_same_table(staging.log_groups(raw.train, raw.test), expected)
