@@ -23,7 +23,7 @@ def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _assigned(events: DataFrame) -> DataFrame:
     members = build_combinations(events, ["dim_platform", "dim_hotel_market", "dim_search_params"])
     assigned = with_dimension_keys(facts.assign_sessions(only_eligible(events)), members)
-    return materialize(assigned.select(*facts.SESSION_EVENT_COLUMNS))
+    return materialize(assigned.select(*facts.SESSION_EVENT_COLUMNS), compact=True)
 
 
 def event_session_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def session_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that the built sessions cover every eligible event once, with their size and duration."""
     events = _all_events(spark, data_dir)
     assigned = _assigned(events)
-    return check_sessions(only_eligible(events), facts.session_map(assigned), materialize(facts.session_fact(assigned)))
+    sessions = materialize(facts.session_fact(assigned), compact=True)
+    return check_sessions(only_eligible(events), facts.session_map(assigned), sessions)
 
 
 def session_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,7 @@ def test_the_inputs_of_the_marts_are_stored_compactly(spark, odd_dir, monkeypatc
     inputs = mart_layer.build_marts_only(RawTables(spark, odd_dir), Warehouse.scratch(spark), ["mart_session_daily"])
     for name in ("events", "sessions"):
         assert {path.split(".")[-2] for path in inputs[name].inputFiles()} == {"zstd"}
+
+
+def test_session_checks_read_compact_tables(spark, odd_dir):
+    assert {path.split(".")[-2] for path in QUERIES["session_checks"](spark, odd_dir).inputFiles()} == {"zstd"}
