@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from staymart.operators.frames import union_all
 
+_BLOCK_BITS = 3
+
 
 def key_faults(table: DataFrame, key: Sequence[str], required: Sequence[str] = (), **tallies: str) -> DataFrame:
     """One row: `row_count`, `null_key_rows`, `duplicate_key_groups` and `duplicate_key_rows`.
@@ -32,7 +34,8 @@ def key_report(keys: Mapping[str, DataFrame]) -> DataFrame:
     """Given only the key columns of each table, its `row_count`, `null_pk` and `duplicate_pk_groups`.
 
     Only the first key column must be filled. All tables share one aggregation, in which a key is its last column,
-    an integer, and the others as one text.
+    an integer, and the others as one text. Neighbouring ids are counted side by side in one row, so a table in the
+    order of its ids shuffles a fraction of its rows.
     """
 
     def uniform(number: int, key: DataFrame) -> DataFrame:
@@ -44,15 +47,18 @@ def key_report(keys: Mapping[str, DataFrame]) -> DataFrame:
 
     tables = [uniform(number, key) for number, key in enumerate(keys.values())]
     no_rows = tables[0].sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id) AS table_no")
+    places = 2**_BLOCK_BITS
+    # Null ids form a block of their own.
+    counts = [f"count_if(is_null IS NOT NULL AND coalesce(id & {places - 1}, 0) = {place})" for place in range(places)]
     return (
         union_all([*tables, no_rows])
-        .groupBy("table_no", "id", "others", "is_null")
-        .agg(F.count("is_null").alias("rows"))
+        .groupBy("table_no", F.shiftright("id", _BLOCK_BITS), "others", "is_null")
+        .agg(F.count("is_null").alias("rows"), sum(F.expr(f"int({count} > 1)") for count in counts).alias("repeated"))
         .groupBy(F.lit(list(keys))[F.col("table_no")].alias("table_name"))
         .agg(
             F.expr("sum(rows) AS row_count"),
             F.expr("sum(if(is_null, rows, 0)) AS null_pk"),
-            F.expr("count_if(rows > 1) AS duplicate_pk_groups"),
+            F.expr("sum(repeated) AS duplicate_pk_groups"),
         )
         .withColumn("passed", F.expr("null_pk + duplicate_pk_groups = 0"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staymart.operators.aggregates import distinct_counts, summarize
 from staymart.operators.frames import join_null_safe, literal_table
-from staymart.operators.keys import key_faults
+from staymart.operators.keys import key_faults, key_report
 from staymart.operators.numbering import number_rows, running_totals, running_totals_by_group
 from staymart.operators.quantiles import Quantile, exact_quantiles
 from staymart.operators.sessionize import Mergeable, activity_slots, attach_sessions, sessionize, sessionize_at_gaps
@@ -169,3 +169,11 @@ def test_key_faults(spark):
     rows = literal_table(spark, [(1, 1), (1, None), (1, None), (1, None), (None, 2)], "a bigint, b bigint")
     assert tuples(key_faults(rows, ["a", "b"])) == [(5, 4, 1, 3)]
     assert key_faults(rows, ["a", "b"], required=["a"]).first().null_key_rows == 1
+
+
+def test_key_report_shuffles_blocks_of_ids_but_counts_each_id(spark, capsys):
+    ids = literal_table(spark, [(key,) for key in (None, None, -9, -1, -1, 0, 1, 1, 1, 7, 7, 8)], "key bigint")
+    report = key_report({"ids": ids, "empty": ids.limit(0)})
+    report.explain()
+    assert "shiftright" in capsys.readouterr().out
+    assert tuples(report) == [("empty", 0, 0, 0, True), ("ids", 12, 2, 4, False)]
