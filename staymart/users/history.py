@@ -8,26 +8,63 @@ from pyspark.sql import functions as F
 from staymart.functions.dates import days_between
 from staymart.operators.frames import union_all
 from staymart.operators.sessionize import sessionize
+from staymart.operators.skew import split_hot_groups
 from staymart.sessions.rule import GAP_SECONDS
 
 _COUNTS = ("prior_events", "prior_sessions", "prior_destinations", "prior_bookings")
 _LATEST = {"days_since_last_event": "last_event_date", "days_since_last_booking": "last_booking_date"}
 HISTORY_COLUMNS = (*_COUNTS, "prior_destination_bookings", *_LATEST)
+_BOOKED = "if(is_booking = 1, 1L, 0)"
 
 
 def with_history(events: DataFrame) -> DataFrame:
     """Add to each eligible event `HISTORY_COLUMNS`, over its user's strictly earlier events.
 
     Events of one second don't see each other, and a session counts from its start, so nothing of the future leaks in.
+    `events` is read more than once, so it should be cheap to compute.
     """
-    booked = "if(is_booking = 1, 1L, 0)"
+    ordinary, hot = split_hot_groups(events.dropna(subset=["user_id", "event_ts"]), ["user_id"])
+    ordinary = _history_of_ordinary_users(ordinary)
+    return ordinary if hot is None else ordinary.unionByName(_history_of_hot_users(hot))
+
+
+def _history_of_ordinary_users(events: DataFrame) -> DataFrame:
+    """One shuffle by user serves all windows."""
+    user, place = (f"PARTITION BY {keys} ORDER BY event_ts" for keys in ("user_id", "user_id, destination_id"))
+    earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING"
+    continues = f"event_ts <= lag(event_ts) OVER ({user}) + INTERVAL '{GAP_SECONDS}' SECOND"
+    counted = {
+        "prior_events": ("true", user),
+        "prior_sessions": ("_opens_session", user),
+        "prior_destinations": ("_first_visit AND destination_id IS NOT NULL", user),
+        "prior_bookings": ("is_booking = 1", user),
+        "prior_destination_bookings": ("is_booking = 1 AND destination_id IS NOT NULL", place),
+    }
+    counts = {name: F.expr(f"count_if({term}) OVER ({window} {earlier})") for name, (term, window) in counted.items()}
+    return (
+        events.repartition("user_id")
+        .withColumn("_first_visit", F.expr(f"row_number() OVER ({place}) = 1"))
+        .withColumn("prior_destination_bookings", counts.pop("prior_destination_bookings"))
+        .selectExpr(
+            "*",
+            f"({continues}) IS NOT TRUE AS _opens_session",
+            f"max(event_date) OVER ({user} {earlier}) AS last_event_date",
+            f"max(if(is_booking = 1, event_date, NULL)) OVER ({user} {earlier}) AS last_booking_date",
+        )
+        .withColumns(counts | {name: days_between(day, "event_date") for name, day in _LATEST.items()})
+        .select(*events.columns, *HISTORY_COLUMNS)
+    )
+
+
+def _history_of_hot_users(events: DataFrame) -> DataFrame:
+    """Histories are worked out per second and joined back on, so that no task holds all events of a user."""
     sessions = sessionize(events, GAP_SECONDS, {})
     happenings = [
         events.selectExpr(
             "user_id",
             "event_ts",
             "1L AS prior_events",
-            f"{booked} AS prior_bookings",
+            f"{_BOOKED} AS prior_bookings",
             "event_date AS last_event_date",
             "if(is_booking = 1, event_date, NULL) AS last_booking_date",
         ),
@@ -37,7 +74,7 @@ def with_history(events: DataFrame) -> DataFrame:
         .agg(F.min("event_ts").alias("event_ts"), F.lit(1).alias("prior_destinations")),
     ]
     of_user = _before_each_second(union_all(happenings), ["user_id"], _COUNTS, list(_LATEST.values()))
-    visits = events.selectExpr("user_id", "destination_id", "event_ts", f"{booked} AS prior_destination_bookings")
+    visits = events.selectExpr("user_id", "destination_id", "event_ts", f"{_BOOKED} AS prior_destination_bookings")
     of_place = _before_each_second(visits.dropna(), ["user_id", "destination_id"], ["prior_destination_bookings"])
     return (
         events.join(of_user, ["user_id", "event_ts"])

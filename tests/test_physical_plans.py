@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymart import schema
 from staymart.core.dimensions import USER_LOCATION
 from staymart.core.distance import apply_fills, fill_distance, group_medians
-from staymart.core.events import distinct_events
+from staymart.core.events import distinct_events, eligible_events
 from staymart.core.facts import build_combinations, eligible_from_fact
 from staymart.ingest.csv_files import parse_lines
 from staymart.marts.daily import product_daily
@@ -19,7 +19,8 @@ from staymart.runtime import default_settings
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
-from tests.support import frame, train_row
+from staymart.users.history import with_history
+from tests.support import AS_ON_A_CLUSTER, assert_same_table, frame, train_row
 
 
 @pytest.fixture
@@ -120,3 +121,14 @@ def test_the_inputs_of_the_marts_are_stored_compactly(spark, odd_dir, monkeypatc
 
 def test_session_checks_read_compact_tables(spark, odd_dir):
     assert {path.split(".")[-2] for path in QUERIES["session_checks"](spark, odd_dir).inputFiles()} == {"zstd"}
+
+
+def test_histories_take_one_shuffle_unless_a_user_is_hot(spark, odd_dir, plan):
+    columns = ("user_id", "event_ts", "event_date", "destination_id", "is_booking")
+    events = materialize(eligible_events(RawTables(spark, odd_dir).train).select(*columns))
+    ordinary = with_history(events)
+    assert (nodes(plan(ordinary), "Exchange"), nodes(plan(ordinary), "Join")) == (1, 0)
+    with default_settings(spark, AS_ON_A_CLUSTER):
+        with_hot_users = with_history(events)
+        assert nodes(plan(with_hot_users), "Join") == 2
+        assert_same_table(with_hot_users, ordinary)
