@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from staymart.core.events import eligible_rows
 from staymart.core.staging import DUPLICATE_KEY
 from staymart.functions.dates import date_key
-from staymart.operators.frames import join_null_safe
+from staymart.operators.frames import union_all
+from staymart.operators.repeats import repeated_fingerprints, split_repeats
 from staymart.sources.scratch import materialized
 from staymart.sources.tables import Table
 
@@ -24,22 +25,18 @@ class EventLedger:
     def record(self, rows: DataFrame) -> None:
         """Add the eligible events among raw train rows that are not known yet."""
         is_late = self.table.exists()
-        events = (
-            eligible_rows(rows)
-            .select(*DUPLICATE_KEY)
-            .distinct()
-            .withColumns({"is_late": F.lit(is_late), "date_key": date_key("event_ts")})
-            .selectExpr("*", "date_key div 100 AS month_key")
-        )
-        if not is_late:
-            self.table.append(events)
-            return
-        with materialized(events) as arrived:
-            # Where the arrivals are few enough to broadcast, the stored days are only scanned.
-            known = join_null_safe(self.on_days_of(arrived), arrived, DUPLICATE_KEY, "left_semi")
-            with materialized(join_null_safe(arrived, known, DUPLICATE_KEY, "left_anti")) as new:
-                if not new.isEmpty():
-                    self.table.append(new)
+        events = eligible_rows(rows).select(*DUPLICATE_KEY, date_key("event_ts").alias("date_key"))
+        stored_columns = (*DUPLICATE_KEY, f"{is_late} AS is_late", "date_key", "date_key div 100 AS month_key")
+        with materialized(events, compact=True) as arrived:
+            seen = arrived.selectExpr("*", "false AS is_known")
+            if is_late:
+                seen = seen.unionByName(self.on_days_of(arrived).selectExpr(*arrived.columns, "true AS is_known"))
+            with materialized(repeated_fingerprints(seen, DUPLICATE_KEY)) as repeated:
+                single, alike = split_repeats(seen, DUPLICATE_KEY, repeated)
+                compared = alike.groupBy(*arrived.columns).agg(F.expr("any(is_known) AS is_known"))
+                new = [part.where("NOT is_known") for part in (single, compared)]
+                if not (is_late and all(part.isEmpty() for part in new)):
+                    self.table.append(union_all(new).selectExpr(*stored_columns))
 
     def on_days_of(self, events: DataFrame) -> DataFrame:
         """The stored events of the calendar days on which `events` fall. Other months are not read."""

@@ -4,11 +4,12 @@ import pytest
 
 from staymart import schema
 from staymart.core import staging
+from staymart.incremental.ledger import EventLedger
 from staymart.operators import repeats
 from staymart.operators.frames import literal_table
 from staymart.plans.extend import unseen_rows
 from staymart.sources.raw import RawTables
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import ScratchFolder, materialize
 from tests.support import assert_same_table, frame, train_row, tuples
 
 
@@ -43,3 +44,21 @@ def test_groups_are_the_same_when_single_rows_bypass_the_aggregation(spark, odd_
     raw = RawTables(spark, odd_dir)
     expected = staging.duplicate_groups(staging.conform(raw.train, raw.test))
     assert_same_table(staging.log_groups(raw.train, raw.test), expected)
+
+
+def test_the_ledger_finds_known_events_without_a_shuffled_join(spark, as_on_a_cluster, tmp_path, monkeypatch, capsys):
+    hold = ScratchFolder.hold
+
+    def explained(folder, rows, *options):
+        rows.explain()
+        return hold(folder, rows, *options)
+
+    monkeypatch.setattr(ScratchFolder, "hold", explained)
+    ledger = EventLedger(spark, str(tmp_path))
+    ledger.record(frame(spark, [train_row(), train_row(), train_row(is_mobile=None)]))
+    for _ in range(2):
+        ledger.record(frame(spark, [train_row(), train_row(is_package=None), train_row(is_mobile=1)]))
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    stored = tuples(ledger.table.read(), "is_late", "is_mobile", "is_package")
+    assert stored == [(False, None, 0), (False, 0, 0), (True, 0, None), (True, 1, 0)]
+    assert len(ledger.table.versions()) == 2
