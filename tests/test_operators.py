@@ -17,6 +17,7 @@ from staymart.operators.quantiles import Quantile, exact_quantiles
 from staymart.operators.sessionize import Mergeable, activity_slots, attach_sessions, sessionize, sessionize_at_gaps
 from staymart.operators.skew import repeat_rows, split_hot_groups
 from staymart.runtime import default_settings
+from staymart.sources.scratch import materialize
 from tests.support import tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -173,7 +174,7 @@ def test_key_faults(spark):
 
 def test_key_report_shuffles_blocks_of_ids_but_counts_each_id(spark, capsys):
     ids = literal_table(spark, [(key,) for key in (None, None, -9, -1, -1, 0, 1, 1, 1, 7, 7, 8)], "key bigint")
-    report = key_report({"ids": ids, "empty": ids.limit(0)})
+    report = key_report({"ids": materialize(ids), "empty": ids.limit(0)})
     report.explain()
     assert "shiftright" in capsys.readouterr().out
     assert tuples(report) == [("empty", 0, 0, 0, True), ("ids", 12, 2, 4, False)]
