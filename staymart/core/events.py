@@ -6,7 +6,7 @@ happened within the project's calendar.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.core.staging import conform, conform_train, duplicate_groups, number_log_rows, with_quality_flags
@@ -101,16 +101,23 @@ def only_eligible(events: DataFrame) -> DataFrame:
     return events.where(ELIGIBLE)
 
 
+def time_labels() -> dict[str, Column]:
+    """The labels that follow from an event's time, planning horizon and stay length."""
+    return {
+        "date_key": F.col("event_date_key"),
+        "year_month": year_month("event_ts"),
+        "lead_time_bucket": band("lead_days", LEAD_TIME_BANDS),
+        "stay_length_bucket": band("stay_nights", STAY_LENGTH_BANDS),
+    }
+
+
 def with_labels(events: DataFrame) -> DataFrame:
     """Label events with their month, the geography of their market and the kind of trip."""
     return events.withColumns(
         {
-            "date_key": F.col("event_date_key"),
-            "year_month": year_month("event_ts"),
+            **time_labels(),
             "market_country": F.expr("if(hotel_market IS NULL, NULL, hotel_country)"),
             "market_continent": F.expr("if(hotel_market IS NULL, NULL, hotel_continent)"),
-            "lead_time_bucket": band("lead_days", LEAD_TIME_BANDS),
-            "stay_length_bucket": band("stay_nights", STAY_LENGTH_BANDS),
             "party_segment": party_segment(),
             "valid_trip": F.expr("valid_for_lead_time AND valid_for_stay_length AND valid_for_party_metrics"),
         }

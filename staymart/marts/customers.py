@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import added_up, ingredients, measure, total
 from staymart.operators.aggregates import distinct_counts, summarize
+from staymart.operators.colocation import per_group
 
 COHORT_GRAIN = ("cohort_month", "months_since_first_booking")
 
@@ -23,7 +24,7 @@ def user_360(events: DataFrame, sessions: DataFrame) -> DataFrame:
     averages = ("avg_valid_lead_days", "avg_valid_stay_nights", "avg_distance_filled")
     shares = ("package_booking_share", "mobile_row_share")
     totals, _ = ingredients(["weighted_events", "booking_value_proxy_total", *shares, *averages])
-    activity = events.groupBy("user_id").agg(
+    activity = (
         *map(total, totals),
         F.expr("min(event_date) AS first_seen_date"),
         F.expr("max(event_date) AS last_seen_date"),
@@ -36,8 +37,12 @@ def user_360(events: DataFrame, sessions: DataFrame) -> DataFrame:
         "distinct_destinations": "destination_id",
         "distinct_hotel_markets": "hotel_market_id",
     }
+
+    def profiles(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(*activity).join(distinct_counts(rows, ["user_id"], variety), "user_id")
+
     return (
-        activity.join(distinct_counts(events, ["user_id"], variety), "user_id")
+        per_group(events, "user_id", profiles)
         .join(_session_counts(sessions), "user_id")
         .withColumn("observation_end_date", events.agg(F.max("event_date")).scalar())
         .select(

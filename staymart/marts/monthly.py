@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import added_up, ingredients, measure, total
 from staymart.operators.aggregates import summarize
+from staymart.operators.colocation import per_group
 from staymart.operators.sessionize import Mergeable, attach_sessions
 from staymart.sessions.rule import GAP_SECONDS
 
@@ -105,16 +106,21 @@ def trip_profile(events: DataFrame) -> DataFrame:
     totals, _ = ingredients(
         ["booking_weighted_event_rate", "package_booking_share", "mobile_row_share", "booking_value_proxy_total"]
     )
-    per_session = (
-        attach_sessions(events, GAP_SECONDS, {"booking_sessions": Mergeable("max", "if(is_booking = 1, 1, 0)")})
-        .where("valid_trip")
-        .groupBy(*TRIP_GRAIN, "user_id", "session_no", "booking_sessions")
-        .agg(*map(total, totals), F.lit(1).alias("sessions"))
-    )
     sums = [added_up(name) for name in (*totals, "sessions", "booking_sessions")]
-    per_user = per_session.groupBy(*TRIP_GRAIN, "user_id").agg(*sums)
+
+    def per_user(rows: DataFrame) -> DataFrame:
+        return (
+            rows.where("valid_trip")
+            .groupBy(*TRIP_GRAIN, "user_id", "session_no", "booking_sessions")
+            .agg(*map(total, totals), F.lit(1).alias("sessions"))
+            .groupBy(*TRIP_GRAIN, "user_id")
+            .agg(*sums)
+        )
+
+    books = {"booking_sessions": Mergeable("max", "if(is_booking = 1, 1, 0)")}
     return (
-        per_user.groupBy(*TRIP_GRAIN)
+        per_group(attach_sessions(events, GAP_SECONDS, books), "user_id", per_user)
+        .groupBy(*TRIP_GRAIN)
         .agg(F.count("*").alias("users"), *sums)
         .select(
             *TRIP_GRAIN,

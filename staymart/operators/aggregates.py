@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import AUDIENCES, added_up, ingredients, measure, total
+from staymart.operators.colocation import per_group
 
 
 def summarize(events: DataFrame, grain: Sequence[str], *measures: str) -> DataFrame:
@@ -17,7 +18,7 @@ def summarize(events: DataFrame, grain: Sequence[str], *measures: str) -> DataFr
     aliases = [(name, alias or name) for name, _, alias in (entry.partition(" AS ") for entry in measures)]
     totals, audiences = ingredients(name for name, _ in aliases)
     if audiences:
-        per_user = events.groupBy(*grain, "user_id").agg(*map(total, totals))
+        per_user = per_group(events, "user_id", lambda rows: rows.groupBy(*grain, "user_id").agg(*map(total, totals)))
         users = (F.expr(f"count(if({AUDIENCES[name]} > 0, user_id, NULL)) AS {name}") for name in audiences)
         summary = per_user.groupBy(*grain).agg(*map(added_up, totals), *users)
     else:

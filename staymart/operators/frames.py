@@ -57,3 +57,12 @@ def code_boundary(rows: DataFrame) -> DataFrame:
     separates them without a shuffle or a write; filters are not pushed through it.
     """
     return rows.observe(f"rows_{uuid.uuid4().hex}", F.count("*"))
+
+
+def alike_together(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The same rows, sorted within their partitions so that a shuffle of them compresses well.
+
+    A shuffle is compressed a few hundred rows at a time, and the busier a log is, the further apart its similar
+    rows lie. The boundary keeps Spark from dropping a sort that changes no result.
+    """
+    return code_boundary(rows.sortWithinPartitions(*order))

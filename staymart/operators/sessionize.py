@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.dates import epoch_seconds
+from staymart.operators.colocation import per_group
 
 
 class Mergeable(NamedTuple):
@@ -54,27 +55,35 @@ def chain_number(keys: Sequence[str], start: str, end: str, max_gap: Column) ->
     return F.sum(opens_chain).over(timeline)
 
 
-def session_number(gap_seconds: int) -> Column:
+def session_number(gap_seconds: int, span: Sequence[str] = tuple(TIME_SPAN)) -> Column:
     """The number of the user's session that a slot, or any other span of activity, belongs to."""
-    return chain_number(["user_id"], *TIME_SPAN, F.expr(f"INTERVAL '{gap_seconds}' SECOND"))
+    return chain_number(["user_id"], *span, F.expr(f"INTERVAL '{gap_seconds}' SECOND"))
 
 
 def sessionize(events: DataFrame, gap_seconds: int, measures: Measures) -> DataFrame:
     """One row per session. A session ends where the user's next event is more than `gap_seconds` later."""
-    slots = activity_slots(events, gap_seconds, measures).withColumn("session_no", session_number(gap_seconds))
-    return slots.groupBy("user_id", "session_no").agg(*merged(measures))
+
+    def sessions(rows: DataFrame) -> DataFrame:
+        slots = activity_slots(rows, gap_seconds, measures).withColumn("session_no", session_number(gap_seconds))
+        return slots.groupBy("user_id", "session_no").agg(*merged(measures))
+
+    return per_group(events, "user_id", sessions)
 
 
 def sessionize_at_gaps(events: DataFrame, gaps_minutes: Sequence[int], measures: Measures) -> DataFrame:
     """One row per limit (`gap_minutes`) and session. All limits share one pass over the events."""
     numbers = {str(gap): session_number(60 * gap) for gap in gaps_minutes}
-    slots = activity_slots(events, 60 * min(gaps_minutes), measures)
-    return (
-        slots.withColumns(numbers)
-        .select(*slots.columns, F.expr(_gap_and_number(gaps_minutes)))
-        .groupBy("user_id", "gap_minutes", "session_no")
-        .agg(*merged(measures))
-    )
+
+    def sessions(rows: DataFrame) -> DataFrame:
+        slots = activity_slots(rows, 60 * min(gaps_minutes), measures)
+        return (
+            slots.withColumns(numbers)
+            .select(*slots.columns, F.expr(_gap_and_number(gaps_minutes)))
+            .groupBy("user_id", "gap_minutes", "session_no")
+            .agg(*merged(measures))
+        )
+
+    return per_group(events, "user_id", sessions)
 
 
 def _gap_and_number(gaps_minutes: Sequence[int]) -> str:
@@ -84,10 +93,17 @@ def _gap_and_number(gaps_minutes: Sequence[int]) -> str:
 
 def attach_sessions(events: DataFrame, gap_seconds: int, measures: Measures) -> DataFrame:
     """Every event with the `session_no`, time span and measures of its whole session."""
-    session = Window.partitionBy("user_id", "session_no")
-    of_session = {
-        name: F.expr(f"{function}({name})").over(session) for name, (function, _) in (TIME_SPAN | measures).items()
-    }
-    slots = activity_slots(events, gap_seconds, measures).withColumn("session_no", session_number(gap_seconds))
-    slotted = events.select("*", _slot(gap_seconds))
-    return slotted.join(slots.withColumns(of_session), ["user_id", "_slot"]).drop("_slot")
+    session, wanted = Window.partitionBy("user_id", "session_no"), TIME_SPAN | measures
+
+    def through_slots(rows: DataFrame) -> DataFrame:
+        of_session = {name: F.expr(f"{function}({name})").over(session) for name, (function, _) in wanted.items()}
+        slots = activity_slots(rows, gap_seconds, measures).withColumn("session_no", session_number(gap_seconds))
+        slotted = rows.select("*", _slot(gap_seconds))
+        return slotted.join(slots.withColumns(of_session), ["user_id", "_slot"]).drop("_slot")
+
+    def directly(rows: DataFrame) -> DataFrame:
+        of_session = {name: F.expr(f"{function}({term})").over(session) for name, (function, term) in wanted.items()}
+        number = session_number(gap_seconds, span=("event_ts", "event_ts"))
+        return rows.dropna(subset=["user_id", "event_ts"]).withColumn("session_no", number).withColumns(of_session)
+
+    return per_group(events, "user_id", through_slots, directly)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.runtime import shuffle_partitions
@@ -24,7 +24,13 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     average shuffle partition, so there are at most twice as many hot groups as partitions. Sizes are
     estimated from a sample, which only decides a group's side: every row is on exactly one of the two.
     """
-    min_rows, max_groups = hot_group_rows(rows.sparkSession), 2 * shuffle_partitions(rows.sparkSession)
+    is_hot = in_hot_group(rows, keys, shuffle_partitions(rows.sparkSession))
+    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+
+
+def in_hot_group(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column | None:
+    """Whether a row's group is hot when `rows` are dealt over so many partitions; None if no group is."""
+    min_rows, max_groups = hot_group_rows(rows.sparkSession), 2 * partitions
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_GROUP / min_rows)
     fingerprint = F.xxhash64(*keys)
     largest = (
@@ -39,9 +45,7 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     sightings = dict(largest)
     all_sightings = sightings.pop(None, 0)
     hot = [group for group, seen in sightings.items() if seen * max_groups > all_sightings]
-    if not hot:
-        return rows, None
-    return rows.where(~fingerprint.isin(hot)), rows.where(fingerprint.isin(hot))
+    return fingerprint.isin(hot) if hot else None
 
 
 def repeat_rows(rows: DataFrame, count: str, index: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """The jobs that write sessions and marts."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staymart.core.dimensions import calendar
 from staymart.core.distance import holdout_errors, validate_medians
-from staymart.core.events import numbered_events, only_eligible, with_labels
+from staymart.core.events import numbered_events, only_eligible, time_labels, with_labels
 from staymart.core.facts import Lookups, eligible_from_fact
 from staymart.core.shortcut import filled_events
 from staymart.core.staging import conform
 from staymart.marts.catalog import EVENT_INPUTS, EXTRA_MARTS, LOOKED_UP_INPUTS, MAIN_MARTS, MARTS
 from staymart.marts.daily import SESSION_DAILY_INPUTS
+from staymart.operators.colocation import colocate
 from staymart.operators.frames import labelled_union, literal_table
 from staymart.plans.extend import full_build
 from staymart.plans.manifest import Manifest
@@ -23,7 +25,7 @@ from staymart.sessions.checks import check_sessions
 from staymart.sessions.rule import RULE_VERSION, session_totals
 from staymart.sessions.sensitivity import compare_gaps
 from staymart.sources.raw import RawTables
-from staymart.sources.scratch import materialize, materialized
+from staymart.sources.scratch import ScratchFolder, materialize
 from staymart.sources.warehouse import CORE, MART, Warehouse
 
 EVENT_TABLES = ("fct_event", "dim_user_location", "dim_hotel_market", "dim_search_params")
@@ -38,6 +40,14 @@ def stored_events(warehouse: Warehouse) -> DataFrame:
     return eligible_from_fact(tables.pop("fct_event"), tables)
 
 
+def by_user(events: DataFrame, columns: Iterable[str], folder: ScratchFolder, sized_like: DataFrame) -> DataFrame:
+    """Store `columns` of labelled events by user, the one shuffle that sessions, profiles and audiences all need."""
+    columns = dict.fromkeys(columns)
+    derivable = time_labels() | {"event_date": F.col("event_ts").cast("date")}
+    derived = {name: derivable[name] for name in columns if name in derivable}
+    return colocate(events.select(*columns).drop(*derived), "user_id", "event_ts", folder, sized_like, derived)
+
+
 def write_marts(warehouse: Warehouse, names: Collection[str], **inputs: DataFrame) -> dict[str, DataFrame]:
     """Write the named marts: first those that read only `inputs`, then those that read these marts."""
 
@@ -55,20 +65,22 @@ def build_main_marts(warehouse: Warehouse) -> Manifest:
     """From the written core layer, write the twelve main marts, and the two session tables unless they are current."""
     warehouse.common_build(CORE, _MAIN_INPUTS)
     warehouse = warehouse.on_build_of(core=_MAIN_INPUTS)
-    events = stored_events(warehouse)
-    session_action = _ensure_sessions(events, warehouse)
-    sessions = {name: warehouse.register(CORE, name) for name in facts.SESSION_TABLE_KEYS}
-    inputs = {
-        "events": events,
-        "sessions": facts.totals_from_fact(sessions["fct_session"]),
-        "calendar": warehouse.read(CORE, "dim_date"),
-        "distance_validation": warehouse.read(CORE, "distance_validation"),
-    }
-    marts, session_checks = concurrently(
-        warehouse.spark,
-        lambda: write_marts(warehouse, MAIN_MARTS, **inputs),
-        lambda: materialize(check_sessions(events, sessions["event_session_map"], sessions["fct_session"])),
-    )
+    stored = stored_events(warehouse)
+    with ScratchFolder(warehouse.spark) as folder:
+        events = by_user(stored, [*EVENT_INPUTS, *LOOKED_UP_INPUTS, "event_id", "search_params_id"], folder, stored)
+        session_action = _ensure_sessions(events, warehouse)
+        sessions = {name: warehouse.register(CORE, name) for name in facts.SESSION_TABLE_KEYS}
+        inputs = {
+            "events": events,
+            "sessions": facts.totals_from_fact(sessions["fct_session"]),
+            "calendar": warehouse.read(CORE, "dim_date"),
+            "distance_validation": warehouse.read(CORE, "distance_validation"),
+        }
+        marts, session_checks = concurrently(
+            warehouse.spark,
+            lambda: write_marts(warehouse, MAIN_MARTS, **inputs),
+            lambda: materialize(check_sessions(stored, sessions["event_session_map"], sessions["fct_session"])),
+        )
     return Manifest.write(
         warehouse,
         "build_analytics",
@@ -100,9 +112,9 @@ def _ensure_sessions(events: DataFrame, warehouse: Warehouse) -> str:
 
 
 def _write_sessions(events: DataFrame, warehouse: Warehouse) -> None:
-    with materialized(facts.assign_sessions(events).select(*facts.SESSION_EVENT_COLUMNS), compact=True) as assigned:
-        fact = facts.session_fact(assigned, ids_rise_with_time=warehouse.build_id == full_build(warehouse.build_id))
-        warehouse.write_all(CORE, {"event_session_map": facts.session_map(assigned), "fct_session": fact})
+    assigned = facts.assign_sessions(events)
+    fact = facts.session_fact(assigned, ids_rise_with_time=warehouse.build_id == full_build(warehouse.build_id))
+    warehouse.write_all(CORE, {"event_session_map": facts.session_map(assigned), "fct_session": fact})
 
 
 def _count_bookings(tables: Mapping[str, DataFrame], layer: str) -> DataFrame:

@@ -14,7 +14,7 @@ from staymart.errors import WarehouseError
 from staymart.sources.files import NewFolder
 
 # Version 2 of the format stores rising ids and times as differences.
-_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,17 +30,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder(NewFolder):
-    """A new folder in the checkpoint folder, which lasts until the application ends."""
+    """A new folder in the checkpoint folder, which lasts until the application or its `with` block ends."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{checkpoint_root(spark)}/staymart-")
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
     def hold(self, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Write `rows` here and return them as written."""
         path = f"{self}/rows"
-        rows.write.options(**(_COMPACT if compact else {})).parquet(path)
+        rows.write.options(**(COMPACT if compact else {})).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
@@ -56,8 +62,5 @@ def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, compact: bool = False) -> Iterator[DataFrame]:
     """Like `materialize`, but the table is gone after the block. For loops and long-running streams."""
-    folder = ScratchFolder(rows.sparkSession)
-    try:
+    with ScratchFolder(rows.sparkSession) as folder:
         yield folder.hold(rows, compact)
-    finally:
-        folder.discard()
