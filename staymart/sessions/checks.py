@@ -1,11 +1,10 @@
 """Proof that stored sessions cover every eligible event exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.operators.aggregates import summarize
-from staymart.operators.frames import side_by_side
-from staymart.operators.keys import key_faults
+from staymart.operators.frames import side_by_side, union_all
 from staymart.operators.quantiles import Quantile, exact_quantiles
 from staymart.sessions.facts import SESSION_TABLE_KEYS
 
@@ -20,16 +19,14 @@ FAULTS = (
     "booking_mismatch",
 )
 _DURATION_QUANTILES = {f"p{percent}_duration_seconds": Quantile(percent / 100, "count") for percent in (50, 90, 99)}
+_BLOCK_BITS = 16
 
 
 def check_sessions(events: DataFrame, session_map: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row: the size and duration of the sessions, the FAULTS, and whether all is well."""
     figures = side_by_side(
         summarize(events, [], "row_events AS eligible_events", "weighted_events", "bookings"),
-        key_faults(session_map, SESSION_TABLE_KEYS["event_session_map"]).selectExpr(
-            "row_count AS map_rows", "duplicate_key_groups AS duplicate_map_keys"
-        ),
-        _membership_faults(events, session_map),
+        _map_faults(events, session_map),
         _session_figures(sessions),
         _duration_quantiles(sessions),
     )
@@ -52,12 +49,42 @@ def check_sessions(events: DataFrame, session_map: DataFrame, sessions: DataFram
     )
 
 
-def _membership_faults(events: DataFrame, session_map: DataFrame) -> DataFrame:
+def _map_faults(events: DataFrame, session_map: DataFrame) -> DataFrame:
+    """The map's rows, repeated keys, orphans and shared sessions, from one shuffle of the map and the events.
+
+    They meet in blocks of neighbouring ids. A session's events thus mostly stay together, and are one row by the
+    time that they are shuffled by session.
+    """
+    key = SESSION_TABLE_KEYS["event_session_map"]
+    mapped = session_map.selectExpr(*key, "session_id", "true AS in_map")
+    known = events.where("event_id IS NOT NULL").selectExpr("event_id", "user_id", "false AS in_map")
+    same_key = Window.partitionBy("event_id", "block", "in_map", *key[1:]).orderBy("session_id")
+    of_event = {
+        "events": F.count_if(~F.col("in_map")),
+        "users": F.count("user_id"),
+        "lowest_user": F.min("user_id"),
+        "highest_user": F.max("user_id"),
+    }
     return (
-        session_map.join(events.select("event_id", "user_id"), "event_id", "left")
+        union_all([mapped, known])
+        .withColumn("block", F.shiftright("event_id", _BLOCK_BITS))
+        .repartition("block")
+        .withColumn("copy", F.row_number().over(same_key))
+        .withColumns({name: figure.over(Window.partitionBy("event_id", "block")) for name, figure in of_event.items()})
+        .where("in_map")
         .groupBy("session_id")
-        .agg(F.expr("count_if(user_id IS NULL) AS orphans"), F.expr("min(user_id) < max(user_id) AS is_shared"))
-        .selectExpr("coalesce(sum(orphans), 0) AS orphan_events", "count_if(is_shared) AS multi_user_sessions")
+        .agg(
+            F.expr("count(*) AS members"),
+            F.expr("count_if(copy = 2) AS repeated_keys"),
+            F.expr("sum(greatest(events, 1) - users) AS orphans"),
+            F.expr("min(lowest_user) < max(highest_user) AS is_shared"),
+        )
+        .selectExpr(
+            "coalesce(sum(members), 0) AS map_rows",
+            "coalesce(sum(repeated_keys), 0) AS duplicate_map_keys",
+            "coalesce(sum(orphans), 0) AS orphan_events",
+            "count_if(is_shared) AS multi_user_sessions",
+        )
     )
 
 

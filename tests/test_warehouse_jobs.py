@@ -246,6 +246,19 @@ def test_session_checks_notice_each_kind_of_damage(built):
     assert faults(mapping, sessions.union(reversed_in_time)) == set(FAULTS[3:])
 
 
+def test_session_checks_read_the_map_once_and_count_each_fault(built, capsys):
+    mapping, sessions = built.read(CORE, "event_session_map"), built.read(CORE, "fct_session")
+    check_sessions(stored_events(built), mapping, sessions).explain("formatted")
+    assert capsys.readouterr().out.count("/event_session_map/") == 1
+
+    one = mapping.where(F.col("event_id") == mapping.first().event_id)
+    without_id = one.withColumn("event_id", F.lit(None))
+    for stray in (one, one, one.withColumn("session_rule_version", F.lit(None)), without_id, without_id):
+        mapping = mapping.union(stray)
+    report = check_sessions(stored_events(built), mapping, sessions).first()
+    assert (report.map_rows - report.eligible_events, *(report[name] for name in FAULTS[:3])) == (5, 2, 2, 0)
+
+
 def test_validation_lists_every_fault_of_a_csv_export(spark, built, tmp_path):
     marts = {name: built.read(MART, name) for name in MARTS}
     del marts["mart_origin_destination"]
