@@ -25,18 +25,20 @@ def compare_gaps(events: DataFrame, gaps_minutes: Sequence[int] = GAPS_MINUTES)
         "multi_destination_session_share_pct": has_several("destination"),
         "multi_booking_row_session_share_pct": F.expr("booking_row_count > 1"),
     }
-    by_size = materialize(
+    marks = {"active_users": F.expr("session_no = 1"), **kinds}
+    # Each size has its own histogram, since sessions seldom agree in all their sizes at once.
+    histograms = materialize(
         sessionize_at_gaps(events, gaps_minutes, VOLUME | value_range("destination", "destination_id"))
-        .withColumn("duration", duration_seconds())
-        .groupBy("gap_minutes", *_SIZES)
+        .withColumns({"duration": duration_seconds(), **marks})
+        .unpivot(["gap_minutes", *marks], list(_SIZES), "size", "value")
+        .groupBy("gap_minutes", "size", "value")
         .agg(
             F.count("*").alias("sessions"),
-            F.expr("count_if(session_no = 1) AS active_users"),
-            *(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()),
+            *(F.expr(f"count_if(size = 'row_count' AND {name}) AS {name}") for name in marks),
         )
     )
-    counts = by_size.groupBy("gap_minutes").agg(*map(added_up, ("sessions", "active_users", *kinds)))
-    quantiles = _size_quantiles(by_size)
+    counts = histograms.where("size = 'row_count'").groupBy("gap_minutes").agg(*map(added_up, ("sessions", *marks)))
+    quantiles = _size_quantiles(histograms)
     report = counts.join(quantiles, "gap_minutes").select(
         "gap_minutes",
         "sessions",
@@ -48,15 +50,10 @@ def compare_gaps(events: DataFrame, gaps_minutes: Sequence[int] = GAPS_MINUTES)
     return for_every(report, "gap_minutes", gaps_minutes, ["sessions", "active_users"])
 
 
-def _size_quantiles(by_size: DataFrame) -> DataFrame:
+def _size_quantiles(histograms: DataFrame) -> DataFrame:
     def of(size: str, quantile: str) -> Column:
         return F.max(F.when(F.col("size") == size, F.col(quantile)))
 
-    histograms = (
-        by_size.unpivot(["gap_minutes", "sessions"], list(_SIZES), "size", "value")
-        .groupBy("gap_minutes", "size", "value")
-        .agg(added_up("sessions"))
-    )
     wanted = {"median": Quantile(0.5, "sessions"), "p90": Quantile(0.9, "sessions")}
     return (
         exact_quantiles(histograms, ["gap_minutes", "size"], "value", wanted)
