@@ -1,9 +1,10 @@
 """The map from events to sessions, and the session fact."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.operators.aggregates import distinct_counts
+from staymart.operators.colocation import per_group
 from staymart.operators.sessionize import Mergeable, attach_sessions, measured
 from staymart.sessions.rule import GAP_SECONDS, RULE_VERSION, STANDARD, with_derived_measures
 
@@ -51,9 +52,18 @@ def session_fact(assigned: DataFrame, ids_rise_with_time: bool = True) -> DataFr
         for name in _CONTEXT
         for end, pick in (("first", "min_by"), ("last", "max_by"))
     }
-    totals = assigned.groupBy(*_SESSION).agg(*measured(STANDARD), *(pick.alias(name) for name, pick in context.items()))
-    sessions = totals.join(distinct_counts(assigned, _SESSION, _VARIETY), _SESSION)
-    return with_derived_measures(sessions).select(
+    totals = [*measured(STANDARD), *(pick.alias(name) for name, pick in context.items())]
+
+    def code_by_code(events: DataFrame) -> DataFrame:
+        return events.groupBy(*_SESSION).agg(*totals).join(distinct_counts(events, _SESSION, _VARIETY), _SESSION)
+
+    def in_one_pass(events: DataFrame) -> DataFrame:
+        session = Window.partitionBy(*_SESSION)
+        ranks = {name: F.dense_rank().over(session.orderBy(F.asc_nulls_last(code))) for name, code in _VARIETY.items()}
+        counts = (F.expr(f"max(if({code} IS NULL, 0L, {name})) AS {name}") for name, code in _VARIETY.items())
+        return events.withColumns(ranks).groupBy(*_SESSION).agg(*totals, *counts)
+
+    return with_derived_measures(per_group(assigned, "user_id", code_by_code, in_one_pass)).select(
         *_identity(),
         "user_id",
         F.lit("train").alias("source_dataset"),

@@ -10,6 +10,7 @@ from staymart.marts.monthly import package_profile, trip_profile
 from staymart.operators.colocation import colocate, per_group
 from staymart.plans import mart_layer
 from staymart.runtime import default_settings
+from staymart.sessions.facts import assign_sessions, session_fact
 from staymart.sessions.rule import session_totals
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import ScratchFolder, materialize
@@ -59,3 +60,14 @@ def test_a_hot_key_is_spread_and_the_catalog_is_left_as_it_was(spark, as_on_a_cl
     assert len([path for path in stored.inputFiles() if "_hot=true" in path]) > 1
     sums = per_group(stored, "key", lambda part: part.groupBy("key").agg(F.sum("twice").alias("total")))
     assert tuples(sums, "key", "total") == tuples(rows.groupBy("key").agg(F.sum("id") * 2))
+
+
+@pytest.mark.parametrize("ids_rise_with_time", [True, False])
+def test_the_session_fact_needs_no_shuffle(events, bucketed, with_hot_users, shuffles_users, ids_rise_with_time):
+    def fact(rows):
+        return session_fact(assign_sessions(rows), ids_rise_with_time)
+
+    with default_settings(events.sparkSession, AS_ON_A_CLUSTER):
+        assert not shuffles_users(fact(bucketed))
+    for stored in (bucketed, with_hot_users):
+        assert_same_table(fact(stored), fact(events))
