@@ -164,6 +164,6 @@ def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str
         events = with_labels(lookups.apply(only_eligible(numbered)))
     else:
         events = filled_events(raw, *EVENT_INPUTS, dimensions=keyed_by)
-    events = materialize(events.select(*EVENT_INPUTS, *LOOKED_UP_INPUTS), compact=True)
+    events = by_user(events, [*EVENT_INPUTS, *LOOKED_UP_INPUTS], ScratchFolder(raw.spark), raw.train)
     sessions = materialize(session_totals(events).select(*SESSION_DAILY_INPUTS), compact=True)
     return write_marts(warehouse.new_build(), names, events=events, sessions=sessions, **inputs)

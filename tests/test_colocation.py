@@ -14,6 +14,7 @@ from staymart.sessions.facts import assign_sessions, session_fact
 from staymart.sessions.rule import session_totals
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import ScratchFolder, materialize
+from staymart.sources.warehouse import Warehouse
 from tests.support import AS_ON_A_CLUSTER, assert_same_table, tuples
 
 
@@ -71,3 +72,9 @@ def test_the_session_fact_needs_no_shuffle(events, bucketed, with_hot_users, shu
         assert not shuffles_users(fact(bucketed))
     for stored in (bucketed, with_hot_users):
         assert_same_table(fact(stored), fact(events))
+
+
+def test_marts_straight_from_the_logs_share_the_shuffle_by_user(spark, odd_dir, monkeypatch, shuffles_users):
+    monkeypatch.setattr(mart_layer, "write_marts", lambda warehouse, names, **inputs: inputs)
+    inputs = mart_layer.build_marts_only(RawTables(spark, odd_dir), Warehouse.scratch(spark), ["mart_trip_profile"])
+    assert not shuffles_users(trip_profile(inputs["events"]))
