@@ -124,12 +124,18 @@ def holdout_errors(events: DataFrame, medians: DataFrame, levels: Sequence[Level
     )
 
 
+def stored_errors(errors: DataFrame) -> DataFrame:
+    """A table of what `validate_medians` and `mean_errors` read of `holdout_errors`."""
+    return materialize(errors.select("level", "support", "error"), compact=True)
+
+
 def validate_medians(errors: DataFrame) -> DataFrame:
     """Coverage and error on the hold-out, per level and support threshold.
 
-    Each threshold is a 0/1 weight on the same rows, so the errors of a level are sorted only once.
+    Each threshold is a 0/1 weight on the same rows, so the errors of a level are ranked only once.
+    `errors` is read more than once, so it should be a written table such as `stored_errors`.
     """
-    weighted = materialize(errors.select("level", "support", "error")).selectExpr(
+    weighted = errors.select("level", "support", "error").selectExpr(
         "*", *(f"int(support >= {least}) AS covered_{least}" for least in SUPPORT_THRESHOLDS)
     )
     quantiles, means = {}, []
@@ -238,10 +244,10 @@ def fill_distance(
     return apply_fills(events, materialize(fills))
 
 
-def mean_errors(events: DataFrame, medians: DataFrame) -> DataFrame:
+def mean_errors(errors: DataFrame) -> DataFrame:
     """Of `validate_medians` only the `mae` of the applied levels at the applied threshold, which needs no sort."""
     return (
-        holdout_errors(events, medians, APPLIED_LEVELS)
+        errors.where(F.col("level").isin([LEVELS.index(level) for level in APPLIED_LEVELS]))
         .where(F.col("support") >= MIN_SUPPORT)
         .groupBy(level_name())
         .agg(F.lit(MIN_SUPPORT).alias("min_support"), F.avg("error").alias("mae"))

@@ -84,6 +84,7 @@ class Lookups:
     medians: DataFrame
     errors: DataFrame
     fills: DataFrame
+    holdout: DataFrame | None = None
 
     @classmethod
     def of(
@@ -92,19 +93,27 @@ class Lookups:
         levels: Sequence[distance.Level] = distance.LEVELS,
         dimensions: Iterable[str] = tuple(COMBINATIONS),
     ) -> "Lookups":
-        """Build them from numbered events, with medians at `levels`, which must include the applied ones."""
+        """Build them from numbered events, with medians at `levels`, which must include the applied ones.
+
+        With all levels, the `holdout` errors are written too, so that their validation can share them.
+        """
         spark = events.sparkSession
         medians, members = concurrently(
             spark,
             lambda: materialize(distance.group_medians_with_holdout(events, levels)),
             lambda: build_combinations(events, dimensions),
         )
-        errors, fills = concurrently(
-            spark,
-            lambda: materialize(distance.mean_errors(events, medians)),
-            lambda: materialize(distance.best_fills(events, medians)),
+
+        def measure_errors() -> tuple[DataFrame, DataFrame]:
+            holdout = distance.holdout_errors(events, medians, levels)
+            if levels == distance.LEVELS:
+                holdout = distance.stored_errors(holdout)
+            return holdout, materialize(distance.mean_errors(holdout))
+
+        (holdout, errors), fills = concurrently(
+            spark, measure_errors, lambda: materialize(distance.best_fills(events, medians))
         )
-        return cls(members, medians, errors, fills)
+        return cls(members, medians, errors, fills, holdout)
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Add the filled distance, its provenance and the dimension ids to each event."""

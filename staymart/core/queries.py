@@ -108,7 +108,8 @@ def ref_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median distance of every group at seven levels, with each level's hold-out error."""
     events = _events(spark, data_dir)
     medians = materialize(distance.group_medians_with_holdout(events))
-    return distance.publish_medians(medians, distance.validate_medians(distance.holdout_errors(events, medians)))
+    errors = distance.stored_errors(distance.holdout_errors(events, medians))
+    return distance.publish_medians(medians, distance.validate_medians(errors))
 
 
 def approx_distance_medians(spark: SparkSession, data_dir: str) -> DataFrame:

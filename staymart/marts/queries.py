@@ -98,4 +98,4 @@ def mart_distance_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     events = numbered_events(raw.train, raw.test)
     medians = materialize(distance.group_medians_with_holdout(events).drop("observations", "median_distance"))
-    return distance.validate_medians(distance.holdout_errors(events, medians))
+    return distance.validate_medians(distance.stored_errors(distance.holdout_errors(events, medians)))

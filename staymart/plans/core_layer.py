@@ -65,7 +65,7 @@ def build_core_layer(raw: RawTables, warehouse: Warehouse) -> Manifest:
 
     # The hold-out has few groups and leaves cores idle, so the checks that do not need it run beside it.
     (star, star_checks), source_checks, medians = concurrently(
-        raw.spark, write_and_check_star, check_sources, lambda: _write_medians(events, lookups.medians, warehouse)
+        raw.spark, write_and_check_star, check_sources, lambda: _write_medians(lookups, warehouse)
     )
     return Manifest.write(
         warehouse,
@@ -139,11 +139,10 @@ def _write_star(events: DataFrame, lookups: facts.Lookups, warehouse: Warehouse)
     return written | members
 
 
-def _write_medians(events: DataFrame, medians: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+def _write_medians(lookups: facts.Lookups, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Write the distance medians and their errors on the hold-out."""
-    errors = distance.holdout_errors(events, medians)
-    validation = warehouse.write(CORE, "distance_validation", distance.validate_medians(errors))
-    published = warehouse.write(CORE, "ref_distance_stats", distance.publish_medians(medians, validation))
+    validation = warehouse.write(CORE, "distance_validation", distance.validate_medians(lookups.holdout))
+    published = warehouse.write(CORE, "ref_distance_stats", distance.publish_medians(lookups.medians, validation))
     return {"distance_validation": validation, "ref_distance_stats": published}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.core.dimensions import calendar
-from staymart.core.distance import holdout_errors, validate_medians
+from staymart.core.distance import validate_medians
 from staymart.core.events import numbered_events, only_eligible, time_labels, with_labels
 from staymart.core.facts import Lookups, eligible_from_fact
 from staymart.core.shortcut import filled_events
@@ -160,7 +160,7 @@ def build_marts_only(raw: RawTables, warehouse: Warehouse, names: Collection[str
     if any("distance_validation" in MARTS[name].inputs for name in names):
         numbered = numbered_events(raw.train, raw.test)
         lookups = Lookups.of(numbered, dimensions=keyed_by)
-        inputs["distance_validation"] = validate_medians(holdout_errors(numbered, lookups.medians))
+        inputs["distance_validation"] = validate_medians(lookups.holdout)
         events = with_labels(lookups.apply(only_eligible(numbered)))
     else:
         events = filled_events(raw, *EVENT_INPUTS, dimensions=keyed_by)

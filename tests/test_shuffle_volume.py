@@ -1,9 +1,15 @@
 """What the warehouse's steps hand from one stage to the next stays small."""
 
+from unittest.mock import patch
+
 import pytest
 
+from staymart.core import distance
+from staymart.plans.mart_layer import build_marts_only
 from staymart.sessions.sensitivity import compare_gaps
+from staymart.sources.raw import RawTables
 from staymart.sources.scratch import ScratchFolder
+from staymart.sources.warehouse import Warehouse
 from tests.support import tuples
 
 
@@ -33,3 +39,9 @@ def test_session_sizes_are_counted_one_by_one_and_not_in_combination(spark, writ
     report = compare_gaps(events, [30])
     assert tuples(report, "sessions", "active_users", "median_session_duration_seconds") == [(400, 400, 9.5)]
     assert sum(table.count() for table in written) == 1 + 20 + 20
+
+
+def test_held_out_events_are_looked_up_once_for_all_their_errors(spark, odd_dir):
+    with patch.object(distance, "known_distances", wraps=distance.known_distances) as expanded:
+        build_marts_only(RawTables(spark, odd_dir), Warehouse.scratch(spark), ["mart_distance_quality"])
+    assert sum("event_id" in call.args[2:] for call in expanded.call_args_list) == 1
