@@ -101,15 +101,20 @@ def running_totals_by_group(
     `rows` is read more than once, so it should be cheap to compute.
     """
     ordinary, hot = split_hot_groups(rows, keys)
-    group = Window.partitionBy(*keys).orderBy(*order)
+    ordinary = totals_of_small_groups(ordinary, keys, order, weights)
+    return ordinary if hot is None else ordinary.unionByName(_totals_of_hot_groups(hot, keys, order, weights))
+
+
+def totals_of_small_groups(rows: DataFrame, keys: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
+    """`running_totals_by_group` where each group is known to fit one task."""
+    # A sort is quickest where its first column tells the rows apart, which a key of few values doesn't.
+    group = Window.partitionBy("_group", *keys).orderBy(*order)
     frames = {
         "so_far": group.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
-    ordinary = ordinary.withColumns(
-        {f"{weight}_{name}": F.sum(weight).over(frame) for weight in weights for name, frame in frames.items()}
-    )
-    return ordinary if hot is None else ordinary.unionByName(_totals_of_hot_groups(hot, keys, order, weights))
+    sums = {f"{weight}_{name}": F.sum(weight).over(frame) for weight in weights for name, frame in frames.items()}
+    return rows.repartition(*keys).withColumn("_group", F.xxhash64(*keys)).withColumns(sums).drop("_group")
 
 
 def _totals_of_hot_groups(rows: DataFrame, keys: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:

@@ -6,11 +6,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.numbering import running_totals_by_group
+from staymart.operators.frames import join_null_safe
+from staymart.operators.numbering import running_totals_by_group, totals_of_small_groups
+from staymart.operators.skew import split_hot_groups
+from staymart.sources.scratch import materialize
 
 # Approximate quantiles are off by at most one part in this many of the group's rows.
 APPROXIMATION_ACCURACY = 2000
 
+# The values of a bin differ by about one part in this many.
+_BIN_RESOLUTION = 128
+
 
 class Quantile(NamedTuple):
     """A quantile of the observations counted by the column `weight`, which may be 0 for a row."""
@@ -28,23 +34,58 @@ def exact_quantiles(
     Spark's `percentile`. Quantiles of different weights share the one sort. The result also has each
     weight's total under the weight's name, and the aggregates `others`.
     """
-    weights = list(dict.fromkeys(quantile.weight for quantile in quantiles.values()))
-    neighbours = {
-        f"_{side}_{name}": f"min(if({weight}_so_far > {side}({fraction}D * ({weight}_total - 1)), {value}, NULL))"
+    weights, neighbours = _weights(quantiles), _neighbours(value, quantiles)
+
+    def picked(ranked: DataFrame, *aggregates: Column) -> DataFrame:
+        values = (neighbour.alias(name) for name, neighbour in neighbours.items())
+        return ranked.groupBy(*keys).agg(*_sums(weights), *values, *aggregates)
+
+    ordinary, hot = split_hot_groups(rows, keys)
+    groups = picked(totals_of_small_groups(ordinary, keys, [value], weights), *others)
+    if hot is not None:
+        large = picked(running_totals_by_group(_condensed(hot, keys, value, quantiles), keys, [value], weights))
+        groups = groups.unionByName(join_null_safe(large, hot.groupBy(*keys).agg(*others), keys) if others else large)
+    interpolated = {name: _interpolated(name, quantile) for name, quantile in quantiles.items()}
+    return groups.withColumns(interpolated).drop(*neighbours)
+
+
+def _weights(quantiles: Mapping[str, Quantile]) -> list[str]:
+    return list(dict.fromkeys(quantile.weight for quantile in quantiles.values()))
+
+
+def _sums(weights: Sequence[str]) -> list[Column]:
+    return [F.sum(weight).alias(weight) for weight in weights]
+
+
+def _neighbours(value: str, quantiles: Mapping[str, Quantile]) -> dict[str, Column]:
+    """Aggregates over ranked rows for the values at the whole ranks on either side of each quantile."""
+    return {
+        f"_{side}_{name}": F.expr(
+            f"min(if({weight}_so_far > {side}({fraction}D * ({weight}_total - 1)), {value}, NULL))"
+        )
         for name, (fraction, weight) in quantiles.items()
         for side in ("floor", "ceil")
     }
-    return (
-        running_totals_by_group(rows, keys, [value], weights)
+
+
+def _condensed(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """A short table with exactly the same quantiles as the rows of a few large groups.
+
+    A histogram tells which bins hold the wanted ranks. Only these keep their values; every other bin becomes one
+    row with the weight of all its own, which leaves the ranks as they were.
+    """
+    weights, cell = _weights(quantiles), [*keys, "_bin"]
+    binned = rows.withColumn("_bin", F.expr(f"rint(signum({value}) * log1p(abs(double({value}))) * {_BIN_RESOLUTION})"))
+    histogram = materialize(binned.groupBy(*cell).agg(F.min(value).alias(value), *_sums(weights)))
+    # At most two rows per hot group and quantile.
+    wanted = F.broadcast(
+        totals_of_small_groups(histogram, keys, ["_bin"], weights)
         .groupBy(*keys)
-        .agg(
-            *(F.sum(weight).alias(weight) for weight in weights),
-            *(F.expr(sql).alias(name) for name, sql in neighbours.items()),
-            *others,
-        )
-        .withColumns({name: _interpolated(name, quantile) for name, quantile in quantiles.items()})
-        .drop(*neighbours)
+        .agg(F.array(*_neighbours("_bin", quantiles).values()).alias("_bins"))
+        .select(*keys, F.explode("_bins").alias("_bin"))
     )
+    near = join_null_safe(binned, wanted, cell, "left_semi").groupBy(*keys, value).agg(*_sums(weights))
+    return materialize(near.unionByName(join_null_safe(histogram, wanted, cell, "left_anti").drop("_bin")))
 
 
 def _interpolated(name: str, quantile: Quantile) -> Column:

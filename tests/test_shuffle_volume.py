@@ -3,8 +3,10 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from staymart.core import distance
+from staymart.operators.quantiles import Quantile, exact_quantiles
 from staymart.plans.mart_layer import build_marts_only
 from staymart.sessions.sensitivity import compare_gaps
 from staymart.sources.raw import RawTables
@@ -45,3 +47,12 @@ def test_held_out_events_are_looked_up_once_for_all_their_errors(spark, odd_dir)
     with patch.object(distance, "known_distances", wraps=distance.known_distances) as expanded:
         build_marts_only(RawTables(spark, odd_dir), Warehouse.scratch(spark), ["mart_distance_quality"])
     assert sum("event_id" in call.args[2:] for call in expanded.call_args_list) == 1
+
+
+def test_a_hot_group_ranks_only_the_values_near_its_quantiles(spark, as_on_a_cluster, written):
+    value = "CASE id WHEN 0 THEN double('-inf') WHEN 19999 THEN double('inf') WHEN 20000 THEN double('nan')"
+    rows = spark.range(20_001).selectExpr("bigint(NULL) AS key", f"{value} ELSE id - 5000 END AS value", "1 AS weight")
+    wanted = {name: Quantile(fraction, "weight") for name, fraction in {"a": 0.125, "b": 0.25, "c": 33 / 64}.items()}
+    result = exact_quantiles(rows, ["key"], "value", wanted, F.count("*").alias("rows"))
+    assert tuples(result) == [(None, 20_001, 20_001, -2500, 0, 5312.5)]
+    assert max(table.count() for table in written) < 2000
