@@ -15,6 +15,7 @@ from staymart.operators.frames import code_boundary, union_all
 from staymart.operators.numbering import running_totals, running_totals_by_group
 from staymart.operators.repeats import repeated_fingerprints, split_repeats
 from staymart.operators.skew import repeat_rows
+from staymart.runtime import concurrently
 from staymart.schema import LOG_COLUMNS
 from staymart.sources.scratch import materialize
 
@@ -59,10 +60,14 @@ def conform_train(train: DataFrame) -> DataFrame:
     return _conformed(train, "train", parse_event_time(F.col("date_time")))
 
 
+def _conform_test(test: DataFrame) -> DataFrame:
+    test = test.withColumn("srch_co", F.col("srch_co").cast("string"))
+    return _conformed(test, "test", F.col("date_time")).drop("date_time")
+
+
 def conform(train: DataFrame, test: DataFrame) -> DataFrame:
     """All rows of both logs on the schema of `conform_train`. What a log lacks is null."""
-    test = _conformed(test.withColumn("srch_co", F.col("srch_co").cast("string")), "test", F.col("date_time"))
-    return conform_train(train).unionByName(test.drop("date_time"), allowMissingColumns=True)
+    return conform_train(train).unionByName(_conform_test(test), allowMissingColumns=True)
 
 
 def _collapse(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
@@ -91,6 +96,12 @@ def _split_train(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return *split_repeats(train.where(has_time), LOG_COLUMNS, repeated), train.where(~has_time)
 
 
+def _split_test(test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw test rows in two parts: surely without a duplicate, and perhaps with one under another `id`."""
+    values = [name for name in LOG_COLUMNS if name in test.columns]
+    return split_repeats(test, values, materialize(repeated_fingerprints(test, values)))
+
+
 def log_groups(train: DataFrame, test: DataFrame) -> DataFrame:
     """The `duplicate_groups` of both whole logs. Train rows without a duplicate are not shuffled."""
     single, alike, timeless = _split_train(train)
@@ -125,15 +136,21 @@ def number_log_rows(train: DataFrame, test: DataFrame) -> DataFrame:
     not depend on the order of the input. `event_id` counts the rows of `duplicate_rank` 1 in that order,
     test log first. One sort gives both. Rows pass through it with their date texts only, and are parsed after it.
     """
-    single, alike, timeless = _split_train(train)
+    (single, alike, timeless), (single_test, alike_test) = concurrently(
+        train.sparkSession, lambda: _split_train(train), lambda: _split_test(test)
+    )
     copied = alike.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("copies"))
     plain = copied.unionByName(single.selectExpr("*", "1L AS copies")).selectExpr(
         "*", "'train' AS source_dataset", "1L AS duplicate_rank", "copies AS duplicate_group_size"
     )
-    others = _rank_duplicates(materialize(_count_copies(conform(timeless, test)), compact=True))
+    plain_test = _conform_test(single_test).selectExpr(
+        "*", "1L AS copies", "1L AS duplicate_rank", "1L AS duplicate_group_size"
+    )
+    others = _rank_duplicates(materialize(_count_copies(conform(timeless, alike_test)), compact=True))
+    runs = union_all([plain, plain_test, others]).select(*plain.columns, "id", "event_ts")
     event_ts = F.coalesce("event_ts", parse_event_time(F.col("date_time")))
     numbered = running_totals(
-        union_all([plain, others.select(*plain.columns, "id", "event_ts")]),
+        runs,
         ["source_dataset", F.asc_nulls_last("id"), *train_order()],
         {
             "train_rows": F.expr("if(source_dataset = 'train', copies, 0)"),

@@ -5,14 +5,15 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from staymart.core import distance
+from staymart import schema
+from staymart.core import distance, staging
 from staymart.operators.quantiles import Quantile, exact_quantiles
 from staymart.plans.mart_layer import build_marts_only
 from staymart.sessions.sensitivity import compare_gaps
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import ScratchFolder
 from staymart.sources.warehouse import Warehouse
-from tests.support import tuples
+from tests.support import frame, search_row, tuples
 
 
 @pytest.fixture
@@ -56,3 +57,12 @@ def test_a_hot_group_ranks_only_the_values_near_its_quantiles(spark, as_on_a_clu
     result = exact_quantiles(rows, ["key"], "value", wanted, F.count("*").alias("rows"))
     assert tuples(result) == [(None, 20_001, 20_001, -2500, 0, 5312.5)]
     assert max(table.count() for table in written) < 2000
+
+
+def test_only_searches_that_may_repeat_are_ranked_as_duplicates(spark, written):
+    searches = [search_row(row_id, user_id=user) for row_id, user in enumerate((7, 8, 7, 9))]
+    numbered = staging.number_log_rows(frame(spark, []), frame(spark, searches, schema.TEST))
+    columns = ("source_row_id", "duplicate_rank", "duplicate_group_size")
+    assert tuples(numbered, *columns) == [(0, 1, 2), (1, 1, 1), (2, 2, 2), (3, 1, 1)]
+    ranked = next(table for table in written if "copies" in table.columns)
+    assert tuples(ranked, "id") == [(0,), (2,)]
