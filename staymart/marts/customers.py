@@ -9,6 +9,25 @@ from staymart.operators.colocation import per_group
 
 COHORT_GRAIN = ("cohort_month", "months_since_first_booking")
 
+# What `user_360` and its sessions read of an event.
+PROFILE_INPUTS = (
+    "user_id",
+    "event_ts",
+    "event_date",
+    "event_date_key",
+    "date_key",
+    "destination_id",
+    "hotel_market_id",
+    "lead_days",
+    "stay_nights",
+    "is_mobile",
+    "is_package",
+    "is_booking",
+    "booking_value_proxy",
+    "cnt",
+    "distance_filled",
+)
+
 # Users with this many bookings or more share the last frequency band.
 _TOP_BAND = 4
 

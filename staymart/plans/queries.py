@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.marts.catalog import MARTS
+from staymart.marts.customers import PROFILE_INPUTS
 from staymart.plans.core_layer import build_core_layer, manifest_figures
 from staymart.plans.dictionary import document_warehouse, write_dictionary
 from staymart.plans.extend import LATE_EVENTS, extend_core_layer
@@ -12,6 +13,7 @@ from staymart.plans.mart_layer import (
     build_main_marts,
     build_marts_only,
     build_supplementary_marts,
+    by_user,
     stored_events,
     write_marts,
 )
@@ -20,6 +22,7 @@ from staymart.plans.release import build_for_dashboard, release
 from staymart.plans.validate import validate_folder
 from staymart.sessions.rule import session_totals
 from staymart.sources.raw import RawTables
+from staymart.sources.scratch import ScratchFolder
 from staymart.sources.warehouse import CORE, STAGING, Warehouse
 from staymart.validation.marts import FAULTS, column_catalogue
 from staymart.validation.reconcile import RECONCILED_MARTS, reconcile
@@ -79,9 +82,11 @@ def build_extra_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the two supplementary marts to a fresh core layer and user mart; report their totals."""
     raw, warehouse = _fresh(spark, data_dir)
     build_core_layer(raw, warehouse)
-    events = stored_events(warehouse)
+    stored = stored_events(warehouse)
     of_this_build = warehouse.on_build_of(core=EVENT_TABLES)
-    write_marts(of_this_build, ["mart_user_360"], events=events, sessions=session_totals(events))
+    with ScratchFolder(spark) as folder:
+        events = by_user(stored, PROFILE_INPUTS, folder, stored)
+        write_marts(of_this_build, ["mart_user_360"], events=events, sessions=session_totals(events))
     return build_supplementary_marts(warehouse).section("tables").drop("grain")
 
 

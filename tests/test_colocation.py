@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymart.core.events import eligible_events
 from staymart.marts.monthly import package_profile, trip_profile
 from staymart.operators.colocation import colocate, per_group
-from staymart.plans import mart_layer
+from staymart.plans import mart_layer, queries
 from staymart.runtime import default_settings
 from staymart.sessions.facts import assign_sessions, session_fact
 from staymart.sessions.rule import session_totals
@@ -78,3 +78,15 @@ def test_marts_straight_from_the_logs_share_the_shuffle_by_user(spark, odd_dir,
     monkeypatch.setattr(mart_layer, "write_marts", lambda warehouse, names, **inputs: inputs)
     inputs = mart_layer.build_marts_only(RawTables(spark, odd_dir), Warehouse.scratch(spark), ["mart_trip_profile"])
     assert not shuffles_users(trip_profile(inputs["events"]))
+
+
+def test_the_user_mart_under_the_supplementary_marts_shares_it_too(spark, odd_dir, monkeypatch, shuffles_users):
+    shuffled = []
+
+    def watched(warehouse, names, **inputs):
+        shuffled.append(shuffles_users(inputs["sessions"]))
+        return mart_layer.write_marts(warehouse, names, **inputs)
+
+    monkeypatch.setattr(queries, "write_marts", watched)
+    queries.build_extra_marts(spark, odd_dir)
+    assert shuffled == [False]
