@@ -142,12 +142,14 @@ def account_for_rows(raw_rows: DataFrame, staged: DataFrame, events: DataFrame)
 def fact_integrity(tables: Mapping[str, DataFrame], events: DataFrame) -> DataFrame:
     """Orphans per foreign key of `tables["fct_event"]`, and whether it has exactly one row per event.
 
-    Uses and members are counted per key value in one aggregation, so frequent values skew nothing.
+    Uses and members are counted per key value before they meet, so frequent values skew nothing.
     """
     fact = tables["fct_event"]
     names = [*FOREIGN_KEYS, "fanout"]
     # For the last check, every fact row uses one value of which every event is a member.
-    uses = fact.selectExpr(f"posexplode(array({', '.join(FOREIGN_KEYS)}, 0L)) AS (check_no, value)", "1L AS uses")
+    used = fact.selectExpr(f"posexplode(array({', '.join(FOREIGN_KEYS)}, 0L)) AS (check_no, value)")
+    # Counting before the union spares it a dozen rows per event.
+    uses = used.dropna().groupBy("check_no", "value").agg(F.count("*").alias("uses"))
     listed = [*(tables[table].select(column) for table, column in FOREIGN_KEYS.values()), events.selectExpr("0L")]
     members = (
         ids.toDF("value").selectExpr(f"{number} AS check_no", "value", "1L AS members")
@@ -155,7 +157,7 @@ def fact_integrity(tables: Mapping[str, DataFrame], events: DataFrame) -> DataFr
     )
     no_rows = fact.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS check_no")
     return (
-        union_all([uses.dropna(), *members, no_rows])
+        union_all([uses, *members, no_rows])
         .groupBy("check_no", "value")
         .agg(added_up("uses"), added_up("members"))
         .groupBy(F.lit(names)[F.col("check_no")].alias("check_name"))

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.frames import union_all
+from staymart.operators.frames import literal_table, union_all
 
 _BLOCK_BITS = 3
+_REPORT = "table_name string, row_count bigint, null_pk bigint, duplicate_pk_groups bigint"
 
 
 def key_faults(table: DataFrame, key: Sequence[str], required: Sequence[str] = (), **tallies: str) -> DataFrame:
@@ -33,9 +34,48 @@ def key_faults(table: DataFrame, key: Sequence[str], required: Sequence[str] = (
 def key_report(keys: Mapping[str, DataFrame]) -> DataFrame:
     """Given only the key columns of each table, its `row_count`, `null_pk` and `duplicate_pk_groups`.
 
-    Only the first key column must be filled. All tables share one aggregation, in which a key is its last column,
-    an integer, and the others as one text. Neighbouring ids are counted side by side in one row, so a table in the
-    order of its ids shuffles a fraction of its rows.
+    Only the first key column must be filled, and the last must be an integer. Keys are counted one by one only in
+    the tables in which `_screen` cannot rule out a repeat.
+    """
+    screened = _screen(keys)
+    figures = {name: (0, 0, False) for name in keys} | {name: rest for name, *rest in screened.collect()}
+    unique = [(name, rows, nulls, 0) for name, (rows, nulls, may_repeat) in figures.items() if not may_repeat]
+    report = literal_table(screened.sparkSession, unique, _REPORT)
+    if doubtful := {name: keys[name] for name, (_, _, may_repeat) in figures.items() if may_repeat}:
+        report = report.unionByName(_count_keys(doubtful))
+    return report.withColumn("passed", F.expr("null_pk + duplicate_pk_groups = 0"))
+
+
+def _screen(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table that has rows: its name, rows, null keys, and whether a key may repeat.
+
+    Each key sets one bit in the word of its 64 neighbouring ids. Equal keys set the same bit, so no key repeats
+    where every word has as many bits as rows.
+    """
+
+    def bits(number: int, key: DataFrame) -> DataFrame:
+        *leading, last = key.columns
+        return key.select(
+            F.lit(number).alias("table_no"),
+            F.xxhash64(*leading, F.shiftright(last, 6)).alias("word"),
+            F.expr(f"shiftleft(1L, int(coalesce({last} & 63, 0))) AS bit"),
+            F.isnull(key.columns[0]).alias("is_null"),
+        )
+
+    return (
+        union_all(bits(number, key) for number, key in enumerate(keys.values()))
+        .groupBy("table_no", "word")
+        .agg(F.count("*").alias("rows"), F.count_if("is_null").alias("null_keys"), F.bit_or("bit").alias("bits"))
+        .groupBy(F.lit(list(keys))[F.col("table_no")])
+        .agg(F.sum("rows"), F.sum("null_keys"), F.expr("any(rows > bit_count(bits))"))
+    )
+
+
+def _count_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """The figures of `key_report`, from one aggregation in which a key is its last column and the others as one text.
+
+    Neighbouring ids are counted side by side in one row, so a table in the order of its ids shuffles a fraction of
+    its rows.
     """
 
     def uniform(number: int, key: DataFrame) -> DataFrame:
@@ -60,5 +100,4 @@ def key_report(keys: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("sum(if(is_null, rows, 0)) AS null_pk"),
             F.expr("sum(repeated) AS duplicate_pk_groups"),
         )
-        .withColumn("passed", F.expr("null_pk + duplicate_pk_groups = 0"))
     )

@@ -178,3 +178,13 @@ def test_key_report_shuffles_blocks_of_ids_but_counts_each_id(spark, capsys):
     report.explain()
     assert "shiftright" in capsys.readouterr().out
     assert tuples(report) == [("empty", 0, 0, 0, True), ("ids", 12, 2, 4, False)]
+
+
+def test_keys_are_counted_one_by_one_only_where_they_may_repeat(spark, capsys):
+    report = key_report({"ids": spark.range(-200, 200).selectExpr("nullif(id, 7) AS id")})
+    report.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert tuples(report) == [("ids", 400, 1, 0, False)]
+    # The hash skips nulls, so these two collide.
+    lookalikes = literal_table(spark, [(1, 5, None, 3), (1, None, 5, 3)], "a bigint, b bigint, c bigint, id bigint")
+    assert tuples(key_report({"lookalikes": lookalikes})) == [("lookalikes", 2, 0, 0, True)]
