@@ -13,6 +13,7 @@ from staymart.functions.dates import parse_event_time, parse_stay_date
 from staymart.functions.quality import QUALITY_RULES, quality_flag, quality_issue_count
 from staymart.operators.frames import code_boundary, union_all
 from staymart.operators.numbering import running_totals, running_totals_by_group
+from staymart.operators.packing import Packing
 from staymart.operators.repeats import repeated_fingerprints, split_repeats
 from staymart.operators.skew import repeat_rows
 from staymart.runtime import concurrently
@@ -92,8 +93,9 @@ def _split_train(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     train = train.select(*LOG_COLUMNS)
     has_time = parse_event_time(F.col("date_time")).isNotNull()
-    repeated = materialize(repeated_fingerprints(train, LOG_COLUMNS))
-    return *split_repeats(train.where(has_time), LOG_COLUMNS, repeated), train.where(~has_time)
+    single, alike = split_repeats(train, LOG_COLUMNS, materialize(repeated_fingerprints(train, LOG_COLUMNS)))
+    # The boundaries keep the work on the two small parts out of the loop over the whole log.
+    return single.where(has_time), code_boundary(alike).where(has_time), code_boundary(train.where(~has_time))
 
 
 def _split_test(test: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,10 +136,13 @@ def number_log_rows(train: DataFrame, test: DataFrame) -> DataFrame:
 
     `source_row_id` is the test log's `id`, or a train row's place in the order of its values, so it does
     not depend on the order of the input. `event_id` counts the rows of `duplicate_rank` 1 in that order,
-    test log first. One sort gives both. Rows pass through it with their date texts only, and are parsed after it.
+    test log first. One sort gives both. Rows pass through it with packed codes and date texts, parsed after it.
     """
-    (single, alike, timeless), (single_test, alike_test) = concurrently(
-        train.sparkSession, lambda: _split_train(train), lambda: _split_test(test)
+    (single, alike, timeless), (single_test, alike_test), packing = concurrently(
+        train.sparkSession,
+        lambda: _split_train(train),
+        lambda: _split_test(test),
+        lambda: Packing.of(conform(train, test).select(*COPIED_COLUMNS)),
     )
     copied = alike.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("copies"))
     plain = copied.unionByName(single.selectExpr("*", "1L AS copies")).selectExpr(
@@ -150,13 +155,13 @@ def number_log_rows(train: DataFrame, test: DataFrame) -> DataFrame:
     runs = union_all([plain, plain_test, others]).select(*plain.columns, "id", "event_ts")
     event_ts = F.coalesce("event_ts", parse_event_time(F.col("date_time")))
     numbered = running_totals(
-        runs,
-        ["source_dataset", F.asc_nulls_last("id"), *train_order()],
+        packing.pack(runs),
+        ["source_dataset", F.asc_nulls_last("id"), *train_order(packing.columns)],
         {
             "train_rows": F.expr("if(source_dataset = 'train', copies, 0)"),
             "event_id": F.expr("if(duplicate_rank = 1, 1, 0)"),
         },
-        lambda rows: _with_dates(rows, event_ts).drop("date_time"),
+        lambda rows: _with_dates(packing.unpack(rows), event_ts).drop("date_time"),
     )
     source_row_id = F.expr("if(source_dataset = 'train', train_rows - copies + 1, id)")
     return numbered.withColumn("source_row_id", source_row_id).drop("train_rows", "id")
@@ -174,11 +179,11 @@ def _rank_duplicates(runs: DataFrame) -> DataFrame:
     )
 
 
-def train_order() -> list[Column]:
-    """The order in which train rows are numbered."""
+def train_order(codes: Sequence[str] = COPIED_COLUMNS) -> list[Column]:
+    """The order in which train rows are numbered: by their date texts, then by their plain or packed `codes`."""
     return [
         F.asc_nulls_first(name) if name == "orig_destination_distance" else F.asc_nulls_last(name)
-        for name in (*TEXT_COLUMNS, *COPIED_COLUMNS)
+        for name in (*TEXT_COLUMNS, *codes)
     ]
 
 
