@@ -1,13 +1,13 @@
 """Filling unknown user-to-hotel distances with the median of events that share an origin and a target."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import percent
-from staymart.operators.frames import code_boundary, join_null_safe, union_all
+from staymart.operators.frames import alike_together, code_boundary, join_null_safe, union_all
 from staymart.operators.quantiles import Quantile, approx_quantiles, exact_quantiles
 from staymart.sources.scratch import materialize
 
@@ -84,17 +84,25 @@ def known_distances(events: DataFrame, levels: Sequence[Level], *carried: str) -
     return events.where("distance_raw IS NOT NULL").selectExpr(_groups(levels), "distance_raw", *carried)
 
 
+def _medians(events: DataFrame, levels: Sequence[Level], medians: Mapping[str, Quantile], *weights: str) -> DataFrame:
+    def grouped(rows: DataFrame) -> DataFrame:
+        return known_distances(rows, levels, *weights).dropna(subset=GROUP)
+
+    # This order keeps the events of a group together at as many levels as one order can.
+    route = [levels[0].target, *dict.fromkeys(level.origin for level in reversed(levels))]
+    by_route = alike_together(events.where("distance_raw IS NOT NULL"), [*route, "distance_raw"])
+    return exact_quantiles(grouped(events), GROUP, "distance_raw", medians, presorted=grouped(by_route))
+
+
 def group_medians(events: DataFrame, levels: Sequence[Level] = APPLIED_LEVELS) -> DataFrame:
     """Per group, its `observations` and their exact `median_distance`."""
-    known = known_distances(events, levels, "1 AS observations").dropna(subset=GROUP)
-    return exact_quantiles(known, GROUP, "distance_raw", {"median_distance": Quantile(0.5, "observations")})
+    return _medians(events, levels, {"median_distance": Quantile(0.5, "observations")}, "1 AS observations")
 
 
 def group_medians_with_holdout(events: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
     """`group_medians`, and from the same sort the `estimate` and `support` without the held-out events."""
-    known = known_distances(events, levels, "1 AS observations", f"if({HELD_OUT}, 0, 1) AS support")
     medians = {"median_distance": Quantile(0.5, "observations"), "estimate": Quantile(0.5, "support")}
-    return exact_quantiles(known.dropna(subset=GROUP), GROUP, "distance_raw", medians)
+    return _medians(events, levels, medians, "1 AS observations", f"if({HELD_OUT}, 0, 1) AS support")
 
 
 def approx_group_medians(events: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from staymart.operators.frames import join_null_safe
 from staymart.operators.numbering import running_totals_by_group, totals_of_small_groups
-from staymart.operators.skew import split_hot_groups
+from staymart.operators.skew import in_hot_group
+from staymart.runtime import shuffle_partitions
 from staymart.sources.scratch import materialize
 
 # Approximate quantiles are off by at most one part in this many of the group's rows.
@@ -26,13 +27,20 @@ class Quantile(NamedTuple):
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Quantile], *others: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, Quantile],
+    *others: Column,
+    presorted: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, exact quantiles of the non-null column `value`, with linear interpolation.
 
     Values are ranked and the wanted ranks picked out, so that no group is held in memory as it is by
     Spark's `percentile`. Quantiles of different weights share the one sort. The result also has each
     weight's total under the weight's name, and the aggregates `others`.
+
+    `presorted` may give the same rows in an order that compresses better. Only the pass that shuffles reads it.
     """
     weights, neighbours = _weights(quantiles), _neighbours(value, quantiles)
 
@@ -40,9 +48,12 @@ def exact_quantiles(
         values = (neighbour.alias(name) for name, neighbour in neighbours.items())
         return ranked.groupBy(*keys).agg(*_sums(weights), *values, *aggregates)
 
-    ordinary, hot = split_hot_groups(rows, keys)
+    is_hot = in_hot_group(rows, keys, shuffle_partitions(rows.sparkSession))
+    shuffled = rows if presorted is None else presorted
+    ordinary = shuffled if is_hot is None else shuffled.where(~is_hot)
     groups = picked(totals_of_small_groups(ordinary, keys, [value], weights), *others)
-    if hot is not None:
+    if is_hot is not None:
+        hot = rows.where(is_hot)
         large = picked(running_totals_by_group(_condensed(hot, keys, value, quantiles), keys, [value], weights))
         groups = groups.unionByName(join_null_safe(large, hot.groupBy(*keys).agg(*others), keys) if others else large)
     interpolated = {name: _interpolated(name, quantile) for name, quantile in quantiles.items()}

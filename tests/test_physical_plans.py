@@ -132,3 +132,10 @@ def test_histories_take_one_shuffle_unless_a_user_is_hot(spark, odd_dir, plan):
         with_hot_users = with_history(events)
         assert nodes(plan(with_hot_users), "Join") == 2
         assert_same_table(with_hot_users, ordinary)
+
+
+def test_distances_reach_the_shuffle_of_the_medians_in_the_order_of_their_groups(spark, odd_dir, plan):
+    raw = RawTables(spark, odd_dir)
+    medians = group_medians(materialize(distinct_events(raw.train, raw.test)))
+    _, before_shuffle = plan(medians, "simple").split("Exchange")
+    assert re.search(r"Sort \[destination_id.*user_region.*user_city.*distance_raw", before_shuffle)
