@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import percent
-from staymart.operators.frames import alike_together, code_boundary, join_null_safe, union_all
+from staymart.operators.frames import alike_together, join_null_safe, union_all
 from staymart.operators.quantiles import Quantile, approx_quantiles, exact_quantiles
 from staymart.sources.scratch import materialize
 
@@ -233,7 +233,7 @@ def apply_fills(events: DataFrame, fills: DataFrame) -> DataFrame:
     """
     codes = [name for name in fills.columns if name not in _FILL]
     marked = events.selectExpr("*", "distance_raw IS NULL AS distance_was_missing")
-    looked_up = join_null_safe(code_boundary(marked.where("distance_was_missing")), fills, codes, "left")
+    looked_up = join_null_safe(alike_together(marked.where("distance_was_missing"), codes), fills, codes, "left")
     return union_all([looked_up, marked.where("NOT distance_was_missing")]).select(
         *marked.columns,
         F.coalesce("distance_raw", "median_distance").alias("distance_filled"),

@@ -139,3 +139,10 @@ def test_distances_reach_the_shuffle_of_the_medians_in_the_order_of_their_groups
     medians = group_medians(materialize(distinct_events(raw.train, raw.test)))
     _, before_shuffle = plan(medians, "simple").split("Exchange")
     assert re.search(r"Sort \[destination_id.*user_region.*user_city.*distance_raw", before_shuffle)
+
+
+def test_events_reach_the_shuffle_of_the_fill_join_in_the_order_of_their_codes(spark, as_on_a_cluster, plan):
+    events = materialize(spark.range(9).selectExpr("id AS user_city", "double(NULL) AS distance_raw"))
+    fills = materialize(events.selectExpr("user_city", "0 AS level", "2D AS median_distance", "5L AS observations"))
+    before_shuffle = plan(apply_fills(events, fills), "simple").split("Exchange")[1]
+    assert "Sort [user_city" in before_shuffle
